@@ -1,0 +1,209 @@
+"""Find the items that share users: the step that dominates the cost of every similarity job.
+
+The input is a table of *entries*: ``user_id``, ``item`` and any further values, with one row per
+user and item. An optional column ``weight`` says how many rows an entry stands for. In a pair,
+the values of the second item get the suffix ``2``, and ``item < item2``.
+
+A user with d items has d(d - 1)/2 pairs, so a few critics, crawlers or relay accounts can cause
+most of the work. Two exact remedies apply. Their pairs are spread over many tasks, and where
+they outweigh everybody else, those that cannot reach the minimum overlap are never formed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from corate.operators.ordering import top_k
+from corate.operators.skew import JoinLoad, lookup, tiled_join
+from corate.storage.scratch import materialize
+
+# What one user adds to a sum, given that user's entries for the first and the second item.
+Term = Callable[[Mapping[str, Column], Mapping[str, Column]], Column]
+# Two conditions on entries. A pair counts if one entry meets the first and one the second.
+Between = tuple[Column, Column]
+
+# At most this many entries of an item are deferred. The others are paired as usual.
+MAX_DEFERRED = 64
+# Deferring costs two more joins, and pays once heavy users cause this share of the pairs.
+DEFER_ABOVE_SHARE = 0.7
+
+_ROLES = ("is_left", "is_right")
+
+
+def product_of(name: str) -> Term:
+    """The term of a dot product over the values in column ``name``."""
+    return lambda first, second: first[name] * second[name]
+
+
+def as_second(table: DataFrame, *shared: str) -> DataFrame:
+    """Give all but the ``shared`` columns the suffix of a pair's second item."""
+    return table.toDF(*(name if name in shared else f"{name}2" for name in table.columns))
+
+
+def attach_to_both(pairs: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
+    """Look up both items of every pair in a table with one row per ``item``."""
+    return lookup(lookup(pairs, items, "item", how), as_second(items), "item2", how)
+
+
+def _swap_where(pairs: DataFrame, condition: Column, names: list[str]) -> DataFrame:
+    sides = [(name, f"{name}2") for name in names]
+    return pairs.withColumns(
+        {
+            own: F.when(condition, F.col(other)).otherwise(F.col(own))
+            for both in sides
+            for own, other in (both, both[::-1])
+        }
+    )
+
+
+def _measure(entries: DataFrame, between: Between | None) -> JoinLoad:
+    return JoinLoad.measure(entries, "user_id", *(between or (F.lit(True), F.lit(True))))
+
+
+def _join_entries(
+    entries: DataFrame,
+    between: Between | None,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Pair entries by the given self-join, and keep every wanted pair once and in order."""
+    if between is None:
+        return join(entries, as_second(entries, "user_id")).where("item < item2")
+    marked = entries.withColumns(dict(zip(_ROLES, between)))
+    joined = join(marked.where("is_left"), as_second(marked.where("is_right"), "user_id"))
+    once = joined.where("item < item2 OR (item > item2 AND NOT (is_right AND is_left2))")
+    values = [name for name in entries.columns if name != "user_id"]
+    ordered = _swap_where(once, F.col("item") > F.col("item2"), values)
+    return ordered.drop(*_ROLES, *(f"{role}2" for role in _ROLES))
+
+
+def pair_rows(
+    entries: DataFrame, between: Between | None = None, load: JoinLoad | None = None
+) -> DataFrame:
+    """One row for every two entries of one user with different items."""
+    load = load or _measure(entries, between)
+    return _join_entries(entries, between, lambda a, b: tiled_join(a, b, "user_id", load))
+
+
+def _add_up(rows: DataFrame, entries: DataFrame, terms: Mapping[str, Term]) -> DataFrame:
+    first = {name: F.col(name) for name in entries.columns}
+    second = {name: F.col(f"{name}2") for name in entries.columns}
+    sums = [F.sum(term(first, second)).alias(name) for name, term in terms.items()]
+    return rows.groupBy("item", "item2").agg(*sums)
+
+
+def _deferred_entries(entries: DataFrame, heavy_users: DataFrame, min_size: float) -> DataFrame:
+    """Per item, a map of its heaviest users' entries that together stay below ``min_size``.
+
+    The squared weights in each map sum to less than ``min_size``. By the Cauchy-Schwarz
+    inequality, so do the products of the weights in any two maps.
+    """
+    ranked = top_k(
+        lookup(entries, heavy_users, "user_id"),
+        "item",
+        [F.desc(F.col("left_rows") + F.col("right_rows")), "user_id"],
+        MAX_DEFERRED,
+    )
+    weight = F.col("weight") if "weight" in entries.columns else F.lit(1)
+    mass = F.sum(F.pow(weight, 2)).over(Window.partitionBy("item").orderBy("rank"))
+    entry = F.struct("user_id", F.struct(*entries.drop("user_id").columns))
+    return materialize(
+        ranked.withColumn("mass", mass)
+        .where(F.col("mass") < min_size)
+        .groupBy("item")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("deferred"))
+    )
+
+
+def _join_unless_both_deferred(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Make "is the left entry deferred" part of the key, so such pairs never even meet."""
+    meets = F.when(F.col("is_deferred2"), F.lit([False])).otherwise(F.lit([False, True]))
+    right = right.withColumn("is_deferred", F.explode(meets))
+    return tiled_join(left, right, ["user_id", "is_deferred"])
+
+
+def _add_up_deferring(
+    entries: DataFrame, terms: Mapping[str, Term], between: Between | None, deferred: DataFrame
+) -> DataFrame:
+    """Sum over the pairs that have an entry which is not deferred, then add what they missed.
+
+    A pair that only deferred entries support cannot reach the minimum size, so none is lost.
+    """
+    is_deferred = F.coalesce(F.map_contains_key("deferred", F.col("user_id")), F.lit(False))
+    marked = lookup(entries, deferred, "item", "left").withColumn("is_deferred", is_deferred)
+    rows = _join_entries(marked.drop("deferred"), between, _join_unless_both_deferred)
+    partial = _add_up(rows, entries, terms)
+
+    def completed(name: str, term: Term) -> Column:
+        def add_user(total: Column, user: Column) -> Column:
+            return total + term(F.col("deferred")[user], F.col("deferred2")[user])
+
+        return F.coalesce(F.aggregate("shared_users", F.col(name), add_user), name).alias(name)
+
+    return (
+        attach_to_both(partial, deferred, "left")
+        .withColumn("shared_users", F.array_intersect(*map(F.map_keys, ("deferred", "deferred2"))))
+        .select("item", "item2", *(completed(name, term) for name, term in terms.items()))
+    )
+
+
+def pair_sums(
+    entries: DataFrame,
+    terms: Mapping[str, Term] | None = None,
+    min_size: float = 1,
+    between: Between | None = None,
+) -> DataFrame:
+    """For every two items with users in common, their ``size`` and the sum of each term.
+
+    Args:
+        entries: A stored table, or a cheap view of one, because it is read more than once.
+        terms: The sums to take, by the name of their column.
+        min_size: Leave out pairs of a smaller size. The size is the number of common users, or
+            the sum of the products of their two weights if entries have a ``weight``.
+        between: Form only the pairs between two kinds of entries. Neither may be null.
+    """
+    weighted = "weight" in entries.columns
+    size = product_of("weight") if weighted else lambda first, second: F.lit(1)
+    terms = {"size": size, **(terms or {})}
+    load = _measure(entries, between)
+    deferred = None
+    if load.hot_rows > DEFER_ABOVE_SHARE * load.joined_rows:
+        deferred = _deferred_entries(entries, load.hot_keys, min_size)
+    if deferred is None or deferred.isEmpty():
+        sums = _add_up(pair_rows(entries, between, load), entries, terms)
+    else:
+        sums = _add_up_deferring(entries, terms, between, deferred)
+    return sums.where(F.col("size") >= min_size)
+
+
+def probe_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row for each of the given pairs and each user with entries for both its items.
+
+    The users of the rarer item are looked up at the other, so the cost depends on the pairs
+    asked for and not on how much their users have rated. Columns of ``pairs`` come along.
+    """
+    values = entries.drop("user_id").columns
+    users = entries.groupBy("item").agg(F.count("*").alias("users"))
+    sized = attach_to_both(pairs, users).withColumn("is_swapped", F.expr("users > users2"))
+    rarer_first = _swap_where(sized.drop("users", "users2"), F.col("is_swapped"), ["item"])
+    visits = tiled_join(materialize(rarer_first), entries, "item")
+    found = lookup(visits, as_second(entries, "user_id"), ["user_id", "item2"])
+    return _swap_where(found, F.col("is_swapped"), values).drop("is_swapped")
+
+
+def rows_of_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Like ``probe_pairs``, for a large stored table of distinct pairs with ``item < item2``.
+
+    Ordinary users are paired outright, which is cheaper than probing that many pairs. Only heavy
+    users are probed.
+    """
+    load = _measure(entries, None)
+    if load.hot_keys is None:
+        return lookup(pair_rows(entries, load=load), pairs, ["item", "item2"])
+    light = lookup(entries, load.hot_keys, "user_id", "left_anti")
+    heavy = lookup(entries, load.hot_keys, "user_id", "left_semi")
+    light_load = JoinLoad(load.joined_rows - load.hot_rows, 0.0, None)
+    paired = lookup(pair_rows(light, load=light_load), pairs, ["item", "item2"])
+    return paired.unionByName(probe_pairs(pairs, heavy))
