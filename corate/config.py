@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 
@@ -42,6 +42,10 @@ class SimilarityConfig:
             return num_raters >= self.min_raters
         return num_raters.between(self.min_raters, self.max_raters)
 
+    def without_band(self) -> SimilarityConfig:
+        """The same settings, but for items of any popularity."""
+        return replace(self, min_raters=1, max_raters=None)
+
 
 # Thresholds of the built-in jobs. The sparser a source is, the lower they are.
 DEFAULT = SimilarityConfig()

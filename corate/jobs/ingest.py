@@ -36,10 +36,10 @@ class Ingested(NamedTuple):
     quarantine: DataFrame
 
 
-def append_unknown(table: VersionedTable, rows: DataFrame, key: Keys, version: int | None = None) -> None:
+def _append_unknown(table: VersionedTable, rows: DataFrame, key: Keys) -> None:
     """Append the rows whose ``key`` the table does not hold yet."""
     known = table.read().select(as_list(key)).distinct()
-    table.append(lookup(rows, known, key, "left_anti"), version)
+    table.append(lookup(rows, known, key, "left_anti"))
 
 
 def ingest_rating_files(
@@ -67,9 +67,9 @@ def ingest_rating_files(
     )
     lines = tsv.parse_rating_lines(reduce(DataFrame.union, sources))
     file = ["source", "file_name"]
-    append_unknown(ratings, lines.where(F.col("status") == OK), file)
+    _append_unknown(ratings, lines.where(F.col("status") == OK), file)
     refused = lines.where(F.col("status") != OK).withColumnRenamed("status", "reason")
-    append_unknown(quarantine, refused, file)
+    _append_unknown(quarantine, refused, file)
     return Ingested(ratings.read(), quarantine.read())
 
 
@@ -99,7 +99,7 @@ def ingest_scraped_messages(lines: DataFrame, root: str) -> Ingested:
         newest = stored.groupBy("message_id").agg(F.max("stored_line_id").alias("stored_line_id"))
         offered = _last_fetched(parsed.where("is_valid")).join(newest, "message_id", "left")
         messages.merge(offered.where("stored_line_id IS NULL OR line_id > stored_line_id"))
-        append_unknown(quarantine, parsed.where("NOT is_valid"), "line_id")
+        _append_unknown(quarantine, parsed.where("NOT is_valid"), "line_id")
     return Ingested(messages.current().select(*MESSAGE_COLUMNS), quarantine.read())
 
 

@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,10 @@ logger = logging.getLogger(__name__)
 REPORT_FILE = "_REPORT.json"
 
 
+class RequestError(ValueError):
+    """A job cannot run as it was asked for. Nothing has been written."""
+
+
 @dataclass(frozen=True)
 class JobReport:
     """What a job read and wrote. It is kept beside the output.
@@ -48,10 +53,9 @@ class JobReport:
 
 def _blank_rejected(ratings: DataFrame) -> DataFrame:
     """Make the rejected rows all null, so that they collapse into one entry that counts them."""
-    is_good = ~breaks_line_format(F.col("item").cast("string"))
-    if "status" in ratings.columns:
-        is_good &= F.col("status") == OK
-    return ratings.select(*(F.when(is_good, F.col(name)).alias(name) for name in RATING_COLUMNS))
+    checked = check_ratings(ratings)
+    is_good = (F.col("status") == OK) & ~breaks_line_format(F.col("item"))
+    return checked.select(*(F.when(is_good, F.col(name)).alias(name) for name in RATING_COLUMNS))
 
 
 def write_similarity_files(
@@ -60,8 +64,8 @@ def write_similarity_files(
     """Score all pairs and publish them, with a report, as tab-separated files in a new folder.
 
     Args:
-        ratings: Ratings, or rows with a ``status`` as from ``check_ratings``. Those that are not
-            ``ok``, or whose item cannot be written, are counted and left out.
+        ratings: ``user_id``, ``item`` and ``rating``. Rows with a missing key, without a finite
+            rating, or with an item that the files cannot hold are counted and left out.
         origin: Recorded in the report, to tell later what the output was made from.
     """
     spark = ratings.sparkSession
@@ -135,14 +139,14 @@ class JobRequest:
 
     def __post_init__(self) -> None:
         if self.job not in JOBS:
-            raise ValueError(f"unknown job {self.job!r}; choose from {', '.join(JOBS)}")
+            raise RequestError(f"unknown job {self.job!r}; choose from {', '.join(JOBS)}")
         if not self.input or not self.output:
-            raise ValueError(f"{self.job} needs an input and an output")
+            raise RequestError(f"{self.job} needs an input and an output")
         kind = JOBS[self.job]
         if kind.needs_ratings_output and not self.ratings_output:
-            raise ValueError(f"{self.job} needs a second output, for the ratings that it finds")
+            raise RequestError(f"{self.job} needs a second output, for the ratings that it finds")
         if self.ratings_output and not isinstance(kind.source, MessageFormat):
-            raise ValueError(f"{self.job} has no second output")
+            raise RequestError(f"{self.job} has no second output")
 
     @property
     def settings(self) -> SimilarityConfig:
@@ -208,10 +212,11 @@ def run_job(spark: SparkSession, request: JobRequest) -> JobReport:
 def run_jobs(spark: SparkSession, requests: Sequence[JobRequest]) -> list[JobReport]:
     """Run several jobs, after checking all of them. After a stop, just call this again."""
     outputs = [path for each in requests for path in (each.output, each.ratings_output) if path]
-    if len({files.qualified(spark, path) for path in outputs}) < len(outputs):
-        raise ValueError("every output needs a folder of its own")
+    folders = sorted(files.qualified(spark, path) + "/" for path in outputs)
+    if any(inner.startswith(outer) for outer, inner in pairwise(folders)):
+        raise RequestError("every output needs a folder of its own")
     for request in requests:
         _has_ratings_output(spark, request)
         if finished_report(spark, request) is None and not files.matching(spark, request.input):
-            raise FileNotFoundError(f"{request.job}: no input at {request.input}")
+            raise RequestError(f"{request.job}: no input at {request.input}")
     return [run_job(spark, request) for request in requests]

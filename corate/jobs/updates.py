@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.config import SHOP, SimilarityConfig
-from corate.jobs.ingest import append_unknown
 from corate.operators import changes
 from corate.operators.pairing import attach_to_both, pair_sums
 from corate.operators.ranking import scored_by
@@ -22,17 +21,9 @@ from corate.operators.skew import lookup
 from corate.sources import tsv
 from corate.sources.warehouse import SCHEMAS
 from corate.storage.scratch import materialize, scratch_scope
-from corate.storage.tables import MergeTable, VersionedTable
+from corate.storage.tables import MergeTable, VersionedTable, summed_by
 
-
-def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """A way to combine the rows of a ``MergeTable``: add up every column but the keys."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
-        return rows.groupBy(*keys).agg(*totals)
-
-    return combine
+_SCORE = "regularized_correlation"
 
 
 class RatingStore:
@@ -60,7 +51,8 @@ class RatingStore:
 
     def merge_feed(self, feed: DataFrame, version: int | None = None) -> DataFrame:
         """Like ``merge_events`` for the rows of a change feed. Invalid ones are quarantined."""
-        append_unknown(self.quarantine, changes.invalid_changes(feed), "change_id", version)
+        invalid = changes.invalid_changes(feed).join(self.quarantine.read(), "change_id", "left_anti")
+        self.quarantine.append(invalid, version)
         return self.merge_events(changes.change_events(feed), version)
 
     def ratings(self) -> DataFrame:
@@ -69,34 +61,34 @@ class RatingStore:
         return standing.select("user_id", "item", "rating", "updated_at")
 
 
-def refresh_similarities(
-    log: DataFrame, feed: DataFrame, path: str, config: SimilarityConfig = SHOP
-) -> DataFrame:
-    """Publish the similarities of a rating log, then bring them up to date with a change feed.
+class SimilarityStore:
+    """Published pairs with their ``size`` and, as ``similarity``, regularized correlation."""
+
+    def __init__(self, spark: SparkSession, path: str, config: SimilarityConfig = SHOP) -> None:
+        self.config = config
+        self.pairs = VersionedTable(
+            spark, path, "item bigint, item2 bigint, size bigint, similarity double"
+        )
 
-    Only the pairs of items whose ratings really changed are computed again. Version 0 of the
-    table at ``path`` holds the old state and version 1 the new one.
+    def rebuild(self, ratings: DataFrame) -> None:
+        """Publish the similarities of a stored table with one rating per user and item."""
+        self.pairs.replace(scored_by(entry_similarities(ratings, self.config), _SCORE))
 
-    Returns:
-        The differences; see ``similarity_differences``.
-    """
+    def refresh(self, ratings: DataFrame, touched: DataFrame) -> DataFrame:
+        """Follow a change to the ratings of the ``touched`` items, whose pairs alone are redone.
 
-    def similarities(*arguments: object) -> DataFrame:
-        return scored_by(entry_similarities(*arguments), "regularized_correlation")
-
-    schema = "item bigint, item2 bigint, size bigint, similarity double"
-    table = VersionedTable(log.sparkSession, path, schema)
-    old_ratings = materialize(changes.newest_events(changes.log_events(log)))
-    table.replace(similarities(old_ratings, config), version=0)
-
-    effective = materialize(changes.effective_events(changes.change_events(feed), old_ratings))
-    touched = changes.touched_items(effective)
-    new_ratings = materialize(changes.ratings_after(old_ratings, effective))
-    rescored = similarities(new_ratings, config, *changes.focus_on(touched, rater_counts(new_ratings)))
-    old = table.read(as_of=0)
-    differences = materialize(changes.similarity_differences(old, rescored, touched))
-    table.replace(changes.apply_differences(old, differences), version=1)
-    return differences
+        Args:
+            ratings: All ratings as they are now.
+
+        Returns:
+            The ``similarity_differences`` that were merged into the table.
+        """
+        counts, between = changes.focus_on(touched, rater_counts(ratings))
+        rescored = scored_by(entry_similarities(ratings, self.config, counts, between), _SCORE)
+        published = self.pairs.read()
+        differences = materialize(changes.similarity_differences(published, rescored, touched))
+        self.pairs.replace(changes.apply_differences(published, differences))
+        return differences
 
 
 class PairSumStore:

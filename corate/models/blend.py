@@ -45,7 +45,7 @@ def labeled_pairs(
     rated_at = F.unix_micros("rated_at")
     log_end = log.select(F.max(rated_at)).first()[0] or 0
     is_past = (rated_at <= log_end - micros(horizon)).alias("is_past")
-    ratings = latest_ratings(log).select("user_id", "item", "rating", is_past)
+    ratings = latest_ratings(log, with_order=True).select("user_id", "item", "rating", is_past)
     pairs = materialize(entry_similarities(ratings.where("is_past"), config))
     liked = rows_of_pairs(pairs.select("item", "item2"), ratings.where(F.col("rating") >= liked_from))
     hits = liked.where("NOT (is_past AND is_past2)").selectExpr("item", "item2", "1 AS label")

@@ -44,7 +44,8 @@ def jaccard_pairs(
         .groupBy("item", "band")
         .agg(F.xxhash64(*minima).alias("user_id"))
     )
-    candidates = pair_sums(materialize(buckets.drop("band")), min_size=MIN_MATCHING_BANDS)
+    entries = materialize(buckets.drop("band"))
+    candidates = pair_sums(entries, min_size=MIN_MATCHING_BANDS, has_hot_items=False)
     common = probe_pairs(candidates.drop("size"), kept).groupBy("item", "item2")
     scored = with_jaccard(attach_to_both(common.agg(F.count("*").alias("size")), counts))
     return scored.where(F.col("jaccard_similarity") >= threshold)

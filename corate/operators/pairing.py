@@ -4,9 +4,14 @@ The input is a table of *entries*: ``user_id``, ``item`` and any further values,
 user and item. An optional column ``weight`` says how many rows an entry stands for. In a pair,
 the values of the second item get the suffix ``2``, and ``item < item2``.
 
-A user with d items has d(d - 1)/2 pairs, so a few critics, crawlers or relay accounts can cause
-most of the work. Two exact remedies apply. Their pairs are spread over many tasks, and where
-they outweigh everybody else, those that cannot reach the minimum overlap are never formed.
+A user with d items has d(d - 1)/2 pairs. Three measures, all exact, keep that affordable:
+
+* *Stripes.* An entry travels to its item with an array of its partners. Pairs are unfolded,
+  summed and filtered there, so the many that miss the minimum overlap are never shuffled.
+* *Tiles.* The pairs of a heavy user, such as a critic, a crawler or a relay account, are spread
+  over many tasks.
+* *Deferral.* Where heavy users outweigh everybody else, the pairs that only they support are
+  not formed at all, and their part in the other pairs is added afterwards.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.operators.ordering import top_k
-from corate.operators.skew import JoinLoad, lookup, tiled_join
+from corate.operators.skew import JoinLoad, lookup, tasks_for, tiled_join
 from corate.storage.scratch import materialize
 
 # What one user adds to a sum, given that user's entries for the first and the second item.
@@ -25,10 +30,12 @@ Term = Callable[[Mapping[str, Column], Mapping[str, Column]], Column]
 # Two conditions on entries. A pair counts if one entry meets the first and one the second.
 Between = tuple[Column, Column]
 
+# All pairs of an item may be summed in one task if it has no more users than this.
+MAX_USERS_PER_STRIPED_ITEM = 20_000
+# Deferral costs two more joins, and pays once heavy users cause this share of the pairs.
+DEFER_ABOVE_SHARE = 0.7
 # At most this many entries of an item are deferred. The others are paired as usual.
 MAX_DEFERRED = 64
-# Deferring costs two more joins, and pays once heavy users cause this share of the pairs.
-DEFER_ABOVE_SHARE = 0.7
 
 _ROLES = ("is_left", "is_right")
 
@@ -48,25 +55,32 @@ def attach_to_both(pairs: DataFrame, items: DataFrame, how: str = "inner") -> Da
     return lookup(lookup(pairs, items, "item", how), as_second(items), "item2", how)
 
 
-def _swap_where(pairs: DataFrame, condition: Column, names: list[str]) -> DataFrame:
-    sides = [(name, f"{name}2") for name in names]
+def _values(entries: DataFrame) -> list[str]:
+    """The columns that a pair has twice, ``item`` first."""
+    return ["item", *(name for name in entries.columns if name not in ("user_id", "item"))]
+
+
+def _swap_where(pairs: DataFrame, condition: str, names: list[str]) -> DataFrame:
+    twins = {name: f"{name}2" for name in names} | {f"{name}2": name for name in names}
     return pairs.withColumns(
-        {
-            own: F.when(condition, F.col(other)).otherwise(F.col(own))
-            for both in sides
-            for own, other in (both, both[::-1])
-        }
+        {own: F.expr(f"IF({condition}, `{other}`, `{own}`)") for own, other in twins.items()}
     )
 
 
-def _measure(entries: DataFrame, between: Between | None) -> JoinLoad:
+def _measure(entries: DataFrame, between: Between | None = None) -> JoinLoad:
     return JoinLoad.measure(entries, "user_id", *(between or (F.lit(True), F.lit(True))))
 
 
+def _light_and_heavy(entries: DataFrame, load: JoinLoad) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of the users who fit into one tile, and those of the others, if any."""
+    if load.hot_keys is None:
+        return entries, None
+    light = lookup(entries, load.hot_keys, "user_id", "left_anti")
+    return light, materialize(lookup(entries, load.hot_keys, "user_id", "left_semi"))
+
+
 def _join_entries(
-    entries: DataFrame,
-    between: Between | None,
-    join: Callable[[DataFrame, DataFrame], DataFrame],
+    entries: DataFrame, between: Between | None, join: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
     """Pair entries by the given self-join, and keep every wanted pair once and in order."""
     if between is None:
@@ -74,77 +88,92 @@ def _join_entries(
     marked = entries.withColumns(dict(zip(_ROLES, between)))
     joined = join(marked.where("is_left"), as_second(marked.where("is_right"), "user_id"))
     once = joined.where("item < item2 OR (item > item2 AND NOT (is_right AND is_left2))")
-    values = [name for name in entries.columns if name != "user_id"]
-    ordered = _swap_where(once, F.col("item") > F.col("item2"), values)
+    ordered = _swap_where(once, "item > item2", _values(entries))
     return ordered.drop(*_ROLES, *(f"{role}2" for role in _ROLES))
 
 
 def pair_rows(
     entries: DataFrame, between: Between | None = None, load: JoinLoad | None = None
 ) -> DataFrame:
-    """One row for every two entries of one user with different items."""
+    """One row for every two entries of one user with different items, formed tile by tile."""
     load = load or _measure(entries, between)
     return _join_entries(entries, between, lambda a, b: tiled_join(a, b, "user_id", load))
 
 
-def _add_up(rows: DataFrame, entries: DataFrame, terms: Mapping[str, Term]) -> DataFrame:
-    first = {name: F.col(name) for name in entries.columns}
-    second = {name: F.col(f"{name}2") for name in entries.columns}
-    sums = [F.sum(term(first, second)).alias(name) for name, term in terms.items()]
-    return rows.groupBy("item", "item2").agg(*sums)
+def _striped_rows(entries: DataFrame, joined_rows: float, tasks: int) -> DataFrame:
+    """The pairs of users who fit into one tile, in ``tasks`` partitions by their first item."""
+    values = _values(entries)
+    baskets = (
+        entries.repartition(tasks_for(entries, joined_rows), "user_id")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*values))).alias("basket"))
+        .selectExpr(*(f"basket.`{name}` AS `{name}2`" for name in values))
+    )
+    stripes = (
+        baskets.selectExpr("*", "posexplode(item2) AS (at, item)")
+        .where("at + 1 < size(item2)")
+        .selectExpr(
+            *(f"`{name}2`[at] AS `{name}`" for name in values),
+            *(f"slice(`{name}2`, at + 2, size(`{name}2`)) AS `{name}2`" for name in values),
+        )
+    )
+    return (
+        stripes.repartition(tasks, "item")
+        .selectExpr("*", "posexplode(item2) AS (at, partner)")
+        .selectExpr(*values, *(f"`{name}2`[at] AS `{name}2`" for name in values))
+    )
 
 
-def _deferred_entries(entries: DataFrame, heavy_users: DataFrame, min_size: float) -> DataFrame:
+def _deferred_entries(entries: DataFrame, load: JoinLoad, min_size: float) -> DataFrame | None:
     """Per item, a map of its heaviest users' entries that together stay below ``min_size``.
 
     The squared weights in each map sum to less than ``min_size``. By the Cauchy-Schwarz
-    inequality, so do the products of the weights in any two maps.
+    inequality, so do the products of the weights in any two maps. A pair that only deferred
+    entries support is therefore too small. Returns None where deferral would not pay.
     """
-    ranked = top_k(
-        lookup(entries, heavy_users, "user_id"),
-        "item",
-        [F.desc(F.col("left_rows") + F.col("right_rows")), "user_id"],
-        MAX_DEFERRED,
-    )
-    weight = F.col("weight") if "weight" in entries.columns else F.lit(1)
-    mass = F.sum(F.pow(weight, 2)).over(Window.partitionBy("item").orderBy("rank"))
-    entry = F.struct("user_id", F.struct(*entries.drop("user_id").columns))
-    return materialize(
+    weighted = "weight" in entries.columns
+    if load.hot_rows <= DEFER_ABOVE_SHARE * load.joined_rows or (min_size <= 1 and not weighted):
+        return None
+    heaviest_first = [F.desc(F.col("left_rows") + F.col("right_rows")), "user_id"]
+    ranked = top_k(lookup(entries, load.hot_keys, "user_id"), "item", heaviest_first, MAX_DEFERRED)
+    square = F.pow("weight", 2) if weighted else F.lit(1)
+    mass = F.sum(square).over(Window.partitionBy("item").orderBy("rank"))
+    entry = F.struct("user_id", F.struct(*_values(entries)))
+    deferred = materialize(
         ranked.withColumn("mass", mass)
         .where(F.col("mass") < min_size)
         .groupBy("item")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("deferred"))
     )
+    return None if deferred.isEmpty() else deferred
 
 
-def _join_unless_both_deferred(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Make "is the left entry deferred" part of the key, so such pairs never even meet."""
-    meets = F.when(F.col("is_deferred2"), F.lit([False])).otherwise(F.lit([False, True]))
-    right = right.withColumn("is_deferred", F.explode(meets))
-    return tiled_join(left, right, ["user_id", "is_deferred"])
-
-
-def _add_up_deferring(
-    entries: DataFrame, terms: Mapping[str, Term], between: Between | None, deferred: DataFrame
+def _rows_not_both_deferred(
+    entries: DataFrame, between: Between | None, deferred: DataFrame
 ) -> DataFrame:
-    """Sum over the pairs that have an entry which is not deferred, then add what they missed.
+    """Like ``pair_rows``. Deferral is a part of the join key, so two such entries never meet."""
 
-    A pair that only deferred entries support cannot reach the minimum size, so none is lost.
-    """
-    is_deferred = F.coalesce(F.map_contains_key("deferred", F.col("user_id")), F.lit(False))
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        meets = F.expr("explode(IF(is_deferred2, array(false), array(false, true)))")
+        return tiled_join(left, right.withColumn("is_deferred", meets), ["user_id", "is_deferred"])
+
+    is_deferred = F.expr("coalesce(map_contains_key(deferred, user_id), false)")
     marked = lookup(entries, deferred, "item", "left").withColumn("is_deferred", is_deferred)
-    rows = _join_entries(marked.drop("deferred"), between, _join_unless_both_deferred)
-    partial = _add_up(rows, entries, terms)
+    return _join_entries(marked.drop("deferred"), between, join)
+
+
+def _add_deferred(sums: DataFrame, terms: Mapping[str, Term], deferred: DataFrame) -> DataFrame:
+    """Add to each pair the terms of the users who are deferred at both of its items."""
 
     def completed(name: str, term: Term) -> Column:
         def add_user(total: Column, user: Column) -> Column:
             return total + term(F.col("deferred")[user], F.col("deferred2")[user])
 
-        return F.coalesce(F.aggregate("shared_users", F.col(name), add_user), name).alias(name)
+        return F.coalesce(F.aggregate("shared", F.col(name), add_user), name).alias(name)
 
     return (
-        attach_to_both(partial, deferred, "left")
-        .withColumn("shared_users", F.array_intersect(*map(F.map_keys, ("deferred", "deferred2"))))
+        attach_to_both(sums, deferred, "left")
+        .withColumn("shared", F.expr("array_intersect(map_keys(deferred), map_keys(deferred2))"))
         .select("item", "item2", *(completed(name, term) for name, term in terms.items()))
     )
 
@@ -154,6 +183,7 @@ def pair_sums(
     terms: Mapping[str, Term] | None = None,
     min_size: float = 1,
     between: Between | None = None,
+    has_hot_items: bool = True,
 ) -> DataFrame:
     """For every two items with users in common, their ``size`` and the sum of each term.
 
@@ -163,18 +193,34 @@ def pair_sums(
         min_size: Leave out pairs of a smaller size. The size is the number of common users, or
             the sum of the products of their two weights if entries have a ``weight``.
         between: Form only the pairs between two kinds of entries. Neither may be null.
+        has_hot_items: An item may have over ``MAX_USERS_PER_STRIPED_ITEM`` users. Its pairs
+            must then not meet in one task, so all are summed where they arise and shuffled by
+            pair, instead of as stripes.
     """
-    weighted = "weight" in entries.columns
-    size = product_of("weight") if weighted else lambda first, second: F.lit(1)
+    size = product_of("weight") if "weight" in entries.columns else lambda first, second: F.lit(1)
     terms = {"size": size, **(terms or {})}
     load = _measure(entries, between)
-    deferred = None
-    if load.hot_rows > DEFER_ABOVE_SHARE * load.joined_rows:
-        deferred = _deferred_entries(entries, load.hot_keys, min_size)
-    if deferred is None or deferred.isEmpty():
-        sums = _add_up(pair_rows(entries, between, load), entries, terms)
+    deferred = _deferred_entries(entries, load, min_size)
+
+    def tiled_rows(of_users: DataFrame) -> DataFrame:
+        if deferred is None:
+            return pair_rows(of_users, between, load)
+        return _rows_not_both_deferred(of_users, between, deferred)
+
+    if has_hot_items or between is not None:
+        rows = tiled_rows(entries)
     else:
-        sums = _add_up_deferring(entries, terms, between, deferred)
+        light, heavy = _light_and_heavy(entries, load)
+        tasks = tasks_for(entries, load.joined_rows, prefer_small=True)
+        rows = _striped_rows(light, load.joined_rows - load.hot_rows, tasks)
+        if heavy is not None:
+            rows = rows.union(tiled_rows(heavy).select(rows.columns).repartition(tasks, "item"))
+
+    first, second = ({name: F.col(name + end) for name in _values(entries)} for end in ("", "2"))
+    totals = (F.sum(term(first, second)).alias(name) for name, term in terms.items())
+    sums = rows.groupBy("item", "item2").agg(*totals)
+    if deferred is not None:
+        sums = _add_deferred(sums, terms, deferred)
     return sums.where(F.col("size") >= min_size)
 
 
@@ -184,13 +230,12 @@ def probe_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     The users of the rarer item are looked up at the other, so the cost depends on the pairs
     asked for and not on how much their users have rated. Columns of ``pairs`` come along.
     """
-    values = entries.drop("user_id").columns
     users = entries.groupBy("item").agg(F.count("*").alias("users"))
     sized = attach_to_both(pairs, users).withColumn("is_swapped", F.expr("users > users2"))
-    rarer_first = _swap_where(sized.drop("users", "users2"), F.col("is_swapped"), ["item"])
+    rarer_first = _swap_where(sized.drop("users", "users2"), "is_swapped", ["item"])
     visits = tiled_join(materialize(rarer_first), entries, "item")
     found = lookup(visits, as_second(entries, "user_id"), ["user_id", "item2"])
-    return _swap_where(found, F.col("is_swapped"), values).drop("is_swapped")
+    return _swap_where(found, "is_swapped", _values(entries)).drop("is_swapped")
 
 
 def rows_of_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -199,11 +244,8 @@ def rows_of_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     Ordinary users are paired outright, which is cheaper than probing that many pairs. Only heavy
     users are probed.
     """
-    load = _measure(entries, None)
-    if load.hot_keys is None:
-        return lookup(pair_rows(entries, load=load), pairs, ["item", "item2"])
-    light = lookup(entries, load.hot_keys, "user_id", "left_anti")
-    heavy = lookup(entries, load.hot_keys, "user_id", "left_semi")
-    light_load = JoinLoad(load.joined_rows - load.hot_rows, 0.0, None)
-    paired = lookup(pair_rows(light, load=light_load), pairs, ["item", "item2"])
-    return paired.unionByName(probe_pairs(pairs, heavy))
+    load = _measure(entries)
+    light, heavy = _light_and_heavy(entries, load)
+    light_load = JoinLoad(load.joined_rows - load.hot_rows)
+    rows = lookup(pair_rows(light, load=light_load), pairs, ["item", "item2"])
+    return rows if heavy is None else rows.unionByName(probe_pairs(pairs, heavy))

@@ -91,7 +91,8 @@ def heaviest_users(ratings: DataFrame, config: SimilarityConfig = BOOKS, k: int
         .where("rating_pairs > 0")
     )
     share = F.col("rating_pairs") / users.select(F.sum("rating_pairs")).scalar()
-    return top_k(users, [], [F.desc("rating_pairs"), "user_id"], k).withColumn("share", share)
+    order = [F.desc("rating_pairs"), "user_id"]
+    return top_k(users.orderBy(*order).limit(k), [], order, k).withColumn("share", share)
 
 
 def _each_of(choices: Mapping[str, Sequence[int]]) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType
 from corate.config import DEFAULT, IMPLICIT, SimilarityConfig
 from corate.functions import measures
 from corate.operators.pairing import (
+    MAX_USERS_PER_STRIPED_ITEM,
     Between,
     Term,
     attach_to_both,
@@ -24,6 +25,7 @@ from corate.operators.pairing import (
     product_of,
 )
 from corate.operators.skew import lookup
+from corate.sources.ratings import as_ratings
 from corate.storage.scratch import materialize
 
 # The sums over a pair's ratings x and y from which every measure follows: xy, x, y, xx and yy.
@@ -85,51 +87,56 @@ def co_rating_pairs(ratings: DataFrame, config: SimilarityConfig | None = None)
 
 def item_pair_sums(
     entries: DataFrame,
-    items: DataFrame,
+    config: SimilarityConfig,
     terms: Mapping[str, Term] | None = None,
-    min_size: int = 1,
+    counts: DataFrame | None = None,
     between: Between | None = None,
 ) -> DataFrame:
-    """``pair_sums`` over the given ``items`` only, with their columns added to both sides.
+    """``pair_sums`` within the thresholds, with the rater counts of both items.
 
-    Items such as titles travel through the pairing as numbers that sort the same way.
+    Items outside the band are dropped before any pair is formed. Items such as titles travel
+    through the pairing as numbers that sort the same way.
 
     Args:
-        items: One row per ``item``, with ``num_raters``.
-        between: May also use the columns of ``items``.
+        counts: The ``rater_counts``, if the entries are only a part of all ratings, or if there
+            are further columns to add for both items.
+        between: Form only some pairs. The conditions may also use the columns of ``counts``.
     """
+    min_size = config.min_intersection
+    items = within_band(rater_counts(entries) if counts is None else counts, config)
     if "weight" not in entries.columns:
         items = items.where(F.col("num_raters") >= min_size)
-    is_coded = not isinstance(items.schema["item"].dataType, IntegralType)
-    if is_coded:
-        items = items.orderBy("item").withColumn("code", F.monotonically_increasing_id())
-    items = materialize(items)
-    if not is_coded:
-        items = items.withColumn("code", F.col("item"))
+    if isinstance(items.schema["item"].dataType, IntegralType):
+        items = materialize(items).withColumn("code", F.col("item"))
+    else:
+        items = materialize(items.orderBy("item").withColumn("code", F.monotonically_increasing_id()))
 
     kinds = dict(zip(("first_kind", "second_kind"), between or ()))
     kept = lookup(entries, items, "item").withColumns(kinds)
     coded = kept.select(F.col("code").alias("item"), *entries.drop("item").columns, *kinds)
-    sums = pair_sums(coded, terms, min_size, tuple(map(F.col, kinds)) or None)
+    if between is None:
+        sums = pair_sums(coded, terms, min_size, has_hot_items=_has_hot_items(items, config))
+    else:
+        sums = pair_sums(coded, terms, min_size, (F.col("first_kind"), F.col("second_kind")))
     named = attach_to_both(sums, items.withColumnsRenamed({"item": "name", "code": "item"}))
     return named.withColumns({"item": F.col("name"), "item2": F.col("name2")}).drop("name", "name2")
 
 
+def _has_hot_items(items: DataFrame, config: SimilarityConfig) -> bool:
+    if config.max_raters is not None and config.max_raters <= MAX_USERS_PER_STRIPED_ITEM:
+        return False
+    return not items.where(F.col("num_raters") > MAX_USERS_PER_STRIPED_ITEM).isEmpty()
+
+
 def pair_statistics(
     entries: DataFrame,
     config: SimilarityConfig = DEFAULT,
     counts: DataFrame | None = None,
     between: Between | None = None,
 ) -> DataFrame:
-    """The size, the five rating sums and both rater counts of each pair within the thresholds.
-
-    Args:
-        counts: The ``rater_counts``, if the entries are only a part of all ratings.
-        between: Form only some pairs; see ``item_pair_sums``.
-    """
+    """The size, five rating sums and both rater counts of each pair. See ``item_pair_sums``."""
     terms = COLLAPSED_TERMS if "weight" in entries.columns else RATING_TERMS
-    items = within_band(rater_counts(entries) if counts is None else counts, config)
-    sums = item_pair_sums(entries, items, terms, config.min_intersection, between)
+    sums = item_pair_sums(entries, config, terms, counts, between)
     return sums.select("item", "item2", "size", *terms, "num_raters", "num_raters2")
 
 
@@ -167,7 +174,7 @@ def entry_similarities(
     counts: DataFrame | None = None,
     between: Between | None = None,
 ) -> DataFrame:
-    """The four scores from stored entries. See ``pair_statistics`` for the arguments."""
+    """The four scores from stored entries. See ``item_pair_sums`` for the arguments."""
     return score_pairs(pair_statistics(entries, config, counts, between), config)
 
 
@@ -179,14 +186,16 @@ def item_similarities(ratings: DataFrame, config: SimilarityConfig = DEFAULT) ->
     ``latest_ratings`` first if that is not wanted.
 
     Args:
-        ratings: ``user_id``, ``item`` and ``rating``, as ``as_ratings`` returns them.
+        ratings: ``user_id``, ``item`` and ``rating``, as ``as_ratings`` returns them. A row with
+            a missing key or without a finite rating fails the job.
 
     Returns:
         ``item`` < ``item2``, ``correlation``, ``regularized_correlation``, ``cosine_similarity``,
         ``jaccard_similarity``, ``size``, ``num_raters`` and ``num_raters2``. A score that is
         undefined, such as the correlation with a constant vector, is null.
     """
-    return entry_similarities(materialize(collapse_repeats(ratings)), config)
+    entries = collapse_repeats(as_ratings(ratings, native_ids=True))
+    return entry_similarities(materialize(entries), config)
 
 
 def with_jaccard(pairs: DataFrame) -> DataFrame:
@@ -201,7 +210,6 @@ def audience_similarities(
     counts: DataFrame | None = None,
     between: Between | None = None,
 ) -> DataFrame:
-    """Jaccard alone, for entries without ratings. See ``pair_statistics`` for the arguments."""
-    items = within_band(rater_counts(audiences) if counts is None else counts, config)
-    pairs = item_pair_sums(audiences, items, None, config.min_intersection, between)
+    """Jaccard alone, for entries without ratings. See ``item_pair_sums`` for the arguments."""
+    pairs = item_pair_sums(audiences, config, None, counts, between)
     return with_jaccard(pairs.select("item", "item2", "size", "num_raters", "num_raters2"))

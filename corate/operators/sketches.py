@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.scalars import utc_day
-from corate.operators.pairing import attach_to_both, pair_rows
-from corate.operators.skew import JoinLoad
+from corate.operators.pairing import attach_to_both
 from corate.storage.scratch import materialize
 
 # Sketches have up to 2**14 slots, which gives a standard error of 0.8%.
@@ -39,8 +38,12 @@ def top_item_overlaps(visits: DataFrame, k: int = 50) -> DataFrame:
     top = visits.groupBy("item").count().orderBy(F.desc("count"), "item").limit(k).select("item")
     sketch = F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch")
     sketches = materialize(visits.join(F.broadcast(top), "item").groupBy("item").agg(sketch))
-    report = sketches.select(F.lit(0).alias("user_id"), "item")
-    pairs = pair_rows(report, load=JoinLoad(k * k, 0.0, None)).select("item", "item2")
+    pairs = (
+        sketches.agg(F.collect_list("item").alias("top"))
+        .select("top", F.explode("top").alias("item"))
+        .select("item", F.explode("top").alias("item2"))
+        .where("item < item2")
+    )
     union = F.theta_sketch_estimate(F.theta_union("sketch", "sketch2", SKETCH_BITS))
     size = F.theta_sketch_estimate(F.theta_intersection("sketch", "sketch2"))
     counted = attach_to_both(pairs, sketches).select(

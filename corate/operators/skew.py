@@ -19,7 +19,10 @@ from corate.storage.scratch import materialize
 
 # A tile joins about this many rows of one side with about as many of the other.
 TILE_ROWS = 1000
-JOINED_ROWS_PER_TASK = 8_000_000
+# Joined rows per task: as many as fit into memory with ease, and into the processor's cache.
+ROWS_PER_TASK = 8_000_000
+ROWS_PER_SMALL_TASK = 500_000
+SMALL_TASKS_PER_CORE = 32
 MAX_TASKS = 200_000
 
 Keys = str | Sequence[str]
@@ -54,8 +57,8 @@ class JoinLoad:
     """
 
     joined_rows: float
-    hot_rows: float
-    hot_keys: DataFrame | None
+    hot_rows: float = 0.0
+    hot_keys: DataFrame | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, on: Keys, is_left: Column, is_right: Column) -> JoinLoad:
@@ -69,9 +72,17 @@ class JoinLoad:
         hot_keys = None if hot is None else materialize(sizes.where(is_hot))
         return cls(total or 0.0, hot or 0.0, hot_keys)
 
-    def tasks(self, at_least: int) -> int:
-        """The number of tasks that suits the size of the output."""
-        return max(at_least, min(MAX_TASKS, math.ceil(self.joined_rows / JOINED_ROWS_PER_TASK)))
+
+def tasks_for(table: DataFrame, joined_rows: float, prefer_small: bool = False) -> int:
+    """The number of tasks for a step that expands ``table``. Spark would go by its input size.
+
+    Args:
+        prefer_small: The step aggregates, which is much faster on partitions that fit the cache.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    small = min(joined_rows / ROWS_PER_SMALL_TASK, SMALL_TASKS_PER_CORE * cores)
+    wanted = max(cores, joined_rows / ROWS_PER_TASK, small if prefer_small else 0)
+    return min(MAX_TASKS, math.ceil(wanted))
 
 
 def _place_in_tiles(
@@ -113,7 +124,6 @@ def tiled_join(
         right = _place_in_tiles(right, load.hot_keys, keys, "right", "left")
         blocks = ["left_block", "right_block"]
     tile = keys + blocks
-    # The task count is explicit because Spark would choose it from the size of the input.
-    tasks = load.tasks(at_least=left.sparkSession.sparkContext.defaultParallelism)
+    tasks = tasks_for(left, load.joined_rows)
     left, right = (side.repartition(tasks, *tile) for side in (left, right))
     return left.join(right.hint("merge"), tile).drop(*blocks)

@@ -5,7 +5,6 @@ All take a stored table with one row per user and item.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,8 +35,7 @@ MIN_CENTERED_NORM_SQ = 1e-12
 def full_vector_cosine(ratings: DataFrame, config: SimilarityConfig = SHOP) -> DataFrame:
     """Cosine with missing ratings as 0, so that raters of only one item lower the score."""
     items = rater_counts(ratings, F.sum(F.col("rating") * F.col("rating")).alias("norm_sq"))
-    terms = {"dot_product": product_of("rating")}
-    pairs = item_pair_sums(ratings, within_band(items, config), terms, config.min_intersection)
+    pairs = item_pair_sums(ratings, config, {"dot_product": product_of("rating")}, items)
     cosine = measures.cosine(F.col("dot_product"), F.col("norm_sq"), F.col("norm_sq2"))
     return pairs.select("item", "item2", "size", "dot_product", cosine.alias("cosine_similarity"))
 
@@ -68,7 +66,7 @@ def rank_correlation(ratings: DataFrame, config: SimilarityConfig = SHOP) -> Dat
     one row per combination of values, however many raters it has.
     """
     ratings = ratings.select("user_id", "item", "rating")
-    pairs = materialize(pair_statistics(ratings, config).select("item", "item2", "size"))
+    pairs = materialize(item_pair_sums(ratings, config).select("item", "item2", "size"))
     cells = (
         rows_of_pairs(pairs, ratings)
         .groupBy("item", "item2", "size", "rating", "rating2")
@@ -83,7 +81,7 @@ def rank_correlation(ratings: DataFrame, config: SimilarityConfig = SHOP) -> Dat
 def association_rules(audiences: DataFrame, min_size: int = 5) -> DataFrame:
     """Rules "who has ``item`` also has ``item2``", scored so that mere popularity is discounted."""
     total = F.lit(audiences.select("user_id").distinct().count()).cast("bigint")
-    pairs = item_pair_sums(audiences, rater_counts(audiences), min_size=min_size)
+    pairs = item_pair_sums(audiences, SimilarityConfig(min_intersection=min_size).without_band())
     size, users, users2 = map(F.col, ("size", "num_raters", "num_raters2"))
     return both_directions(pairs).select(
         "item",
@@ -116,7 +114,7 @@ def user_similarities(ratings: DataFrame, config: SimilarityConfig = PEERS) -> D
     swapped = with_rater_counts(ratings, config).select(
         F.col("item").alias("user_id"), F.col("user_id").alias("item"), "rating"
     )
-    return entry_similarities(materialize(swapped), replace(config, min_raters=1, max_raters=None))
+    return entry_similarities(materialize(swapped), config.without_band())
 
 
 def sampled_similarities(
@@ -155,5 +153,5 @@ def cross_similarities(
     is_second = F.col("item.is_second")
     is_kept = config.in_band(F.col("num_raters")) | ~(is_second | F.lit(band_on_first))
     items = rater_counts(both).where(is_kept)
-    pairs = item_pair_sums(both, items, None, config.min_intersection, (~is_second, is_second))
+    pairs = item_pair_sums(both, config.without_band(), None, items, (~is_second, is_second))
     return with_jaccard(pairs.withColumns({"item": F.col("item.key"), "item2": F.col("item2.key")}))

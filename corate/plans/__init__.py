@@ -5,3 +5,38 @@ stores something takes an ``output`` folder, and uses scratch space without it.
 of queries, ``<module>_sql`` states their results in plain SQL for DuckDB, wherever SQL can. The
 tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+QUERY_MODULES = (
+    "similarity_jobs",
+    "stages",
+    "ingestion",
+    "rankings",
+    "overlaps",
+    "measures",
+    "publishing",
+    "reports",
+    "recommendations",
+    "streams",
+    "graphs",
+    "approximations",
+    "learning",
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the query modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in QUERY_MODULES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

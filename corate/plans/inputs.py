@@ -28,14 +28,14 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_path(spark, "output")
 
 
-def shop_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_ratings(spark: SparkSession, data_dir: str, with_order: bool = False) -> DataFrame:
     """Each user's latest rating of each item in the shop's log, as a stored table."""
-    return latest_ratings(load_table(spark, data_dir, "ratings"))
+    return latest_ratings(load_table(spark, data_dir, "ratings"), with_order)
 
 
 def shop_holdout(spark: SparkSession, data_dir: str) -> Split:
     """The shop's ratings to learn from, and each active user's last one as ``actual``."""
-    training, held_out = hold_out_last(shop_ratings(spark, data_dir))
+    training, held_out = hold_out_last(shop_ratings(spark, data_dir, with_order=True))
     return Split(training, held_out.selectExpr("user_id", "item", "rating AS actual"))
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.jobs.updates import PairSumStore, RatingStore, refresh_similarities
+from corate.jobs.updates import PairSumStore, RatingStore, SimilarityStore
+from corate.operators import changes
 from corate.operators.catalog import titled_neighbor_lists
 from corate.operators.ordering import with_position
 from corate.operators.skew import lookup
 from corate.plans import inputs
 from corate.sources.warehouse import load_table
+from corate.storage.scratch import materialize
 from corate.storage.tables import publish
 
 
@@ -37,8 +39,15 @@ def rating_changes_merge(spark: SparkSession, data_dir: str, output: str | None
 
 def similarity_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The pairs whose similarity the feed creates, removes or moves. They are merged in, too."""
-    log, feed = (load_table(spark, data_dir, name) for name in ("ratings", "rating_changes"))
-    differences = refresh_similarities(log, feed, inputs.output_folder(spark, output))
+    store = SimilarityStore(spark, inputs.output_folder(spark, output))
+    logged = changes.log_events(load_table(spark, data_dir, "ratings"))
+    before = materialize(changes.newest_events(logged))
+    store.rebuild(before)
+
+    feed = changes.change_events(load_table(spark, data_dir, "rating_changes"))
+    effective = materialize(changes.effective_events(feed, before))
+    after = materialize(changes.ratings_after(before, effective))
+    differences = store.refresh(after, changes.touched_items(effective))
     return differences.withColumnsRenamed(inputs.ITEM_PAIR)
 
 

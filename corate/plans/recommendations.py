@@ -27,7 +27,7 @@ def user_recommendations(
 
 def because_you_rated(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Unseen shop items that go with the one that each user rated last."""
-    ratings = inputs.shop_ratings(spark, data_dir)
+    ratings = inputs.shop_ratings(spark, data_dir, with_order=True)
     return recommend.after_last_item(ratings, entry_similarities(ratings, SHOP), k).selectExpr(
         "user_id", "rank", "last_item AS last_item_id", "item AS item_id", "similarity"
     )

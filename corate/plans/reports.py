@@ -64,7 +64,7 @@ def measure_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each measure foretells the item that a user rates next."""
-    split = hold_out_last(inputs.shop_ratings(spark, data_dir))
+    split = hold_out_last(inputs.shop_ratings(spark, data_dir, with_order=True))
     lists = top_neighbors(entry_similarities(split.training, SHOP), MEASURES)
     return evaluation.next_item_accuracy(split, lists, MEASURES)
 

@@ -17,7 +17,7 @@ _UTC_INSTANT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3])(?::[0
 
 def as_messages(table: DataFrame, user: str = "user_id", text: str = "text") -> DataFrame:
     """The author and the text of every row, as ``user_id`` and ``text``."""
-    return table.select(F.col(user).alias("user_id"), F.col(text).cast("string").alias("text"))
+    return table.select(table[user].alias("user_id"), table[text].cast("string").alias("text"))
 
 
 def _parse_whole_line(line: Column) -> Column:

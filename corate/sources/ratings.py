@@ -17,9 +17,8 @@ OK = "ok"
 OnBad = Literal["raise", "drop"]
 
 
-def rating_status(user: Column, item: Column, rating: Column) -> Column:
-    """``ok``, or why these values are no rating: ``empty_key`` or ``bad_rating``."""
-    has_keys = (user.cast("string") != "") & (item.cast("string") != "")
+def rating_status(has_keys: Column, rating: Column) -> Column:
+    """``ok``, or why a row is no rating: ``empty_key`` or ``bad_rating``."""
     judged = F.when(is_finite(rating), OK).otherwise("bad_rating")
     return F.when(has_keys, judged).otherwise("empty_key")
 
@@ -39,13 +38,14 @@ def check_ratings(
         native_ids: Keep the type of the items. By default they become text, so that "10"
             comes before "9" in a pair.
     """
-    value = F.lit(1.0) if rating is None else F.col(rating).try_cast("double")
-    return table.select(
-        F.col(user).alias("user_id"),
-        (F.col(item) if native_ids else F.col(item).cast("string")).alias("item"),
-        value.alias("rating"),
-        rating_status(F.col(user), F.col(item), value).alias("status"),
+    value = F.lit(1.0) if rating is None else table[rating].try_cast("double")
+    named = table.select(table[user], table[item], value).toDF(*RATING_COLUMNS)
+    has_user, has_item = (
+        F.col(key) != "" if data_type == "string" else F.col(key).isNotNull()
+        for key, data_type in named.dtypes[:2]
     )
+    checked = named.withColumn("status", rating_status(has_user & has_item, F.col("rating")))
+    return checked if native_ids else checked.withColumn("item", F.col("item").cast("string"))
 
 
 def accepted(checked: DataFrame, on_bad: OnBad = "drop") -> DataFrame:
@@ -88,19 +88,21 @@ def is_usable_rating() -> Column:
     return F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & is_finite(F.col("rating"))
 
 
-def latest_ratings(log: DataFrame) -> DataFrame:
+def latest_ratings(log: DataFrame, with_order: bool = False) -> DataFrame:
     """Each user's last usable rating of each item in a rating log, as a stored table.
 
-    ``rated_at`` and ``rating_id``, which give the order, come along.
+    Args:
+        with_order: Keep ``rated_at`` and ``rating_id``, which put a user's ratings in order.
     """
     newest = F.max(F.struct("rated_at", "rating_id", "rating")).alias("newest")
     grouped = log.where(is_usable_rating()).groupBy("user_id", F.col("item_id").alias("item"))
-    return materialize(grouped.agg(newest).select("user_id", "item", "newest.*"))
+    kept = "newest.*" if with_order else "newest.rating"
+    return materialize(grouped.agg(newest).select("user_id", "item", kept))
 
 
 def audiences(events: DataFrame, user: str = "user_id", item: str = "item") -> DataFrame:
     """Who has met what at least once: distinct ``user_id`` and ``item``, as a stored table."""
-    met = events.select(F.col(user).alias("user_id"), F.col(item).alias("item"))
+    met = events.select(events[user].alias("user_id"), events[item].alias("item"))
     return materialize(met.where("user_id IS NOT NULL AND item IS NOT NULL").distinct())
 
 

@@ -38,15 +38,18 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     and it gives the reason: ``too_few_fields``, ``empty_key`` or ``bad_rating``.
     """
     user, item, number = (F.get("fields", position) for position in range(3))
-    rating = F.when(number.rlike(_DECIMAL), number.try_cast("double"))
-    status = F.when(number.isNull(), "too_few_fields").otherwise(rating_status(user, item, rating))
+    rating, status = F.col("rating"), F.col("status")
+    has_keys = (user != "") & (item != "")
+    verdict = F.when(number.isNull(), "too_few_fields").otherwise(rating_status(has_keys, rating))
     values = zip(RATING_COLUMNS, (user, item, rating))
-    parsed = F.struct(
-        status.alias("status"), *(F.when(status == OK, value).alias(name) for name, value in values)
-    )
+    parsed = F.struct(status, *(F.when(status == OK, value).alias(name) for name, value in values))
     # A generator yields the parsed fields, so that filters on them do not parse the line again.
-    fields = lines.withColumn("fields", F.split("line", "\t", 4))
-    return fields.select(*lines.columns, F.inline(F.array(parsed)))
+    return (
+        lines.withColumn("fields", F.split("line", "\t"))
+        .withColumn("rating", F.when(number.rlike(_DECIMAL), number.try_cast("double")))
+        .withColumn("status", verdict)
+        .select(*lines.columns, F.inline(F.array(parsed)))
+    )
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str], numbered: bool = False) -> DataFrame:
@@ -84,8 +87,9 @@ def _write_fields(rows: DataFrame, path: str) -> None:
 
 
 def write_ratings(ratings: DataFrame, path: str) -> None:
-    """Write user, item and rating to a new folder."""
-    _write_fields(ratings.select(*RATING_COLUMNS), path)
+    """Write user, item and rating to a new folder. Whole ratings get no decimal point."""
+    stars = F.regexp_replace(F.col("rating").cast("string"), r"\.0\z", "").alias("rating")
+    _write_fields(ratings.select("user_id", "item", stars), path)
 
 
 def write_similarities(similarities: DataFrame, path: str) -> None:

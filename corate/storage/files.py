@@ -15,9 +15,9 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its scheme."""
+    """The absolute form of a path, with its scheme and without a slash at the end."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toString().rstrip("/")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -60,7 +60,7 @@ def unique_child(parent: str, label: str) -> str:
 class TemporaryFolder:
     """A new, uniquely named folder below ``parent``.
 
-    This is the only thing that the library ever deletes: a folder that it has named itself.
+    The library deletes nothing but folders that it has named and filled itself.
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:

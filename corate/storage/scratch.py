@@ -11,6 +11,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,12 @@ from corate.storage import files
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder on this machine that lasts as long as the process."""
+    return tempfile.TemporaryDirectory(prefix="corate-", ignore_cleanup_errors=True)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -30,7 +37,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="corate-")
+        folder = _local_folder().name
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.config import BOOKS, DEFAULT, SimilarityConfig
-from corate.jobs.updates import RatingStore, summed_by
+from corate.jobs.updates import RatingStore
 from corate.operators import changes
 from corate.operators.similarity import entry_similarities, rater_counts, within_band
 from corate.sources import tsv
 from corate.sources.ratings import accepted
 from corate.sources.warehouse import SCHEMAS
 from corate.storage.scratch import materialize
-from corate.storage.tables import MergeTable, VersionedTable
+from corate.storage.tables import MergeTable, VersionedTable, summed_by
 from corate.streaming.runner import StreamJob
 
 

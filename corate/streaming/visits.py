@@ -7,6 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.functions.scalars import micros
+from corate.operators.changes import not_yet_in
 from corate.operators.ordering import in_rank_order
 from corate.operators.sequences import HALF_HOUR, new_covisits
 from corate.operators.skew import lookup
@@ -66,16 +68,23 @@ class Covisits(StreamJob):
     def __init__(self, spark: SparkSession, root: str, within: timedelta = HALF_HOUR) -> None:
         super().__init__(spark, root)
         self.within = within
-        self.visits = VersionedTable(spark, f"{root}/visits", "user_id bigint, item bigint, at timestamp")
+        self.visits = VersionedTable(
+            spark, f"{root}/visits", "user_id bigint, item bigint, at timestamp, event_id bigint"
+        )
         schema = "item bigint, item2 bigint, covisits bigint, last_seen timestamp"
         self.counts = MergeTable(spark, f"{root}/covisits", schema, _add_covisits)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return known_visits(stream).dropDuplicates(["event_id"])
+        return known_visits(stream)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        self.counts.merge(new_covisits(batch, self.visits.read(version - 1), self.within), version)
-        self.visits.append(batch, version)
+        # Nothing much older than the batch can be a partner or a copy, so old files are skipped.
+        oldest = batch.select(F.min(F.unix_micros("at"))).first()[0] or 0
+        is_recent = F.col("at") >= F.timestamp_micros(F.lit(oldest - micros(self.within)))
+        earlier = self.visits.read(version - 1).where(is_recent)
+        self.visits.append(not_yet_in(earlier, batch, "event_id"), version)
+        added = new_covisits(self.visits.added_by(version), earlier, self.within)
+        self.counts.merge(added, version)
 
     def result(self) -> DataFrame:
         return self.counts.current()
