@@ -14,8 +14,10 @@ from pyspark.sql import SparkSession
 from corate.config import SimilarityConfig
 from corate.jobs.ingest import ingest_rating_files
 from corate.jobs.similarity import JOBS, JobRequest, RequestError, TableLayout, run_jobs
+from corate.operators.ranking import similar_to, top_neighbors, top_pairs
 from corate.plans import all_queries
 from corate.session import build_session
+from corate.sources.tsv import SIMILARITY_FIELDS, read_similarities
 from corate.storage.scratch import scratch_scope
 from corate.storage.tables import publish
 from corate.streaming.messages import MessageRatings, TrendingVenues, VenueNeighbors
@@ -33,6 +35,9 @@ STREAMS = {
     "covisits": Covisits,
 }
 
+MEASURES = [name for name, data_type in SIMILARITY_FIELDS.items() if data_type == "double"]
+SHOWN_ROWS = 100
+
 # What a command does once its arguments have passed the checks.
 Action = Callable[[SparkSession], None]
 
@@ -42,6 +47,10 @@ def _chosen(arguments: argparse.Namespace, settings: type) -> dict[str, object]:
     return {f.name: getattr(arguments, f.name) for f in fields(settings) if f.name in arguments}
 
 
+def _store_and_show(rows: DataFrame, path: str | None) -> None:
+    (rows if path is None else publish(rows, path)).show(SHOWN_ROWS, truncate=False)
+
+
 def _similarities(arguments: argparse.Namespace) -> Action:
     requests = []
     for words in arguments.job:
@@ -58,6 +67,18 @@ def _similarities(arguments: argparse.Namespace) -> Action:
     return run
 
 
+def _rank(arguments: argparse.Namespace) -> Action:
+    def run(spark: SparkSession) -> None:
+        scored, by = read_similarities(spark, arguments.input), (arguments.measure, arguments.k)
+        if arguments.item is not None:
+            ranked = similar_to(scored, arguments.item, *by)
+        else:
+            ranked = (top_neighbors if arguments.per_item else top_pairs)(scored, *by)
+        _store_and_show(ranked.select("item", "rank", "item2", "similarity", "size"), arguments.output)
+
+    return run
+
+
 def _ingest(arguments: argparse.Namespace) -> Action:
     def run(spark: SparkSession) -> None:
         tables = ingest_rating_files(spark, dict(arguments.source), arguments.output)
@@ -86,8 +107,7 @@ def _query(arguments: argparse.Namespace) -> Action:
 
     def run(spark: SparkSession) -> None:
         with scratch_scope(spark):
-            result = publish(query(spark, arguments.data, **options), f"{arguments.output}/result")
-        result.show(truncate=False)
+            _store_and_show(query(spark, arguments.data, **options), f"{arguments.output}/result")
 
     return run
 
@@ -136,6 +156,16 @@ def build_parser() -> argparse.ArgumentParser:
     _add_similarity_options(similarities)
     similarities.set_defaults(command=_similarities)
 
+    rank = commands.add_parser("rank", help="list the best pairs or neighbors in similarity files")
+    rank.add_argument("--input", required=True, help="the output of a similarity job")
+    scope = rank.add_mutually_exclusive_group()
+    scope.add_argument("--item", help="list the neighbors of this item")
+    scope.add_argument("--per-item", action="store_true", help="list those of every item")
+    rank.add_argument("--measure", choices=MEASURES, default="regularized_correlation")
+    rank.add_argument("-k", type=int, default=10, help="the length of a list")
+    rank.add_argument("--output", help=f"store all rows there; only {SHOWN_ROWS} are printed")
+    rank.set_defaults(command=_rank)
+
     ingest = commands.add_parser("ingest", help="load new rating files into a typed table")
     ingest.add_argument(
         "--source", action="append", nargs=2, required=True, metavar=("NAME", "FOLDER")

@@ -95,10 +95,10 @@ def ingest_scraped_messages(lines: DataFrame, root: str) -> Ingested:
     with scratch_scope(spark):
         parsed = parse_scraped_lines(lines)
         parsed = materialize(parsed.withColumn("line", F.when(~F.col("is_valid"), F.col("line"))))
-        stored = messages.read().select("message_id", F.col("line_id").alias("stored_line_id"))
-        newest = stored.groupBy("message_id").agg(F.max("stored_line_id").alias("stored_line_id"))
-        offered = _last_fetched(parsed.where("is_valid")).join(newest, "message_id", "left")
-        messages.merge(offered.where("stored_line_id IS NULL OR line_id > stored_line_id"))
+        offered = _last_fetched(parsed.where("is_valid"))
+        known = lookup(messages.read(), offered, "message_id", "left_semi").groupBy("message_id")
+        compared = offered.join(known.agg(F.max("line_id").alias("known_id")), "message_id", "left")
+        messages.merge(compared.where("known_id IS NULL OR line_id > known_id"))
         _append_unknown(quarantine, parsed.where("NOT is_valid"), "line_id")
     return Ingested(messages.current().select(*MESSAGE_COLUMNS), quarantine.read())
 

@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass
 from itertools import pairwise
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from corate import config as presets
@@ -58,6 +58,17 @@ def _blank_rejected(ratings: DataFrame) -> DataFrame:
     return checked.select(*(F.when(is_good, F.col(name)).alias(name) for name in RATING_COLUMNS))
 
 
+def _input_counts(entries: DataFrame, config: SimilarityConfig) -> list[int]:
+    """The numbers of ratings, of rejected rows and of items within the band."""
+    is_item, rows = F.col("item").isNotNull(), F.col("num_raters")
+    totals = rater_counts(entries).select(
+        F.sum(F.when(is_item, rows)),
+        F.sum(F.when(~is_item, rows)),
+        F.count_if(is_item & config.in_band(rows)),
+    )
+    return [total or 0 for total in totals.first()]
+
+
 def write_similarity_files(
     ratings: DataFrame, output: str, config: SimilarityConfig = presets.DEFAULT, origin: str = ""
 ) -> JobReport:
@@ -71,17 +82,14 @@ def write_similarity_files(
     spark = ratings.sparkSession
     with files.publishing(spark, output) as folder, scratch_scope(spark):
         entries = materialize(collapse_repeats(_blank_rejected(ratings)))
-        is_item, rows = F.col("item").isNotNull(), F.col("num_raters")
-        tsv.write_similarities(entry_similarities(entries.where(is_item), config), folder)
-        read = rater_counts(entries).select(
-            F.sum(F.when(is_item, rows)),
-            F.sum(F.when(~is_item, rows)),
-            F.count_if(is_item & config.in_band(rows)),
-        )
-        written = tsv.read_similarities(spark, folder).selectExpr(
-            "count(*)", "count_if(correlation IS NULL)"
+        written = Observation()
+        scored = entry_similarities(entries.where("item IS NOT NULL"), config).observe(
+            written,
+            F.expr("count(*) AS pairs"),
+            F.expr("count_if(correlation IS NULL) AS undefined_correlations"),
         )
-        report = JobReport(*(count or 0 for count in (*read.first(), *written.first())))
+        tsv.write_similarities(scored, folder)
+        report = JobReport(*_input_counts(entries, config), **written.get)
         record = {"origin": origin, "config": asdict(config), "counts": asdict(report)}
         files.write_text(spark, f"{folder}/{REPORT_FILE}", json.dumps(record, indent=2))
     logger.info("wrote %s: %s", output, report)

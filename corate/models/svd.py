@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.models.vectors import gram_matrix, per_coordinate, times_matrix
+from corate.models.vectors import gram_matrix, per_coordinate, random_vector, times_matrix
 from corate.operators.skew import lookup
 from corate.storage.scratch import materialize
 
@@ -64,7 +64,7 @@ def truncated_svd(ratings: DataFrame, rank: int = 10, tolerance: float = 0.01) -
     energy = ratings.select(F.expr("sum(rating * rating)")).first()[0] or 0.0
     block_width = rank + EXTRA_DIRECTIONS
     nothing = F.array().cast("array<double>")
-    noise = per_coordinate("xxhash64(item, {}) / 9e18", block_width)
+    noise = random_vector("item", block_width)
     space = ratings.select("item").distinct()
     space = space.withColumns({"basis": nothing, "image": nothing, "block": noise})
     kept, added = 0, block_width

@@ -14,11 +14,13 @@ from corate.operators.ordering import top_k
 from corate.operators.pairing import attach_to_both, pair_rows, pair_sums, probe_pairs
 from corate.operators.ranking import both_directions
 from corate.operators.similarity import rater_counts, with_jaccard
-from corate.operators.skew import lookup
+from corate.operators.skew import lookup, tasks_for
 from corate.storage.scratch import materialize
 
 HASHES_PER_BAND = 2
 MIN_MATCHING_BANDS = 2
+# An item with more users than this is hashed by several tasks.
+USERS_PER_TASK = 20_000
 
 
 def _uniform(*values: Column | str) -> Column:
@@ -36,29 +38,33 @@ def jaccard_pairs(
     bothers with 1% of those at 0.05. A lower threshold needs more bands.
     """
     counts = materialize(rater_counts(audiences).where(F.col("num_raters") >= min_users))
-    kept = lookup(audiences, counts, "item", "left_semi")
+    kept = lookup(audiences, counts, "item")
+    # An item's users are gathered first, so its bands are nearly complete before they are shuffled.
+    salt = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("num_raters") / USERS_PER_TASK))
+    gathered = kept.repartition(tasks_for(kept, audiences.count() * bands), "item", salt)
     minima = (F.min(F.xxhash64("band", F.lit(row), "user_id")) for row in range(HASHES_PER_BAND))
     # A bucket of equal band values takes the place of the user in the pairing.
     buckets = (
-        kept.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        gathered.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("item", "band")
         .agg(F.xxhash64(*minima).alias("user_id"))
     )
     entries = materialize(buckets.drop("band"))
     candidates = pair_sums(entries, min_size=MIN_MATCHING_BANDS, has_hot_items=False)
-    common = probe_pairs(candidates.drop("size"), kept).groupBy("item", "item2")
+    common = probe_pairs(candidates.drop("size"), audiences).groupBy("item", "item2")
     scored = with_jaccard(attach_to_both(common.agg(F.count("*").alias("size")), counts))
     return scored.where(F.col("jaccard_similarity") >= threshold)
 
 
 def cosine_pairs(
-    ratings: DataFrame, threshold: float = 0.3, min_raters: int = 3, evidence: float = 12.0
+    ratings: DataFrame, threshold: float = 0.3, min_raters: int = 3, evidence: float = 15.0
 ) -> DataFrame:
     """Pairs whose whole-vector ``cosine_similarity`` reaches the threshold, found by sampling.
 
     A rating is drawn with a chance in proportion to its part in the item's unit vector, as in
     DIMSUM (Zadeh and Carlsson, 2013). A pair at the threshold then keeps about ``evidence``
-    common raters, however popular its items are. Those that show half of that are candidates.
+    common raters, however popular its items are. Those that show two thirds of that are
+    candidates, which finds over 99% of the pairs that lie a third above the threshold.
     """
     items = rater_counts(ratings, F.sqrt(F.expr("sum(rating * rating)")).alias("norm"))
     items = items.where((F.col("num_raters") >= min_raters) & (F.col("norm") > 0))
@@ -68,7 +74,8 @@ def cosine_pairs(
     sample = units.where(_uniform("user_id", "item") < chance).select(
         "user_id", "item", (F.col("part") / chance).alias("weight")
     )
-    candidates = pair_sums(sample, min_size=threshold / 2).drop("size")
+    # An item's sample grows only with the square root of its raters, so none is hot any more.
+    candidates = pair_sums(sample, min_size=threshold * 2 / 3, has_hot_items=False).drop("size")
     common = probe_pairs(candidates, units).groupBy("item", "item2")
     scored = common.agg(F.expr("sum(part * part2) AS cosine_similarity"))
     return scored.where(F.col("cosine_similarity") >= threshold)

@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 from corate.operators.skew import Keys, as_list
 from corate.storage.scratch import materialize
 
-# Scores closer than this are a tie, and a score must exceed it to count as positive.
-SCORE_PRECISION = 1e-9
+# Scores are compared to this many decimals, and must exceed the last one to count as positive.
+SCORE_DECIMALS = 9
+SCORE_PRECISION = 10.0**-SCORE_DECIMALS
 
 
 def best_first(score: Column | str) -> Column:
     """A sort key that puts high scores first and ignores floating-point noise."""
     value = F.col(score) if isinstance(score, str) else score
-    return 0.0 - F.rint(value * round(1 / SCORE_PRECISION))
+    return 0.0 - F.rint(value * 10**SCORE_DECIMALS)
 
 
 def top_k(rows: DataFrame, per: Keys, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of every group, with their ``rank`` from 1.
 
-    Spark applies the limit before the shuffle as well, so each task sends at most ``k`` rows
-    of even the largest group.
+    For ``k`` up to 1000, Spark applies the limit before the shuffle as well, so each task sends
+    at most ``k`` rows of even the largest group.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

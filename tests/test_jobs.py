@@ -113,6 +113,20 @@ def test_the_generic_job_takes_any_table_and_settings(spark, table, tmp_path, ca
     assert json.loads(capsys.readouterr().out)["pairs"] == 3
 
 
+def test_the_rank_command_reads_a_jobs_files(spark, rating_file, tmp_path):
+    run_job(spark, JobRequest("book_similarities", rating_file, f"{tmp_path}/pairs"))
+    command = f"rank --input {tmp_path}/pairs --measure jaccard_similarity -k 1 --output {tmp_path}"
+    for scope, best in {"": "AC", "--item D": "DC", "--per-item": "AC BC CA DC"}.items():
+        cli.main(f"{command}/{len(scope)} {scope}".split())
+        found = spark.read.parquet(f"{tmp_path}/{len(scope)}").selectExpr("item || item2")
+        assert tuples(found) == [(pair,) for pair in best.split()]
+
+
+def test_a_job_without_any_pair_still_finishes(table, tmp_path):
+    assert write_similarity_files(table(RATINGS, TINY), f"{tmp_path}/a") == JobReport(16, 0, 3, 0, 0)
+    assert write_similarity_files(table(RATINGS, []), f"{tmp_path}/b") == JobReport(0, 0, 0, 0, 0)
+
+
 def test_the_ingest_command_reports_both_tables(spark, rating_file, tmp_path, capsys):
     cli.main(f"ingest --source films {rating_file} --output {tmp_path}/out".split())
     assert json.loads(capsys.readouterr().out) == {"accepted": 16, "quarantine": 2}

@@ -91,7 +91,7 @@ def test_stories_with_near_vectors_share_readers(spark, larger_warehouse, larger
         a, b = vectors[story], vectors[neighbor]
         assert story != neighbor and len(a) == 32
         assert cosine == pytest.approx(a @ b / np.linalg.norm(a) / np.linalg.norm(b))
-    assert np.mean([len(readers[row[0]] & readers[row[2]]) >= 2 for row in found]) > 0.7
+    assert np.mean([len(readers[row[0]] & readers[row[2]]) >= 2 for row in found]) > 0.85
 
 
 def test_the_vector_search_is_close_to_exact_and_fills_every_list(table, monkeypatch):
