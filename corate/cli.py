@@ -74,7 +74,8 @@ def _rank(arguments: argparse.Namespace) -> Action:
             ranked = similar_to(scored, arguments.item, *by)
         else:
             ranked = (top_neighbors if arguments.per_item else top_pairs)(scored, *by)
-        _store_and_show(ranked.select("item", "rank", "item2", "similarity", "size"), arguments.output)
+        listed = ranked.select("item", "rank", "item2", "similarity", "size")
+        _store_and_show(listed, arguments.output)
 
     return run
 
@@ -113,7 +114,10 @@ def _query(arguments: argparse.Namespace) -> Action:
 
 
 def _query_catalog() -> str:
-    summaries = (f"  {name}\n      {inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items())
+    summaries = (
+        f"  {name}\n      {inspect.getdoc(query).splitlines()[0]}"
+        for name, query in all_queries().items()
+    )
     return "queries:\n" + "\n".join(summaries)
 
 

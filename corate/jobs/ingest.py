@@ -60,7 +60,9 @@ def ingest_rating_files(
         f"{_LINE_ORIGIN}, user_id string, item string, rating double",
         partition_by=["source"],
     )
-    quarantine = VersionedTable(spark, f"{root}/quarantine", f"{_LINE_ORIGIN}, line string, reason string")
+    quarantine = VersionedTable(
+        spark, f"{root}/quarantine", f"{_LINE_ORIGIN}, line string, reason string"
+    )
     sources = (
         tsv.read_lines(spark, folder, numbered).withColumn("source", F.lit(name))
         for name, folder in folders.items()

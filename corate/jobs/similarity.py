@@ -69,6 +69,10 @@ def _input_counts(entries: DataFrame, config: SimilarityConfig) -> list[int]:
     return [total or 0 for total in totals.first()]
 
 
+def _write_record(spark: SparkSession, folder: str, **record: object) -> None:
+    files.write_text(spark, f"{folder}/{REPORT_FILE}", json.dumps(record, indent=2))
+
+
 def write_similarity_files(
     ratings: DataFrame, output: str, config: SimilarityConfig = presets.DEFAULT, origin: str = ""
 ) -> JobReport:
@@ -90,8 +94,7 @@ def write_similarity_files(
         )
         tsv.write_similarities(scored, folder)
         report = JobReport(*_input_counts(entries, config), **written.get)
-        record = {"origin": origin, "config": asdict(config), "counts": asdict(report)}
-        files.write_text(spark, f"{folder}/{REPORT_FILE}", json.dumps(record, indent=2))
+        _write_record(spark, folder, origin=origin, config=asdict(config), counts=asdict(report))
     logger.info("wrote %s: %s", output, report)
     return report
 
@@ -177,28 +180,31 @@ def _load_ratings(spark: SparkSession, request: JobRequest) -> DataFrame:
     return message_ratings(as_messages(table, layout.user, layout.text), source)
 
 
-def finished_report(spark: SparkSession, request: JobRequest) -> JobReport | None:
-    """The report of an earlier, finished run of this request, or None if there was none.
+def _earlier_record(spark: SparkSession, folder: str, **made_from: object) -> dict | None:
+    """The record in a finished output folder, or None if the folder does not exist yet.
 
     Raises:
-        FileExistsError: The output folder holds something else.
+        FileExistsError: The folder holds something that was not made from this.
     """
-    if not files.exists(spark, request.output):
+    if not files.exists(spark, folder):
         return None
-    path = f"{request.output}/{REPORT_FILE}"
+    path = f"{folder}/{REPORT_FILE}"
     record = json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
-    if (record.get("origin"), record.get("config")) != (request.origin, asdict(request.settings)):
-        raise FileExistsError(f"{request.output} exists and is not the output of this request")
-    return JobReport(**record["counts"])
+    if any(record.get(name) != value for name, value in made_from.items()):
+        raise FileExistsError(f"{folder} exists and is not the output of this request")
+    return record
+
+
+def finished_report(spark: SparkSession, request: JobRequest) -> JobReport | None:
+    """The report of an earlier, finished run of this request, or None if there was none."""
+    settings = asdict(request.settings)
+    record = _earlier_record(spark, request.output, origin=request.origin, config=settings)
+    return None if record is None else JobReport(**record["counts"])
 
 
-def _has_ratings_output(spark: SparkSession, request: JobRequest) -> bool:
-    if not request.ratings_output or not files.exists(spark, request.ratings_output):
-        return False
-    path = f"{request.ratings_output}/{REPORT_FILE}"
-    if not files.exists(spark, path) or json.loads(files.read_text(spark, path)) != {"origin": request.origin}:
-        raise FileExistsError(f"{request.ratings_output} exists and is not the output of this request")
-    return True
+def _lacks_ratings_output(spark: SparkSession, request: JobRequest) -> bool:
+    folder = request.ratings_output
+    return bool(folder) and _earlier_record(spark, folder, origin=request.origin) is None
 
 
 def run_job(spark: SparkSession, request: JobRequest) -> JobReport:
@@ -209,11 +215,11 @@ def run_job(spark: SparkSession, request: JobRequest) -> JobReport:
         return report
     with scratch_scope(spark):
         ratings = _load_ratings(spark, request)
-        if request.ratings_output and not _has_ratings_output(spark, request):
+        if _lacks_ratings_output(spark, request):
             ratings = materialize(ratings)
             with files.publishing(spark, request.ratings_output) as folder:
                 tsv.write_ratings(ratings, folder)
-                files.write_text(spark, f"{folder}/{REPORT_FILE}", json.dumps({"origin": request.origin}))
+                _write_record(spark, folder, origin=request.origin)
         return write_similarity_files(ratings, request.output, request.settings, request.origin)
 
 
@@ -224,7 +230,7 @@ def run_jobs(spark: SparkSession, requests: Sequence[JobRequest]) -> list[JobRep
     if any(inner.startswith(outer) for outer, inner in pairwise(folders)):
         raise RequestError("every output needs a folder of its own")
     for request in requests:
-        _has_ratings_output(spark, request)
-        if finished_report(spark, request) is None and not files.matching(spark, request.input):
+        unfinished = finished_report(spark, request) is None, _lacks_ratings_output(spark, request)
+        if any(unfinished) and not files.matching(spark, request.input):
             raise RequestError(f"{request.job}: no input at {request.input}")
     return [run_job(spark, request) for request in requests]

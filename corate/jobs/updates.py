@@ -28,7 +28,9 @@ class RatingStore:
     """The current rating of each user and item, under a feed of edits and withdrawals."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.events = MergeTable(spark, f"{root}/ratings", changes.EVENT_SCHEMA, changes.newest_events)
+        self.events = MergeTable(
+            spark, f"{root}/ratings", changes.EVENT_SCHEMA, changes.newest_events
+        )
         self.quarantine = VersionedTable(
             spark, f"{root}/quarantine", f"{SCHEMAS['rating_changes']}, reason string"
         )
@@ -49,8 +51,8 @@ class RatingStore:
 
     def merge_feed(self, feed: DataFrame, version: int | None = None) -> DataFrame:
         """Like ``merge_events`` for the rows of a change feed. Invalid ones are quarantined."""
-        invalid = changes.invalid_changes(feed).join(self.quarantine.read(), "change_id", "left_anti")
-        self.quarantine.append(invalid, version)
+        invalid, known = changes.invalid_changes(feed), self.quarantine.read()
+        self.quarantine.append(invalid.join(known, "change_id", "left_anti"), version)
         return self.merge_events(changes.change_events(feed), version)
 
     def ratings(self) -> DataFrame:
@@ -102,7 +104,8 @@ class PairSumStore:
         self.entries = VersionedTable(
             spark,
             f"{root}/ratings",
-            "file_name string, user_id string, item string, weight bigint, total double, squares double",
+            "file_name string, user_id string, item string, "
+            "weight bigint, total double, squares double",
         )
         sums = ", ".join(f"{name} double" for name in COLLAPSED_TERMS)
         self.pairs = MergeTable(
@@ -116,12 +119,13 @@ class PairSumStore:
         )
 
     def add(self, lines: DataFrame) -> None:
-        """Merge a batch of whole files, given as ``file_name`` and ``line``. Known files are skipped."""
+        """Merge whole files, given as ``file_name`` and ``line``. Known files are skipped."""
         self._derive(self.entries.next_version() - 1)
         known = self.entries.read().select("file_name").distinct()
         parsed = tsv.parse_rating_lines(lookup(lines, known, "file_name", "left_anti"))
         version = self.entries.next_version()
-        self.entries.append(collapse_repeats(parsed.where("item IS NOT NULL"), "file_name"), version)
+        entries = collapse_repeats(parsed.where("item IS NOT NULL"), "file_name")
+        self.entries.append(entries, version)
         self._derive(version)
 
     def _derive(self, version: int) -> None:

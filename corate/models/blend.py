@@ -47,7 +47,8 @@ def labeled_pairs(
     is_past = (rated_at <= log_end - micros(horizon)).alias("is_past")
     ratings = latest_ratings(log, with_order=True).select("user_id", "item", "rating", is_past)
     pairs = materialize(entry_similarities(ratings.where("is_past"), config))
-    liked = rows_of_pairs(pairs.select("item", "item2"), ratings.where(F.col("rating") >= liked_from))
+    likes = ratings.where(F.col("rating") >= liked_from)
+    liked = rows_of_pairs(pairs.select("item", "item2"), likes)
     hits = liked.where("NOT (is_past AND is_past2)").selectExpr("item", "item2", "1 AS label")
     return materialize(pairs.join(hits.distinct(), ["item", "item2"], "left").fillna({"label": 0}))
 

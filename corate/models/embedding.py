@@ -62,7 +62,7 @@ def embed_items(
 
 
 def nearest_by_cosine(vectors: DataFrame, k: int = 5) -> DataFrame:
-    """For every ``item`` of a stored table of unit vectors, about its ``k`` nearest as ``item2``."""
+    """For every ``item`` in a stored table of unit vectors, its ``k`` nearest as ``item2``."""
     queries = vectors.selectExpr("item AS query", "vector")
     found = best_matches(queries, vectors, vectors.selectExpr("item AS query", "item"), k)
     return found.selectExpr("query AS item", "rank", "item AS item2", "score AS cosine_similarity")

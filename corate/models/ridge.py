@@ -28,7 +28,9 @@ def _solve(cells: Column, size: int, penalty: float) -> Column:
     return solve(cells)
 
 
-def neighbor_weights(audiences: DataFrame, neighbors: DataFrame, penalty: float = 10.0) -> DataFrame:
+def neighbor_weights(
+    audiences: DataFrame, neighbors: DataFrame, penalty: float = 10.0
+) -> DataFrame:
     """The ``weight`` of each neighbor ``item2`` in the best linear guess of who has ``item``.
 
     With values of 0 and 1, the normal equations consist of counts of common users. These are

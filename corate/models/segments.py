@@ -49,7 +49,7 @@ def taste_segments(
     genres = F.lit(names).cast("array<string>")
     mean = per_coordinate("avg(profile[{}])", len(names)).cast("array<double>")
     own = F.col("genres")
-    shares = F.transform(genres, lambda genre: F.array_contains(own, genre).cast("int") / F.size(own))
+    shares = F.transform(genres, lambda name: F.array_contains(own, name).cast("int") / F.size(own))
     items = catalog.withColumn("genres", genre_set()).where(F.size(own) > 0)
     profiles = materialize(
         lookup(ratings, items.select("item", shares.alias("profile")), "item")
@@ -63,7 +63,8 @@ def taste_segments(
         points = profiles.withColumn("features", array_to_vector("profile"))
         kmeans = KMeans(k=segments, predictionCol="segment", tol=1e-3, maxIter=40, seed=seed)
         labeled = kmeans.fit(points).transform(points)
-    means = materialize(labeled.groupBy("segment").agg(F.count("*").alias("users"), mean.alias("mean")))
+    summary = labeled.groupBy("segment").agg(F.count("*").alias("users"), mean.alias("mean"))
+    means = materialize(summary)
     offset = F.zip_with("profile", "mean", lambda value, center: value - center)
     distance = F.sqrt(dot(offset, offset)).alias("distance")
     return Segmentation(

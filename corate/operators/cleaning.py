@@ -45,10 +45,13 @@ def copied_profiles(ratings: DataFrame, min_items: int = 5) -> DataFrame:
     )
     confirmed = []
     while not confirmed or not pending.isEmpty():
-        leaders = pending.groupBy(*alike).agg(F.min("user_id").alias("group_id"), F.count("*").alias("n"))
+        leaders = pending.groupBy(*alike).agg(
+            F.min("user_id").alias("group_id"), F.count("*").alias("n")
+        )
         suspects = lookup(pending, leaders.where("n > 1").drop("n"), alike)
         models = ratings.selectExpr("user_id AS group_id", "item", "rating AS model_rating")
-        compared = lookup(lookup(ratings, suspects, "user_id"), models, ["group_id", "item"], "left")
+        claimed = lookup(ratings, suspects, "user_id")
+        compared = lookup(claimed, models, ["group_id", "item"], "left")
         is_copy = F.bool_and(F.col("rating").eqNullSafe(F.col("model_rating"))).alias("is_copy")
         verdicts = materialize(compared.groupBy(*suspects.columns).agg(is_copy))
         confirmed.append(verdicts.where("is_copy"))
@@ -72,5 +75,8 @@ def dense_core(ratings: DataFrame, min_items: int = 10, min_raters: int = 10) ->
         rows = lookup(rows, too_thin(rows, "user_id", min_items), "user_id", "left_anti")
         return lookup(rows, too_thin(rows, "item", min_raters), "item", "left_anti")
 
-    # Peeling ends with the items, so afterwards only users can be short of ratings.
-    return converge(peel(ratings), peel, lambda rows: too_thin(rows, "user_id", min_items).isEmpty())
+    def is_dense(rows: DataFrame) -> bool:
+        # Peeling ends with the items, so afterwards only users can be short of ratings.
+        return too_thin(rows, "user_id", min_items).isEmpty()
+
+    return converge(peel(ratings), peel, is_dense)

@@ -73,7 +73,15 @@ def checkins_in(city: str) -> MessageFormat:
     return MessageFormat("checkin", CHECKIN_PATTERN.format(city=re.escape(city)), keyword=city)
 
 
-SONG = MessageFormat("song", SONG_PATTERN, "#iTunes", (1, 2), " by ", rating_group=3, distinct=False)
+SONG = MessageFormat(
+    "song",
+    SONG_PATTERN,
+    keyword="#iTunes",
+    item_groups=(1, 2),
+    separator=" by ",
+    rating_group=3,
+    distinct=False,
+)
 CHECKIN = checkins_in("New York")
 CHECKIN_ANYWHERE = MessageFormat("checkin", ANY_CITY_PATTERN, "I'm at ")
 REVIEW = MessageFormat("review", REVIEW_PATTERN, "Rotten Tomatoes", rating_group=2)

@@ -55,7 +55,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     The steps needed grow with the logarithm of a component's size, not with its diameter.
     """
     stars = converge(links.select("item", "item2"), _pull_toward_smallest, _are_stars)
-    return both_directions(stars).groupBy("item").agg(F.min(F.least("item", "item2")).alias("label"))
+    center = F.min(F.least("item", "item2")).alias("label")
+    return both_directions(stars).groupBy("item").agg(center)
 
 
 def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
@@ -68,11 +69,12 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
     hearers = materialize(hearers)
 
     def vote(labels: DataFrame) -> DataFrame:
-        tally = lookup(hearers, labels, "item").groupBy(F.col("item2").alias("item"), "label").count()
+        heard = lookup(hearers, labels, "item")
+        tally = heard.groupBy(F.col("item2").alias("item"), "label").count()
         return tally.groupBy("item").agg(F.expr("min_by(label, struct(-count, label)) AS label"))
 
     own_labels = hearers.where("item = item2").selectExpr("item", "item AS label")
-    return repeat(own_labels, vote, iterations)
+    return repeat(own_labels, vote, iterations, store_every=5)
 
 
 def pagerank(neighbors: DataFrame, iterations: int = 20, damping: float = DAMPING) -> DataFrame:
@@ -99,7 +101,7 @@ def pagerank(neighbors: DataFrame, iterations: int = 20, damping: float = DAMPIN
 def walk_with_restart(
     audiences: DataFrame, seed: object, iterations: int = 10, damping: float = DAMPING
 ) -> DataFrame:
-    """The ``score`` of every ``item`` under a walk from item to user to item that returns to ``seed``.
+    """The ``score`` of every ``item`` under a walk through users that restarts at ``seed``.
 
     The walk follows the stored ``user_id`` and ``item`` rows themselves, so no pairs are formed.
     """
@@ -115,7 +117,7 @@ def walk_with_restart(
         return lookup(edges, user_scores, "user_id").groupBy("item").agg(score.alias("score"))
 
     start = items.where(is_seed).select("item", F.lit(1.0).alias("score"))
-    scores = repeat(start, step, iterations, store_every=2)
+    scores = repeat(start, step, iterations, store_every=3)
     return items.select("item").join(scores, "item", "left").fillna({"score": 0.0})
 
 
@@ -138,7 +140,7 @@ def most_popular(items: DataFrame, one_in: int) -> DataFrame:
 
 
 def nearest_hubs(links: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Every linked ``item`` with its nearest ``hub`` and the ``distance``; null if none is in reach.
+    """Every linked ``item`` with the ``distance`` to its nearest ``hub``; null without one.
 
     Only the items whose distance has just improved pass it on (Bellman-Ford with a frontier).
 

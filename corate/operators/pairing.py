@@ -68,7 +68,7 @@ def _swap_where(pairs: DataFrame, condition: str, names: list[str]) -> DataFrame
 
 
 def _measure(entries: DataFrame, between: Between | None = None) -> JoinLoad:
-    return JoinLoad.measure(entries, "user_id", *(between or (F.lit(True), F.lit(True))))
+    return JoinLoad.of_self_join(entries, "user_id", *(between or (F.lit(True), F.lit(True))))
 
 
 def _light_and_heavy(entries: DataFrame, load: JoinLoad) -> tuple[DataFrame, DataFrame | None]:
@@ -79,25 +79,30 @@ def _light_and_heavy(entries: DataFrame, load: JoinLoad) -> tuple[DataFrame, Dat
     return light, materialize(lookup(entries, load.hot_keys, "user_id", "left_semi"))
 
 
-def _join_entries(
-    entries: DataFrame, between: Between | None, join: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    """Pair entries by the given self-join, and keep every wanted pair once and in order."""
+def _sides(entries: DataFrame, between: Between | None) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the self-join that pairs the entries."""
+    if between is None:
+        return entries, as_second(entries, "user_id")
+    marked = entries.withColumns({"is_left": between[0], "is_right": between[1]})
+    return marked.where("is_left"), as_second(marked.where("is_right"), "user_id")
+
+
+def _once_and_in_order(joined: DataFrame, values: list[str], between: Between | None) -> DataFrame:
+    """Keep one row of the self-join per pair, with the smaller item first."""
     if between is None:
-        return join(entries, as_second(entries, "user_id")).where("item < item2")
-    marked = entries.withColumns(dict(zip(_ROLES, between)))
-    joined = join(marked.where("is_left"), as_second(marked.where("is_right"), "user_id"))
-    once = joined.where("item < item2 OR (item > item2 AND NOT (is_right AND is_left2))")
-    ordered = _swap_where(once, "item > item2", _values(entries))
-    return ordered.drop(*_ROLES, *(f"{role}2" for role in _ROLES))
+        joined = joined.where("item < item2")
+    else:
+        once = joined.where("item < item2 OR (item > item2 AND NOT (is_right AND is_left2))")
+        joined = _swap_where(once, "item > item2", values)
+    return joined.select("user_id", *values, *(f"{name}2" for name in values))
 
 
 def pair_rows(
     entries: DataFrame, between: Between | None = None, load: JoinLoad | None = None
 ) -> DataFrame:
     """One row for every two entries of one user with different items, formed tile by tile."""
-    load = load or _measure(entries, between)
-    return _join_entries(entries, between, lambda a, b: tiled_join(a, b, "user_id", load))
+    joined = tiled_join(*_sides(entries, between), "user_id", load or _measure(entries, between))
+    return _once_and_in_order(joined, _values(entries), between)
 
 
 def _striped_rows(entries: DataFrame, joined_rows: float, tasks: int) -> DataFrame:
@@ -150,16 +155,32 @@ def _deferred_entries(entries: DataFrame, load: JoinLoad, min_size: float) -> Da
 
 def _rows_not_both_deferred(
     entries: DataFrame, between: Between | None, deferred: DataFrame
-) -> DataFrame:
-    """Like ``pair_rows``. Deferral is a part of the join key, so two such entries never meet."""
-
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        meets = F.expr("explode(IF(is_deferred2, array(false), array(false, true)))")
-        return tiled_join(left, right.withColumn("is_deferred", meets), ["user_id", "is_deferred"])
-
+) -> tuple[DataFrame, float]:
+    """Like ``pair_rows``, with the size of the join, in which two deferred entries never meet."""
     is_deferred = F.expr("coalesce(map_contains_key(deferred, user_id), false)")
     marked = lookup(entries, deferred, "item", "left").withColumn("is_deferred", is_deferred)
-    return _join_entries(marked.drop("deferred"), between, join)
+    left, right = _sides(marked.drop("deferred"), between)
+    meets = F.expr("explode(IF(is_deferred2, array(false), array(false, true)))")
+    join = left, right.withColumn("is_deferred", meets), ["user_id", "is_deferred"]
+    load = JoinLoad.of_join(*join)
+    return _once_and_in_order(tiled_join(*join, load), _values(entries), between), load.joined_rows
+
+
+def _rows_by_first_item(
+    entries: DataFrame, load: JoinLoad, deferred: DataFrame | None
+) -> DataFrame:
+    """All pair rows, partitioned by their first item: stripes, and tiles for heavy users."""
+    light, heavy = _light_and_heavy(entries, load)
+    light_rows = load.joined_rows - load.hot_rows
+    if heavy is None:
+        return _striped_rows(light, light_rows, tasks_for(entries, light_rows, prefer_small=True))
+    if deferred is None:
+        tiled, heavy_rows = pair_rows(heavy, load=load), load.hot_rows
+    else:
+        tiled, heavy_rows = _rows_not_both_deferred(heavy, None, deferred)
+    tasks = tasks_for(entries, light_rows + heavy_rows, prefer_small=True)
+    gathered = tiled.drop("user_id").repartition(tasks, "item")
+    return _striped_rows(light, light_rows, tasks).union(gathered)
 
 
 def _add_deferred(sums: DataFrame, terms: Mapping[str, Term], deferred: DataFrame) -> DataFrame:
@@ -201,20 +222,12 @@ def pair_sums(
     terms = {"size": size, **(terms or {})}
     load = _measure(entries, between)
     deferred = _deferred_entries(entries, load, min_size)
-
-    def tiled_rows(of_users: DataFrame) -> DataFrame:
-        if deferred is None:
-            return pair_rows(of_users, between, load)
-        return _rows_not_both_deferred(of_users, between, deferred)
-
-    if has_hot_items or between is not None:
-        rows = tiled_rows(entries)
+    if between is None and not has_hot_items:
+        rows = _rows_by_first_item(entries, load, deferred)
+    elif deferred is None:
+        rows = pair_rows(entries, between, load)
     else:
-        light, heavy = _light_and_heavy(entries, load)
-        tasks = tasks_for(entries, load.joined_rows, prefer_small=True)
-        rows = _striped_rows(light, load.joined_rows - load.hot_rows, tasks)
-        if heavy is not None:
-            rows = rows.union(tiled_rows(heavy).select(rows.columns).repartition(tasks, "item"))
+        rows, _ = _rows_not_both_deferred(entries, between, deferred)
 
     first, second = ({name: F.col(name + end) for name in _values(entries)} for end in ("", "2"))
     totals = (F.sum(term(first, second)).alias(name) for name, term in terms.items())

@@ -55,7 +55,9 @@ def item_profiles(
 ) -> DataFrame:
     """Per item of a rating log: its rows, repeats, raters and odd ratings, and its ``band``."""
     usable = F.when(is_usable_rating(), F.col("rating")).alias("rating")
-    events = log.groupBy("item_id", "rating_id", "user_id", usable).agg(F.count("*").alias("copies"))
+    events = log.groupBy("item_id", "rating_id", "user_id", usable).agg(
+        F.count("*").alias("copies")
+    )
     rating, copies, raters = F.col("rating"), F.col("copies"), F.col("num_raters")
 
     def rows_where(condition: Column) -> Column:

@@ -52,7 +52,7 @@ def from_peers(ratings: DataFrame, peers: DataFrame, k: int = 10) -> DataFrame:
     Args:
         peers: The neighbor lists of users. One user may be everybody's peer.
     """
-    lists = peers.select(F.col("item").alias("follower"), F.col("item2").alias("user_id"), "similarity")
+    lists = peers.selectExpr("item AS follower", "item2 AS user_id", "similarity")
     votes = tiled_join(materialize(lists), ratings.select("user_id", "item", "rating"), "user_id")
     vote = (F.col("rating") * F.col("similarity")).alias("vote")
     votes = votes.select(F.col("follower").alias("user_id"), "item", vote)
@@ -68,13 +68,15 @@ def after_last_item(ratings: DataFrame, similarities: DataFrame, k: int = 5) ->
     positive = scored_by(similarities, _SCORE, positive_only=True)
     directed = both_directions(materialize(positive.select("item", "item2", "similarity")))
     ranked = with_position(directed, ["item", best_first("similarity"), "item2"])
-    lists = ranked.groupBy("item").agg(F.min("position").alias("top"), F.max("position").alias("end"))
+    lists = ranked.groupBy("item").agg(
+        F.min("position").alias("top"), F.max("position").alias("end")
+    )
     users = ratings.groupBy("user_id").agg(
         F.max_by("item", F.struct("rated_at", "rating_id")).alias("item"),
         (F.count("*") + k).alias("depth"),
     )
     pages = F.expr(f"sequence(top div {_PAGE}, least(top + depth, end) div {_PAGE})")
-    requests = lookup(users, lists, "item").select("user_id", "item", F.explode(pages).alias("page"))
+    requests = lookup(users, lists, "item").withColumn("page", F.explode(pages))
     paged = ranked.withColumn("page", F.expr(f"position div {_PAGE}"))
     candidates = lookup(requests, paged, ["item", "page"]).selectExpr(
         "user_id", "item AS last_item", "item2 AS item", "similarity", "position"
@@ -95,7 +97,8 @@ def for_groups(audiences: DataFrame, config: SimilarityConfig, k: int = 10) -> D
     member = F.struct("group", "item").alias("item")
     no_item = F.lit(None).cast(audiences.schema["item"].dataType)
     groups = materialize(audiences.withColumn("item", no_item).select("user_id", member).distinct())
-    pairs = cross_similarities(groups, audiences.select("user_id", member), config, band_on_first=False)
+    items = audiences.select("user_id", member)
+    pairs = cross_similarities(groups, items, config, band_on_first=False)
     outside = pairs.where("item.group != item2.group").select(
         "item.group", "item2.item", "size", "jaccard_similarity"
     )

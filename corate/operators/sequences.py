@@ -52,7 +52,9 @@ def following_visits(visits: DataFrame, reach: int = 1) -> DataFrame:
     return placed.withColumn("position2", ahead).join(later, ["user_id", "position2"])
 
 
-def next_places(visits: DataFrame, within: timedelta = timedelta(hours=24), k: int = 5) -> DataFrame:
+def next_places(
+    visits: DataFrame, within: timedelta = timedelta(hours=24), k: int = 5
+) -> DataFrame:
     """For every ``item``, the ``k`` places ``item2`` that most people go to straight after it.
 
     ``movers`` counts those people and ``moves`` their trips; ``share`` is of all trips from there.

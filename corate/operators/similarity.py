@@ -109,7 +109,8 @@ def item_pair_sums(
     if isinstance(items.schema["item"].dataType, IntegralType):
         items = materialize(items).withColumn("code", F.col("item"))
     else:
-        items = materialize(items.orderBy("item").withColumn("code", F.monotonically_increasing_id()))
+        in_order = items.orderBy("item")
+        items = materialize(in_order.withColumn("code", F.monotonically_increasing_id()))
 
     kinds = dict(zip(("first_kind", "second_kind"), between or ()))
     kept = lookup(entries, items, "item").withColumns(kinds)

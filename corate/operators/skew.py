@@ -61,7 +61,7 @@ class JoinLoad:
     hot_keys: DataFrame | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, on: Keys, is_left: Column, is_right: Column) -> JoinLoad:
+    def of_self_join(cls, rows: DataFrame, on: Keys, is_left: Column, is_right: Column) -> JoinLoad:
         """Measure the join of those ``rows`` that are left with those that are right."""
         sizes = rows.groupBy(*as_list(on)).agg(
             F.count_if(is_left).alias("left_rows"), F.count_if(is_right).alias("right_rows")
@@ -72,6 +72,13 @@ class JoinLoad:
         hot_keys = None if hot is None else materialize(sizes.where(is_hot))
         return cls(total or 0.0, hot or 0.0, hot_keys)
 
+    @classmethod
+    def of_join(cls, left: DataFrame, right: DataFrame, on: Keys) -> JoinLoad:
+        """Measure the join of two tables."""
+        keys, is_left = as_list(on), F.col("is_left")
+        both = left.select(*keys, F.lit(True)).union(right.select(*keys, F.lit(False)))
+        return cls.of_self_join(both.toDF(*keys, "is_left"), keys, is_left, ~is_left)
+
 
 def tasks_for(table: DataFrame, joined_rows: float, prefer_small: bool = False) -> int:
     """The number of tasks for a step that expands ``table``. Spark would go by its input size.
@@ -114,10 +121,7 @@ def tiled_join(
     beforehand rather than repeated.
     """
     keys = as_list(on)
-    if load is None:
-        sides = left.select(*keys, F.lit(True).alias("is_left"))
-        sides = sides.union(right.select(*keys, F.lit(False)))
-        load = JoinLoad.measure(sides, keys, F.col("is_left"), ~F.col("is_left"))
+    load = load or JoinLoad.of_join(left, right, keys)
     blocks = []
     if load.hot_keys is not None:
         left = _place_in_tiles(left, load.hot_keys, keys, "left", "right")

@@ -20,6 +20,26 @@ def _node_id(kind: str, key: Column | str) -> Column:
     return F.concat(F.lit(f"{kind}:"), key)
 
 
+def _join_nearest(ties: DataFrame) -> DataFrame:
+    """The new group (``label``) of each group (``item``), and the ``items`` in that new group.
+
+    ``ties`` are pairs of groups with their numbers of items and their ``total`` similarity.
+    """
+    directed = both_directions(ties).withColumn("similarity", F.expr("total / items2"))
+    choices = materialize(top_k(directed, "item", [best_first("similarity"), "item2"], 1))
+    members = connected_components(neighbor_links(choices)).join(choices, "item")
+    sizes = members.groupBy("label").agg(F.sum("items").alias("items"))
+    return lookup(members.select("item", "label"), sizes, "label")
+
+
+def _ties_between_groups(ties: DataFrame, level: DataFrame) -> DataFrame:
+    moved = attach_to_both(ties.drop("items", "items2"), level).selectExpr(
+        "label AS item", "label2 AS item2", "total", "items", "items2"
+    )
+    pairs = both_directions(moved).where("item < item2")
+    return pairs.groupBy("item", "item2", "items", "items2").agg(F.sum("total").alias("total"))
+
+
 def merge_levels(links: DataFrame) -> list[DataFrame]:
     """Let every group join the one most similar to it, until no linked groups are left.
 
@@ -30,20 +50,13 @@ def merge_levels(links: DataFrame) -> list[DataFrame]:
         For each level from the bottom up, the new group (``label``) of each older one (``item``).
         A group goes by its smallest item.
     """
-    links = materialize(links.selectExpr("item", "item2", "similarity AS ties", "1L AS items", "1L AS items2"))
+    sizes = "1L AS items", "1L AS items2"
+    ties = materialize(links.selectExpr("item", "item2", "similarity AS total", *sizes))
     levels = []
-    while not links.isEmpty():
-        directed = both_directions(links).withColumn("similarity", F.expr("ties / items2"))
-        choices = materialize(top_k(directed, "item", [best_first("similarity"), "item2"], 1))
-        members = connected_components(neighbor_links(choices)).join(choices.select("item", "items"), "item")
-        sizes = members.groupBy("label").agg(F.sum("items").alias("items"))
-        level = materialize(lookup(members.drop("items"), sizes, "label"))
+    while not ties.isEmpty():
+        level = materialize(_join_nearest(ties))
         levels.append(level.drop("items"))
-        moved = attach_to_both(links.drop("items", "items2"), level).selectExpr(
-            "label AS item", "label2 AS item2", "ties", "items", "items2"
-        )
-        between_groups = both_directions(moved).where("item < item2")
-        links = materialize(between_groups.groupBy("item", "item2", "items", "items2").agg(F.sum("ties").alias("ties")))
+        ties = materialize(_ties_between_groups(ties, level))
     return levels
 
 
@@ -53,7 +66,8 @@ def _paths(items: DataFrame, levels: list[DataFrame]) -> DataFrame:
     for height, level in enumerate(levels, start=1):
         above = F.array(_node_id(f"group{height}", "label"))
         climbed = lookup(climbed, level.withColumnRenamed("item", "group"), "group", "left")
-        climbed = climbed.withColumns({"group": F.col("label"), "groups": F.concat(above, "groups")}).drop("label")
+        one_up = {"group": F.col("label"), "groups": F.concat(above, "groups")}
+        climbed = climbed.withColumns(one_up).drop("label")
     groups = F.array_compact("groups")
     shelf = F.array(_node_id("genre", F.coalesce(F.get(genre_set(), 0), F.lit(""))))
     middle = F.when(F.size(groups) > 0, groups).otherwise(shelf)
@@ -82,7 +96,7 @@ def build_taxonomy(links: DataFrame, counts: DataFrame, catalog: DataFrame) -> D
         F.count("*").alias("items"),
         F.min_by("title", fame).alias("label"),
     )
-    tally = below.select("node_id", F.explode(genre_set()).alias("genre")).groupBy("node_id", "genre")
+    tally = below.withColumn("genre", F.explode(genre_set())).groupBy("node_id", "genre")
     genres = top_k(tally.count(), "node_id", [F.desc("count"), "genre"], 1)
     described = nodes.join(genres, "node_id", "left")
     return described.select("node_id", "parent_id", "depth", "item", "items", "genre", "label")

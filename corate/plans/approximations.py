@@ -16,7 +16,8 @@ from corate.storage.tables import publish
 def approx_jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Story pairs whose readers overlap strongly, however popular they are."""
     found = approximate.jaccard_pairs(inputs.story_readers(spark, data_dir))
-    return found.select("item", "item2", "jaccard_similarity").toDF("story_id", "story_id2", "jaccard_estimate")
+    scored = found.selectExpr("item", "item2", "jaccard_similarity AS jaccard_estimate")
+    return scored.withColumnsRenamed(inputs.STORY_PAIR)
 
 
 def approx_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,9 @@ def approx_similar_users(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     return lists.withColumnsRenamed(inputs.USER_AND_NEIGHBOR)
 
 
-def approx_story_audiences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_story_audiences(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a reader sketch per story and day, and count each week's readers from those alone."""
     daily = sketches.daily_audience_sketches(inputs.story_visits(spark, data_dir))
     stored = publish(daily, inputs.output_folder(spark, output))
@@ -43,7 +46,8 @@ def approx_story_audiences(spark: SparkSession, data_dir: str, output: str | Non
 def approx_audience_overlap(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """How far the readers of the most visited stories overlap."""
     pairs = sketches.top_item_overlaps(inputs.story_visits(spark, data_dir), k)
-    return pairs.toDF("story_id", "story_id2", "union_estimate", "size_estimate", "jaccard_estimate")
+    estimates = ("union_estimate", "size_estimate", "jaccard_estimate")
+    return pairs.toDF("story_id", "story_id2", *estimates)
 
 
 def approx_threshold_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +55,9 @@ def approx_threshold_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.count_quantiles(inputs.book_ratings(spark, data_dir))
 
 
-def capped_user_similarities(spark: SparkSession, data_dir: str, items_per_user: int = 100) -> DataFrame:
+def capped_user_similarities(
+    spark: SparkSession, data_dir: str, items_per_user: int = 100
+) -> DataFrame:
     """Shop similarities to which a very active user adds only a random sample of their items."""
     scored = sampled_similarities(inputs.shop_ratings(spark, data_dir), SHOP, items_per_user)
     columns = ("item", "item2", "size", "regularized_correlation", "num_raters", "num_raters2")

@@ -20,7 +20,9 @@ def _story_links(spark: SparkSession, data_dir: str, min_similarity: float = 0.0
     return pairs.withColumn("length", 1 - similarity)
 
 
-def similarity_components(spark: SparkSession, data_dir: str, min_similarity: float = 0.2) -> DataFrame:
+def similarity_components(
+    spark: SparkSession, data_dir: str, min_similarity: float = 0.2
+) -> DataFrame:
     """Families of stories that chains of strong similarity connect."""
     families = graph.connected_components(_story_links(spark, data_dir, min_similarity))
     return graph.with_group_size(families).toDF("story_id", "component_id", "component_size")

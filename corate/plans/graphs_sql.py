@@ -23,7 +23,8 @@ MIN_PLUS_PRODUCT = sql.with_tables(
 WALK_FROM_ITEM = sql.with_tables(
     "SELECT item AS story_id, score FROM step10",
     edges=f"""
-    SELECT *, count(*) OVER (PARTITION BY user_id) AS stories FROM ({sql.counted(sql.STORY_READERS)})""",
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS stories
+    FROM ({sql.counted(sql.STORY_READERS)})""",
     seed="SELECT item FROM edges ORDER BY num_raters DESC, item LIMIT 1",
     step0="SELECT DISTINCT item, (item = (FROM seed))::DOUBLE AS score FROM edges",
     **{
@@ -55,7 +56,8 @@ ITEM_PAGERANK = sql.with_tables(
 
 ITEM_COMMUNITIES = sql.with_tables(
     """
-    SELECT item AS item_id, label AS community_id, count(*) OVER (PARTITION BY label) AS community_size
+    SELECT item AS item_id, label AS community_id,
+        count(*) OVER (PARTITION BY label) AS community_size
     FROM step10""",
     lists=sql.SHOP_NEIGHBORS,
     hears="""
@@ -64,7 +66,8 @@ ITEM_COMMUNITIES = sql.with_tables(
     step0="SELECT DISTINCT item, item AS label FROM hears",
     **{
         f"step{done + 1}": f"""
-        SELECT h.item, label FROM hears h JOIN step{done} s ON s.item = h.item2 GROUP BY h.item, label
+        SELECT h.item, label FROM hears h JOIN step{done} s ON s.item = h.item2
+        GROUP BY h.item, label
         QUALIFY row_number() OVER (PARTITION BY h.item ORDER BY count(*) DESC, label) = 1"""
         for done in range(10)
     },

@@ -26,7 +26,9 @@ def rating_files_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return lines.select("source", "line_id", "status", *RATING_COLUMNS)
 
 
-def scraped_messages_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def scraped_messages_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Turn the crawl's JSON lines into a message table with the last version of each message."""
     lines = load_table(spark, data_dir, "scraped_message_lines")
     return ingest.ingest_scraped_messages(lines, inputs.output_folder(spark, output)).accepted

@@ -23,7 +23,8 @@ SCRAPED_MESSAGES_INGEST = sql.with_tables(
     FROM documents
     WHERE json_type(doc, '$.id') LIKE '%BIGINT' AND json_type(doc, '$.user.id') LIKE '%BIGINT'
         AND json_type(doc, '$.text') = 'VARCHAR'
-        AND regexp_full_match(doc ->> '$.created_at', '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}Z')""",
+        AND regexp_full_match(
+            doc ->> '$.created_at', '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}Z')""",
 )
 
 MESSAGE_RATINGS_EXTRACT = f"""

@@ -32,14 +32,16 @@ def latest(ratings: str) -> str:
     """Each user's last rating of each item."""
     return f"""
     SELECT * FROM ({ratings})
-    QUALIFY row_number() OVER (PARTITION BY user_id, item ORDER BY rated_at DESC, rating_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, item ORDER BY rated_at DESC, rating_id DESC) = 1"""
 
 
 SHOP_RATINGS = latest(USABLE_RATINGS)
 
 _SHOP_SPLIT = f"""
     SELECT *, count(*) OVER (PARTITION BY user_id) >= 5
-        AND row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, rating_id DESC) = 1 AS is_last
+        AND row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, rating_id DESC) = 1
+        AS is_last
     FROM ({SHOP_RATINGS})"""
 SHOP_TRAINING = f"SELECT * FROM ({_SHOP_SPLIT}) WHERE NOT is_last"
 SHOP_HELD_OUT = f"SELECT * FROM ({_SHOP_SPLIT}) WHERE is_last"
@@ -51,7 +53,8 @@ CHANGED_RATINGS = f"""
                 'set' AS kind
             FROM ({SHOP_RATINGS})
             UNION ALL
-            SELECT user_id, item_id, rating, changed_at, 1, change_id, change_kind FROM rating_changes
+            SELECT user_id, item_id, rating, changed_at, 1, change_id, change_kind
+            FROM rating_changes
             WHERE user_id IS NOT NULL AND item_id IS NOT NULL
                 AND (change_kind = 'delete' OR (change_kind = 'set' AND isfinite(rating))))
         QUALIFY row_number() OVER (
@@ -73,7 +76,8 @@ STORY_READERS = f"SELECT DISTINCT user_id, item FROM ({STORY_VISITS})"
 def checked_lines(table: str) -> str:
     """Every line of an export with its status and its first three fields."""
     return rf"""
-    SELECT line_id, fields[1] AS user_id, fields[2] AS item, try_cast(fields[3] AS DOUBLE) AS rating,
+    SELECT line_id, fields[1] AS user_id, fields[2] AS item,
+        try_cast(fields[3] AS DOUBLE) AS rating,
         CASE
             WHEN len(fields) < 3 THEN 'too_few_fields'
             WHEN fields[1] = '' OR fields[2] = '' THEN 'empty_key'
@@ -117,7 +121,9 @@ def _posted(kind: str, found: str, item: str, rating: str) -> str:
     WHERE user_id IS NOT NULL AND NOT contains({item}, chr(9))"""
 
 
-SONG_POSTS = _posted("song", matches(SONG, "song", "artist", "stars"), "song || ' by ' || artist", "stars")
+SONG_POSTS = _posted(
+    "song", matches(SONG, "song", "artist", "stars"), "song || ' by ' || artist", "stars"
+)
 CHECKIN_POSTS = _posted("checkin", matches(CHECKIN, "venue"), "venue", "1")
 REVIEW_POSTS = _posted("review", matches(REVIEW, "film", "stars"), "film", "stars")
 ALL_POSTS = " UNION ALL BY NAME ".join((SONG_POSTS, CHECKIN_POSTS, REVIEW_POSTS))

@@ -21,7 +21,7 @@ RATING_BIAS_BASELINE = sql.with_tables(
     """
     SELECT 'item' AS kind, item AS id, num_ratings, bias FROM items10
     UNION ALL SELECT 'user', * FROM users10""",
-    centered=f"SELECT user_id, item, rating - avg(rating) OVER () AS rest FROM ({sql.SHOP_RATINGS})",
+    centered=f"SELECT *, rating - avg(rating) OVER () AS rest FROM ({sql.SHOP_RATINGS})",
     users0="SELECT DISTINCT user_id, 0 AS bias FROM centered",
     **_iterations(10),
 )

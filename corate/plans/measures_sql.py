@@ -11,7 +11,7 @@ FULL_VECTOR_COSINE = sql.with_tables(
         dot_product / nullif(max(a.norm * b.norm), 0) AS cosine_similarity
     FROM ({_SHOP_CO_RATINGS}) p JOIN norms a ON a.item = p.item JOIN norms b ON b.item = p.item2
     GROUP BY p.item, item2 HAVING count(*) >= 5""",
-    norms=f"SELECT item, sqrt(sum(rating * rating)) AS norm FROM ({sql.SHOP_RATINGS}) GROUP BY item",
+    norms=f"SELECT item, sqrt(sum(rating ^ 2)) AS norm FROM ({sql.SHOP_RATINGS}) GROUP BY item",
 )
 
 _CENTERED = f"""

@@ -50,8 +50,9 @@ def frequent_story_sets(
 
 def purchase_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parts that the same customers buy, in one order or in several."""
-    bought = purchases(load_table(spark, data_dir, "orders"), load_table(spark, data_dir, "lineitem"))
-    return audience_similarities(bought).withColumnsRenamed({"item": "part_id", "item2": "part_id2"})
+    orders, lines = (load_table(spark, data_dir, name) for name in ("orders", "lineitem"))
+    pairs = audience_similarities(purchases(orders, lines))
+    return pairs.withColumnsRenamed({"item": "part_id", "item2": "part_id2"})
 
 
 def hashtag_similarities(

@@ -10,8 +10,9 @@ def _named(events: str, name: str) -> str:
 STORY_SIMILARITIES = _named(sql.STORY_READERS, "story_id")
 
 _SITTINGS = f"""
-    SELECT user_id || '/' || count_if(starts) OVER (PARTITION BY user_id ORDER BY visited_at) AS user_id,
-        item
+    SELECT item,
+        user_id || '/' || count_if(starts) OVER (PARTITION BY user_id ORDER BY visited_at)
+            AS user_id
     FROM (
         SELECT *, coalesce(epoch_us(visited_at) - lag(epoch_us(visited_at))
             OVER (PARTITION BY user_id ORDER BY visited_at) > 1800000000, true) AS starts
@@ -69,7 +70,8 @@ FREQUENT_STORY_SETS = sql.with_tables(
 
 PURCHASE_SIMILARITIES = _named(
     """
-    SELECT o_custkey AS user_id, l_partkey AS item FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+    SELECT o_custkey AS user_id, l_partkey AS item
+    FROM lineitem JOIN orders ON l_orderkey = o_orderkey
     WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL""",
     "part_id",
 )

@@ -16,20 +16,26 @@ from corate.storage.scratch import materialize
 from corate.storage.tables import publish
 
 
-def latest_rating_similarities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def latest_rating_similarities(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the shop's similarities, in which only a user's last rating of an item counts."""
     scored = inputs.shop_similarities(spark, data_dir).withColumnsRenamed(inputs.ITEM_PAIR)
     return publish(scored, inputs.output_folder(spark, output))
 
 
-def neighbor_lists_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def neighbor_lists_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export a JSON record per catalog item, with its neighbors and their titles, for serving."""
     scored, catalog = inputs.shop_similarities(spark, data_dir), inputs.catalog(spark, data_dir)
     records = titled_neighbor_lists(scored, catalog).withColumnsRenamed(inputs.ITEM_PAIR)
     return publish(records, inputs.output_folder(spark, output), "json")
 
 
-def rating_changes_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rating_changes_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the shop's current ratings and merge the feed of edits and withdrawals into them."""
     store = RatingStore(spark, inputs.output_folder(spark, output))
     store.seed(load_table(spark, data_dir, "ratings"))

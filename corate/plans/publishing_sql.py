@@ -8,7 +8,8 @@ LATEST_RATING_SIMILARITIES = f"""
 
 NEIGHBOR_LISTS_EXPORT = sql.with_tables(
     """
-    SELECT item_id, title, coalesce(ids, []) AS neighbor_ids, coalesce(titles, []) AS neighbor_titles
+    SELECT item_id, title,
+        coalesce(ids, []) AS neighbor_ids, coalesce(titles, []) AS neighbor_titles
     FROM item_titles LEFT JOIN lists ON item = item_id""",
     titled=f"""
     SELECT * FROM ({sql.positive(sql.SHOP_PAIRS)})

@@ -25,7 +25,7 @@ BECAUSE_YOU_RATED = sql.with_tables(
     rated=sql.SHOP_RATINGS,
     offers=f"""
     SELECT user_id, item, item2 AS offer, similarity AS score
-    FROM (SELECT user_id, last(item ORDER BY rated_at, rating_id) AS item FROM rated GROUP BY user_id)
+    FROM (SELECT user_id, last(item ORDER BY rated_at, rating_id) AS item FROM rated GROUP BY 1)
     JOIN ({sql.positive(sql.SHOP_PAIRS)}) USING (item)""",
 )
 
@@ -74,7 +74,9 @@ GENRE_TOP_RATED = sql.with_tables(
 COLD_START_NEIGHBORS = sql.with_tables(
     f"""
     SELECT item_id, rank, neighbor_id, genre_jaccard, raters AS neighbor_raters
-    FROM ({sql.ranked("FROM alike", "item_id", "genre_jaccard DESC, raters DESC, neighbor_id", 5)})""",
+    FROM (
+        {sql.ranked("FROM alike", "item_id", "genre_jaccard DESC, raters DESC, neighbor_id", 5)}
+    )""",
     rated=sql.SHOP_RATINGS,
     tagged=f"""
     SELECT item, genre, count(*) OVER (PARTITION BY item) AS genres,
@@ -101,7 +103,8 @@ NEIGHBOR_RATING_PREDICTIONS = sql.with_tables(
     means="SELECT item, avg(rating) AS mean FROM training GROUP BY item",
     alike=sql.positive(sql.similarities("FROM training", 3, 10_000, 5)),
     shifts="""
-    SELECT user_id, count(*) AS found, sum(similarity * (t.rating - mean)) / sum(similarity) AS shift
+    SELECT user_id, count(*) AS found,
+        sum(similarity * (t.rating - mean)) / sum(similarity) AS shift
     FROM held_out h JOIN training t USING (user_id)
     JOIN alike s ON s.item = h.item AND s.item2 = t.item JOIN means m ON m.item = t.item
     GROUP BY user_id""",

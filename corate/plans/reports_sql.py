@@ -2,14 +2,17 @@
 
 from corate.plans import inputs_sql as sql
 
-TEXT_LENGTH_HISTOGRAM = "SELECT length(text)::INT AS length, count(*) AS messages FROM messages GROUP BY 1"
+TEXT_LENGTH_HISTOGRAM = """
+    SELECT length(text)::INT AS length, count(*) AS messages FROM messages GROUP BY 1"""
 
 EXTRACTION_AUDIT = " UNION ALL ".join(
     f"""
-    SELECT '{kind}' AS kind, make_timestamp(epoch_us(created_at))::DATE AS day, count(*) AS candidates,
+    SELECT '{kind}' AS kind, make_timestamp(epoch_us(created_at))::DATE AS day,
+        count(*) AS candidates,
         count(*) FILTER (regexp_matches(text, {pattern})) AS matched, candidates - matched AS missed
     FROM (SELECT DISTINCT * FROM messages)
-    WHERE contains(lower(regexp_replace(text, '[^[:ascii:]]', '?', 'g')), '{marker}') GROUP BY 1, 2"""
+    WHERE contains(lower(regexp_replace(text, '[^[:ascii:]]', '?', 'g')), '{marker}')
+    GROUP BY 1, 2"""
     for kind, marker, pattern in [
         ("song", "#itunes", sql.SONG),
         ("checkin", "new york", sql.CHECKIN),
@@ -57,7 +60,8 @@ THRESHOLD_SWEEP = sql.with_tables(
     bands="FROM (VALUES (2), (3)) a(min_raters), (VALUES (100), (1000), (10000)) b(max_raters)",
     grid="FROM bands, (VALUES (2), (5), (50)) c(min_intersection)",
     kept=f"""
-    FROM ({sql.counted(sql.SHOP_RATINGS)}) JOIN bands ON num_raters BETWEEN min_raters AND max_raters""",
+    FROM ({sql.counted(sql.SHOP_RATINGS)})
+    JOIN bands ON num_raters BETWEEN min_raters AND max_raters""",
     shared=sql.overlaps(sql.SHOP_RATINGS, 0, None, 1),
     coverage=f"""
     SELECT min_raters, max_raters, min_intersection, count(*) AS ends, count(DISTINCT item) AS items
@@ -131,7 +135,8 @@ _MONTH_AGO = sql.latest(
 
 NEIGHBOR_CHURN = sql.with_tables(
     """
-    SELECT item AS item_id, count(a.rank)::INT AS old_neighbors, count(b.rank)::INT AS new_neighbors,
+    SELECT item AS item_id,
+        count(a.rank)::INT AS old_neighbors, count(b.rank)::INT AS new_neighbors,
         count(a.rank + b.rank)::INT AS kept, count(*) FILTER (a.rank + b.rank = 2) > 0 AS same_first
     FROM earlier a FULL JOIN later b USING (item, item2) GROUP BY item""",
     earlier=sql.nearest(sql.positive(sql.similarities(_MONTH_AGO, 3, 10_000, 5))),

@@ -1,4 +1,4 @@
-"""The similarity jobs, run on the warehouse. Each returns what it wrote, read back from its files."""
+"""The similarity jobs, run on the warehouse. Each returns its files, read back."""
 
 from __future__ import annotations
 
@@ -26,7 +26,11 @@ INPUT_TABLES = {
 
 
 def _request(
-    spark: SparkSession, data_dir: str, job: str, output: str, config: SimilarityConfig | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job: str,
+    output: str,
+    config: SimilarityConfig | None = None,
 ) -> JobRequest:
     """A run into ``<output>/<job>``, beside any restored exports and the ``checkins``."""
     kind, table = JOBS[job], INPUT_TABLES[job]
@@ -75,7 +79,9 @@ def song_similarities(spark: SparkSession, data_dir: str, output: str | None = N
     return _run(spark, data_dir, "song_similarities", output)
 
 
-def location_similarities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def location_similarities(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Similar New York venues, from check-ins, which are written too. Only Jaccard tells much."""
     return _run(spark, data_dir, "location_similarities", output)
 
@@ -85,7 +91,9 @@ def review_similarities(spark: SparkSession, data_dir: str, output: str | None =
     return _run(spark, data_dir, "review_similarities", output)
 
 
-def similarity_jobs_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def similarity_jobs_batch(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the five jobs over files and messages, and report what each read and wrote."""
     folder = inputs.output_folder(spark, output)
     jobs = [job for job, kind in JOBS.items() if kind.source != "table"]
@@ -102,5 +110,6 @@ def similarity_files_rescore(
     prior_correlation: float = 0.0,
 ) -> DataFrame:
     """Apply a stronger prior to the published book similarities, from their files alone."""
-    rescored = regularize(book_similarities(spark, data_dir, output), prior_count, prior_correlation)
+    published = book_similarities(spark, data_dir, output)
+    rescored = regularize(published, prior_count, prior_correlation)
     return rescored.select("item", "item2", "size", "correlation", "regularized_correlation")

@@ -34,5 +34,6 @@ SIMILARITY_JOBS_BATCH = " UNION ALL ".join(
 )
 
 SIMILARITY_FILES_RESCORE = f"""
-    SELECT item, item2, size, correlation, correlation * size / (size + 50) AS regularized_correlation
+    SELECT item, item2, size, correlation,
+        correlation * size / (size + 50) AS regularized_correlation
     FROM ({BOOK_SIMILARITIES})"""

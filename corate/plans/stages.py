@@ -99,7 +99,9 @@ def pair_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _movie_statistics(spark, data_dir, MOVIES)
 
 
-def min_intersection_filter(spark: SparkSession, data_dir: str, min_intersection: int = 3) -> DataFrame:
+def min_intersection_filter(
+    spark: SparkSession, data_dir: str, min_intersection: int = 3
+) -> DataFrame:
     """Those sums for the movie pairs with enough co-ratings to be trusted."""
     return _movie_statistics(spark, data_dir, replace(MOVIES, min_intersection=min_intersection))
 
@@ -129,7 +131,9 @@ def jaccard_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_pairs(spark, data_dir).select("item", "item2", "size", "jaccard_similarity")
 
 
-def tsv_similarities_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tsv_similarities_roundtrip(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the similarities of all rows in the shop's log as files, and read them back."""
     folder = inputs.output_folder(spark, output)
     scored = similarity.item_similarities(ratings_adapter(spark, data_dir), SHOP)
@@ -137,7 +141,9 @@ def tsv_similarities_roundtrip(spark: SparkSession, data_dir: str, output: str |
     return tsv.read_similarities(spark, folder)
 
 
-def tsv_ratings_side_output(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tsv_ratings_side_output(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the check-ins as rating files, which any file job can take, and read them back."""
     folder = inputs.output_folder(spark, output)
     tsv.write_ratings(extract_checkins(spark, data_dir), folder)

@@ -71,7 +71,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def repeat(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int = 4
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int = 7
 ) -> DataFrame:
     """Apply ``step`` a fixed number of times, cutting the lineage now and then."""
     for done in range(times):

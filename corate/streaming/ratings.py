@@ -18,7 +18,7 @@ from corate.streaming.runner import StreamJob
 
 
 class RaterCounts(StreamJob):
-    """From the ``line`` rows of rating files: each item's rater count, mean and place in the band."""
+    """From the lines of rating files: each item's rater count, mean and place in the band."""
 
     input_schema = "line string"
     input_format = "text"

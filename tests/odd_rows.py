@@ -1,4 +1,4 @@
-"""Awkward rows to add to a sample warehouse. All of them, broken ones too, are made up for tests."""
+"""Awkward rows to add to a sample warehouse. All, broken ones too, are made up for the tests."""
 
 from math import inf, nan
 
@@ -12,7 +12,7 @@ FIRST_ID = 4 * 10**18
 LARGEST_ID = 2**63 - 1
 
 ODD_ITEMS = (9, -7, 0, 5000, 5001, LARGEST_ID)
-ODD_TITLES = ('"open', " padded ", "#1 Hit", "a\\b", "NaN", "10", "9", "Café", "CAFÉ", "🌙", "～")
+ODD_TITLES = ('"open', " pad ", "#1 Hit", "a\\b", "NaN", "10", "9", "Café", "CAFE\u0301", "🌙", "～")
 
 RATINGS = [
     # A ring of accounts with the same ratings, and raters of the same items who disagree.
@@ -64,12 +64,12 @@ STORY_VISITS = [
 TEXTS = [
     None,
     "",
-    "🌙 é\n",
+    "🌙 e\u0301\n",
     "I'm at Twin (1 Main St, New York) My review for 'Twin' on Rotten Tomatoes: 0 stars",
     "I'm at Tab\tBar (1 Main St, New York) #Tag #other",
     "I'm at Twin (2 Side St, Elsewhere) #TAG",
     "I'm at Split\r(1 Main St, New York) #tag_2",
-    "I'm at Split (1 Main St,  New York)",
+    "I'm at Split (1 Main St,\u2028 New York)",
     "rated Stand by Me by Some Band 9 stars http://example.com #iTunes",
     "rated A\tB by C 3 stars http://example.com #ITUNES #iTunes",
     "filler " * 900 + "My review for ' \"Far\\' on Rotten Tomatoes: 5 stars",
@@ -86,7 +86,7 @@ NUMBERS = ("4", " 2.5 ", "+1", "-1e0", ".5", "3.", "0", "1e999", "0x10", "4d", "
 
 RATING_LINES = [
     *(
-        (f"odd {user % 2}:%.tsv", f"u{user}\t{title}\t{NUMBERS[(user * step) % len(NUMBERS)]}\textra")
+        (f"odd {user % 2}:%.tsv", f"u{user}\t{title}\t{NUMBERS[user * step % len(NUMBERS)]}\tmore")
         for user in range(6)
         for step, title in enumerate(ODD_TITLES)
     ),

@@ -56,19 +56,22 @@ def test_look_alike_readers_are_nearly_the_best(spark, sample):
     stories = {user: read for user, read in stories.items() if len(read) >= 5}
     best = 0.0
     for user, read in stories.items():
-        best += sum(sorted(jaccard(read, stories[other]) for other in stories if other != user)[-5:])
+        scores = (jaccard(read, stories[other]) for other in stories if other != user)
+        best += sum(sorted(scores)[-5:])
 
     lists = defaultdict(list)
     for user, other, rank, score in tuples(approximations.approx_similar_users(spark, folder)):
         assert user != other and 0 < score == jaccard(stories[user], stories[other])
         lists[user].append((-score, other, rank))
-    assert all([row[2] for row in sorted(rows)] == [1, 2, 3, 4, 5][: len(rows)] for rows in lists.values())
+    for rows in lists.values():
+        assert [rank for *_, rank in sorted(rows)] == [1, 2, 3, 4, 5][: len(rows)]
     assert -sum(row[0] for rows in lists.values() for row in rows) >= 0.97 * best
 
 
 def test_users_who_share_only_hot_items_still_find_their_like(spark):
-    crowd = spark.range(3000).selectExpr("id AS user_id", "explode(sequence(id % 3, id % 3 + 4)) AS item")
-    found = approximate.nearest_users(crowd).selectExpr("count(*)", "avg(jaccard_similarity)").first()
+    items = "explode(sequence(id % 3, id % 3 + 4)) AS item"
+    lists = approximate.nearest_users(spark.range(3000).selectExpr("id AS user_id", items))
+    found = lists.selectExpr("count(*)", "avg(jaccard_similarity)").first()
     assert found[0] == 3000 * 5 and found[1] > 0.97
 
 
@@ -81,7 +84,8 @@ def test_small_weekly_audiences_are_exact(spark, warehouse, duck):
 
 
 def test_small_overlaps_among_the_most_visited_stories_are_exact(spark, warehouse, duck):
-    visits = duck.sql("SELECT user_id, story_id FROM story_visits WHERE user_id + 0 * story_id IS NOT NULL").fetchall()
+    logged = duck.sql("SELECT user_id, story_id FROM story_visits").fetchall()
+    visits = [visit for visit in logged if None not in visit]
     readers, rows = users_by_item(visits), Counter(story for _, story in visits)
     top = sorted(sorted(rows, key=lambda story: (-rows[story], story))[:30])
     sets = [(a, b, readers[a], readers[b]) for a, b in combinations(top, 2)]
@@ -115,9 +119,11 @@ def test_quantiles_of_rating_counts(spark, warehouse, duck):
 
 def test_sampling_heavy_users_leaves_everything_else_exact(spark, warehouse, duck):
     raters = users_by_item(duck.sql(inputs_sql.counted(inputs_sql.SHOP_RATINGS, 3)).fetchall())
-    heavy = {user for user, n in Counter(u for users in raters.values() for u in users).items() if n > 24}
+    rated = Counter(user for users in raters.values() for user in users)
+    heavy = {user for user, count in rated.items() if count > 24}
     exact = {row[:2]: row[3] for row in duck.sql(inputs_sql.SHOP_PAIRS).fetchall()}
-    found = {row[:2]: row[2:] for row in tuples(approximations.capped_user_similarities(spark, warehouse, 24))}
+    capped = approximations.capped_user_similarities(spark, warehouse, items_per_user=24)
+    found = {row[:2]: row[2:] for row in tuples(capped)}
     assert heavy and found.keys() <= exact.keys()
     for (a, b), correlation in exact.items():
         common = raters[a] & raters[b]

@@ -53,7 +53,8 @@ def test_what_each_format_finds(table, message_format, cases):
 
 
 def test_songs_keep_repeats_and_reviews_keep_only_conflicts(table):
-    texts = [next(iter(SONGS)), _REVIEW.format("X", "2 stars")] * 2 + [_REVIEW.format("X", "3 stars")]
+    song, review = next(iter(SONGS)), _REVIEW.format("X", "2 stars")
+    texts = [song, song, review, review, _REVIEW.format("X", "3 stars")]
     messages = table(MESSAGES, [(user, text) for text in texts for user in (1, None)])
     assert_rows(message_ratings(messages, SONG), [(1, "Blue by Ann", 5.0)] * 2)
     assert_rows(message_ratings(messages, REVIEW), [(1, "X", 2.0), (1, "X", 3.0)])
@@ -73,5 +74,6 @@ def test_a_city_is_plain_text_and_no_pattern(table):
 
 def test_a_callers_own_format_on_a_callers_own_table(table):
     posts = table("author string, body string", [("a", "7.5/10 for SOUP"), ("b", "../10 for tea")])
-    dishes = MessageFormat("dish", r"([\d.]+)/10 for (\w+)", item_groups=(2,), rating_group=1, fold_case=True)
+    pattern = r"([\d.]+)/10 for (\w+)"
+    dishes = MessageFormat("dish", pattern, item_groups=(2,), rating_group=1, fold_case=True)
     assert_rows(message_ratings(as_messages(posts, "author", "body"), dishes), [("a", "soup", 7.5)])

@@ -42,14 +42,15 @@ def assert_nearest_hubs(routes, links, hubs):
 def test_components_of_a_long_chain_a_star_and_a_cycle(table):
     nodes = random.Random(0).sample(range(-500, 500), 330)
     chain, star, cycle = nodes[:300], nodes[300:327], nodes[327:]
-    edges = [*zip(chain, chain[1:]), *((max(star), n) for n in star if n != max(star)), *zip(cycle, cycle[1:] + cycle[:1])]
+    edges = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle[:1])]
+    edges += [(max(star), node) for node in star if node != max(star)]
     labels = graph.connected_components(table("item bigint, item2 bigint", map(sorted, edges)))
     assert_rows(labels, [(node, min(part)) for part in (chain, star, cycle) for node in part])
 
 
 def test_shortest_paths_take_detours_and_links_without_length(table):
-    links = [(0, 5, 0.9), *((n, n + 1, 0.1) for n in range(5)), (5, 6, 0.0), (5, 7, 0.0), (6, 7, 0.0)]
-    links += [(7, 8, 0.7), (8, 9, 0.0), (20, 21, 0.5)]
+    links = [(0, 5, 0.9), *((n, n + 1, 0.1) for n in range(5))]
+    links += [(5, 6, 0.0), (5, 7, 0.0), (6, 7, 0.0), (7, 8, 0.7), (8, 9, 0.0), (20, 21, 0.5)]
     edges = table("item bigint, item2 bigint, length double", links)
     routes = graph.nearest_hubs(edges, table("item bigint", [(0,), (8,), (9,)]))
     assert_nearest_hubs(tuples(routes), links, [0, 8, 9])
@@ -64,20 +65,25 @@ def test_stories_are_tied_to_the_most_read_hundredth(spark, larger_warehouse, la
 
 
 def test_pagerank_keeps_an_item_that_nobody_recommends(table):
-    lists = table("item int, item2 int, rank int, similarity double", [(1, 2, 1, 0.5), (2, 1, 1, 0.5), (3, 1, 1, 0.1)])
-    assert_rows(graph.pagerank(lists, iterations=1), [(1, 0.05 + 0.85 * 2 / 3), (2, 1 / 3), (3, 0.05)])
+    rows = [(1, 2, 1, 0.5), (2, 1, 1, 0.5), (3, 1, 1, 0.1)]
+    scores = graph.pagerank(table("item int, item2 int, rank int, similarity double", rows), 1)
+    assert_rows(scores, [(1, 0.05 + 0.85 * 2 / 3), (2, 1 / 3), (3, 0.05)])
 
 
 def test_a_walk_starts_at_the_chosen_item_and_stays_in_its_component(table):
     readers = table(AUDIENCES, [(1, 10), (1, 11), (2, 11), (3, 12)])
-    assert_rows(graph.walk_with_restart(readers, 10, iterations=1), [(10, 0.575), (11, 0.425), (12, 0.0)])
+    scores = graph.walk_with_restart(readers, seed=10, iterations=1)
+    assert_rows(scores, [(10, 0.575), (11, 0.425), (12, 0.0)])
 
 
 def test_close_items_join_before_distant_ones(table):
-    links = table("item bigint, item2 bigint, similarity double", [(1, 2, 0.9), (3, 4, 0.8), (2, 3, 0.1), (7, 8, 0.5)])
+    similar = [(1, 2, 0.9), (3, 4, 0.8), (2, 3, 0.1), (7, 8, 0.5)]
+    links = table("item bigint, item2 bigint, similarity double", similar)
     counts = table("item bigint, num_raters bigint", [(item, item) for item in (1, 2, 3, 4, 7, 8)])
-    titles = [(1, "One", ["noir"]), (2, "Two", ["noir", "war"]), (3, "Three", ["war"]), (4, None, ["war"]), (5, "Five", None)]
-    tree = build_taxonomy(links, counts, table("item bigint, title string, genres array<string>", titles))
+    titles = [(1, "One", ["noir"]), (2, "Two", ["noir", "war"]), (3, "Three", ["war"])]
+    titles += [(4, None, ["war"]), (5, "Five", None)]
+    catalog = table("item bigint, title string, genres array<string>", titles)
+    tree = build_taxonomy(links, counts, catalog)
     assert_rows(
         tree.where("item IS NULL").drop("item"),
         [
@@ -93,7 +99,8 @@ def test_close_items_join_before_distant_ones(table):
 
 def test_the_shop_taxonomy_is_one_tree_over_all_items(spark, warehouse, duck):
     nodes = {row.node_id: row for row in graphs.item_taxonomy(spark, warehouse).collect()}
-    items = duck.sql(f"SELECT item_id FROM item_titles UNION SELECT item FROM ({inputs_sql.SHOP_RATINGS})")
+    rated = f"SELECT item FROM ({inputs_sql.SHOP_RATINGS})"
+    items = duck.sql(f"SELECT item_id FROM item_titles UNION {rated}")
     leaves = [(node.item_id,) for node in nodes.values() if node.item_id is not None]
     assert sorted(leaves) == sorted(items.fetchall())
     below = Counter()

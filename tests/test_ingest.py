@@ -21,7 +21,7 @@ def test_each_rating_file_is_loaded_once(spark, tmp_path):
     load()
     (inbox / "second.tsv").write_text('u\t"A\t4\nu\tB\tN/A\n')
     accepted, quarantine = load()
-    assert_rows(accepted.select("source", "user_id", "item", "rating"), [("book", "u", '"A', 4.0)] * 3)
+    assert_rows(accepted.drop("file_name", "line_id"), [("book", "u", '"A', 4.0)] * 3)
     assert_rows(
         quarantine.select(F.substring_index("file_name", "/", -1), "line", "reason"),
         [("first.tsv", " bad \t", "too_few_fields"), ("second.tsv", "u\tB\tN/A", "bad_rating")],
@@ -31,10 +31,12 @@ def test_each_rating_file_is_loaded_once(spark, tmp_path):
 
 def test_the_last_valid_fetch_of_a_message_wins_in_any_order_of_loads(table, tmp_path):
     def line(text):
-        return json.dumps({"id": 1, "user": {"id": 2}, "text": text, "created_at": "2024-12-01T00:00:00Z"})
+        fields = {"id": 1, "user": {"id": 2}, "created_at": "2024-12-01T00:00:00Z"}
+        return json.dumps({**fields, "text": text})
 
     def load(*lines):
-        return ingest_scraped_messages(table(SCHEMAS["scraped_message_lines"], lines), str(tmp_path))
+        crawl = table(SCHEMAS["scraped_message_lines"], lines)
+        return ingest_scraped_messages(crawl, str(tmp_path))
 
     load((2, line("first")))
     load((5, line("edited")), (9, line(None)))

@@ -1,12 +1,12 @@
 """The similarity jobs and the command line. All messages here are made up for the tests."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
-from corate import cli, read_similarities
+from corate import SimilarityConfig, cli, read_similarities
 from corate.config import BOOKS, MOVIES
-from corate.jobs import similarity as jobs
 from corate.jobs.similarity import JobReport, JobRequest, run_job, run_jobs, write_similarity_files
 from corate.sources import tsv
 from tests.support import RATINGS, assert_rows, brute_force_similarities, tuples
@@ -68,14 +68,17 @@ def test_a_stopped_batch_keeps_what_is_finished_and_does_the_rest(
 
     assert run_jobs(spark, requests) == [JobReport(16, 2, 7, 8, 5), JobReport(5, 0, 2, 1, 1)]
     assert set(finished) < set(out.glob("*/part-*"))
-    assert lines_in(out / "checkins") == ["1\tA\t1", "1\tB\t1", "2\tA\t1", "2\tB\t1", "3\tLonely\t1"]
-    assert_rows(read_similarities(spark, f"{out}/places"), [("A", "B", None, None, 1.0, 1.0, 2, 2, 2)])
+    visits = ["1\tA", "1\tB", "2\tA", "2\tB", "3\tLonely"]
+    assert lines_in(out / "checkins") == [f"{visit}\t1" for visit in visits]
+    places = read_similarities(spark, f"{out}/places")
+    assert_rows(places, [("A", "B", None, None, 1.0, 1.0, 2, 2, 2)])
 
 
 def test_the_output_of_other_settings_is_not_taken_for_finished(spark, rating_file, tmp_path):
-    run_job(spark, JobRequest("book_similarities", rating_file, f"{tmp_path}/out"))
+    request = JobRequest("book_similarities", rating_file, f"{tmp_path}/out")
+    run_job(spark, request)
     with pytest.raises(FileExistsError):
-        run_job(spark, JobRequest("book_similarities", rating_file, f"{tmp_path}/out", config=MOVIES))
+        run_job(spark, replace(request, config=MOVIES))
 
 
 @pytest.mark.parametrize(
@@ -108,7 +111,7 @@ def test_the_generic_job_takes_any_table_and_settings(spark, table, tmp_path, ca
         " --user-column who --item-column what --rating-column stars --min-raters 2"
         " --no-max-raters --min-intersection 3 --prior-count 2 --prior-correlation 0.5".split()
     )
-    config = jobs.SimilarityConfig(2, None, 3, 2, 0.5)
+    config = SimilarityConfig(2, None, 3, 2, 0.5)
     assert_rows(read_similarities(spark, f"{tmp_path}/out"), brute_force_similarities(TINY, config))
     assert json.loads(capsys.readouterr().out)["pairs"] == 3
 
@@ -123,7 +126,8 @@ def test_the_rank_command_reads_a_jobs_files(spark, rating_file, tmp_path):
 
 
 def test_a_job_without_any_pair_still_finishes(table, tmp_path):
-    assert write_similarity_files(table(RATINGS, TINY), f"{tmp_path}/a") == JobReport(16, 0, 3, 0, 0)
+    thin = write_similarity_files(table(RATINGS, TINY), f"{tmp_path}/a")
+    assert thin == JobReport(16, 0, 3, 0, 0)
     assert write_similarity_files(table(RATINGS, []), f"{tmp_path}/b") == JobReport(0, 0, 0, 0, 0)
 
 

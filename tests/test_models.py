@@ -10,7 +10,14 @@ from corate.models import blend, factors, search
 from corate.models.segments import taste_segments
 from corate.models.svd import truncated_svd
 from corate.plans import inputs_sql, learning
-from tests.support import AUDIENCES, NUMBERED_RATINGS, assert_matches_sql, assert_rows, tuples, users_by_item
+from tests.support import (
+    AUDIENCES,
+    NUMBERED_RATINGS,
+    assert_matches_sql,
+    assert_rows,
+    tuples,
+    users_by_item,
+)
 
 
 def test_singular_values_and_directions_agree_with_dense_algebra(spark, warehouse, duck, tmp_path):
@@ -23,7 +30,8 @@ def test_singular_values_and_directions_agree_with_dense_algebra(spark, warehous
     np.testing.assert_allclose(values, truth, rtol=0.003)
     np.testing.assert_allclose(shares, truth**2 / np.sum(matrix**2), rtol=0.006)
 
-    directions = np.array([row.vector for row in spark.read.parquet(str(tmp_path)).sort("item_id").collect()])
+    stored = spark.read.parquet(str(tmp_path)).orderBy("item_id")
+    directions = np.array([row.vector for row in stored.collect()])
     np.testing.assert_allclose(directions.T @ directions, np.eye(10), atol=1e-9)
     np.testing.assert_allclose(np.linalg.norm(matrix @ directions, axis=0), values)
 
@@ -31,7 +39,7 @@ def test_singular_values_and_directions_agree_with_dense_algebra(spark, warehous
 @pytest.mark.parametrize(
     ("rows", "values"),
     [
-        ([(user, item, 1.0) for user in range(40) for item in range(40) if (user + item) % 2], [20.0, 20.0]),
+        ([(u, item, 1.0) for u in range(40) for item in range(u % 2, 40, 2)], [20.0, 20.0]),
         ([(1, 1, 1000.0), (2, 2, -0.1), (3, 3, 0.0)], [1000.0, 0.1]),
         ([(1, 1, 0.0)], []),
     ],
@@ -41,28 +49,33 @@ def test_a_matrix_of_low_rank_has_few_singular_values(table, rows, values):
     assert_rows(spectrum.drop("energy_share"), list(enumerate(values, start=1)), tolerance=1e-4)
 
 
-def test_factors_predict_held_out_ratings_better_than_item_means(spark, larger_warehouse, larger_duck):
+def test_factors_predict_held_out_ratings_better_than_item_means(
+    spark, larger_warehouse, larger_duck
+):
     predictions = learning.factor_rating_predictions(spark, larger_warehouse).toPandas()
-    held_out = larger_duck.sql(f"SELECT user_id, item, rating FROM ({inputs_sql.SHOP_HELD_OUT})").fetchall()
+    held_out = [row[:3] for row in larger_duck.sql(inputs_sql.SHOP_HELD_OUT).fetchall()]
     assert sorted(predictions.iloc[:, :3].itertuples(index=False)) == sorted(held_out)
     assert predictions.predicted.between(1, 5).all()
     training = larger_duck.sql(inputs_sql.SHOP_TRAINING).df()
-    means = predictions.item_id.map(training.groupby("item").rating.mean()).fillna(training.rating.mean())
-    error, baseline = (np.linalg.norm(predictions.actual - guess) for guess in (predictions.predicted, means))
-    assert error < 0.85 * baseline
+    means = predictions.item_id.map(training.groupby("item").rating.mean())
+    baseline = np.linalg.norm(predictions.actual - means.fillna(training.rating.mean()))
+    assert np.linalg.norm(predictions.actual - predictions.predicted) < 0.85 * baseline
 
 
 def test_clones_of_hot_keys_learn_the_same_and_strangers_get_the_mean(table, monkeypatch):
     monkeypatch.setattr(factors, "RATINGS_PER_CLONE", 25)
-    camps = [(2**62 + user, -item, 5.0 if (user + item) % 2 else 1.0) for user in range(60) for item in range(12)]
+    camps = [(2**62 + u, -item, 1.0 + (u + item) % 2 * 4) for u in range(60) for item in range(12)]
     model = factors.fit_rating_model(table(NUMBERED_RATINGS, camps[2:]))
     predicted = factors.predict_ratings(model, table(NUMBERED_RATINGS, [*camps[:2], (7, 7, 3.0)]))
-    assert [row.predicted - row.rating for row in predicted.collect()] == pytest.approx([0, 0, 0], abs=0.5)
+    errors = [row.predicted - row.rating for row in predicted.collect()]
+    assert errors == pytest.approx([0, 0, 0], abs=0.5)
 
 
 def test_visit_factors_beat_popularity_and_say_so(spark, larger_warehouse, larger_duck, tmp_path):
     seen = defaultdict(list)
-    first_visits = f"SELECT user_id, item FROM ({inputs_sql.STORY_VISITS}) GROUP BY user_id, item ORDER BY min(visited_at), item"
+    first_visits = f"""
+        SELECT user_id, item FROM ({inputs_sql.STORY_VISITS})
+        GROUP BY user_id, item ORDER BY min(visited_at), item"""
     for user, story in larger_duck.sql(first_visits).fetchall():
         seen[user].append(story)
     held_out = {user: stories.pop() for user, stories in seen.items() if len(stories) >= 5}
@@ -77,16 +90,20 @@ def test_visit_factors_beat_popularity_and_say_so(spark, larger_warehouse, large
     assert all(len(set(lists[user]) & readers.keys() - set(seen[user])) == 10 for user in seen)
 
     hits = np.mean([story in lists[user] for user, story in held_out.items()])
-    popular = np.mean([story in [s for s in charts if s not in seen[user]][:10] for user, story in held_out.items()])
+    unread = {user: [story for story in charts if story not in seen[user]] for user in held_out}
+    popular = np.mean([story in unread[user][:10] for user, story in held_out.items()])
     assert hits > 2 * popular
-    assert_rows(spark.read.parquet(f"{tmp_path}/hit_rates").drop("version"), [(len(held_out), hits, popular)])
+    report = spark.read.parquet(f"{tmp_path}/hit_rates").drop("version")
+    assert_rows(report, [(len(held_out), hits, popular)])
 
 
 def test_stories_with_near_vectors_share_readers(spark, larger_warehouse, larger_duck, tmp_path):
     readers = users_by_item(larger_duck.sql(inputs_sql.STORY_READERS).fetchall())
     found = tuples(learning.story_embedding_neighbors(spark, larger_warehouse, str(tmp_path)))
-    vectors = {row.item: np.array(row.vector) for row in spark.read.parquet(str(tmp_path)).collect()}
-    assert Counter(row[0] for row in found) == {story: 5 for story in readers if len(readers[story]) >= 5}
+    stored = spark.read.parquet(str(tmp_path))
+    vectors = {row.item: np.array(row.vector) for row in stored.collect()}
+    eligible = [story for story in readers if len(readers[story]) >= 5]
+    assert Counter(row[0] for row in found) == dict.fromkeys(eligible, 5)
     for story, _, neighbor, cosine in found:
         a, b = vectors[story], vectors[neighbor]
         assert story != neighbor and len(a) == 32
@@ -111,13 +128,16 @@ def test_the_vector_search_is_close_to_exact_and_fills_every_list(table, monkeyp
     scores = queries @ items.T
     assert Counter(row.query for row in found) == {0: 3, **dict.fromkeys(range(2, 50), 5)}
     assert {row.item for row in found if row.query == 0} == {0, 1, 2}
-    assert [row.score for row in found] == pytest.approx([scores[row.query, row.item] for row in found])
-    assert sum(row.score for row in found if row.query > 1) > 0.98 * np.sort(scores[2:])[:, -5:].sum()
+    assert all(row.score == pytest.approx(scores[row.query, row.item]) for row in found)
+    best = np.sort(scores[2:])[:, -5:].sum()
+    assert sum(row.score for row in found if row.query > 1) > 0.98 * best
 
 
 def test_segments_are_tight_and_users_lie_in_the_nearest(spark, larger_warehouse, larger_duck):
-    users = learning.user_taste_segments(spark, larger_warehouse).toPandas().set_index("user_id").sort_index()
-    shares = larger_duck.sql(f"FROM ({inputs_sql.SHOP_RATINGS}) JOIN ({inputs_sql.ITEM_GENRES}) USING (item)").df()
+    found = learning.user_taste_segments(spark, larger_warehouse)
+    users = found.toPandas().set_index("user_id").sort_index()
+    rated_genres = f"FROM ({inputs_sql.SHOP_RATINGS}) JOIN ({inputs_sql.ITEM_GENRES}) USING (item)"
+    shares = larger_duck.sql(rated_genres).df()
     items = shares.groupby("user_id").item.nunique()
     assert users.profile_items.to_dict() == items[items >= 5].to_dict()
     totals = shares.pivot_table("share", "user_id", "genre", "sum", fill_value=0)
@@ -131,7 +151,8 @@ def test_segments_are_tight_and_users_lie_in_the_nearest(spark, larger_warehouse
 
 
 def test_fewer_tastes_than_segments_and_odd_genre_lists(table):
-    catalog = table("item bigint, genres array<string>", [(1, ["a", "a", None]), (2, ["", "a"]), (3, []), (4, None)])
+    genres = [(1, ["a", "a", None]), (2, ["", "a"]), (3, []), (4, None)]
+    catalog = table("item bigint, genres array<string>", genres)
     ratings = table(AUDIENCES, [(user, item) for user in (1, 2) for item in (1, 2, 3, 4, 5)])
     users, segments = taste_segments(ratings, catalog, min_items=2)
     assert_rows(users, [(1, 2, 0, 0.0), (2, 2, 0, 0.0)])
@@ -152,7 +173,8 @@ def test_the_blend_ranks_unseen_pairs_better_than_jaccard(spark, larger_warehous
         WHERE a.rating >= 4 AND b.rating >= 4 AND NOT (a.is_past AND b.is_past)""",
     )
     pairs = learning.learned_measure_blend(spark, larger_warehouse)
-    assert_matches_sql(pairs.drop("probability"), larger_duck, f"SELECT * EXCLUDE jaccard_similarity FROM ({truth})")
+    labels = f"SELECT * EXCLUDE jaccard_similarity FROM ({truth})"
+    assert_matches_sql(pairs.drop("probability"), larger_duck, labels)
     tests = pairs.toPandas().merge(larger_duck.sql(truth).df()).query("is_test")
 
     def area_under_curve(score):
@@ -166,17 +188,19 @@ def test_the_blend_ranks_unseen_pairs_better_than_jaccard(spark, larger_warehous
 def test_a_blend_of_one_label_and_undefined_scores_gives_the_base_rate(spark):
     undefined = ("correlation", "regularized_correlation", "cosine_similarity")
     known = ("label", "jaccard_similarity", "size", "num_raters", "num_raters2")
-    pairs = spark.range(2).selectExpr(*(f"double(NULL) AS {name}" for name in undefined), *(f"1 AS {name}" for name in known))
+    values = {**dict.fromkeys(undefined, F.expr("double(NULL)")), **dict.fromkeys(known, F.lit(1))}
+    pairs = spark.range(2).withColumns(values)
     assert_rows(pairs.select(blend.blended_probability(blend.fit_blend(pairs))), [(0.75,)] * 2)
 
 
 def test_ridge_weights_agree_with_dense_regression(spark, warehouse, duck):
     read = duck.sql(f"SELECT *, 1 AS one FROM ({inputs_sql.STORY_READERS})").df()
     matrix = read.pivot(index="user_id", columns="item", values="one").fillna(0)
-    lists = f"SELECT item, list(item2) FROM ({inputs_sql.nearest(inputs_sql.STORY_LINKS)}) GROUP BY item"
+    nearest = inputs_sql.nearest(inputs_sql.STORY_LINKS)
+    lists = f"SELECT item, list(item2) FROM ({nearest}) GROUP BY item"
     expected = []
     for story, neighbors in duck.sql(lists).fetchall():
         design = np.vstack([matrix[neighbors], 10**0.5 * np.eye(len(neighbors))])
         weights = np.linalg.lstsq(design, np.append(matrix[story], np.zeros(len(neighbors))))[0]
-        expected += [(story, neighbor, weight) for neighbor, weight in zip(neighbors, weights.tolist())]
+        expected += [(story, *weighted) for weighted in zip(neighbors, weights.tolist())]
     assert_rows(learning.learned_item_weights(spark, warehouse), expected)

@@ -25,7 +25,8 @@ def expected_sums(entries, min_size, wanted=lambda item, item2: True):
         totals = sums[first[1], second[1]]
         totals[0] += first[3] * second[3] if len(first) > 3 else 1
         totals[1] += first[2] * 10 + second[2]
-    return [(*pair, *totals) for pair, totals in sums.items() if totals[0] >= min_size and wanted(*pair)]
+    large = {pair: totals for pair, totals in sums.items() if totals[0] >= min_size}
+    return [(*pair, *totals) for pair, totals in large.items() if wanted(*pair)]
 
 
 @pytest.fixture(params=["no heavy users", "tiles", "deferral"])

@@ -20,8 +20,8 @@ def test_a_user_who_has_seen_the_top_of_a_list_gets_what_lies_below(table):
 
 
 def test_a_sequel_makes_way_for_something_different(table):
-    similarities = table(SIMILARITIES, [(0, 1, 0.5), (0, 2, 0.4), (0, 3, 0.1), (1, 2, 0.9), (1, 3, -0.9)])
-    picks = recommend.diversify(similarities).where("item = 0").select("rank", "item2", "similarity")
+    rows = [(0, 1, 0.5), (0, 2, 0.4), (0, 3, 0.1), (1, 2, 0.9), (1, 3, -0.9)]
+    picks = recommend.diversify(table(SIMILARITIES, rows)).where("item = 0").drop("item")
     assert tuples(picks) == [(1, 1, 0.5), (2, 3, 0.1), (3, 2, 0.4)]
 
 

@@ -59,10 +59,10 @@ def test_one_users_moves_are_found_across_partitions(spark):
 
 def test_fresh_visits_meet_each_other_and_earlier_ones_once(table, small_tiles):
     earlier = visits_of(table, (1, "a", at()), (1, "a", at()), (1, "z", at()), (2, "a", at()))
-    fresh = visits_of(
-        table, (1, "m", at(minutes=30)), *((1, "b", at(minutes=30, microseconds=n)) for n in range(1, 7))
-    )
+    limit = at(minutes=30)
+    just_after = [at(minutes=30, microseconds=n) for n in range(1, 7)]
+    fresh = visits_of(table, (1, "m", limit), *((1, "b", time) for time in just_after))
     assert_rows(
         sequences.new_covisits(fresh, earlier),
-        [("a", "m", 2, at(minutes=30)), ("m", "z", 1, at(minutes=30)), ("b", "m", 6, at(minutes=30, microseconds=6))],
+        [("a", "m", 2, limit), ("m", "z", 1, limit), ("b", "m", 6, just_after[-1])],
     )

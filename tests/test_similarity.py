@@ -82,11 +82,13 @@ def test_a_million_copies_are_counted_and_not_paired(spark):
 def test_constant_fractions_have_no_correlation_but_near_constant_ones_do(spark):
     ratings = spark.range(5000).selectExpr(
         "id AS user_id",
-        "stack(5, 'varied', double(id % 5), 'all 4.7', 4.7D, 'three 0.7', IF(id < 3, 0.7D, NULL),"
-        " 'five 0.7', IF(id < 5, 0.7D, NULL), 'one differs', IF(id = 4, 4.8D, 4.7D)) AS (item, rating)",
+        """stack(5, 'varied', double(id % 5), 'all 4.7', 4.7D,
+            'three 0.7', IF(id < 3, 0.7D, NULL), 'five 0.7', IF(id < 5, 0.7D, NULL),
+            'one differs', IF(id = 4, 4.8D, 4.7D)) AS (item, rating)""",
     )
     scored = item_similarities(ratings.dropna(), MOVIES).where("correlation IS NOT NULL")
-    assert_rows(scored.select("item", "item2", "correlation"), [("one differs", "varied", 0.020002)], 1e-6)
+    defined = scored.select("item", "item2", "correlation")
+    assert_rows(defined, [("one differs", "varied", 0.020002)], tolerance=1e-6)
 
 
 def test_a_rating_without_a_user_fails_the_job(table):
@@ -160,5 +162,6 @@ def test_only_positive_neighbors_can_be_asked_for(scores):
 
 
 def test_floating_point_noise_does_not_break_a_tie(table):
-    pairs = table("item int, item2 int, score double", [(1, 3, 0.1 + 0.2), (1, 2, 0.3), (1, 4, 0.30001)])
+    rows = [(1, 3, 0.1 + 0.2), (1, 2, 0.3), (1, 4, 0.30001)]
+    pairs = table("item int, item2 int, score double", rows)
     assert tuples(similar_to(pairs, 1, "score").select("rank", "item2")) == [(1, 4), (2, 2), (3, 3)]

@@ -26,8 +26,9 @@ def test_a_hot_key_is_split_between_two_aggregates(spark):
 
 
 def test_a_tiled_join_is_an_ordinary_join(table, small_tiles):
-    left = [(key, n) for key, rows in {1: 30, 2: 30, 3: 2, 4: 1, 5: 9, None: 9}.items() for n in range(rows)]
-    right = [(key, n) for key, rows in {1: 17, 2: 1, 3: 40, 4: 1, 6: 9, None: 9}.items() for n in range(rows)]
+    sizes = {1: (30, 17), 2: (30, 1), 3: (2, 40), 4: (1, 1), 5: (9, 0), 6: (0, 9), None: (9, 9)}
+    left = [(key, n) for key, (rows, _) in sizes.items() for n in range(rows)]
+    right = [(key, n) for key, (_, rows) in sizes.items() for n in range(rows)]
     joined = tiled_join(table("key int, a int", left), table("key int, b int", right), "key")
     assert_rows(joined, [(k, a, b) for k, a in left for k2, b in right if k and k == k2])
 

@@ -24,12 +24,13 @@ GOOD_LINES = {
     "u8\ta\\b\t0": ("u8", "a\\b", 0.0),
     "#9\t#1 Hit\t-.5E+1": ("#9", "#1 Hit", -5.0),
 }
+NO_NUMBERS = ("", "x", "NaN", "Infinity", "4,5", "4d", "0x1p2", "1e999")
 BAD_LINES = {
     "": "too_few_fields",
     "u4\tB": "too_few_fields",
     "u7\t\tx": "empty_key",
     "\tB\t5": "empty_key",
-    **{f"u3\tB\t{x}": "bad_rating" for x in ("", "x", "NaN", "Infinity", "4,5", "4d", "0x1p2", "1e999")},
+    **{f"u3\tB\t{number}": "bad_rating" for number in NO_NUMBERS},
 }
 
 
@@ -94,8 +95,8 @@ def test_the_latest_usable_rating_counts(table):
 
 
 def scraped(**changed):
-    fields = {"id": 2**63 - 1, "created_at": "2024-12-01T00:00:00Z", "user": {"id": 2}, "text": "é\t🌙"}
-    return json.dumps({**fields, **changed})
+    fields = {"id": 2**63 - 1, "created_at": "2024-12-01T00:00:00Z", "user": {"id": 2}}
+    return json.dumps({**fields, "text": "é\t🌙", **changed})
 
 
 def test_only_one_complete_and_well_typed_object_is_a_message(table):
@@ -109,9 +110,10 @@ def test_only_one_complete_and_well_typed_object_is_a_message(table):
         *(scraped(user=value) for value in (None, 2, {}, {"id": "2"}, [{"id": 2}])),
         *(scraped(text=value) for value in (None, 5, True, ["a"], {"a": 1})),
         *(scraped(created_at=f"2024-{rest}") for rest in ("11-31T00:00:00Z", "12-01T24:00:00Z")),
-        *(scraped(created_at=f"2024-12-01T00:00:{rest}") for rest in ("00", "60Z", "00.5Z", "00Z\n")),
+        *(scraped(created_at=f"2024-12-01T00:00:{end}") for end in ("00", "60Z", "00.5Z", "00Z\n")),
         scraped(created_at=1733011200),
     ]
     parsed = parse_scraped_lines(table("line string", [(line,) for line in valid + invalid]))
-    assert_rows(parsed.where("is_valid"), [(line, 2**63 - 1, 2, "é\t🌙", at(), True) for line in valid])
+    messages = [(line, 2**63 - 1, 2, "é\t🌙", at(), True) for line in valid]
+    assert_rows(parsed.where("is_valid"), messages)
     assert parsed.where("NOT is_valid").count() == len(invalid)

@@ -81,7 +81,9 @@ def test_a_scope_uses_the_shared_folder_and_frees_only_its_own_tables(spark):
 
 def test_a_loop_keeps_only_its_last_state(spark):
     final = scratch.converge(
-        spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), lambda rows: rows.first().id == 3
+        spark.range(1),
+        step=lambda rows: rows.selectExpr("id + 1 AS id"),
+        is_final=lambda rows: rows.first().id == 3,
     )
     states = Path(final.inputFiles()[0].removeprefix("file://")).parent.parent
     assert_rows(final, [(3,)])

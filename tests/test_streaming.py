@@ -37,7 +37,9 @@ def crash_at_second_batch(table, after_writing):
     table._write = write
 
 
-@pytest.mark.parametrize(("kind", "log", "last_table", "sql"), JOBS, ids=[job[0].__name__ for job in JOBS])
+@pytest.mark.parametrize(
+    ("kind", "log", "last_table", "sql"), JOBS, ids=[job[0].__name__ for job in JOBS]
+)
 def test_crashes_within_and_after_a_batch_lose_and_repeat_nothing(
     spark, warehouse, duck, tmp_path, kind, log, last_table, sql
 ):
@@ -46,7 +48,8 @@ def test_crashes_within_and_after_a_batch_lose_and_repeat_nothing(
     if kind is RatingUpserts:
         job.seed(load_table(spark, warehouse, "ratings"))
     if kind is VisitAnswers:
-        job.publish_lists(top_neighbors(inputs.story_pairs(spark, warehouse), "jaccard_similarity", 3))
+        similarities = inputs.story_pairs(spark, warehouse)
+        job.publish_lists(top_neighbors(similarities, "jaccard_similarity", 3))
 
     for after_writing in (False, True):
         doomed = kind(spark, str(tmp_path))
@@ -72,10 +75,13 @@ def deliver(table, tmp_path):
 def test_an_item_enters_the_band_and_leaves_it(spark, tmp_path, deliver):
     job = RaterCounts(spark, f"{tmp_path}/job", SimilarityConfig(2, 2, 1))
     for count, (stars, mean) in enumerate([(4, 4.0), (0, 2.0), (5, 3.0)], start=1):
-        assert_rows(deliver(job, [(f"u\tA\t{stars}",), ("no rating",)]), [("A", count, mean, count == 2)])
+        counts = deliver(job, [(f"u\tA\t{stars}",), ("no rating",)])
+        assert_rows(counts, [("A", count, mean, count == 2)])
 
 
-def test_pairs_follow_new_ratings_and_vanish_when_an_item_outgrows_the_band(spark, tmp_path, deliver):
+def test_pairs_follow_new_ratings_and_vanish_when_an_item_outgrows_the_band(
+    spark, tmp_path, deliver
+):
     def scores_after(day, *ratings):
         rows = [(day * 100 + n, *rating, at(days=day), at()) for n, rating in enumerate(ratings)]
         return deliver(job, rows).select("item", "item2", "correlation")
@@ -100,7 +106,10 @@ def test_a_first_checkin_reaches_the_side_output_once(spark, tmp_path, deliver):
 
 def test_late_checkins_are_set_aside_once(spark, tmp_path, deliver):
     job = TrendingVenues(spark, f"{tmp_path}/job", days=2)
-    rows = [checkin(1, 1, "Just", {"hours": 24}), checkin(2, 1, "Late", {"hours": 24, "microseconds": 1})]
+    rows = [
+        checkin(1, 1, "Just", {"hours": 24}),
+        checkin(2, 1, "Late", {"hours": 24, "microseconds": 1}),
+    ]
     deliver(job, rows)
     assert_rows(deliver(job, rows), [(at(days=day).date(), 1, "Just", 1) for day in (-1, 0)])
     assert tuples(job.late.read().select("message_id", "item")) == [(2, "Late")]

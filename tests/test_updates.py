@@ -12,7 +12,6 @@ from tests.support import (
     at,
     brute_force_similarities,
     random_ratings,
-    tuples,
 )
 
 
@@ -22,8 +21,14 @@ def test_a_feed_can_be_merged_in_parts_and_twice(spark, table, tmp_path):
         return table(SCHEMAS["rating_changes"], rows)
 
     store = RatingStore(spark, str(tmp_path))
-    store.seed(table(SCHEMAS["ratings"], [(90 + item, 1, item, 3.0, at(), at()) for item in range(4)]))
-    first = feed((1, 0, "delete", None, 5), (2, 1, "set", 4.0, 0), (3, 2, "set", 1.0, -1), (4, 3, "SET", 1.0, 9))
+    logged = [(90 + item, 1, item, 3.0, at(), at()) for item in range(4)]
+    store.seed(table(SCHEMAS["ratings"], logged))
+    first = feed(
+        (1, 0, "delete", None, 5),
+        (2, 1, "set", 4.0, 0),
+        (3, 2, "set", 1.0, -1),
+        (4, 3, "SET", 1.0, 9),
+    )
     late = feed((5, 0, "set", 2.0, 4), (6, 7, "set", 5.0, 1), (7, 8, "delete", None, 1))
     for part in (first, late, first):
         store.merge_feed(part)
@@ -42,15 +47,19 @@ def test_refreshed_similarities_equal_rebuilt_ones(spark, table, tmp_path):
     after += [(100 + n, 1, 3.0) for n in range(12)] + [(n, 99, float(n)) for n in range(4)]
     store = SimilarityStore(spark, str(tmp_path), config)
     store.rebuild(table(NUMBERED_RATINGS, before))
-    differences = store.refresh(table(NUMBERED_RATINGS, after), table("item bigint", [(0,), (1,), (2,), (99,)]))
-    assert tuples(differences.select("change").distinct()) == [("added",), ("removed",), ("updated",)]
-    rebuilt = brute_force_similarities(after, config)
-    assert_rows(store.pairs.read(), [(*row[:2], row[6], row[3]) for row in rebuilt if row[3] is not None])
+    touched = table("item bigint", [(0,), (1,), (2,), (99,)])
+    differences = store.refresh(table(NUMBERED_RATINGS, after), touched)
+    assert {row.change for row in differences.collect()} == {"added", "removed", "updated"}
+    rebuilt = [row for row in brute_force_similarities(after, config) if row[3] is not None]
+    assert_rows(store.pairs.read(), [(*row[:2], row[6], row[3]) for row in rebuilt])
 
 
 @pytest.mark.parametrize("failing_table", ["pairs", "counts"])
-def test_pair_sums_survive_a_stop_and_a_repeated_batch(spark, table, tmp_path, monkeypatch, failing_table):
-    ratings = [(f"u{user}", f"i{item}", x) for seed in (3, 4) for user, item, x in random_ratings(seed, 8, 6)]
+def test_pair_sums_survive_a_stop_and_a_repeated_batch(
+    spark, table, tmp_path, monkeypatch, failing_table
+):
+    twice = random_ratings(3, users=8, items=6) + random_ratings(4, users=8, items=6)
+    ratings = [(f"u{user}", f"i{item}", x) for user, item, x in twice]
     lines = [(f"file{n % 3}", "\t".join(map(str, row))) for n, row in enumerate(ratings)]
 
     def batch(*files):
