@@ -9,10 +9,10 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from corate.config import SimilarityConfig
-from corate.jobs.ingest import ingest_rating_files
+from corate.jobs.ingest import RatingFileStore
 from corate.jobs.similarity import JOBS, JobRequest, RequestError, TableLayout, run_jobs
 from corate.operators.ranking import similar_to, top_neighbors, top_pairs
 from corate.plans import all_queries
@@ -82,7 +82,7 @@ def _rank(arguments: argparse.Namespace) -> Action:
 
 def _ingest(arguments: argparse.Namespace) -> Action:
     def run(spark: SparkSession) -> None:
-        tables = ingest_rating_files(spark, dict(arguments.source), arguments.output)
+        tables = RatingFileStore(spark, arguments.output).load(dict(arguments.source))
         print(json.dumps({name: table.count() for name, table in tables._asdict().items()}))
 
     return run

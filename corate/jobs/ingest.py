@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 
 from corate.functions.scalars import utc_month
 from corate.operators.extraction import RATING_FORMATS, MessageFormat, extract_ratings
-from corate.operators.skew import Keys, as_list, lookup
+from corate.operators.skew import lookup
 from corate.sources import tsv
 from corate.sources.messages import MESSAGE_COLUMNS, parse_scraped_lines
 from corate.sources.ratings import OK
+from corate.storage import files
 from corate.storage.scratch import materialize, scratch_scope
 from corate.storage.tables import MergeTable, PartitionedTable, VersionedTable
 
+_FILE = ["source", "file_name"]
+_MANIFEST = "source string, folder string, file_name string, modified_at timestamp"
 _LINE_ORIGIN = "source string, file_name string, line_id bigint"
+_RATINGS = f"{_LINE_ORIGIN}, user_id string, item string, rating double"
+_REFUSED_LINES = f"{_LINE_ORIGIN}, line string, reason string"
 _MESSAGE_RATINGS = (
     "message_id bigint, kind string, user_id bigint, item string, rating double, "
     "created_at timestamp, month string"
@@ -36,43 +41,59 @@ class Ingested(NamedTuple):
     quarantine: DataFrame
 
 
-def _append_unknown(table: VersionedTable, rows: DataFrame, key: Keys) -> None:
-    """Append the rows whose ``key`` the table does not hold yet."""
-    known = table.read().select(as_list(key)).distinct()
-    table.append(lookup(rows, known, key, "left_anti"))
-
-
-def ingest_rating_files(
-    spark: SparkSession, folders: Mapping[str, str], root: str, numbered: bool = False
-) -> Ingested:
-    """Load tab-separated rating files into a table divided by source.
+class RatingFileStore:
+    """Tab-separated rating files, loaded into a typed table that is divided by source.
 
     A file is known by its path and is loaded once. Malformed lines go to the quarantine
-    unchanged, with their file and the ``reason``.
+    unchanged, with their file and the ``reason``. A load first records its files in the table
+    ``<root>/manifest``, so one that stopped halfway is completed by the next.
 
     Args:
-        folders: The folder of each source, by the source's name.
         numbered: Lines start with their id; see ``read_lines``.
     """
-    ratings = VersionedTable(
-        spark,
-        f"{root}/accepted",
-        f"{_LINE_ORIGIN}, user_id string, item string, rating double",
-        partition_by=["source"],
-    )
-    quarantine = VersionedTable(
-        spark, f"{root}/quarantine", f"{_LINE_ORIGIN}, line string, reason string"
-    )
-    sources = (
-        tsv.read_lines(spark, folder, numbered).withColumn("source", F.lit(name))
-        for name, folder in folders.items()
-    )
-    lines = tsv.parse_rating_lines(reduce(DataFrame.union, sources))
-    file = ["source", "file_name"]
-    _append_unknown(ratings, lines.where(F.col("status") == OK), file)
-    refused = lines.where(F.col("status") != OK).withColumnRenamed("status", "reason")
-    _append_unknown(quarantine, refused, file)
-    return Ingested(ratings.read(), quarantine.read())
+
+    def __init__(self, spark: SparkSession, root: str, numbered: bool = False) -> None:
+        self.spark, self.numbered = spark, numbered
+        self.manifest = VersionedTable(spark, f"{root}/manifest", _MANIFEST)
+        self.accepted = VersionedTable(spark, f"{root}/accepted", _RATINGS, ["source"])
+        self.quarantine = VersionedTable(spark, f"{root}/quarantine", _REFUSED_LINES)
+
+    def load(self, folders: Mapping[str, str]) -> Ingested:
+        """Load the new files in the folder of each source, given by the source's name."""
+        version = self.manifest.next_version()
+        self._complete(version - 1)
+        listings = (
+            tsv.list_files(self.spark, folder).withColumns(
+                {"source": F.lit(source), "folder": F.lit(files.qualified(self.spark, folder))}
+            )
+            for source, folder in folders.items()
+        )
+        present = reduce(DataFrame.union, listings)
+        self.manifest.append(present.join(self.manifest.read(), _FILE, "left_anti"), version)
+        self._complete(version)
+        return Ingested(self.accepted.read(), self.quarantine.read())
+
+    def _complete(self, version: int) -> None:
+        """Write the lines of the files that the manifest lists for one load."""
+        if self.quarantine.has(version):
+            return
+        listed = self.manifest.added_by(version)
+        # Files that are older than all listed ones of their folder are not even opened.
+        folders = listed.groupBy("source", "folder").agg(F.min(F.unix_micros("modified_at")))
+        recent = [
+            tsv.read_lines(self.spark, folder, self.numbered)
+            .where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+            .withColumn("source", F.lit(source))
+            for source, folder, oldest in folders.collect()
+        ]
+        if not recent:
+            return
+        lines = lookup(reduce(DataFrame.union, recent), listed, _FILE, "left_semi")
+        parsed = tsv.parse_rating_lines(lines)
+        is_good = F.col("status") == OK
+        self.accepted.append(parsed.where(is_good), version)
+        refused = parsed.where(~is_good).withColumnRenamed("status", "reason")
+        self.quarantine.append(refused, version)
 
 
 def _last_fetched(messages: DataFrame) -> DataFrame:
@@ -101,7 +122,8 @@ def ingest_scraped_messages(lines: DataFrame, root: str) -> Ingested:
         known = lookup(messages.read(), offered, "message_id", "left_semi").groupBy("message_id")
         compared = offered.join(known.agg(F.max("line_id").alias("known_id")), "message_id", "left")
         messages.merge(compared.where("known_id IS NULL OR line_id > known_id"))
-        _append_unknown(quarantine, parsed.where("NOT is_valid"), "line_id")
+        refused = parsed.where("NOT is_valid")
+        quarantine.append(refused.join(quarantine.read(), "line_id", "left_anti"))
     return Ingested(messages.current().select(*MESSAGE_COLUMNS), quarantine.read())
 
 

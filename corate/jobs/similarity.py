@@ -9,19 +9,24 @@ from dataclasses import asdict, dataclass
 from itertools import pairwise
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from corate import config as presets
 from corate.config import SimilarityConfig
 from corate.functions.text import breaks_line_format
 from corate.operators.extraction import CHECKIN, REVIEW, SONG, MessageFormat, message_ratings
-from corate.operators.similarity import collapse_repeats, entry_similarities, rater_counts
+from corate.operators.similarity import (
+    collapse_repeats,
+    entry_similarities,
+    keep_items,
+    rater_counts,
+)
 from corate.sources import tsv
 from corate.sources.messages import as_messages
 from corate.sources.ratings import OK, RATING_COLUMNS, check_ratings
 from corate.storage import files
-from corate.storage.scratch import materialize, scratch_scope
+from corate.storage.scratch import materialize, materialize_measured, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -58,15 +63,9 @@ def _blank_rejected(ratings: DataFrame) -> DataFrame:
     return checked.select(*(F.when(is_good, F.col(name)).alias(name) for name in RATING_COLUMNS))
 
 
-def _input_counts(entries: DataFrame, config: SimilarityConfig) -> list[int]:
-    """The numbers of ratings, of rejected rows and of items within the band."""
-    is_item, rows = F.col("item").isNotNull(), F.col("num_raters")
-    totals = rater_counts(entries).select(
-        F.sum(F.when(is_item, rows)),
-        F.sum(F.when(~is_item, rows)),
-        F.count_if(is_item & config.in_band(rows)),
-    )
-    return [total or 0 for total in totals.first()]
+def _rows_where(condition: Column) -> Column:
+    """Aggregate collapsed entries to the number of input rows behind those that are chosen."""
+    return F.coalesce(F.sum(F.when(condition, F.col("weight"))), F.lit(0))
 
 
 def _write_record(spark: SparkSession, folder: str, **record: object) -> None:
@@ -85,15 +84,22 @@ def write_similarity_files(
     """
     spark = ratings.sparkSession
     with files.publishing(spark, output) as folder, scratch_scope(spark):
-        entries = materialize(collapse_repeats(_blank_rejected(ratings)))
+        is_accepted = F.col("item").isNotNull()
+        entries, read = materialize_measured(
+            collapse_repeats(_blank_rejected(ratings)),
+            rating_rows=_rows_where(is_accepted),
+            rejected_rows=_rows_where(~is_accepted),
+        )
+        entries = entries.where(is_accepted)
+        items = keep_items(rater_counts(entries), config)
         written = Observation()
-        scored = entry_similarities(entries.where("item IS NOT NULL"), config).observe(
+        scored = entry_similarities(entries, config, items=items).observe(
             written,
             F.expr("count(*) AS pairs"),
             F.expr("count_if(correlation IS NULL) AS undefined_correlations"),
         )
         tsv.write_similarities(scored, folder)
-        report = JobReport(*_input_counts(entries, config), **written.get)
+        report = JobReport(**read, kept_items=items.count, **written.get)
         _write_record(spark, folder, origin=origin, config=asdict(config), counts=asdict(report))
     logger.info("wrote %s: %s", output, report)
     return report

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corate.config import SHOP, SimilarityConfig
 from corate.operators import changes
-from corate.operators.pairing import attach_to_both, pair_sums
+from corate.operators.pairing import Between, attach_to_both, pair_sums
 from corate.operators.ranking import scored_by
 from corate.operators.similarity import (
     COLLAPSED_TERMS,
@@ -19,7 +19,7 @@ from corate.operators.skew import lookup
 from corate.sources import tsv
 from corate.sources.warehouse import SCHEMAS
 from corate.storage.scratch import materialize, scratch_scope
-from corate.storage.tables import MergeTable, VersionedTable, summed_by
+from corate.storage.tables import MergeTable, ReplaceableTable, VersionedTable, summed_by
 
 _SCORE = "regularized_correlation"
 
@@ -66,13 +66,12 @@ class SimilarityStore:
 
     def __init__(self, spark: SparkSession, path: str, config: SimilarityConfig = SHOP) -> None:
         self.config = config
-        self.pairs = VersionedTable(
-            spark, path, "item bigint, item2 bigint, size bigint, similarity double"
-        )
+        schema = "item bigint, item2 bigint, size bigint, similarity double"
+        self.pairs = ReplaceableTable(spark, path, schema, key=["item", "item2"])
 
     def rebuild(self, ratings: DataFrame) -> None:
         """Publish the similarities of a stored table with one rating per user and item."""
-        self.pairs.replace(scored_by(entry_similarities(ratings, self.config), _SCORE))
+        self.pairs.replace_all(scored_by(entry_similarities(ratings, self.config), _SCORE))
 
     def refresh(self, ratings: DataFrame, touched: DataFrame) -> DataFrame:
         """Follow a change to the ratings of the ``touched`` items, whose pairs alone are redone.
@@ -83,11 +82,16 @@ class SimilarityStore:
         Returns:
             The ``similarity_differences`` that were merged into the table.
         """
-        counts, between = changes.focus_on(touched, rater_counts(ratings))
-        rescored = scored_by(entry_similarities(ratings, self.config, counts, between), _SCORE)
-        published = self.pairs.read()
+        items = changes.mark_touched(rater_counts(ratings), touched, self.config)
+        scored = entry_similarities(
+            ratings, self.config, items=items, between=changes.touched_pairs()
+        )
+        published, rescored = self.pairs.current(), scored_by(scored, _SCORE)
         differences = materialize(changes.similarity_differences(published, rescored, touched))
-        self.pairs.replace(changes.apply_differences(published, differences))
+        present = differences.where("change != 'removed'").withColumnsRenamed(
+            {"new_size": "size", "new_similarity": "similarity"}
+        )
+        self.pairs.replace_keys(differences, present)
         return differences
 
 
@@ -139,8 +143,8 @@ class PairSumStore:
         )
         with scratch_scope(self.spark):
             entries = materialize(summed_by("user_id", "item", "is_fresh")(both))
-            added = pair_sums(entries, COLLAPSED_TERMS, between=(F.col("is_fresh"), F.lit(True)))
-            self.pairs.merge(added, version)
+            new_pairs = Between.involving(F.col("is_fresh"))
+            self.pairs.merge(pair_sums(entries, COLLAPSED_TERMS, between=new_pairs), version)
         self.counts.merge(rater_counts(fresh), version)
 
     def statistics(self) -> DataFrame:

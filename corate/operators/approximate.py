@@ -11,16 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.ordering import top_k
-from corate.operators.pairing import attach_to_both, pair_rows, pair_sums, probe_pairs
+from corate.operators.pairing import (
+    attach_to_both,
+    measure_users,
+    pair_rows,
+    pair_sums,
+    probe_pairs,
+)
 from corate.operators.ranking import both_directions
 from corate.operators.similarity import rater_counts, with_jaccard
 from corate.operators.skew import lookup, tasks_for
-from corate.storage.scratch import materialize
+from corate.storage.scratch import materialize, materialize_measured
 
 HASHES_PER_BAND = 2
 MIN_MATCHING_BANDS = 2
 # An item with more users than this is hashed by several tasks.
 USERS_PER_TASK = 20_000
+# An item with this many users is still found by its hashes if one of them is left out.
+SPARE_ONE_FROM = 5
 
 
 def _uniform(*values: Column | str) -> Column:
@@ -28,29 +36,48 @@ def _uniform(*values: Column | str) -> Column:
     return F.xxhash64(*values) / 2.0**64 + 0.5
 
 
-def jaccard_pairs(
-    audiences: DataFrame, threshold: float = 0.3, min_users: int = 5, bands: int = 64
-) -> DataFrame:
-    """Pairs whose ``jaccard_similarity`` reaches the threshold, found by MinHash.
+def _without_crawlers(audiences: DataFrame) -> DataFrame:
+    """Leave out each item's most active user, if that is a heavy one and the item can spare them.
 
-    Two items agree on a band with the square of their Jaccard as the chance, and are candidates
-    if they agree on two. With 64 bands that finds 99.98% of the pairs at 0.4, 98% at 0.3, and
-    bothers with 1% of those at 0.05. A lower threshold needs more bands.
+    A user who has nearly all items would put a fixed share of the small ones into the same
+    buckets. Without one common user, a pair at Jaccard 0.4 still has 0.33 or more.
     """
-    counts = materialize(rater_counts(audiences).where(F.col("num_raters") >= min_users))
-    kept = lookup(audiences, counts, "item")
+    heavy_users = measure_users(audiences).hot_keys
+    if heavy_users is None:
+        return audiences
+    spare = lookup(audiences.where(F.col("num_raters") >= SPARE_ONE_FROM), heavy_users, "user_id")
+    most_active = F.max_by("user_id", F.struct("left_rows", "user_id")).alias("user_id")
+    return audiences.join(spare.groupBy("item").agg(most_active), ["user_id", "item"], "left_anti")
+
+
+def _minhash_buckets(audiences: DataFrame, rows: int, bands: int) -> DataFrame:
+    """For every item and band, a hash of the band's minima. It takes the place of the user."""
     # An item's users are gathered first, so its bands are nearly complete before they are shuffled.
     salt = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("num_raters") / USERS_PER_TASK))
-    gathered = kept.repartition(tasks_for(kept, audiences.count() * bands), "item", salt)
+    gathered = audiences.repartition(tasks_for(audiences, rows * bands), "item", salt)
     minima = (F.min(F.xxhash64("band", F.lit(row), "user_id")) for row in range(HASHES_PER_BAND))
-    # A bucket of equal band values takes the place of the user in the pairing.
-    buckets = (
+    return materialize(
         gathered.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("item", "band")
         .agg(F.xxhash64(*minima).alias("user_id"))
+        .drop("band")
     )
-    entries = materialize(buckets.drop("band"))
-    candidates = pair_sums(entries, min_size=MIN_MATCHING_BANDS, has_hot_items=False)
+
+
+def jaccard_pairs(
+    audiences: DataFrame, threshold: float = 0.3, min_users: int = 5, bands: int = 64
+) -> DataFrame:
+    """Pairs whose ``jaccard_similarity`` reaches the threshold, found by MinHash.
+
+    Two items agree on a band with the square of their Jaccard as the chance, and are candidates
+    if they agree on two. With 64 bands that finds 99.98% of the pairs at 0.4, 98% at 0.3, and
+    bothers with 1% of those at 0.05. A lower threshold needs more bands.
+    """
+    large_enough = rater_counts(audiences).where(F.col("num_raters") >= min_users)
+    counts, totals = materialize_measured(large_enough, entries=F.sum("num_raters"))
+    hashed = _without_crawlers(lookup(audiences, counts, "item"))
+    buckets = _minhash_buckets(hashed, totals["entries"] or 0, bands)
+    candidates = pair_sums(buckets, min_size=MIN_MATCHING_BANDS, gather_by_item=True)
     common = probe_pairs(candidates.drop("size"), audiences).groupBy("item", "item2")
     scored = with_jaccard(attach_to_both(common.agg(F.count("*").alias("size")), counts))
     return scored.where(F.col("jaccard_similarity") >= threshold)
@@ -75,7 +102,7 @@ def cosine_pairs(
         "user_id", "item", (F.col("part") / chance).alias("weight")
     )
     # An item's sample grows only with the square root of its raters, so none is hot any more.
-    candidates = pair_sums(sample, min_size=threshold * 2 / 3, has_hot_items=False).drop("size")
+    candidates = pair_sums(sample, min_size=threshold * 2 / 3, gather_by_item=True).drop("size")
     common = probe_pairs(candidates, units).groupBy("item", "item2")
     scored = common.agg(F.expr("sum(part * part2) AS cosine_similarity"))
     return scored.where(F.col("cosine_similarity") >= threshold)

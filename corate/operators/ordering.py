@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corate.operators.skew import Keys, as_list
+from corate.operators.skew import Keys, as_list, lookup
 from corate.storage.scratch import materialize
 
 # Scores are compared to this many decimals, and must exceed the last one to count as positive.
 SCORE_DECIMALS = 9
 SCORE_PRECISION = 10.0**-SCORE_DECIMALS
+# Long lists are fetched in pages of this many rows.
+PAGE_ROWS = 8
 
 
 def best_first(score: Column | str) -> Column:
@@ -52,3 +54,21 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         start += length
     shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[range_id]")
     return stored.withColumn("position", F.col("position") + shift).drop("range_id")
+
+
+def list_heads(
+    requests: DataFrame, lists: DataFrame, key: str, order: Sequence[Column | str]
+) -> DataFrame:
+    """Join each request to the first ``depth`` rows of the list with its ``key``, and a few more.
+
+    The work is in proportion to the depths, however long a list is and however often it is asked
+    for. The rows of a list come with a ``position`` that rises in their ``order``.
+    """
+    ranked = with_position(lists, [key, *order])
+    extents = ranked.groupBy(key).agg(
+        F.min("position").alias("top"), F.max("position").alias("end")
+    )
+    pages = F.expr(f"sequence(top div {PAGE_ROWS}, least(top + depth, end) div {PAGE_ROWS})")
+    wanted = lookup(requests, extents, key).withColumn("page", F.explode(pages))
+    paged = ranked.withColumn("page", F.expr(f"position div {PAGE_ROWS}"))
+    return lookup(wanted, paged, [key, "page"]).drop("top", "end", "page")

@@ -13,7 +13,12 @@ from corate.functions.scalars import utc_day
 from corate.functions.text import contains_ignoring_ascii_case
 from corate.operators.extraction import RATING_FORMATS, MessageFormat
 from corate.operators.ordering import top_k
-from corate.operators.similarity import audience_similarities, rater_counts, with_rater_counts
+from corate.operators.similarity import (
+    audience_similarities,
+    keep_items,
+    rater_counts,
+    with_rater_counts,
+)
 from corate.operators.skew import lookup
 from corate.sources.ratings import is_usable_rating
 from corate.storage.scratch import materialize
@@ -121,7 +126,9 @@ def sweep_thresholds(
     bands = {"min_raters": min_raters, "max_raters": max_raters}
     grid = {**bands, "min_intersection": min_intersections}
     entries = ratings.select("user_id", "item")
-    counts = materialize(rater_counts(entries))
+    loosest = SimilarityConfig(min(min_raters), max(max_raters), min(min_intersections))
+    kept = keep_items(rater_counts(entries), loosest)
+    counts = kept.table.select("item", "num_raters")
 
     def per_choice(rows: DataFrame, choices: Mapping[str, Sequence[int]]) -> DataFrame:
         spread = rows.select("*", _each_of(choices))
@@ -130,9 +137,8 @@ def sweep_thresholds(
     items = per_choice(counts, bands).groupBy(*bands).agg(F.count("*").alias("kept_items"))
     users = per_choice(lookup(entries, counts, "item"), bands).groupBy(*bands, "user_id").count()
     work = users.groupBy(*bands).agg(F.expr("sum(count * (count - 1) div 2) AS rating_pairs"))
-    loosest = SimilarityConfig(min(min_raters), max(max_raters), min(min_intersections))
     coverage = (
-        per_choice(audience_similarities(entries, loosest, counts), grid)
+        per_choice(audience_similarities(entries, loosest, items=kept), grid)
         .where("num_raters2 BETWEEN min_raters AND max_raters AND size >= min_intersection")
         .select(*grid, F.explode(F.array("item", "item2")).alias("item"))
         .groupBy(*grid, "item")

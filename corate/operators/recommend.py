@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.config import SimilarityConfig
-from corate.operators.ordering import best_first, top_k, with_position
+from corate.operators.ordering import best_first, list_heads, top_k
 from corate.operators.ranking import both_directions, scored_by, top_neighbors
-from corate.operators.skew import lookup, tiled_join
+from corate.operators.skew import JoinLoad, lookup, tiled_join
 from corate.operators.variants import cross_similarities
 from corate.storage.scratch import materialize
 
 _SCORE = "regularized_correlation"
-# Ranked neighbors are fetched in pages of this many.
-_PAGE = 8
+# Votes are sure to rank as their ratings do if those have no more than three decimals and the
+# similarity is at least this. Otherwise different ratings could round to equal scores.
+_COARSE_RATING = "decimal(9, 3)"
+_MIN_ORDERING_SIMILARITY = 1e-5
 
 
 def _best_unseen(votes: DataFrame, seen: DataFrame, k: int, *details: Column) -> DataFrame:
@@ -46,16 +48,64 @@ def from_item_neighbors(ratings: DataFrame, neighbors: DataFrame, k: int = 10) -
     return _best_unseen(votes, ratings, k, F.count("*").alias("sources"), strongest)
 
 
+def _prolific_peers(follows: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+    """Each follower's most active peer, where it is enough to ask them for ``depth`` favorites.
+
+    The depth is ``k`` more than the follower and their other peers have rated. So at least ``k``
+    of the favorites are unseen and have this peer's vote alone, and these outrank all the items
+    that only this peer has rated and likes less.
+    """
+    is_coarse = F.col("rating").eqNullSafe(F.col("rating").try_cast(_COARSE_RATING))
+    users = materialize(
+        ratings.groupBy("user_id").agg(
+            F.count("*").alias("items"), F.bool_and(is_coarse).alias("is_coarse")
+        )
+    )
+    most_active = F.max(F.struct("items", "user_id", "similarity", "is_coarse")).alias("peer")
+    return (
+        lookup(follows, users, "user_id")
+        .groupBy("follower")
+        .agg(most_active, F.sum("items").alias("peer_items"))
+        .join(users.selectExpr("user_id AS follower", "items AS own_items"), "follower", "left")
+        .select("*", "peer.*")
+        .withColumn("depth", F.expr("coalesce(own_items, 0) + peer_items - items") + k)
+        .where(F.col("is_coarse") & (F.col("similarity") >= _MIN_ORDERING_SIMILARITY))
+        .where("items > 2 * depth")
+        .select("follower", "user_id", "similarity", "depth")
+    )
+
+
+def _decisive_opinions(follows: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+    """The join of followers to their peers' ratings, less the items that cannot reach the top."""
+    prolific = materialize(_prolific_peers(follows, ratings, k))
+    others = materialize(follows.join(prolific, ["follower", "user_id"], "left_anti"))
+    in_full = tiled_join(others, ratings, "user_id")
+
+    their_ratings = lookup(ratings, prolific.select("user_id").distinct(), "user_id", "left_semi")
+    favorites = list_heads(prolific, their_ratings, "user_id", [F.desc("rating"), "item"])
+    candidates = favorites.select("follower", "item").union(in_full.select("follower", "item"))
+    asked = lookup(candidates, prolific.drop("depth"), "follower").distinct()
+    return in_full.unionByName(lookup(asked, their_ratings, ["user_id", "item"]))
+
+
 def from_peers(ratings: DataFrame, peers: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` best unseen items among those that the users most like them have rated.
 
+    Every peer votes for their items with rating times similarity, and ``peers`` counts the votes.
+    A critic who has rated everything may be everybody's peer, so such a user is asked only about
+    their favorites and the items of the other peers. The result is the same.
+
     Args:
-        peers: The neighbor lists of users. One user may be everybody's peer.
+        peers: The neighbor lists of users.
     """
-    lists = peers.selectExpr("item AS follower", "item2 AS user_id", "similarity")
-    votes = tiled_join(materialize(lists), ratings.select("user_id", "item", "rating"), "user_id")
-    vote = (F.col("rating") * F.col("similarity")).alias("vote")
-    votes = votes.select(F.col("follower").alias("user_id"), "item", vote)
+    ratings = ratings.select("user_id", "item", "rating")
+    follows = materialize(peers.selectExpr("item AS follower", "item2 AS user_id", "similarity"))
+    load = JoinLoad.of_join(follows, ratings, "user_id")
+    if load.hot_rows > 2 * load.light_rows:
+        opinions = _decisive_opinions(follows, ratings, k)
+    else:
+        opinions = tiled_join(follows, ratings, "user_id", load)
+    votes = opinions.selectExpr("follower AS user_id", "item", "rating * similarity AS vote")
     return _best_unseen(votes, ratings, k, F.count("*").alias("peers"))
 
 
@@ -67,18 +117,12 @@ def after_last_item(ratings: DataFrame, similarities: DataFrame, k: int = 5) ->
     """
     positive = scored_by(similarities, _SCORE, positive_only=True)
     directed = both_directions(materialize(positive.select("item", "item2", "similarity")))
-    ranked = with_position(directed, ["item", best_first("similarity"), "item2"])
-    lists = ranked.groupBy("item").agg(
-        F.min("position").alias("top"), F.max("position").alias("end")
-    )
-    users = ratings.groupBy("user_id").agg(
+    requests = ratings.groupBy("user_id").agg(
         F.max_by("item", F.struct("rated_at", "rating_id")).alias("item"),
         (F.count("*") + k).alias("depth"),
     )
-    pages = F.expr(f"sequence(top div {_PAGE}, least(top + depth, end) div {_PAGE})")
-    requests = lookup(users, lists, "item").withColumn("page", F.explode(pages))
-    paged = ranked.withColumn("page", F.expr(f"position div {_PAGE}"))
-    candidates = lookup(requests, paged, ["item", "page"]).selectExpr(
+    heads = list_heads(requests, directed, "item", [best_first("similarity"), "item2"])
+    candidates = heads.selectExpr(
         "user_id", "item AS last_item", "item2 AS item", "similarity", "position"
     )
     unseen = candidates.join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")

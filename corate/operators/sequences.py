@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.scalars import micros, time_slot
 from corate.operators.ordering import top_k, with_position
 from corate.operators.pairing import as_second
-from corate.operators.skew import lookup, tiled_join
-from corate.storage.scratch import materialize
+from corate.operators.skew import JoinLoad, keep_apart, lookup, tiled_join
+from corate.storage.scratch import materialize, materialize_counted
 
 HALF_HOUR = timedelta(minutes=30)
+# If the average visit has more visits than this around it, some readers are robots.
+MAX_HUMAN_PARTNERS = 200
 
 
 def session_audiences(visits: DataFrame, gap: timedelta = HALF_HOUR) -> DataFrame:
@@ -72,28 +74,52 @@ def next_places(
     return best.join(departures, "item").select("item", "rank", "item2", "movers", "moves", share)
 
 
+def _nearby_slots() -> Column:
+    return F.expr("explode(sequence(slot - 1, slot + 1))")
+
+
+def _mark_favorites(visits: DataFrame) -> DataFrame:
+    """Add ``is_favorite``: whether the item is the one that the user has opened most often."""
+    tally = visits.groupBy("user_id", "item").count()
+    favorites = tally.groupBy("user_id").agg(F.max_by("item", "count").alias("favorite"))
+    marked = lookup(visits, favorites, "user_id")
+    return materialize(marked.select(*visits.columns, F.expr("item = favorite AS is_favorite")))
+
+
+def _meet_nearby(visits: DataFrame) -> DataFrame:
+    """Join each fresh visit to its user's visits in the same and the two adjacent time slots.
+
+    Visits to the same item may be missing from the result. That spares a robot which reloads one
+    page all day the meeting of each of its visits with each other.
+    """
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.where("is_fresh").withColumn("slot", _nearby_slots()), as_second(rows, *keys)
+
+    keys = ["user_id", "slot"]
+    visits, count = materialize_counted(visits)
+    left, right = sides(visits)
+    load = JoinLoad.of_join(left, right, keys)
+    if load.joined_rows <= MAX_HUMAN_PARTNERS * count:
+        return tiled_join(left, right, keys, load)
+    left, right = sides(_mark_favorites(visits))
+    return tiled_join(left, keep_apart(right, "is_favorite"), [*keys, "is_favorite"])
+
+
 def new_covisits(fresh: DataFrame, earlier: DataFrame, within: timedelta = HALF_HOUR) -> DataFrame:
     """The co-visits that ``fresh`` visits add to ``earlier`` ones. Both are stored tables.
 
-    A co-visit is two visits by one user to different items, at most ``within`` apart. Visits
-    meet only those in their own and the two adjacent time slots.
+    A co-visit is two visits by one user to different items, at most ``within`` apart.
 
     Returns:
         ``item`` < ``item2``, the number of new ``covisits``, and the last visit as ``last_seen``.
     """
-    slot = time_slot(F.col("at"), within)
-    nearby = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
-    reached = fresh.select("user_id", nearby).distinct()
-    around = lookup(earlier.withColumn("slot", slot), reached, ["user_id", "slot"], "left_semi")
-    both = fresh.select("user_id", "item", "at", F.lit(True).alias("is_fresh")).union(
-        around.select("user_id", "item", "at", F.lit(False))
-    )
-    counted = materialize(both.groupBy(both.columns).agg(F.count("*").alias("visits")))
-    met = tiled_join(
-        counted.where("is_fresh").select("*", nearby),
-        as_second(counted.withColumn("slot", slot), "user_id", "slot"),
-        ["user_id", "slot"],
-    )
+    columns = "user_id", "item", "at", time_slot(F.col("at"), within).alias("slot")
+    fresh = fresh.select(*columns, F.lit(True).alias("is_fresh"))
+    earlier = earlier.select(*columns, F.lit(False).alias("is_fresh"))
+    reached = fresh.select("user_id", _nearby_slots().alias("slot")).distinct()
+    both = fresh.union(lookup(earlier, reached, ["user_id", "slot"], "left_semi"))
+    met = _meet_nearby(both.groupBy(both.columns).agg(F.count("*").alias("visits")))
     return (
         met.where("item < item2 OR (item > item2 AND NOT is_fresh2)")
         .where(F.abs(F.unix_micros("at") - F.unix_micros("at2")) <= micros(within))

@@ -8,6 +8,7 @@ a stored table with one row per user and item that holds either a single ``ratin
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,20 @@ from corate.operators.pairing import (
     MAX_USERS_PER_STRIPED_ITEM,
     Between,
     Term,
+    as_second,
     attach_to_both,
+    is_weighted,
     pair_rows,
     pair_sums,
     product_of,
+    sum_terms,
 )
 from corate.operators.skew import lookup
 from corate.sources.ratings import as_ratings
-from corate.storage.scratch import materialize
+from corate.storage.scratch import materialize, materialize_measured
+
+# A catalog with more items is rarely broadcast. Its join is then a shuffle, and is run only once.
+LARGE_CATALOG = 250_000
 
 # The sums over a pair's ratings x and y from which every measure follows: xy, x, y, xx and yy.
 RATING_TERMS: Mapping[str, Term] = {
@@ -59,7 +66,7 @@ def collapse_repeats(ratings: DataFrame, *more_keys: str) -> DataFrame:
 
 def rater_counts(ratings: DataFrame, *more: Column) -> DataFrame:
     """Per item, ``num_raters``: its ratings, repeats included. ``more`` are other aggregates."""
-    count = F.sum("weight") if "weight" in ratings.columns else F.count("*")
+    count = F.sum("weight") if is_weighted(ratings) else F.count("*")
     return ratings.groupBy("item").agg(count.alias("num_raters"), *more)
 
 
@@ -85,59 +92,82 @@ def co_rating_pairs(ratings: DataFrame, config: SimilarityConfig | None = None)
     return pair_rows(numbered).select(*sides)
 
 
+@dataclass(frozen=True)
+class KeptItems:
+    """The items that take part in a run.
+
+    Attributes:
+        table: Their stored counts, with a ``code``: a number that sorts as the item does, and
+            that travels through the pairing in the place of, say, a long title.
+        count: The number of items.
+        most_raters: The highest ``num_raters`` among them.
+    """
+
+    table: DataFrame
+    count: int
+    most_raters: int
+
+
+def keep_items(counts: DataFrame, config: SimilarityConfig) -> KeptItems:
+    """Store and number those of the ``rater_counts`` that lie within the band."""
+    kept = within_band(counts, config)
+    if isinstance(kept.schema["item"].dataType, IntegralType):
+        coded = kept.withColumn("code", F.col("item"))
+    else:
+        coded = kept.orderBy("item").withColumn("code", F.monotonically_increasing_id())
+    table, measured = materialize_measured(coded, count=F.count("*"), most=F.max("num_raters"))
+    return KeptItems(table, measured["count"], measured["most"] or 0)
+
+
 def item_pair_sums(
     entries: DataFrame,
     config: SimilarityConfig,
     terms: Mapping[str, Term] | None = None,
-    counts: DataFrame | None = None,
+    *,
+    items: KeptItems | None = None,
     between: Between | None = None,
 ) -> DataFrame:
     """``pair_sums`` within the thresholds, with the rater counts of both items.
 
-    Items outside the band are dropped before any pair is formed. Items such as titles travel
-    through the pairing as numbers that sort the same way.
+    Items outside the band are dropped before any pair is formed.
 
     Args:
-        counts: The ``rater_counts``, if the entries are only a part of all ratings, or if there
-            are further columns to add for both items.
-        between: Form only some pairs. The conditions may also use the columns of ``counts``.
+        items: The items to pair, if the entries are only a part of all ratings, or if their
+            counts have further columns to add to each pair.
+        between: Form only some pairs. The conditions are on the columns of the items.
     """
-    min_size = config.min_intersection
-    items = within_band(rater_counts(entries) if counts is None else counts, config)
-    if "weight" not in entries.columns:
-        items = items.where(F.col("num_raters") >= min_size)
-    if isinstance(items.schema["item"].dataType, IntegralType):
-        items = materialize(items).withColumn("code", F.col("item"))
-    else:
-        in_order = items.orderBy("item")
-        items = materialize(in_order.withColumn("code", F.monotonically_increasing_id()))
-
-    kinds = dict(zip(("first_kind", "second_kind"), between or ()))
-    kept = lookup(entries, items, "item").withColumns(kinds)
-    coded = kept.select(F.col("code").alias("item"), *entries.drop("item").columns, *kinds)
-    if between is None:
-        sums = pair_sums(coded, terms, min_size, has_hot_items=_has_hot_items(items, config))
-    else:
-        sums = pair_sums(coded, terms, min_size, (F.col("first_kind"), F.col("second_kind")))
-    named = attach_to_both(sums, items.withColumnsRenamed({"item": "name", "code": "item"}))
+    items = items or keep_items(rater_counts(entries), config)
+    pairable = items.table
+    if not is_weighted(entries):
+        pairable = pairable.where(F.col("num_raters") >= config.min_intersection)
+
+    sides = {} if between is None else between._asdict()
+    coded = (
+        lookup(entries, pairable, "item")
+        .withColumns({**sides, "item": F.col("code")})
+        .select(*entries.columns, *sides)
+    )
+    sums = pair_sums(
+        materialize(coded) if items.count > LARGE_CATALOG else coded,
+        terms,
+        config.min_intersection,
+        between=between and Between(*map(F.col, sides)),
+        gather_by_item=items.most_raters <= MAX_USERS_PER_STRIPED_ITEM,
+    )
+    named = attach_to_both(sums, pairable.withColumnsRenamed({"item": "name", "code": "item"}))
     return named.withColumns({"item": F.col("name"), "item2": F.col("name2")}).drop("name", "name2")
 
 
-def _has_hot_items(items: DataFrame, config: SimilarityConfig) -> bool:
-    if config.max_raters is not None and config.max_raters <= MAX_USERS_PER_STRIPED_ITEM:
-        return False
-    return not items.where(F.col("num_raters") > MAX_USERS_PER_STRIPED_ITEM).isEmpty()
-
-
 def pair_statistics(
     entries: DataFrame,
     config: SimilarityConfig = DEFAULT,
-    counts: DataFrame | None = None,
+    *,
+    items: KeptItems | None = None,
     between: Between | None = None,
 ) -> DataFrame:
     """The size, five rating sums and both rater counts of each pair. See ``item_pair_sums``."""
-    terms = COLLAPSED_TERMS if "weight" in entries.columns else RATING_TERMS
-    sums = item_pair_sums(entries, config, terms, counts, between)
+    terms = COLLAPSED_TERMS if is_weighted(entries) else RATING_TERMS
+    sums = item_pair_sums(entries, config, terms, items=items, between=between)
     return sums.select("item", "item2", "size", *terms, "num_raters", "num_raters2")
 
 
@@ -172,11 +202,12 @@ def regularize(similarities: DataFrame, prior_count: float, prior_correlation: f
 def entry_similarities(
     entries: DataFrame,
     config: SimilarityConfig = DEFAULT,
-    counts: DataFrame | None = None,
+    *,
+    items: KeptItems | None = None,
     between: Between | None = None,
 ) -> DataFrame:
     """The four scores from stored entries. See ``item_pair_sums`` for the arguments."""
-    return score_pairs(pair_statistics(entries, config, counts, between), config)
+    return score_pairs(pair_statistics(entries, config, items=items, between=between), config)
 
 
 def item_similarities(ratings: DataFrame, config: SimilarityConfig = DEFAULT) -> DataFrame:
@@ -199,6 +230,29 @@ def item_similarities(ratings: DataFrame, config: SimilarityConfig = DEFAULT) ->
     return entry_similarities(materialize(entries), config)
 
 
+def similarities_of_item(
+    ratings: DataFrame,
+    item: object,
+    config: SimilarityConfig = DEFAULT,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """The rows of ``item_similarities`` that hold one item, with that item first in each.
+
+    Only the ratings of its raters are shuffled, and each of them forms a single pair.
+
+    Args:
+        counts: The ``rater_counts``, if they are at hand.
+    """
+    is_chosen = F.col("item") == F.lit(item)
+    own = materialize(collapse_repeats(ratings.where(is_chosen)))
+    partners = collapse_repeats(lookup(ratings.where(~is_chosen), own, "user_id", "left_semi"))
+    rows = lookup(as_second(partners, "user_id"), own, "user_id")
+    sums = sum_terms(rows, {"size": product_of("weight"), **COLLAPSED_TERMS})
+    kept = within_band(materialize(rater_counts(ratings)) if counts is None else counts, config)
+    statistics = attach_to_both(sums.where(F.col("size") >= config.min_intersection), kept)
+    return score_pairs(statistics, config)
+
+
 def with_jaccard(pairs: DataFrame) -> DataFrame:
     """Add ``jaccard_similarity`` to pairs that have a size and both rater counts."""
     overlap = measures.jaccard(F.col("size"), F.col("num_raters"), F.col("num_raters2"))
@@ -208,9 +262,10 @@ def with_jaccard(pairs: DataFrame) -> DataFrame:
 def audience_similarities(
     audiences: DataFrame,
     config: SimilarityConfig = IMPLICIT,
-    counts: DataFrame | None = None,
+    *,
+    items: KeptItems | None = None,
     between: Between | None = None,
 ) -> DataFrame:
     """Jaccard alone, for entries without ratings. See ``item_pair_sums`` for the arguments."""
-    pairs = item_pair_sums(audiences, config, None, counts, between)
+    pairs = item_pair_sums(audiences, config, items=items, between=between)
     return with_jaccard(pairs.select("item", "item2", "size", "num_raters", "num_raters2"))

@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from corate.storage.scratch import materialize
@@ -60,6 +60,11 @@ class JoinLoad:
     hot_rows: float = 0.0
     hot_keys: DataFrame | None = None
 
+    @property
+    def light_rows(self) -> float:
+        """The joined rows of all other keys."""
+        return self.joined_rows - self.hot_rows
+
     @classmethod
     def of_self_join(cls, rows: DataFrame, on: Keys, is_left: Column, is_right: Column) -> JoinLoad:
         """Measure the join of those ``rows`` that are left with those that are right."""
@@ -68,9 +73,13 @@ class JoinLoad:
         )
         joined = F.col("left_rows").cast("double") * F.col("right_rows")
         is_hot = F.greatest("left_rows", "right_rows") > TILE_ROWS
-        total, hot = sizes.agg(F.sum(joined), F.sum(F.when(is_hot, joined))).first()
-        hot_keys = None if hot is None else materialize(sizes.where(is_hot))
-        return cls(total or 0.0, hot or 0.0, hot_keys)
+        totals = Observation()
+        observed = sizes.observe(
+            totals, F.sum(joined).alias("all"), F.sum(F.when(is_hot, joined)).alias("hot")
+        )
+        hot_keys = materialize(observed.where(is_hot))
+        joined_rows, hot_rows = totals.get["all"] or 0.0, totals.get["hot"]
+        return cls(joined_rows) if hot_rows is None else cls(joined_rows, hot_rows, hot_keys)
 
     @classmethod
     def of_join(cls, left: DataFrame, right: DataFrame, on: Keys) -> JoinLoad:
@@ -131,3 +140,12 @@ def tiled_join(
     tasks = tasks_for(left, load.joined_rows)
     left, right = (side.repartition(tasks, *tile) for side in (left, right))
     return left.join(right.hint("merge"), tile).drop(*blocks)
+
+
+def keep_apart(right: DataFrame, flag: str) -> DataFrame:
+    """The right side of a join in which two flagged rows never meet, not even to be filtered out.
+
+    The left side has the column ``flag``, and the right its twin ending in 2. Join on ``flag`` too.
+    """
+    may_meet = F.expr(f"explode(IF(`{flag}2`, array(false), array(false, true)))")
+    return right.withColumn(flag, may_meet)

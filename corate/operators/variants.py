@@ -14,16 +14,16 @@ from corate.config import IMPLICIT, PEERS, SHOP, SimilarityConfig
 from corate.functions import measures
 from corate.functions.scalars import micros
 from corate.operators.ordering import top_k
-from corate.operators.pairing import product_of, rows_of_pairs
+from corate.operators.pairing import Between, product_of, rows_of_pairs
 from corate.operators.ranking import both_directions
 from corate.operators.similarity import (
     entry_similarities,
     item_pair_sums,
+    keep_items,
     pair_statistics,
     rater_counts,
     with_jaccard,
     with_rater_counts,
-    within_band,
 )
 from corate.operators.skew import lookup
 from corate.storage.scratch import materialize
@@ -34,8 +34,9 @@ MIN_CENTERED_NORM_SQ = 1e-12
 
 def full_vector_cosine(ratings: DataFrame, config: SimilarityConfig = SHOP) -> DataFrame:
     """Cosine with missing ratings as 0, so that raters of only one item lower the score."""
-    items = rater_counts(ratings, F.sum(F.col("rating") * F.col("rating")).alias("norm_sq"))
-    pairs = item_pair_sums(ratings, config, {"dot_product": product_of("rating")}, items)
+    counts = rater_counts(ratings, F.sum(F.col("rating") * F.col("rating")).alias("norm_sq"))
+    terms = {"dot_product": product_of("rating")}
+    pairs = item_pair_sums(ratings, config, terms, items=keep_items(counts, config))
     cosine = measures.cosine(F.col("dot_product"), F.col("norm_sq"), F.col("norm_sq2"))
     return pairs.select("item", "item2", "size", "dot_product", cosine.alias("cosine_similarity"))
 
@@ -124,11 +125,11 @@ def sampled_similarities(
 
     The sample is drawn by hash, so it depends on neither row order nor partitioning.
     """
-    counts = materialize(within_band(rater_counts(ratings), config))
+    items = keep_items(rater_counts(ratings), config)
     draw = [F.xxhash64(F.lit(seed), "user_id", "item"), "item"]
-    sample = top_k(lookup(ratings, counts, "item"), "user_id", draw, items_per_user)
+    sample = top_k(lookup(ratings, items.table, "item"), "user_id", draw, items_per_user)
     stored = materialize(sample.select("user_id", "item", "rating"))
-    return entry_similarities(stored, config, counts)
+    return entry_similarities(stored, config, items=items)
 
 
 def cross_similarities(
@@ -152,6 +153,6 @@ def cross_similarities(
     both = tagged(first, False).union(tagged(second, True))
     is_second = F.col("item.is_second")
     is_kept = config.in_band(F.col("num_raters")) | ~(is_second | F.lit(band_on_first))
-    items = rater_counts(both).where(is_kept)
-    pairs = item_pair_sums(both, config.without_band(), None, items, (~is_second, is_second))
+    items = keep_items(rater_counts(both).where(is_kept), config.without_band())
+    pairs = item_pair_sums(both, config, items=items, between=Between(is_second, ~is_second))
     return with_jaccard(pairs.withColumns({"item": F.col("item.key"), "item2": F.col("item2.key")}))

@@ -18,8 +18,8 @@ def rating_files_ingest(spark: SparkSession, data_dir: str, output: str | None =
     folders = {}
     for source in ("movie", "book"):
         archive = load_table(spark, data_dir, f"{source}_rating_lines")
-        folders[source] = restore_files(archive, f"{root}/{source}_exports", numbered=True)
-    loaded, refused = ingest.ingest_rating_files(spark, folders, root, numbered=True)
+        folders[source] = restore_files(archive, f"{root}/{source}_exports", traceable=True)
+    loaded, refused = ingest.RatingFileStore(spark, root, numbered=True).load(folders)
     lines = loaded.withColumn("status", F.lit(OK)).unionByName(
         refused.withColumnRenamed("reason", "status"), allowMissingColumns=True
     )

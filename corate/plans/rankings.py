@@ -39,11 +39,11 @@ def similar_to_item(
 
     Only that book's pairs are formed.
     """
-    entries = materialize(similarity.collapse_repeats(inputs.book_ratings(spark, data_dir)))
+    ratings = inputs.book_ratings(spark, data_dir)
+    counts = materialize(similarity.within_band(similarity.rater_counts(ratings), BOOKS))
     if item is None:
-        item = ranking.most_rated(similarity.within_band(similarity.rater_counts(entries), BOOKS))
-    own_pairs = F.col("item").eqNullSafe(item), F.lit(True)
-    scored = similarity.entry_similarities(entries, BOOKS, between=own_pairs)
+        item = ranking.most_rated(counts)
+    scored = similarity.similarities_of_item(ratings, item, BOOKS, counts)
     return ranking.similar_to(scored, item, measure or BOOK_MEASURES, k).selectExpr(
         "measure", "rank", "item", "item2 AS neighbor", "similarity AS score", "size"
     )

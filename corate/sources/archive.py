@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 from corate.storage import files
 
 
-def restore_files(archive: DataFrame, folder: str, numbered: bool = False) -> str:
-    """Write every ``line`` unchanged below ``folder``, divided by ``file_name``.
-
-    A folder that has been restored before is left as it is.
+def restore_files(archive: DataFrame, folder: str, traceable: bool = False) -> str:
+    """Write every ``line`` to text files below ``folder``, unless that has been done before.
 
     Args:
-        numbered: Start each line with its ``line_id`` and a tab, so that it can be traced back.
+        traceable: Give each ``file_name`` a folder of its own, and start each line with its
+            ``line_id`` and a tab. That costs a shuffle, without which every task would write a
+            sliver of every file.
 
     Returns:
         The folder.
     """
-    if not files.exists(archive.sparkSession, folder):
-        line = F.concat_ws("\t", "line_id", "line") if numbered else F.col("line")
-        with files.publishing(archive.sparkSession, folder) as draft:
-            archive.select("file_name", line).write.partitionBy("file_name").text(draft)
+    spark = archive.sparkSession
+    if files.exists(spark, folder):
+        return folder
+    with files.publishing(spark, folder) as draft:
+        if traceable:
+            numbered = archive.select("file_name", F.concat_ws("\t", "line_id", "line"))
+            numbered.hint("rebalance", "file_name").write.partitionBy("file_name").text(draft)
+        else:
+            archive.select("line").write.text(draft)
     return folder

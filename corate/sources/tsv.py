@@ -27,6 +27,10 @@ SIMILARITY_FIELDS = {
 }
 UNDEFINED = "NaN"
 
+_FILE_FACTS = (
+    "_metadata.file_path AS file_name",
+    "_metadata.file_modification_time AS modified_at",
+)
 # A cast alone would also take "NaN", "4d" and hexadecimal numbers.
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -52,8 +56,14 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``modified_at`` of every file below ``path``. None is opened."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return listing.selectExpr(*_FILE_FACTS)
+
+
 def read_lines(spark: SparkSession, path: str | Sequence[str], numbered: bool = False) -> DataFrame:
-    """The ``file_name``, ``line_id`` and ``line`` of every line in the text files below ``path``.
+    """Every ``line`` in the text files below ``path``, with its ``line_id`` and its file.
 
     Args:
         numbered: The files start each line with its id and a tab. Otherwise ids are null.
@@ -63,8 +73,7 @@ def read_lines(spark: SparkSession, path: str | Sequence[str], numbered: bool =
     if numbered:
         parts = F.split(line, "\t", 2)
         line_id, line = F.get(parts, 0).try_cast("bigint"), F.coalesce(F.get(parts, 1), line)
-    source = F.col("_metadata.file_path")
-    return text.select(source.alias("file_name"), line_id.alias("line_id"), line.alias("line"))
+    return text.select(*map(F.expr, _FILE_FACTS), line_id.alias("line_id"), line.alias("line"))
 
 
 def read_ratings(

@@ -156,6 +156,62 @@ def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return combine
 
 
+class ReplaceableTable(MergeTable):
+    """A table in which an update replaces all rows of some keys, and writes only the new ones.
+
+    Beside its rows, an update appends a reset for each key, which voids that key's older rows.
+
+    Args:
+        key: The columns of a key.
+        second_key: Columns in which the same keys occur too, as items do on both sides of a
+            pair. A row is then replaced with either of its two keys.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        second_key: Sequence[str] = (),
+    ) -> None:
+        stamped = f"{schema}, written_in bigint, is_reset boolean"
+        super().__init__(spark, path, stamped, self._drop_replaced)
+        self.key, self.second_key = list(key), list(second_key)
+        self.columns = StructType.fromDDL(schema).names
+
+    def _drop_replaced(self, rows: DataFrame) -> DataFrame:
+        resets = rows.where("is_reset").select(*self.key, "written_in")
+        names = [f"reset_{name}" for name in resets.columns]
+        standing = rows.where("NOT is_reset")
+        for key in filter(None, (self.key, self.second_key)):
+            same_key = [F.col(own) == F.col(other) for own, other in zip(key, names)]
+            is_later = F.col("reset_written_in") > F.col("written_in")
+            standing = standing.join(resets.toDF(*names), [*same_key, is_later], "left_anti")
+        return standing
+
+    def current(self, as_of: int | None = None) -> DataFrame:
+        """The rows that no later update has replaced."""
+        return super().current(as_of).select(self.columns)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows`` the content of these ``keys``, even of those that they leave empty."""
+        version = self.next_version() if version is None else version
+        fresh = _stamped(rows.select(self.columns), version, is_reset=False)
+        resets = _stamped(keys.select(self.key), version, is_reset=True)
+        self.merge(fresh.unionByName(resets, allowMissingColumns=True), version)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of all keys."""
+        version = self.next_version()
+        self.replace(_stamped(rows, version, is_reset=False), version)
+
+
+def _stamped(rows: DataFrame, version: int, is_reset: bool) -> DataFrame:
+    stamps = {"written_in": F.lit(version).cast("bigint"), "is_reset": F.lit(is_reset)}
+    return rows.withColumns(stamps)
+
+
 class PartitionedTable(VersionedTable):
     """A table in which each value of the first partition column is replaced on its own.
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from corate.config import BOOKS, DEFAULT, SimilarityConfig
 from corate.jobs.updates import RatingStore
 from corate.operators import changes
-from corate.operators.similarity import entry_similarities, rater_counts, within_band
+from corate.operators.similarity import entry_similarities, rater_counts
 from corate.sources import tsv
-from corate.sources.ratings import accepted
+from corate.sources.ratings import RATING_COLUMNS, accepted
 from corate.sources.warehouse import SCHEMAS
 from corate.storage.scratch import materialize
-from corate.storage.tables import MergeTable, VersionedTable, summed_by
+from corate.storage.tables import MergeTable, ReplaceableTable, summed_by
 from corate.streaming.runner import StreamJob
 
 
@@ -97,7 +97,9 @@ class ItemSimilarities(StreamJob):
         )
         fields = {**tsv.SIMILARITY_FIELDS, "item": "bigint", "item2": "bigint"}
         schema = ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
-        self.pairs = VersionedTable(spark, f"{root}/similarities", schema)
+        self.pairs = ReplaceableTable(
+            spark, f"{root}/similarities", schema, key=["item"], second_key=["item2"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return changes.log_events(stream)
@@ -108,13 +110,13 @@ class ItemSimilarities(StreamJob):
         self.counts.merge(effective.groupBy("item").agg(gained), version)
 
         touched = changes.touched_items(effective)
-        kept = within_band(self.counts.current(version), self.config)
-        counts, between = changes.focus_on(touched, kept)
-        events = changes.entries_around(self.store.events.read(version), counts.where("is_touched"))
-        ratings = materialize(changes.surviving_ratings(events).select("user_id", "item", "rating"))
-        rescored = entry_similarities(ratings, self.config, counts, between)
-        unchanged = changes.pairs_without(self.pairs.read(version - 1), touched)
-        self.pairs.replace(unchanged.union(rescored), version)
+        items = changes.mark_touched(self.counts.current(version), touched, self.config)
+        events = changes.entries_around(self.store.events.read(version), items)
+        ratings = materialize(changes.surviving_ratings(events).select(*RATING_COLUMNS))
+        rescored = entry_similarities(
+            ratings, self.config, items=items, between=changes.touched_pairs()
+        )
+        self.pairs.replace_keys(touched, rescored, version)
 
     def result(self) -> DataFrame:
-        return self.pairs.read()
+        return self.pairs.current()

@@ -32,7 +32,10 @@ def assert_finds_strong_pairs(found, truth):
     assert scores == pytest.approx({pair: truth[pair] for pair in scores})
 
 
-def test_minhash_finds_the_stories_with_overlapping_readers(spark, sample):
+@pytest.mark.parametrize("with_crawlers", [False, True])
+def test_minhash_finds_the_stories_with_overlapping_readers(spark, sample, with_crawlers, request):
+    if with_crawlers:
+        request.getfixturevalue("small_tiles")
     folder, duck = sample
     readers = users_by_item(duck.sql(inputs_sql.STORY_READERS).fetchall())
     stories = sorted(story for story in readers if len(readers[story]) >= 5)

@@ -1,10 +1,13 @@
 """Loads can be repeated and extended. The lines and messages here are made up for the tests."""
 
+import gzip
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from corate.jobs.ingest import ingest_rating_files, ingest_scraped_messages, store_message_ratings
+from corate.jobs.ingest import RatingFileStore, ingest_scraped_messages, store_message_ratings
 from corate.sources.warehouse import SCHEMAS
 from tests.support import assert_rows, at
 
@@ -15,7 +18,7 @@ def test_each_rating_file_is_loaded_once(spark, tmp_path):
     (inbox / "first.tsv").write_text('u\t"A\t4\nu\t"A\t4\n bad \t\n')
 
     def load():
-        return ingest_rating_files(spark, {"book": str(inbox)}, f"{tmp_path}/out")
+        return RatingFileStore(spark, f"{tmp_path}/out").load({"book": str(inbox)})
 
     load()
     load()
@@ -29,6 +32,40 @@ def test_each_rating_file_is_loaded_once(spark, tmp_path):
     assert list(tmp_path.glob("out/accepted/*/source=book"))
 
 
+def test_a_file_that_is_loaded_is_not_opened_again(spark, tmp_path):
+    def deliver(name, content, modified):
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+        os.utime(tmp_path / "in" / name, (modified, modified))
+
+    store, folders = RatingFileStore(spark, f"{tmp_path}/out"), {"book": f"{tmp_path}/in"}
+    deliver("old one.tsv.gz", gzip.compress(b"u\tA\t4\n"), modified=2000)
+    store.load(folders)
+    # Deliberately corrupted for the test: opening this file would now fail the load.
+    deliver("old one.tsv.gz", b"no archive", modified=2000)
+    deliver("new.tsv", b"u\tB\t5\n", modified=3000)
+    assert_rows(store.load(folders).accepted.select("item"), [("A",), ("B",)])
+
+
+@pytest.mark.parametrize("failing_table", ["accepted", "quarantine"])
+def test_a_load_that_stopped_is_completed_by_the_next(spark, tmp_path, monkeypatch, failing_table):
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "first.tsv").write_text("u\tA\t4\nbad\n")
+    doomed, folders = RatingFileStore(spark, f"{tmp_path}/out"), {"book": f"{tmp_path}/in"}
+    monkeypatch.setattr(getattr(doomed, failing_table), "append", stop)
+    with pytest.raises(KeyboardInterrupt):
+        doomed.load(folders)
+
+    (tmp_path / "in" / "backdated.tsv").write_text("u\tB\t5\n")
+    os.utime(tmp_path / "in" / "backdated.tsv", (1000, 1000))
+    accepted, quarantine = RatingFileStore(spark, f"{tmp_path}/out").load(folders)
+    assert_rows(accepted.select("item"), [("A",), ("B",)])
+    assert_rows(quarantine.select("line"), [("bad",)])
+
+
 def test_the_last_valid_fetch_of_a_message_wins_in_any_order_of_loads(table, tmp_path):
     def line(text):
         fields = {"id": 1, "user": {"id": 2}, "created_at": "2024-12-01T00:00:00Z"}

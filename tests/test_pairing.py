@@ -6,8 +6,14 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from corate.operators import pairing
-from corate.operators.pairing import pair_rows, pair_sums, probe_pairs, rows_of_pairs
+from corate.operators.pairing import (
+    Between,
+    deferral,
+    pair_rows,
+    pair_sums,
+    probe_pairs,
+    rows_of_pairs,
+)
 from tests.support import NUMBERED_RATINGS, assert_rows, final_plan, random_ratings
 
 ENTRIES = random_ratings(seed=1)
@@ -33,33 +39,35 @@ def expected_sums(entries, min_size, wanted=lambda item, item2: True):
 def strategy(request, monkeypatch):
     if request.param != "no heavy users":
         request.getfixturevalue("small_tiles")
-        monkeypatch.setattr(pairing, "DEFER_ABOVE_SHARE", 0 if request.param == "deferral" else 1)
+        monkeypatch.setattr(deferral, "DEFER_ABOVE_SHARE", 0 if request.param == "deferral" else 1)
 
 
-@pytest.mark.parametrize("has_hot_items", [False, True])
-def test_sums_agree_with_brute_force(table, strategy, has_hot_items):
-    sums = pair_sums(table(NUMBERED_RATINGS, ENTRIES), TERMS, 3, has_hot_items=has_hot_items)
+@pytest.mark.parametrize("gather_by_item", [False, True])
+def test_sums_agree_with_brute_force(table, strategy, gather_by_item):
+    sums = pair_sums(table(NUMBERED_RATINGS, ENTRIES), TERMS, 3, gather_by_item=gather_by_item)
     assert_rows(sums, expected_sums(ENTRIES, 3))
 
 
 def test_weighted_sums_agree_with_brute_force(table, strategy):
     entries = [(*entry, [1, 1, 1, 2, 3][number % 5]) for number, entry in enumerate(ENTRIES)]
     weighted = table(f"{NUMBERED_RATINGS}, weight bigint", entries)
-    assert_rows(pair_sums(weighted, TERMS, 6, has_hot_items=False), expected_sums(entries, 6))
+    assert_rows(pair_sums(weighted, TERMS, 6, gather_by_item=True), expected_sums(entries, 6))
 
 
-def test_pairs_between_overlapping_kinds_count_once(table, strategy):
+@pytest.mark.parametrize("gather_by_item", [False, True])
+def test_pairs_between_overlapping_kinds_count_once(table, strategy, gather_by_item):
     def wanted(item, item2):
         return (item % 2 == 0 and item2 > 5) or (item2 % 2 == 0 and item > 5)
 
-    between = F.col("item") % 2 == 0, F.col("item") > 5
-    sums = pair_sums(table(NUMBERED_RATINGS, ENTRIES), TERMS, 2, between)
+    between = Between(F.col("item") % 2 == 0, F.col("item") > 5)
+    entries = table(NUMBERED_RATINGS, ENTRIES)
+    sums = pair_sums(entries, TERMS, 2, between=between, gather_by_item=gather_by_item)
     assert_rows(sums, expected_sums(ENTRIES, 2, wanted))
 
 
 def test_entries_beyond_the_deferral_limit_still_count(table, small_tiles, monkeypatch):
-    monkeypatch.setattr(pairing, "DEFER_ABOVE_SHARE", 0)
-    monkeypatch.setattr(pairing, "MAX_DEFERRED", 1)
+    monkeypatch.setattr(deferral, "DEFER_ABOVE_SHARE", 0)
+    monkeypatch.setattr(deferral, "MAX_DEFERRED", 1)
     assert_rows(pair_sums(table(NUMBERED_RATINGS, ENTRIES), TERMS, 3), expected_sums(ENTRIES, 3))
 
 
@@ -67,7 +75,7 @@ def test_a_user_with_a_third_of_all_rows_is_never_expanded(spark):
     """Forming this user's five billion pairs would take hours."""
     critic = spark.range(100_000).selectExpr("-1L AS user_id", "id AS item")
     others = spark.range(99_999).selectExpr("id AS user_id", "explode(array(id, id + 1)) AS item")
-    sums = pair_sums(critic.union(others), min_size=2, has_hot_items=False)
+    sums = pair_sums(critic.union(others), min_size=2, gather_by_item=True)
     summary = sums.selectExpr("count(*)", "max(item2 - item)", "min(size)", "max(size)")
     assert_rows(summary, [(99_999, 1, 2, 2)])
 
@@ -79,9 +87,11 @@ def test_the_pairs_of_one_user_are_spread_over_the_tasks(spark):
     assert max(per_task) < sum(per_task) / 3
 
 
-def test_striped_pairs_are_summed_without_being_shuffled(table):
-    plan = final_plan(pair_sums(table(NUMBERED_RATINGS, ENTRIES), has_hot_items=False))
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+@pytest.mark.parametrize("only_some", [False, True])
+def test_striped_pairs_are_summed_without_being_shuffled(table, only_some):
+    between = Between.involving(F.col("item") > 5) if only_some else None
+    sums = pair_sums(table(NUMBERED_RATINGS, ENTRIES), between=between, gather_by_item=True)
+    exchanges = [line for line in final_plan(sums).splitlines() if "Exchange" in line]
     assert len(exchanges) == 2 and not any("item2" in line for line in exchanges)
 
 

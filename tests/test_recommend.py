@@ -1,10 +1,22 @@
 """Recommendations and bundles in cases that the sample tables do not reach."""
 
+import random
+from collections import defaultdict
 from itertools import combinations
 
+import pytest
+
 from corate.operators import recommend
 from corate.operators.itemsets import frequent_sets
-from tests.support import AUDIENCES, assert_rows, at, random_ratings, tuples, users_by_item
+from tests.support import (
+    AUDIENCES,
+    NUMBERED_RATINGS,
+    assert_rows,
+    at,
+    random_ratings,
+    tuples,
+    users_by_item,
+)
 
 SIMILARITIES = "item bigint, item2 bigint, regularized_correlation double"
 
@@ -19,6 +31,43 @@ def test_a_user_who_has_seen_the_top_of_a_list_gets_what_lies_below(table):
     assert tuples(offers) == [(1, 1, 41), (1, 2, 42), (2, 1, 1), (2, 2, 2)]
 
 
+def offers_from_all_votes(ratings, peers, k):
+    votes = defaultdict(lambda: defaultdict(list))
+    for follower, peer, similarity in peers:
+        seen = {item for user, item, _ in ratings if user == follower}
+        for user, item, rating in ratings:
+            if user == peer and item not in seen:
+                votes[follower][item].append(similarity * rating)
+    offers = []
+    for follower, by_item in votes.items():
+        best = sorted((-round(sum(cast), 9), item, cast) for item, cast in by_item.items())[:k]
+        for rank, (_, item, cast) in enumerate(best, start=1):
+            offers.append((follower, item, sum(cast), len(cast), rank))
+    return offers
+
+
+@pytest.mark.parametrize("stars", [[-1.0, 0.0, 2.5, 4.7, 5.0], [4.0, 4.0 + 1e-12]])
+def test_a_critic_as_everybodys_peer_gives_exact_lists(table, small_tiles, stars):
+    rng = random.Random(0)
+    ratings = [(0, item, rng.choice(stars)) for item in range(120)]
+    peers = []
+    for user in range(1, 13):
+        ratings += [(user, item, rng.choice([-9.0, 5.0])) for item in rng.sample(range(30), 4)]
+        peers += [(user, 0, 2e-9 if user == 1 else rng.random()), (user, user % 12 + 1, 0.5)]
+    lists = table("item bigint, item2 bigint, similarity double", peers)
+    offers = recommend.from_peers(table(NUMBERED_RATINGS, ratings), lists, k=3)
+    assert_rows(offers, offers_from_all_votes(ratings, peers, k=3))
+
+
+def test_a_critic_is_not_joined_in_full_to_every_follower(spark):
+    """That join would have ten billion rows."""
+    ids = spark.range(100_000).selectExpr("id", "id div 100000 - 1 AS critic")
+    ratings = ids.selectExpr("critic AS user_id", "id AS item", "id % 5D AS rating")
+    peers = ids.selectExpr("id AS item", "critic AS item2", "0.5D AS similarity")
+    offers = recommend.from_peers(ratings, peers, k=2).groupBy("rank", "item", "score").count()
+    assert_rows(offers, [(1, 4, 2.0, 100_000), (2, 9, 2.0, 100_000)])
+
+
 def test_a_sequel_makes_way_for_something_different(table):
     rows = [(0, 1, 0.5), (0, 2, 0.4), (0, 3, 0.1), (1, 2, 0.9), (1, 3, -0.9)]
     picks = recommend.diversify(table(SIMILARITIES, rows)).where("item = 0").drop("item")

@@ -66,3 +66,12 @@ def test_fresh_visits_meet_each_other_and_earlier_ones_once(table, small_tiles):
         sequences.new_covisits(fresh, earlier),
         [("a", "m", 2, limit), ("m", "z", 1, limit), ("b", "m", 6, just_after[-1])],
     )
+
+
+def test_a_robot_that_reloads_one_page_is_not_paired_with_itself(spark):
+    """Its visits to that page alone make ninety billion combinations."""
+    visits = spark.range(300_002).selectExpr(
+        "id div 1000000 AS user_id", "least(id, 2) AS item", "timestamp_millis(id) AS at"
+    )
+    counted = sequences.new_covisits(visits, visits.where("item < 0")).drop("last_seen")
+    assert_rows(counted, [(0, 1, 1), (0, 2, 300_000), (1, 2, 300_000)])

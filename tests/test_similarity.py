@@ -1,5 +1,6 @@
 """The four scores, the thresholds and the rankings, on tables small enough to check by hand."""
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -127,8 +128,22 @@ def test_a_hot_item_gives_the_same_scores_by_another_plan(table, monkeypatch):
     monkeypatch.setattr(similarity, "MAX_USERS_PER_STRIPED_ITEM", 3)
     scored = item_similarities(table(RATINGS, TINY), MOVIES)
     assert_rows(scored, TINY_SCORES, tolerance=1e-6)
-    assert "collect_list" in striped and "collect_list" not in final_plan(scored)
-    assert "Python" not in striped
+    shuffle_by_pair = re.compile(r"Exchange hashpartitioning\(item#\w+, item2#")
+    shuffle_by_item = re.compile(r"Exchange hashpartitioning\(item#\w+, \d+\)")
+    assert shuffle_by_item.search(striped) and not shuffle_by_pair.search(striped)
+    spread = final_plan(scored)
+    assert shuffle_by_pair.search(spread) and not shuffle_by_item.search(spread)
+    assert "Python" not in striped + spread
+
+
+def test_a_large_catalog_gives_the_same_scores(table, monkeypatch):
+    monkeypatch.setattr(similarity, "LARGE_CATALOG", 1)
+    assert_rows(item_similarities(table(RATINGS, TINY), MOVIES), TINY_SCORES, tolerance=1e-6)
+
+
+def test_one_item_has_the_same_neighbors_without_scoring_all_pairs(table, scores):
+    own = similarity.similarities_of_item(table(RATINGS, TINY), "C", MOVIES)
+    assert_rows(similar_to(own, "C"), tuples(similar_to(scores, "C")))
 
 
 def test_a_new_prior_needs_no_ratings(scores):

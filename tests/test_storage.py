@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from corate.storage import files, scratch
-from corate.storage.tables import MergeTable, PartitionedTable, VersionedTable, publish, summed_by
+from corate.storage.tables import (
+    MergeTable,
+    PartitionedTable,
+    ReplaceableTable,
+    VersionedTable,
+    publish,
+    summed_by,
+)
 from tests.support import assert_rows
 
 COUNTS = "key string, n bigint"
@@ -45,6 +52,19 @@ def test_compaction_changes_the_files_but_not_the_content(spark, table, tmp_path
     assert_rows(totals.current(as_of=1), [("all", 2), ("0", 1), ("1", 1)])
 
 
+@pytest.mark.parametrize("compact_after", [2, 16])
+def test_a_pair_is_replaced_with_either_of_its_keys(spark, table, tmp_path, compact_after):
+    schema = "key string, key2 string, n bigint"
+    pairs = ReplaceableTable(spark, str(tmp_path), schema, ["key"], second_key=["key2"])
+    pairs.compact_after = compact_after
+    pairs.replace_all(table(schema, [("a", "b", 0), ("b", "c", 0), ("c", "d", 0), ("d", "e", 0)]))
+    pairs.replace_keys(table("key string", [("b",)]), table(schema, [("a", "b", 1)]))
+    assert pairs.added_by(1).count() == 2
+    pairs.replace_keys(table("key string", [("e",)]), table(schema, []))
+    assert_rows(pairs.current(), [("a", "b", 1), ("c", "d", 0)])
+    assert_rows(pairs.current(as_of=1), [("a", "b", 1), ("c", "d", 0), ("d", "e", 0)])
+
+
 def test_partitions_are_replaced_one_by_one_even_by_nothing(spark, table, tmp_path):
     parts = PartitionedTable(spark, str(tmp_path), COUNTS, ["key"])
     parts.replace(table(COUNTS, [("a", 1), ("b", 1), ("c", 1)]))

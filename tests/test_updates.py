@@ -51,7 +51,7 @@ def test_refreshed_similarities_equal_rebuilt_ones(spark, table, tmp_path):
     differences = store.refresh(table(NUMBERED_RATINGS, after), touched)
     assert {row.change for row in differences.collect()} == {"added", "removed", "updated"}
     rebuilt = [row for row in brute_force_similarities(after, config) if row[3] is not None]
-    assert_rows(store.pairs.read(), [(*row[:2], row[6], row[3]) for row in rebuilt])
+    assert_rows(store.pairs.current(), [(*row[:2], row[6], row[3]) for row in rebuilt])
 
 
 @pytest.mark.parametrize("failing_table", ["pairs", "counts"])
