@@ -8,6 +8,7 @@ from corate.session import build_session
 from corate.sources.messages import as_messages
 from corate.sources.ratings import as_ratings
 from corate.sources.tsv import read_ratings, read_similarities, write_ratings, write_similarities
+from corate.storage.tables import read_published
 
 __all__ = [
     "MessageFormat",
@@ -17,6 +18,7 @@ __all__ = [
     "build_session",
     "item_similarities",
     "message_ratings",
+    "read_published",
     "read_ratings",
     "read_similarities",
     "similar_to",

@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,8 +90,19 @@ def _ingest(arguments: argparse.Namespace) -> Action:
 
 
 def _stream(arguments: argparse.Namespace) -> Action:
+    kind, options = STREAMS[arguments.name], {}
+    if arguments.seed and not hasattr(kind, "seed"):
+        raise ValueError(f"{arguments.name} starts from nothing and takes no --seed")
+    if arguments.forget_after_days is not None:
+        if "forget_after" not in inspect.signature(kind).parameters:
+            raise ValueError(f"{arguments.name} takes no --forget-after-days")
+        options["forget_after"] = timedelta(days=arguments.forget_after_days)
+
     def run(spark: SparkSession) -> None:
-        job = STREAMS[arguments.name](spark, arguments.output)
+        job = kind(spark, arguments.output, **options)
+        if arguments.seed:
+            with scratch_scope(spark):
+                job.seed(spark.read.parquet(arguments.seed))
         stream = job.watch(arguments.input, arguments.files_per_batch)
         job.start(stream, arguments.every).awaitTermination()
 
@@ -183,6 +195,14 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="the folder for tables and checkpoint")
     stream.add_argument("--every", help='such as "5 minutes"; without it, catch up and stop')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument(
+        "--seed", help="a log to start from, for rating_upserts and visit_recommendations"
+    )
+    stream.add_argument(
+        "--forget-after-days",
+        type=float,
+        help="a watermark that bounds the state of trending_places and visit_recommendations",
+    )
     stream.set_defaults(command=_stream)
 
     query = commands.add_parser(

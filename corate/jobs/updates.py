@@ -82,11 +82,8 @@ class SimilarityStore:
         Returns:
             The ``similarity_differences`` that were merged into the table.
         """
-        items = changes.mark_touched(rater_counts(ratings), touched, self.config)
-        scored = entry_similarities(
-            ratings, self.config, items=items, between=changes.touched_pairs()
-        )
-        published, rescored = self.pairs.current(), scored_by(scored, _SCORE)
+        published = self.pairs.current()
+        rescored = changes.rescore_touched(ratings, touched, self.config)
         differences = materialize(changes.similarity_differences(published, rescored, touched))
         present = differences.where("change != 'removed'").withColumnsRenamed(
             {"new_size": "size", "new_similarity": "similarity"}

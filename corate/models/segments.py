@@ -58,7 +58,7 @@ def taste_segments(
         .where(F.col("profile_items") >= min_items)
     )
     if profiles.isEmpty():
-        labeled = profiles.withColumn("segment", F.lit(0))
+        labeled = profiles.where("false").withColumn("segment", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
         kmeans = KMeans(k=segments, predictionCol="segment", tol=1e-3, maxIter=40, seed=seed)

@@ -5,15 +5,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import combinations
+import math
+from collections.abc import Iterable, Sequence
+from itertools import accumulate, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.config import SimilarityConfig
+from corate.functions.measures import shrink
 from corate.operators.ordering import in_rank_order
 from corate.operators.prediction import Split
-from corate.operators.similarity import rater_counts
+from corate.operators.similarity import entry_similarities, rater_counts
 from corate.operators.skew import lookup
 
 
@@ -67,6 +70,76 @@ def next_item_accuracy(split: Split, neighbors: DataFrame, measures: Iterable[st
     return _report(lookup(steps, _lists_by_measure(neighbors), "item", "left"), map(line, measures))
 
 
+def list_accuracy(offers: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
+    """How well lists of ``k`` offers meet the items that their users turned out to want.
+
+    Args:
+        offers: ``user_id``, ``item`` and ``rank``.
+        wanted: Distinct ``user_id`` and ``item`` rows. Their users are the ``test_users``.
+
+    Returns:
+        One row with the ``hits`` of all test users and their mean ``precision``, ``recall`` and
+        ``ndcg``, which also rewards hits for standing high in a list.
+    """
+    gains = [1 / math.log2(rank + 1) for rank in range(1, k + 1)]
+    users = (
+        wanted.select("user_id", "item")
+        .join(offers, ["user_id", "item"], "left")
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("wanted"),
+            F.count("rank").alias("hits"),
+            F.coalesce(F.sum(1 / F.log2(F.col("rank") + 1)), F.lit(0.0)).alias("gain"),
+        )
+    )
+    best_gain = F.lit(list(accumulate(gains)))[F.least("wanted", F.lit(k)) - 1]
+    return users.agg(
+        F.count("*").alias("test_users"),
+        F.coalesce(F.sum("hits"), F.lit(0)).alias("hits"),
+        F.avg(F.col("hits") / k).alias("precision"),
+        F.avg(F.col("hits") / F.col("wanted")).alias("recall"),
+        F.avg(F.col("gain") / best_gain).alias("ndcg"),
+    )
+
+
+def prior_count_errors(
+    ratings: DataFrame, in_first_half: Column, config: SimilarityConfig, choices: Sequence[float]
+) -> DataFrame:
+    """For each ``prior_count``, how far regularized correlations lie from those of other people.
+
+    The users are split into two halves, each of which is scored within the thresholds. A pair's
+    regularized correlation in one half then serves as a forecast of its plain correlation in the
+    other. The prior count with the lowest ``rmse`` over these ``pairs`` shrinks just enough.
+
+    Args:
+        in_first_half: A condition on ``user_id`` that has nothing to do with taste.
+    """
+    item_in_half = F.struct(in_first_half.alias("is_first"), "item").alias("item")
+    scored = entry_similarities(ratings.select("user_id", item_in_half, "rating"), config)
+    is_first = F.col("item.is_first")
+    halves = (
+        F.max(F.when(side, F.col(name))).alias(name + suffix)
+        for side, suffix in ((is_first, ""), (~is_first, "2"))
+        for name in ("size", "correlation")
+    )
+    pairs = scored.groupBy("item.item", F.col("item2.item").alias("item2")).agg(*halves)
+    comparable = pairs.where("correlation IS NOT NULL AND correlation2 IS NOT NULL")
+
+    def line(prior_count: float) -> Column:
+        def miss(own: str, other: str) -> Column:
+            evidence = F.col(f"correlation{own}"), F.col(f"size{own}")
+            forecast = shrink(*evidence, prior_count, config.prior_correlation)
+            return forecast - F.col(f"correlation{other}")
+
+        return F.struct(
+            F.lit(float(prior_count)).alias("prior_count"),
+            F.count("*").alias("pairs"),
+            F.sqrt(F.avg(miss("", "2") ** 2 + miss("2", "") ** 2) / 2).alias("rmse"),
+        )
+
+    return _report(comparable, map(line, choices))
+
+
 def list_churn(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per item, the lengths of its old and new list, the neighbors ``kept``, and ``same_first``."""
     builds = old.withColumn("measure", F.lit("old")).union(new.withColumn("measure", F.lit("new")))

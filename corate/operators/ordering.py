@@ -15,6 +15,7 @@ SCORE_DECIMALS = 9
 SCORE_PRECISION = 10.0**-SCORE_DECIMALS
 # Long lists are fetched in pages of this many rows.
 PAGE_ROWS = 8
+PAGES_PER_RUN = 10_000
 
 
 def best_first(score: Column | str) -> Column:
@@ -35,6 +36,11 @@ def top_k(rows: DataFrame, per: Keys, order: Sequence[Column | str], k: int) ->
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def top_k_overall(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows of the table, with their ``rank`` from 1. No task sorts any more."""
+    return top_k(rows.orderBy(*order).limit(k), [], order, k)
+
+
 def in_rank_order(value: str) -> Column:
     """Aggregate the at most ``k`` rows that ``top_k`` left of a group into an ordered array."""
     return F.sort_array(F.collect_list(F.struct("rank", value)))[value]
@@ -56,19 +62,41 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return stored.withColumn("position", F.col("position") + shift).drop("range_id")
 
 
+def _with_extent(rows: DataFrame, ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``top`` and ``end`` position that each row's group has in the ranked table."""
+    top, end = F.min("position").alias("top"), F.max("position").alias("end")
+    if not keys:
+        return rows.withColumns({"top": F.lit(0), "end": ranked.select(end).scalar()})
+    return lookup(rows, ranked.groupBy(*keys).agg(top, end), keys)
+
+
+def with_group_position(rows: DataFrame, per: Keys, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``position`` within its group, from 0, and the ``group_rows``."""
+    keys = as_list(per)
+    ranked = with_position(rows, [*keys, *order])
+    within = {"position": F.expr("position - top"), "group_rows": F.expr("end - top + 1")}
+    return _with_extent(ranked, ranked, keys).withColumns(within).drop("top", "end")
+
+
 def list_heads(
-    requests: DataFrame, lists: DataFrame, key: str, order: Sequence[Column | str]
+    requests: DataFrame, lists: DataFrame, on: Keys, order: Sequence[Column | str]
 ) -> DataFrame:
-    """Join each request to the first ``depth`` rows of the list with its ``key``, and a few more.
+    """Join each request to the first ``depth`` rows of the list with its key, and a few more.
 
     The work is in proportion to the depths, however long a list is and however often it is asked
-    for. The rows of a list come with a ``position`` that rises in their ``order``.
+    for. The rows of a list come with a ``position`` that rises in their ``order``. Without key
+    columns there is a single list.
     """
-    ranked = with_position(lists, [key, *order])
-    extents = ranked.groupBy(key).agg(
-        F.min("position").alias("top"), F.max("position").alias("end")
+    keys = as_list(on)
+    ranked = with_position(lists, [*keys, *order])
+    # Page numbers are generated in runs, so that even the deepest request makes no large array.
+    runs = f"sequence(top div {PAGE_ROWS}, last_page, {PAGES_PER_RUN})"
+    pages = f"sequence(run, least(run + {PAGES_PER_RUN} - 1, last_page))"
+    wanted = (
+        _with_extent(requests, ranked, keys)
+        .withColumn("last_page", F.expr(f"least(top + depth, end) div {PAGE_ROWS}"))
+        .selectExpr("*", f"explode({runs}) AS run")
+        .select(*requests.columns, F.expr(f"explode({pages}) AS page"))
     )
-    pages = F.expr(f"sequence(top div {PAGE_ROWS}, least(top + depth, end) div {PAGE_ROWS})")
-    wanted = lookup(requests, extents, key).withColumn("page", F.explode(pages))
     paged = ranked.withColumn("page", F.expr(f"position div {PAGE_ROWS}"))
-    return lookup(wanted, paged, [key, "page"]).drop("top", "end", "page")
+    return lookup(wanted, paged, [*keys, "page"]).drop("page")

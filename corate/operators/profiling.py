@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.config import BOOKS, DEFAULT, SimilarityConfig
-from corate.functions.scalars import utc_day
+from corate.functions.scalars import micros, utc_day
 from corate.functions.text import contains_ignoring_ascii_case
 from corate.operators.extraction import RATING_FORMATS, MessageFormat
-from corate.operators.ordering import top_k
+from corate.operators.ordering import top_k_overall
 from corate.operators.similarity import (
     audience_similarities,
     keep_items,
@@ -55,6 +56,22 @@ def extraction_misses(
     )
 
 
+def arrival_delays(log: DataFrame, event_id: str, happened_at: str) -> DataFrame:
+    """A histogram of how long a log's events took to be received, and how often they came again.
+
+    Returns:
+        ``delay_hours``, the delay rounded up to 0 or a power of two, with its distinct ``events``
+        and their ``copies``.
+    """
+    hours = (F.unix_micros("received_at") - F.unix_micros(happened_at)) / micros(timedelta(hours=1))
+    doublings = F.length(F.bin(F.ceil(hours) - 1))
+    rounded = F.when(hours <= 0, 0).when(hours <= 1, 1).otherwise(F.pow(2, doublings))
+    events = log.groupBy(event_id, rounded.cast("bigint").alias("delay_hours")).count()
+    return events.groupBy("delay_hours").agg(
+        F.count("*").alias("events"), F.sum(F.col("count") - 1).alias("copies")
+    )
+
+
 def item_profiles(
     log: DataFrame, config: SimilarityConfig = DEFAULT, scale: tuple[float, float] = (1.0, 5.0)
 ) -> DataFrame:
@@ -99,7 +116,7 @@ def heaviest_users(ratings: DataFrame, config: SimilarityConfig = BOOKS, k: int
     )
     share = F.col("rating_pairs") / users.select(F.sum("rating_pairs")).scalar()
     order = [F.desc("rating_pairs"), "user_id"]
-    return top_k(users.orderBy(*order).limit(k), [], order, k).withColumn("share", share)
+    return top_k_overall(users, order, k).withColumn("share", share)
 
 
 def _each_of(choices: Mapping[str, Sequence[int]]) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corate.config import SimilarityConfig
 from corate.operators.ordering import best_first, list_heads, top_k
 from corate.operators.ranking import both_directions, scored_by, top_neighbors
+from corate.operators.similarity import rater_counts
 from corate.operators.skew import JoinLoad, lookup, tiled_join
 from corate.operators.variants import cross_similarities
 from corate.storage.scratch import materialize
@@ -129,6 +130,14 @@ def after_last_item(ratings: DataFrame, similarities: DataFrame, k: int = 5) ->
     return top_k(unseen, "user_id", ["position"], k).drop("position")
 
 
+def most_popular_unseen(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """For each user, the ``k`` most rated items that are new to them: the lists to beat."""
+    requests = ratings.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
+    charts = list_heads(requests, rater_counts(ratings), [], [F.desc("num_raters"), "item"])
+    unseen = charts.join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")
+    return top_k(unseen, "user_id", ["position"], k).select("user_id", "rank", "item", "num_raters")
+
+
 def for_groups(audiences: DataFrame, config: SimilarityConfig, k: int = 10) -> DataFrame:
     """For every group of items, such as an artist's songs, the ``k`` best items from outside it.
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.catalog import genre_set
-from corate.operators.graph import connected_components
-from corate.operators.ordering import best_first, top_k
+from corate.operators.ordering import best_first, top_k, with_group_position
 from corate.operators.pairing import attach_to_both
-from corate.operators.ranking import both_directions, neighbor_links
+from corate.operators.ranking import both_directions
 from corate.operators.skew import lookup
-from corate.storage.scratch import materialize
+from corate.storage.scratch import converge, materialize, materialize_counted
 
 ROOT = "all"
 
@@ -20,14 +21,30 @@ def _node_id(kind: str, key: Column | str) -> Column:
     return F.concat(F.lit(f"{kind}:"), key)
 
 
+def _follow_pointers(pointers: DataFrame) -> DataFrame:
+    """Replace each ``label`` by the one three pointers on, and tell whether the last led on."""
+    onward = pointers.selectExpr("item AS label", "label AS next_label")
+    for _ in range(3):
+        pointers = lookup(pointers, onward, "label").selectExpr(
+            "item", "items", "next_label AS label", "next_label != label AS has_moved"
+        )
+    return pointers
+
+
 def _join_nearest(ties: DataFrame) -> DataFrame:
     """The new group (``label``) of each group (``item``), and the ``items`` in that new group.
 
-    ``ties`` are pairs of groups with their numbers of items and their ``total`` similarity.
+    ``ties`` are pairs of groups with their numbers of items and their ``total`` similarity. Each
+    group points to its nearest. As nearness is mutual, every chain of pointers ends at two groups
+    that point to each other, and the smaller of these gives the chain its label.
     """
-    directed = both_directions(ties).withColumn("similarity", F.expr("total / items2"))
-    choices = materialize(top_k(directed, "item", [best_first("similarity"), "item2"], 1))
-    members = connected_components(neighbor_links(choices)).join(choices, "item")
+    directed = both_directions(ties.withColumn("similarity", F.expr("total / items / items2")))
+    choices = materialize(top_k(directed, "item", [best_first(F.ln("similarity")), "item2"], 1))
+    answers = choices.selectExpr("item AS item2", "item2 AS answer")
+    label = "IF(answer = item, least(item, item2), item2) AS label"
+    answered = lookup(choices, answers, "item2")
+    pointers = answered.selectExpr("item", "items", label, "true AS has_moved")
+    members = converge(pointers, _follow_pointers, lambda rows: rows.where("has_moved").isEmpty())
     sizes = members.groupBy("label").agg(F.sum("items").alias("items"))
     return lookup(members.select("item", "label"), sizes, "label")
 
@@ -46,17 +63,20 @@ def merge_levels(links: DataFrame) -> list[DataFrame]:
     This is affinity clustering (Bateni et al., 2017) with average linkage. The number of linked
     groups at least halves from one level to the next.
 
+    Args:
+        links: Pairs of items with a positive ``similarity``.
+
     Returns:
         For each level from the bottom up, the new group (``label``) of each older one (``item``).
         A group goes by its smallest item.
     """
-    sizes = "1L AS items", "1L AS items2"
-    ties = materialize(links.selectExpr("item", "item2", "similarity AS total", *sizes))
+    singles = "similarity AS total", "1L AS items", "1L AS items2"
+    ties, count = materialize_counted(links.selectExpr("item", "item2", *singles))
     levels = []
-    while not ties.isEmpty():
+    while count:
         level = materialize(_join_nearest(ties))
         levels.append(level.drop("items"))
-        ties = materialize(_ties_between_groups(ties, level))
+        ties, count = materialize_counted(_ties_between_groups(ties, level))
     return levels
 
 
@@ -75,24 +95,43 @@ def _paths(items: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return climbed.select(*items.columns, path.alias("path"))
 
 
-def build_taxonomy(links: DataFrame, counts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per node of a tree whose leaves are all rated and all catalog items.
+def _nodes_above(paths: DataFrame) -> DataFrame:
+    """One row for each item and each ``node_id`` on its path, with ``depth`` and ``parent_id``."""
+    nodes = paths.select("*", F.posexplode("path").alias("depth", "node_id"))
+    return nodes.withColumn("parent_id", F.get("path", F.col("depth") - 1))
 
-    Items without any link are shelved under the root by their first genre.
 
-    Returns:
-        ``node_id``, ``parent_id``, ``depth`` below the root, the ``item`` of a leaf, the number of
-        ``items`` below, the most common ``genre`` there, and the most rated title as ``label``.
+def _paginate(paths: DataFrame, max_children: int) -> DataFrame:
+    """Put pages, and pages of pages, between a node and its children if it has too many.
+
+    The children with the most raters come first.
     """
-    items = catalog.join(counts, "item", "full").fillna({"num_raters": 0})
-    below = materialize(_paths(items, merge_levels(links))).select(
-        "*", F.posexplode("path").alias("depth", "node_id")
-    )
+    steps = _nodes_above(paths)
+    children = steps.groupBy(F.coalesce("parent_id", F.lit("")).alias("parent_id"), "node_id")
+    weighed = children.agg(F.sum("num_raters").alias("num_raters"))
+    placed = with_group_position(weighed, "parent_id", [F.desc("num_raters"), "node_id"])
+
+    heights = range(int(math.log(2**60, max_children)), 0, -1)
+    spans = F.lit([max_children**height for height in heights])
+    needed = F.filter(spans, lambda span: span < F.col("group_rows"))
+
+    def page_id(span: Column) -> Column:
+        first = F.col("position") - F.col("position") % span + 1
+        return F.format_string("page:%d-%d of %s", first, first + span - 1, "parent_id")
+
+    route = F.array_append(F.transform(needed, page_id), F.col("node_id"))
+    routes = placed.select("node_id", route.alias("route"))
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "route")))["route"]
+    routed = lookup(steps, routes, "node_id").groupBy("item").agg(F.flatten(in_order).alias("path"))
+    return paths.drop("path").join(routed, "item")
+
+
+def _describe_nodes(paths: DataFrame) -> DataFrame:
+    below = _nodes_above(paths)
+    is_leaf = F.col("depth") == F.size("path") - 1
     fame = F.when(F.col("title").isNotNull(), F.struct(-F.col("num_raters"), "item"))
-    nodes = below.groupBy(
-        "node_id", F.get("path", F.col("depth") - 1).alias("parent_id"), "depth"
-    ).agg(
-        F.max(F.when(F.col("depth") == F.size("path") - 1, F.col("item"))).alias("item"),
+    nodes = below.groupBy("node_id", "parent_id", "depth").agg(
+        F.max(F.when(is_leaf, F.col("item"))).alias("item"),
         F.count("*").alias("items"),
         F.min_by("title", fame).alias("label"),
     )
@@ -100,3 +139,22 @@ def build_taxonomy(links: DataFrame, counts: DataFrame, catalog: DataFrame) -> D
     genres = top_k(tally.count(), "node_id", [F.desc("count"), "genre"], 1)
     described = nodes.join(genres, "node_id", "left")
     return described.select("node_id", "parent_id", "depth", "item", "items", "genre", "label")
+
+
+def build_taxonomy(
+    links: DataFrame, counts: DataFrame, catalog: DataFrame, max_children: int = 25
+) -> DataFrame:
+    """One row per node of a tree whose leaves are all rated and all catalog items.
+
+    Items without any link are shelved under the root by their first genre. No node has more than
+    ``max_children`` children, so that each fits on a screen.
+
+    Returns:
+        ``node_id``, ``parent_id``, ``depth`` below the root, the ``item`` of a leaf, the number of
+        ``items`` below, the most common ``genre`` there, and the most rated title as ``label``.
+    """
+    if max_children < 2:
+        raise ValueError("max_children must be at least 2")
+    items = catalog.join(counts, "item", "full").fillna({"num_raters": 0})
+    paths = materialize(_paths(items, merge_levels(links)))
+    return _describe_nodes(materialize(_paginate(paths, max_children)))

@@ -14,20 +14,32 @@ from corate.storage.tables import publish
 
 
 def approx_jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Story pairs whose readers overlap strongly, however popular they are."""
+    """Story pairs whose readers overlap strongly, however popular they are.
+
+    MinHash proposes the pairs among stories with 5 or more readers. Those with a Jaccard of at
+    least 0.3 are returned, and a few near that bound may be missed.
+    """
     found = approximate.jaccard_pairs(inputs.story_readers(spark, data_dir))
     scored = found.selectExpr("item", "item2", "jaccard_similarity AS jaccard_estimate")
     return scored.withColumnsRenamed(inputs.STORY_PAIR)
 
 
 def approx_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shop item pairs with a high whole-vector cosine, bestsellers included."""
+    """Shop item pairs with a high whole-vector cosine, bestsellers included.
+
+    A sample of the ratings proposes the pairs. Those with a cosine of at least 0.3 are returned,
+    and a few near that bound may be missed.
+    """
     found = approximate.cosine_pairs(inputs.shop_ratings(spark, data_dir))
     return found.toDF("item_id", "item_id2", "cosine_estimate")
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Look-alike readers, without pairing everybody who has read a hot story."""
+    """Look-alike readers, without pairing everybody who has read a hot story.
+
+    Readers of 5 or more stories get up to ``k`` neighbors. A listed Jaccard is exact, but a
+    slightly better neighbor may exist.
+    """
     found = approximate.nearest_users(inputs.story_readers(spark, data_dir), k)
     lists = found.select("item", "item2", "rank", "jaccard_similarity")
     return lists.withColumnsRenamed(inputs.USER_AND_NEIGHBOR)
@@ -36,7 +48,11 @@ def approx_similar_users(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 def approx_story_audiences(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a reader sketch per story and day, and count each week's readers from those alone."""
+    """Store a reader sketch per story and day, and count each week's readers from those alone.
+
+    Daily counts cannot be added up, because readers return, but sketches can be merged for any
+    period. Weeks start on Monday.
+    """
     daily = sketches.daily_audience_sketches(inputs.story_visits(spark, data_dir))
     stored = publish(daily, inputs.output_folder(spark, output))
     weekly = sketches.audience_estimates(stored, monday_of(F.col("day")))
@@ -44,21 +60,33 @@ def approx_story_audiences(
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    """How far the readers of the most visited stories overlap."""
+    """How far the readers of the most visited stories overlap.
+
+    The exact jobs leave these stories out as too popular. One row for every two of them, estimated
+    from a sketch of each audience.
+    """
     pairs = sketches.top_item_overlaps(inputs.story_visits(spark, data_dir), k)
     estimates = ("union_estimate", "size_estimate", "jaccard_estimate")
     return pairs.toDF("story_id", "story_id2", *estimates)
 
 
 def approx_threshold_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of the ratings per book and per user, as a first guide to thresholds."""
+    """Quantiles of the ratings per book and per user, as a first guide to thresholds.
+
+    One row per ``subject``, ``item`` or ``user``, and ``percent``. It takes one pass and forms no
+    pair.
+    """
     return sketches.count_quantiles(inputs.book_ratings(spark, data_dir))
 
 
 def capped_user_similarities(
     spark: SparkSession, data_dir: str, items_per_user: int = 100
 ) -> DataFrame:
-    """Shop similarities to which a very active user adds only a random sample of their items."""
+    """Shop similarities to which a very active user adds only a random sample of their items.
+
+    That bounds both the cost and the influence of any one account. Rater counts are still of all
+    ratings, and pairs without such a user are exact.
+    """
     scored = sampled_similarities(inputs.shop_ratings(spark, data_dir), SHOP, items_per_user)
     columns = ("item", "item2", "size", "regularized_correlation", "num_raters", "num_raters2")
     return scored.select(*columns).withColumnsRenamed(inputs.ITEM_PAIR)

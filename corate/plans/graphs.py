@@ -23,19 +23,31 @@ def _story_links(spark: SparkSession, data_dir: str, min_similarity: float = 0.0
 def similarity_components(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.2
 ) -> DataFrame:
-    """Families of stories that chains of strong similarity connect."""
+    """Families of stories that chains of strong similarity connect.
+
+    One row per story with a link of at least ``min_similarity``. A family goes by its smallest
+    story.
+    """
     families = graph.connected_components(_story_links(spark, data_dir, min_similarity))
     return graph.with_group_size(families).toDF("story_id", "component_id", "component_size")
 
 
 def min_plus_product(spark: SparkSession, data_dir: str, min_similarity: float = 0.1) -> DataFrame:
-    """How close two stories are through a third, even without a reader in common."""
+    """How close two stories are through a third, even without a reader in common.
+
+    A link's length is 1 minus its Jaccard, and squaring that matrix in min-plus algebra gives the
+    shortest ``distance`` over exactly two links.
+    """
     pairs = graph.two_step_distances(_story_links(spark, data_dir, min_similarity))
     return pairs.withColumnsRenamed(inputs.STORY_PAIR)
 
 
 def min_plus_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie every linked story to the nearest of the most-read hundredth."""
+    """Tie every linked story to the nearest of the most-read hundredth.
+
+    That files niche stories under a well-known one. A link's length is 1 minus its Jaccard;
+    ``distance`` and ``hub_id`` are null where no path leads to a hub.
+    """
     links = materialize(_story_links(spark, data_dir))
     stories = both_directions(links).select("item", "num_raters").distinct()
     routes = graph.nearest_hubs(links, graph.most_popular(stories, one_in=100))
@@ -43,7 +55,11 @@ def min_plus_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_from_item(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
-    """How close every story is to one, by default the most read, through chains of readers."""
+    """How close every story is to one, by default the most read, through chains of readers.
+
+    ``score`` is the chance of being at a story after ten steps of a random walk that keeps
+    returning to the ``seed``. It ranks even stories that share no reader with it.
+    """
     readers = inputs.story_readers(spark, data_dir)
     if seed is None:
         seed = most_rated(rater_counts(readers))
@@ -51,20 +67,32 @@ def walk_from_item(spark: SparkSession, data_dir: str, seed: int | None = None)
 
 
 def item_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop items at which people end up when they keep following recommendations."""
+    """The shop items at which people end up when they keep following recommendations.
+
+    One row per item that has neighbors. The scores add up to 1, and a few high ones mean that the
+    lists funnel everybody to the same items.
+    """
     neighbors = inputs.shop_neighbors(inputs.shop_ratings(spark, data_dir))
     return graph.pagerank(neighbors).withColumnsRenamed(inputs.ITEM_PAIR)
 
 
 def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shelves of shop items that mostly recommend each other."""
+    """Shelves of shop items that mostly recommend each other.
+
+    They are found by ten steps of label propagation over the neighbor lists. Unlike connected
+    components, one stray link does not merge two shelves.
+    """
     links = neighbor_links(inputs.shop_neighbors(inputs.shop_ratings(spark, data_dir)))
     shelves = graph.with_group_size(graph.propagate_labels(links))
     return shelves.toDF("item_id", "community_id", "community_size")
 
 
 def item_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A tree over all shop items, from small groups of close neighbors up to broad tastes."""
+    """A tree over all shop items, from small groups of close neighbors up to broad tastes.
+
+    One row per node, with its parent, its size, its main genre and a title to label it with. See
+    ``build_taxonomy`` for the columns.
+    """
     ratings = inputs.shop_ratings(spark, data_dir)
     links = neighbor_links(inputs.shop_neighbors(ratings))
     tree = build_taxonomy(links, rater_counts(ratings), inputs.catalog(spark, data_dir))
@@ -74,6 +102,9 @@ def item_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_dense_core(
     spark: SparkSession, data_dir: str, min_items: int = 10, min_raters: int = 10
 ) -> DataFrame:
-    """The shop's ratings among active users and well-rated items, where scores are reliable."""
+    """The shop's ratings among active users and well-rated items, where scores are reliable.
+
+    Both minimums hold within the result itself, which filtering once by each would not achieve.
+    """
     ratings = inputs.shop_ratings(spark, data_dir).select("user_id", "item", "rating")
     return dense_core(ratings, min_items, min_raters).withColumnsRenamed(inputs.ITEM_PAIR)

@@ -13,7 +13,11 @@ from corate.sources.warehouse import load_table
 
 
 def rating_files_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the movie and book exports, and account for every line: loaded, or why it was not."""
+    """Load the movie and book exports, and account for every line: loaded, or why it was not.
+
+    Good lines go to a typed table and the others to a quarantine. The result has one row per
+    ``source`` and ``line_id``, with its ``status`` and, if that is ``ok``, its rating.
+    """
     root = inputs.output_folder(spark, output)
     folders = {}
     for source in ("movie", "book"):
@@ -29,7 +33,11 @@ def rating_files_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def scraped_messages_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Turn the crawl's JSON lines into a message table with the last version of each message."""
+    """Turn the crawl's JSON lines into a message table with the last version of each message.
+
+    The crawl fetches some messages twice and also holds cut-off lines and service notices, which go
+    to a quarantine. The table can be fed to any job that reads messages.
+    """
     lines = load_table(spark, data_dir, "scraped_message_lines")
     return ingest.ingest_scraped_messages(lines, inputs.output_folder(spark, output)).accepted
 
@@ -37,7 +45,11 @@ def scraped_messages_ingest(
 def message_ratings_extract(
     spark: SparkSession, data_dir: str, output: str | None = None, month: str | None = None
 ) -> DataFrame:
-    """Store all ratings found in messages, each with its message. ``month`` redoes just one."""
+    """Store all ratings found in messages, each with its message. ``month`` redoes just one.
+
+    Matching patterns is the costly part of the message jobs, and this table lets others skip it. It
+    has one row per ``message_id`` and ``kind``: ``song``, ``checkin`` or ``review``.
+    """
     messages = load_table(spark, data_dir, "messages")
     months = None if month is None else [month]
     return ingest.store_message_ratings(messages, inputs.output_folder(spark, output), months)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corate.config import SHOP
+from corate.operators.extraction import SONG, extract_groups
 from corate.operators.prediction import Split, hold_out_last
 from corate.operators.ranking import top_neighbors
 from corate.operators.similarity import audience_similarities, entry_similarities
@@ -82,3 +84,10 @@ def movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The author and text of all messages, repeats included."""
     return as_messages(load_table(spark, data_dir, "messages"))
+
+
+def song_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``user_id``, ``song``, ``artist`` and ``stars`` of the song ratings in the messages."""
+    found = extract_groups(messages(spark, data_dir), SONG, {"title": 1, "artist": 2, "stars": 3})
+    named = found.withColumn("song", F.concat_ws(SONG.separator, "title", "artist")).drop("title")
+    return named.where(F.col("user_id").isNotNull() & ~F.col("song").contains("\t"))

@@ -46,20 +46,20 @@ _SHOP_SPLIT = f"""
 SHOP_TRAINING = f"SELECT * FROM ({_SHOP_SPLIT}) WHERE NOT is_last"
 SHOP_HELD_OUT = f"SELECT * FROM ({_SHOP_SPLIT}) WHERE is_last"
 
+RATING_EVENTS = f"""
+    SELECT user_id, item, rating, rated_at AS updated_at, 0 AS priority, rating_id AS id,
+        'set' AS kind
+    FROM ({USABLE_RATINGS})
+    UNION ALL
+    SELECT user_id, item_id, rating, changed_at, 1, change_id, change_kind
+    FROM rating_changes
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL
+        AND (change_kind = 'delete' OR (change_kind = 'set' AND isfinite(rating)))"""
+
 CHANGED_RATINGS = f"""
-    SELECT user_id, item, rating, updated_at FROM (
-        SELECT * FROM (
-            SELECT user_id, item, rating, rated_at AS updated_at, 0 AS priority, rating_id AS id,
-                'set' AS kind
-            FROM ({SHOP_RATINGS})
-            UNION ALL
-            SELECT user_id, item_id, rating, changed_at, 1, change_id, change_kind
-            FROM rating_changes
-            WHERE user_id IS NOT NULL AND item_id IS NOT NULL
-                AND (change_kind = 'delete' OR (change_kind = 'set' AND isfinite(rating))))
-        QUALIFY row_number() OVER (
-            PARTITION BY user_id, item ORDER BY updated_at DESC, priority DESC, id DESC) = 1)
-    WHERE kind = 'set'"""
+    SELECT user_id, item, rating, updated_at FROM ({RATING_EVENTS})
+    QUALIFY kind = 'set' AND row_number() OVER (
+        PARTITION BY user_id, item ORDER BY updated_at DESC, priority DESC, id DESC) = 1"""
 
 ITEM_GENRES = """
     SELECT item, genre, 1 / count(*) OVER (PARTITION BY item) AS share

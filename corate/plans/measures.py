@@ -9,30 +9,58 @@ from corate.operators import variants
 from corate.operators.cleaning import merge_title_spellings
 from corate.operators.similarity import entry_similarities
 from corate.plans import inputs
-from corate.sources.ratings import one_rating_per_item
+from corate.sources.ratings import as_ratings, one_rating_per_item
 
 MERGED_MOVIES = SimilarityConfig(min_raters=2, max_raters=1000, min_intersection=2)
+ARTISTS = SimilarityConfig(min_raters=2, max_raters=None, min_intersection=5)
 
 
 def full_vector_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cosine over the shop items' whole vectors, so that raters of only one item count against."""
+    """Cosine over the shop items' whole vectors, so that raters of only one item count against.
+
+    The standard cosine sees only common raters and is close to 1 for almost any two items. This one
+    takes a missing rating as 0.
+    """
     scored = variants.full_vector_cosine(inputs.shop_ratings(spark, data_dir))
     return scored.withColumnsRenamed(inputs.ITEM_PAIR)
 
 
 def adjusted_cosine_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similar shop items once each user's habit of rating high or low is removed."""
+    """Similar shop items once each user's habit of rating high or low is removed.
+
+    Otherwise a few people who give everything five stars make all their items look alike. The
+    score, ``adjusted_cosine``, is null where nothing is left after centering.
+    """
     scored = variants.adjusted_cosine(inputs.shop_ratings(spark, data_dir))
     return scored.withColumnsRenamed(inputs.ITEM_PAIR)
 
 
 def rank_correlation_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spearman correlation between shop items."""
+    """Spearman correlation between shop items.
+
+    It assumes nothing about the distances between stars, so a stray 10 or -1 weighs no more than a
+    5 or a 1. Ranks are taken among each pair's common raters.
+    """
     scored = variants.rank_correlation(inputs.shop_ratings(spark, data_dir))
     return scored.withColumnsRenamed(inputs.ITEM_PAIR)
 
 
 def merged_title_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similar movies once the spellings of a title are one. A user's highest rating counts."""
+    """Similar movies once the spellings of a title are one. A user's highest rating counts.
+
+    Case, spacing and Unicode form would otherwise split a movie's raters over several items. The
+    result has the nine similarity columns, with titles in their normal form.
+    """
     merged = merge_title_spellings(inputs.movie_ratings(spark, data_dir))
     return entry_similarities(one_rating_per_item(merged, "max"), MERGED_MOVIES)
+
+
+def artist_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similar artists, for where the ratings of single songs are too sparse.
+
+    A user's rating of an artist is the mean of all the stars that they posted for the artist's
+    songs. The four scores are given for every two artists with 5 common listeners.
+    """
+    ratings = as_ratings(inputs.song_posts(spark, data_dir), item="artist", rating="stars")
+    scored = entry_similarities(one_rating_per_item(ratings, "avg"), ARTISTS)
+    return scored.withColumnsRenamed({"item": "artist", "item2": "artist2"})

@@ -44,3 +44,11 @@ _MERGED_MOVIES = f"""
     WHERE title != '' GROUP BY user_id, title"""
 
 MERGED_TITLE_SIMILARITIES = sql.similarities(_MERGED_MOVIES, 2, 1000, 2)
+
+_ARTIST_RATINGS = f"""
+    SELECT user_id, artist AS item, avg(rating) AS rating
+    FROM ({sql.SONG_POSTS}) GROUP BY user_id, artist"""
+
+ARTIST_SIMILARITIES = f"""
+    SELECT * RENAME (item AS artist, item2 AS artist2)
+    FROM ({sql.similarities(_ARTIST_RATINGS, 2, None, 5)})"""

@@ -1,4 +1,8 @@
-"""Similarity without stars: which stories, parts, tags and venues attract the same people."""
+"""Similarity without stars: which stories, parts, tags and venues attract the same people.
+
+Unless a query says otherwise, the thresholds are those of ``config.IMPLICIT``, and a pair comes
+with its common people as ``size``, the people of each side, and its ``jaccard_similarity``.
+"""
 
 from __future__ import annotations
 
@@ -17,25 +21,41 @@ from corate.storage.scratch import materialize
 
 
 def story_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stories that the same people read."""
+    """Stories that the same people read.
+
+    A reader counts once per story. One row per pair with 2 or more common readers, among the
+    stories that have 2 to 1,000.
+    """
     return inputs.story_pairs(spark, data_dir).withColumnsRenamed(inputs.STORY_PAIR)
 
 
 def session_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stories that are read in the same sitting, which a pause of over half an hour ends."""
+    """Stories that are read in the same sitting, which a pause of over half an hour ends.
+
+    A sitting takes the place of the reader, also in the counts. That links stories on one topic,
+    rather than all the interests that a person has over weeks.
+    """
     sittings = sequences.session_audiences(inputs.story_visits(spark, data_dir))
     return audience_similarities(sittings).withColumnsRenamed(inputs.STORY_PAIR)
 
 
 def time_decayed_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stories that the same people read lately: a visit loses half its weight every week."""
+    """Stories that the same people read lately: a visit loses half its weight every week.
+
+    Each reader counts with their last visit to a story. ``decayed_overlap`` is the dot product of
+    two stories' weights, and ``decayed_cosine`` their cosine over all readers.
+    """
     weights = variants.recency_weights(as_visits(load_table(spark, data_dir, "story_visits")))
     scored = variants.full_vector_cosine(weights, IMPLICIT)
     return scored.toDF("story_id", "story_id2", "size", "decayed_overlap", "decayed_cosine")
 
 
 def story_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules "readers of this also read that", with confidence, lift and significance."""
+    """Rules "readers of this also read that", with confidence, lift and significance.
+
+    Each pair with 5 common readers gives a rule in both directions. The front-page stories stay in,
+    because ``lift`` and ``log_likelihood_ratio`` already allow for popularity.
+    """
     rules = variants.association_rules(inputs.story_readers(spark, data_dir))
     return rules.withColumnsRenamed(inputs.STORY_PAIR)
 
@@ -43,13 +63,21 @@ def story_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_story_sets(
     spark: SparkSession, data_dir: str, min_readers: int = 10, max_size: int = 4
 ) -> DataFrame:
-    """Bundles of stories that many people have read in full."""
+    """Bundles of stories that many people have read in full.
+
+    Where pairs suggest one link, these suggest a whole dossier. One row per bundle of 2 to
+    ``max_size`` stories, with its sorted ``story_ids`` and its ``readers``.
+    """
     bundles = itemsets.frequent_sets(inputs.story_readers(spark, data_dir), min_readers, max_size)
     return bundles.toDF("story_ids", "set_size", "readers")
 
 
 def purchase_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parts that the same customers buy, in one order or in several."""
+    """Parts that the same customers buy, in one order or in several.
+
+    It shows how tables without any rating are plugged in: having bought a part is the feedback, and
+    the amount is ignored.
+    """
     orders, lines = (load_table(spark, data_dir, name) for name in ("orders", "lineitem"))
     pairs = audience_similarities(purchases(orders, lines))
     return pairs.withColumnsRenamed({"item": "part_id", "item2": "part_id2"})
@@ -58,13 +86,21 @@ def purchase_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_similarities(
     spark: SparkSession, data_dir: str, message_format: MessageFormat = extraction.HASHTAG
 ) -> DataFrame:
-    """Hashtags that the same people use. Any other format makes a new source in the same way."""
+    """Hashtags that the same people use. Any other format makes a new source in the same way.
+
+    A message counts with its first tag, in lower case. One row per two tags with at least 2 common
+    users.
+    """
     used = audiences(extraction.extract_ratings(inputs.messages(spark, data_dir), [message_format]))
     return audience_similarities(used).withColumnsRenamed({"item": "tag", "item2": "tag2"})
 
 
 def city_location_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similar venues within every city. A chain's branches in two cities are two venues."""
+    """Similar venues within every city. A chain's branches in two cities are two venues.
+
+    All cities are done in one pass. One row per ``city`` and two of its venues with at least 2
+    common visitors.
+    """
     messages, groups = inputs.messages(spark, data_dir), {"venue": 1, "city": 2}
     checkins = extraction.extract_groups(messages, extraction.CHECKIN_ANYWHERE, groups)
     # A traveler counts as another user in each city, so no pair spans two of them.
@@ -77,7 +113,10 @@ def city_location_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_domain_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Songs and films that the same people post about, to recommend across media."""
+    """Songs and films that the same people post about, to recommend across media.
+
+    Only pairs of a ``song`` and a ``film`` are formed, and they are scored by Jaccard.
+    """
     formats = (extraction.SONG, extraction.REVIEW)
     found = extraction.extract_ratings(inputs.messages(spark, data_dir), formats)
     posted = materialize(found.drop("rating").distinct())

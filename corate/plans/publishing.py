@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corate.jobs.updates import PairSumStore, RatingStore, SimilarityStore
 from corate.operators import changes
 from corate.operators.catalog import titled_neighbor_lists
+from corate.operators.history import validity_periods
 from corate.operators.ordering import with_position
 from corate.operators.skew import lookup
 from corate.plans import inputs
@@ -19,7 +20,11 @@ from corate.storage.tables import publish
 def latest_rating_similarities(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the shop's similarities, in which only a user's last rating of an item counts."""
+    """Publish the shop's similarities, in which only a user's last rating of an item counts.
+
+    With one rating per user, ``size`` is a number of people and Jaccard lies between 0 and 1. Ids
+    stay numbers. Readers see the previous table until the new one is complete.
+    """
     scored = inputs.shop_similarities(spark, data_dir).withColumnsRenamed(inputs.ITEM_PAIR)
     return publish(scored, inputs.output_folder(spark, output))
 
@@ -27,7 +32,11 @@ def latest_rating_similarities(
 def neighbor_lists_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export a JSON record per catalog item, with its neighbors and their titles, for serving."""
+    """Export a JSON record per catalog item, with its neighbors and their titles, for serving.
+
+    A page can be rendered from one record without further lookups. Items without a title are never
+    recommended, and an item without neighbors gets empty lists.
+    """
     scored, catalog = inputs.shop_similarities(spark, data_dir), inputs.catalog(spark, data_dir)
     records = titled_neighbor_lists(scored, catalog).withColumnsRenamed(inputs.ITEM_PAIR)
     return publish(records, inputs.output_folder(spark, output), "json")
@@ -36,15 +45,35 @@ def neighbor_lists_export(
 def rating_changes_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the shop's current ratings and merge the feed of edits and withdrawals into them."""
+    """Store the shop's current ratings and merge the feed of edits and withdrawals into them.
+
+    The newest event for a user and item wins, whatever the order of arrival, and invalid changes go
+    to a quarantine. The result is every rating that stands, with its ``updated_at``.
+    """
     store = RatingStore(spark, inputs.output_folder(spark, output))
     store.seed(load_table(spark, data_dir, "ratings"))
     store.merge_feed(load_table(spark, data_dir, "rating_changes"))
     return store.ratings().withColumnsRenamed(inputs.ITEM_PAIR)
 
 
+def rating_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish every rating that ever stood in the shop, with the period in which it did.
+
+    The current table forgets edits and withdrawals. From this one, ``ratings_as_of`` gives the
+    ratings of any past day, to reproduce an old list or to test on without leaks.
+    """
+    logged = changes.log_events(load_table(spark, data_dir, "ratings"))
+    fed = changes.change_events(load_table(spark, data_dir, "rating_changes"))
+    periods = validity_periods(logged.union(fed)).withColumnsRenamed(inputs.ITEM_PAIR)
+    return publish(periods, inputs.output_folder(spark, output))
+
+
 def similarity_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The pairs whose similarity the feed creates, removes or moves. They are merged in, too."""
+    """The pairs whose similarity the feed creates, removes or moves. They are merged in, too.
+
+    Only the pairs of items with a changed rating are scored again. Each row names its ``change``
+    and has the old and the new size and similarity, null where there is none.
+    """
     store = SimilarityStore(spark, inputs.output_folder(spark, output))
     logged = changes.log_events(load_table(spark, data_dir, "ratings"))
     before = materialize(changes.newest_events(logged))
@@ -60,7 +89,11 @@ def similarity_changes(spark: SparkSession, data_dir: str, output: str | None =
 def pair_statistics_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Build up the stored pair sums of the movie exports, a batch of files at a time."""
+    """Build up the stored pair sums of the movie exports, a batch of files at a time.
+
+    A batch adds only the pairs that its own ratings take part in. The result equals
+    ``pair_statistics`` over all files, so any measure can be scored from it.
+    """
     lines = load_table(spark, data_dir, "movie_rating_lines")
     names = with_position(lines.select("file_name").distinct(), ["file_name"])
     batch_of_file = F.floor(F.col("position") * batches / max(names.count(), 1))

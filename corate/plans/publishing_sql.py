@@ -42,3 +42,10 @@ SIMILARITY_CHANGES = sql.with_tables(
 )
 
 PAIR_STATISTICS_MERGE = PAIR_STATISTICS
+
+RATING_HISTORY = f"""
+    SELECT user_id, item AS item_id, rating, updated_at AS valid_from,
+        lead(updated_at) OVER (
+            PARTITION BY user_id, item ORDER BY updated_at, priority, id) AS valid_to
+    FROM ({sql.RATING_EVENTS})
+    QUALIFY kind = 'set' AND valid_to IS DISTINCT FROM updated_at"""

@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corate.config import BOOKS, SONGS
 from corate.operators import ranking, recommend, similarity, variants
-from corate.operators.extraction import SONG, extract_groups
 from corate.plans import inputs
 from corate.storage.scratch import materialize
 
@@ -21,7 +19,11 @@ BOOK_MEASURES = {
 
 
 def top_pairs(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The best book pairs by raw and by regularized correlation, to see what shrinking does."""
+    """The best book pairs by raw and by regularized correlation, to see what shrinking does.
+
+    Raw correlation favors pairs with two or three co-ratings, which easily reach 1. Each
+    ``measure`` gets its own ``k`` rows, with the pair's ``rank``, ``score`` and ``size``.
+    """
     scored = similarity.item_similarities(inputs.book_ratings(spark, data_dir), BOOKS)
     measures = {name: name for name in ("correlation", "regularized_correlation")}
     best = ranking.top_pairs(scored, measures, k)
@@ -37,7 +39,8 @@ def similar_to_item(
 ) -> DataFrame:
     """The books most like one book, by default the most rated one within the popularity band.
 
-    Only that book's pairs are formed.
+    Only that book's pairs are formed. There is a ranked list of ``k`` neighbors for each measure,
+    by default for correlation, cosine and Jaccard.
     """
     ratings = inputs.book_ratings(spark, data_dir)
     counts = materialize(similarity.within_band(similarity.rater_counts(ratings), BOOKS))
@@ -52,20 +55,32 @@ def similar_to_item(
 def top_neighbors(
     spark: SparkSession, data_dir: str, measure: str = "regularized_correlation", k: int = 10
 ) -> DataFrame:
-    """For every shop item its most similar ones: "people who liked this also liked"."""
+    """For every shop item its most similar ones: "people who liked this also liked".
+
+    One row per ``item_id`` and ``rank``, with the ``neighbor_id``, the score and the counts behind
+    it. An item with few partners may list some with a negative score.
+    """
     lists = ranking.top_neighbors(inputs.shop_similarities(spark, data_dir), measure, k)
     columns = ("item", "rank", "item2", "similarity", "size", "num_raters", "num_raters2")
     return lists.select(*columns).withColumnsRenamed(inputs.ITEM_AND_NEIGHBOR)
 
 
 def diversified_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Neighbors that resemble the item but not each other, so that no series fills a list."""
+    """Neighbors that resemble the item but not each other, so that no series fills a list.
+
+    They are picked one by one from the item's twenty nearest. ``rank`` is the order of the picks,
+    and ``similarity`` the plain regularized correlation with the item.
+    """
     picks = recommend.diversify(inputs.shop_similarities(spark, data_dir), k)
     return picks.withColumnsRenamed(inputs.ITEM_AND_NEIGHBOR)
 
 
 def user_similarities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """For every user of the shop, the users who rate most alike."""
+    """For every user of the shop, the users who rate most alike.
+
+    This is the item job with the roles swapped. Items with over 1,000 raters are ignored, two users
+    need 5 other items in common, and only positive scores are listed.
+    """
     scored = variants.user_similarities(inputs.shop_ratings(spark, data_dir))
     peers = ranking.top_neighbors(scored, k=k, positive_only=True)
     lists = peers.select("item", "rank", "item2", "similarity", "size")
@@ -73,10 +88,12 @@ def user_similarities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 
 def songs_for_artist(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """For every artist, the songs by others whose listeners overlap most with the artist's."""
-    found = extract_groups(inputs.messages(spark, data_dir), SONG, {"title": 1, "artist": 2})
-    song = F.concat_ws(SONG.separator, "title", "artist")
-    heard = found.where(F.col("user_id").isNotNull() & ~song.contains("\t"))
-    listens = heard.select("user_id", F.col("artist").alias("group"), song.alias("item"))
+    """For every artist, the songs by others whose listeners overlap most with the artist's.
+
+    An artist's listeners are all who have rated any of their songs, which gives a list even where
+    single songs have too few. ``size`` counts the common listeners, at least 5.
+    """
+    posts = inputs.song_posts(spark, data_dir)
+    listens = posts.selectExpr("user_id", "artist AS `group`", "song AS item")
     best = recommend.for_groups(materialize(listens.distinct()), SONGS, k)
     return best.withColumnsRenamed({"group": "artist", "item": "song"})

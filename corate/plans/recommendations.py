@@ -1,4 +1,8 @@
-"""What to offer whom, and how they would rate it."""
+"""What to offer whom, and how they would rate it.
+
+The shop's similarities rest on each user's latest rating of an item, within the thresholds of
+``config.SHOP``. Its lists hold an item's ten best positive regularized correlations.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,11 @@ from corate.storage.tables import publish
 def user_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10
 ) -> DataFrame:
-    """Publish unseen shop items for every user, each with the rated item that explains it."""
+    """Publish unseen shop items for every user, each with the rated item that explains it.
+
+    Each rated item votes for its ten neighbors with rating times similarity. ``score`` is the sum
+    of the votes, and ``because_item_id`` cast the largest.
+    """
     ratings = inputs.shop_ratings(spark, data_dir)
     offers = recommend.from_item_neighbors(ratings, inputs.shop_neighbors(ratings), k).selectExpr(
         "user_id", "rank", "item AS item_id", "score", "because_item AS because_item_id"
@@ -26,7 +34,11 @@ def user_recommendations(
 
 
 def because_you_rated(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Unseen shop items that go with the one that each user rated last."""
+    """Unseen shop items that go with the one that each user rated last.
+
+    This is the row shown right after a rating. All positive neighbors of that item qualify, so a
+    user who has seen the nearest ones still gets a full list.
+    """
     ratings = inputs.shop_ratings(spark, data_dir, with_order=True)
     return recommend.after_last_item(ratings, entry_similarities(ratings, SHOP), k).selectExpr(
         "user_id", "rank", "last_item AS last_item_id", "item AS item_id", "similarity"
@@ -34,7 +46,11 @@ def because_you_rated(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 
 
 def user_based_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Unseen shop items for every user, from the people who rate most like them."""
+    """Unseen shop items for every user, from the people who rate most like them.
+
+    Each of a user's ten peers votes for their own items with rating times similarity. ``score`` is
+    the sum of the votes and ``peers`` their number.
+    """
     ratings = inputs.shop_ratings(spark, data_dir)
     peers = top_neighbors(variants.user_similarities(ratings, PEERS), positive_only=True)
     offers = recommend.from_peers(with_rater_counts(ratings, PEERS), peers, k)
@@ -42,7 +58,11 @@ def user_based_recommendations(spark: SparkSession, data_dir: str, k: int = 10)
 
 
 def story_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Unread stories for every reader, from visits alone."""
+    """Unread stories for every reader, from visits alone.
+
+    Each story read votes for its ten neighbors with their Jaccard. ``score`` is the sum of the
+    votes and ``sources`` their number.
+    """
     readers = inputs.story_readers(spark, data_dir)
     neighbors = top_neighbors(audience_similarities(readers), "jaccard_similarity")
     offers = recommend.from_item_neighbors(readers, neighbors, k)
@@ -50,7 +70,11 @@ def story_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def next_place_transitions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Where the visitors of each New York venue most often check in next, within a day."""
+    """Where the visitors of each New York venue most often check in next, within a day.
+
+    Unlike similarity, this has a direction. Places are ranked by the people who made the move
+    (``movers``), so one commuter cannot put their route on top.
+    """
     found = extract_ratings(load_table(spark, data_dir, "messages"), [CHECKIN])
     checkins = found.selectExpr("user_id", "item", "created_at AS at", "message_id AS event_id")
     routes = sequences.next_places(checkins.distinct(), k=k)
@@ -58,28 +82,44 @@ def next_place_transitions(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 
 
 def genre_top_rated(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The best items of each genre, as a fallback for users without a history."""
+    """The best items of each genre, as a fallback for users without a history.
+
+    ``score`` is the mean rating after ten virtual ratings of the overall mean are added, so that a
+    single five-star vote does not win.
+    """
     ratings, titles = inputs.shop_ratings(spark, data_dir), inputs.catalog(spark, data_dir)
     best = catalog.top_rated_by_genre(ratings, titles, k)
     return best.selectExpr("genre", "rank", "item AS item_id", "num_raters", "score")
 
 
 def cold_start_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Neighbors by genre for the items that have too few raters to get any by ratings."""
+    """Neighbors by genre for the items that have too few raters to get any by ratings.
+
+    Such an item is given the established items whose genres overlap most with its own, and among
+    equals the most rated ones.
+    """
     ratings, titles = inputs.shop_ratings(spark, data_dir), inputs.catalog(spark, data_dir)
     lists = catalog.cold_start_neighbors(ratings, titles, SHOP.min_raters, k)
     return lists.toDF("item_id", "rank", "neighbor_id", "genre_jaccard", "neighbor_raters")
 
 
 def genre_affinity_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's taste by genre: the user-by-item ratings times the item-by-genre shares."""
+    """Each user's taste by genre: the user-by-item ratings times the item-by-genre shares.
+
+    An item's rating is split evenly among its genres. One row per user and genre, with the sum as
+    ``affinity`` and the number of items as ``terms``.
+    """
     ratings = inputs.shop_ratings(spark, data_dir).select("user_id", "item", "rating")
     product = matrix.multiply(ratings, catalog.genre_shares(inputs.catalog(spark, data_dir)))
     return product.toDF("user_id", "genre", "terms", "affinity")
 
 
 def neighbor_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each active user's last rating from their earlier ratings of similar items."""
+    """Predict each active user's last rating from their earlier ratings of similar items.
+
+    That rating is held out and returned as ``actual``, so the error of the similarities can be
+    measured. ``neighbors`` counts the items behind each prediction.
+    """
     training, targets = inputs.shop_holdout(spark, data_dir)
     similarities = entry_similarities(training, SHOP)
     predicted = prediction.predict_from_neighbors(targets, training, similarities)
@@ -87,6 +127,10 @@ def neighbor_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def slope_one_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each active user's last rating from the usual differences between items."""
+    """Predict each active user's last rating from the usual differences between items.
+
+    Weighted Slope One has no threshold, and so is a yardstick for where overlaps are thin.
+    ``support`` counts the co-ratings behind each prediction of the held-out ``actual``.
+    """
     training, targets = inputs.shop_holdout(spark, data_dir)
     return prediction.predict_slope_one(targets, training).withColumnsRenamed(inputs.ITEM_PAIR)

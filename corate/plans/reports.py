@@ -1,21 +1,30 @@
-"""Reports on the data that goes in and on the lists that come out."""
+"""Reports on the data that goes in and on the lists that come out.
+
+The shop's similarities rest on each user's latest rating of an item, within the thresholds of
+``config.SHOP``. Its lists hold an item's ten best positive regularized correlations.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.config import SHOP
 from corate.functions.scalars import micros
-from corate.operators import cleaning, evaluation, profiling
+from corate.operators import changes, cleaning, evaluation, history, profiling, recommend
+from corate.operators.ordering import best_first, top_k_overall
 from corate.operators.prediction import hold_out_last
 from corate.operators.ranking import top_neighbors
 from corate.operators.similarity import entry_similarities
+from corate.operators.skew import lookup
 from corate.plans import inputs
 from corate.sources.ratings import latest_ratings
 from corate.sources.warehouse import load_table
+from corate.storage.scratch import materialize
 
 MEASURES = {
     "correlation": "correlation",
@@ -24,61 +33,188 @@ MEASURES = {
     "jaccard": "jaccard_similarity",
 }
 
+# Each event log, with the columns of an event's id and of the time at which it happened.
+EVENT_LOGS = {
+    "messages": ("message_id", "created_at"),
+    "ratings": ("rating_id", "rated_at"),
+    "rating_changes": ("change_id", "changed_at"),
+    "story_visits": ("visit_id", "visited_at"),
+}
+
+
+def _without_last(days: int, log: DataFrame) -> DataFrame:
+    """The rating log as it stood ``days`` before its end."""
+    rated_at = F.unix_micros("rated_at")
+    return log.where(rated_at <= log.select(F.max(rated_at)).scalar() - micros(timedelta(days)))
+
 
 def text_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of messages of each length."""
+    """The number of messages of each length.
+
+    Lengths are in Unicode code points. Every row counts, and missing texts have a null length.
+    """
     return profiling.text_lengths(inputs.messages(spark, data_dir))
 
 
 def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and format, the messages that look like ratings and those that the pattern misses."""
+    """Per day and format, the messages that look like ratings and those that the pattern misses.
+
+    The patterns fail silently when an app changes its wording, and this is where that shows.
+    ``candidates`` hold the format's keyword in any case, and are ``matched`` or ``missed``.
+    """
     return profiling.extraction_misses(load_table(spark, data_dir, "messages"))
 
 
 def item_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shop item: raters, repeats and odd ratings, and whether the default band keeps it."""
+    """Per shop item: raters, repeats and odd ratings, and whether the default band keeps it.
+
+    It explains why an item is missing from the similarities: its ``band`` is ``rare``, ``kept`` or
+    ``popular``. Rows without an item are reported under a null id.
+    """
     return profiling.item_profiles(load_table(spark, data_dir, "ratings"))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the events of each log arrive.
+
+    A guide to the lateness that the streams should allow. One row per ``log`` and ``delay_hours``,
+    a bound that doubles from row to row.
+    """
+    histograms = (
+        profiling.arrival_delays(load_table(spark, data_dir, log), *columns).select(
+            F.lit(log).alias("log"), "*"
+        )
+        for log, columns in EVENT_LOGS.items()
+    )
+    return reduce(DataFrame.union, histograms)
+
+
+def rating_bursts(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The most striking days on which a shop item had more raters than usual.
+
+    A campaign adds many like-minded raters at once and so distorts correlations. These ``k`` item
+    days are the ones to look at first. A ``surprise`` below about 15 can well be chance.
+    """
+    bursts = history.rating_bursts(changes.log_events(load_table(spark, data_dir, "ratings")))
+    ranked = top_k_overall(bursts, [best_first("surprise"), "item", "day"], k)
+    return ranked.withColumnsRenamed(inputs.ITEM_PAIR)
+
+
 def heavy_user_report(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The users who cause the most rating pairs in the book job."""
+    """The users who cause the most rating pairs in the book job.
+
+    The job's cost grows with the square of a user's ratings, so a handful of accounts can dominate
+    it. ``share`` is a user's part of all ``rating_pairs``.
+    """
     users = profiling.heaviest_users(inputs.book_ratings(spark, data_dir), k=k)
     return users.select("rank", "user_id", "rating_rows", "distinct_items", "rating_pairs", "share")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each choice of thresholds would cost and cover on the shop's ratings."""
+    """What each choice of thresholds would cost and cover on the shop's ratings.
+
+    One row per combination of the three thresholds. ``rating_pairs`` is the work, and ``pairs`` and
+    ``covered_items`` are what it buys.
+    """
     return profiling.sweep_thresholds(inputs.shop_ratings(spark, data_dir))
 
 
 def copied_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rings of accounts with identical ratings, which fake overlap and correlation."""
+    """Rings of accounts with identical ratings, which fake overlap and correlation.
+
+    One row per account that shares its whole profile of 5 or more items with another. The smallest
+    id among them is the ``group_id``.
+    """
     return cleaning.copied_profiles(inputs.shop_ratings(spark, data_dir))
 
 
+def copied_profile_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The similarities that copied accounts create or distort.
+
+    Each ring of identical accounts is reduced to one, and the pairs of its items are scored again.
+    A row shows a pair with the copies (old) and without them (new).
+    """
+    ratings = inputs.shop_ratings(spark, data_dir)
+    copies = cleaning.copied_profiles(ratings).where("user_id != group_id")
+    return changes.effect_of_removing(copies, ratings, SHOP).withColumnsRenamed(inputs.ITEM_PAIR)
+
+
+def prior_count_tuning(
+    spark: SparkSession, data_dir: str, choices: Sequence[float] = (0, 2, 5, 10, 25, 50, 100)
+) -> DataFrame:
+    """How many virtual co-ratings the regularized correlation should have on the shop's data.
+
+    Scores from the users with even ids are checked against those from the others, and the reverse.
+    One row per ``prior_count``; the lowest ``rmse`` is the best.
+    """
+    has_even_id = F.col("user_id").bitwiseAND(1) == 0
+    ratings = inputs.shop_ratings(spark, data_dir)
+    return evaluation.prior_count_errors(ratings, has_even_id, SHOP, choices)
+
+
+def recommendation_backtest(
+    spark: SparkSession, data_dir: str, days: int = 30, k: int = 10, liked_from: float = 4.0
+) -> DataFrame:
+    """Whether the offers of ``days`` ago would have met what users have liked since.
+
+    Lists are built from the log up to that day alone. One row per ``method``, ``neighbors`` or
+    ``popularity``, with its precision, recall and NDCG over the users known by then.
+    """
+    log = load_table(spark, data_dir, "ratings")
+    past = latest_ratings(_without_last(days, log))
+    likes = latest_ratings(log).where(F.col("rating") >= liked_from)
+    new_likes = likes.join(past, ["user_id", "item"], "left_anti")
+    known_users = past.select("user_id").distinct()
+    wanted = materialize(lookup(new_likes, known_users, "user_id", "left_semi"))
+    methods = {
+        "neighbors": recommend.from_item_neighbors(past, inputs.shop_neighbors(past), k),
+        "popularity": recommend.most_popular_unseen(past, k),
+    }
+    reports = (
+        evaluation.list_accuracy(offers, wanted, k).select(F.lit(method).alias("method"), "*")
+        for method, offers in methods.items()
+    )
+    return reduce(DataFrame.union, reports)
+
+
 def measure_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the four measures recommend the same shop items."""
+    """How far the four measures recommend the same shop items.
+
+    Where two agree, the choice between them does not matter. One row per two measures, which
+    compares their lists of ten over the items that have both.
+    """
     lists = top_neighbors(inputs.shop_similarities(spark, data_dir), MEASURES)
     return evaluation.measure_agreement(lists, MEASURES)
 
 
 def measure_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each measure foretells the item that a user rates next."""
+    """How well each measure foretells the item that a user rates next.
+
+    Each active user's last rating is held out and sought among the ten neighbors of their item
+    before it. One row per measure, with its ``hits`` and ``mean_reciprocal_rank``.
+    """
     split = hold_out_last(inputs.shop_ratings(spark, data_dir, with_order=True))
     lists = top_neighbors(entry_similarities(split.training, SHOP), MEASURES)
     return evaluation.next_item_accuracy(split, lists, MEASURES)
 
 
 def neighbor_churn(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """How much each shop item's list has changed over the last ``days`` of the log."""
+    """How much each shop item's list has changed over the last ``days`` of the log.
+
+    A check before a refresh goes out: if few neighbors are ``kept`` across the catalog, the data is
+    more likely to have changed than tastes are.
+    """
     log = load_table(spark, data_dir, "ratings")
-    rated_at = F.unix_micros("rated_at")
-    earlier = log.where(rated_at <= log.select(F.max(rated_at)).scalar() - micros(timedelta(days)))
-    old, new = (inputs.shop_neighbors(latest_ratings(rows)) for rows in (earlier, log))
+    old = inputs.shop_neighbors(latest_ratings(_without_last(days, log)))
+    new = inputs.shop_neighbors(latest_ratings(log))
     return evaluation.list_churn(old, new).withColumnsRenamed(inputs.ITEM_PAIR)
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the catalog gets and receives recommendations, from unrated to bestselling."""
+    """How much of the catalog gets and receives recommendations, from unrated to bestselling.
+
+    One row per ``popularity_class``, the number of digits in an item's rater count. ``slots`` shows
+    which classes take up the places in the lists.
+    """
     ratings, catalog = inputs.shop_ratings(spark, data_dir), inputs.catalog(spark, data_dir)
     return evaluation.catalog_coverage(inputs.shop_neighbors(ratings), ratings, catalog)

@@ -1,6 +1,7 @@
 """What the queries in ``reports`` return, in SQL."""
 
 from corate.plans import inputs_sql as sql
+from corate.plans.reports import EVENT_LOGS
 
 TEXT_LENGTH_HISTOGRAM = """
     SELECT length(text)::INT AS length, count(*) AS messages FROM messages GROUP BY 1"""
@@ -157,3 +158,105 @@ RECOMMENDATION_COVERAGE = sql.with_tables(
         (SELECT count(*) FROM lists WHERE item2 = item_id) AS appearances
     FROM item_titles""",
 )
+
+ARRIVAL_DELAYS = sql.with_tables(
+    """
+    SELECT log, delay_hours, count(DISTINCT id) AS events, count(*) - count(DISTINCT id) AS copies
+    FROM (
+        SELECT log, id, list_min(list_filter(steps, lambda step: delay / 3.6e9 <= step))
+            AS delay_hours
+        FROM delays, (SELECT [0] || [1::BIGINT << n FOR n IN range(40)] AS steps))
+    GROUP BY ALL""",
+    delays=" UNION ALL ".join(
+        f"""
+    SELECT '{log}' AS log, {event_id} AS id, epoch_us(received_at) - epoch_us({time}) AS delay
+    FROM {log}"""
+        for log, (event_id, time) in EVENT_LOGS.items()
+    ),
+)
+
+RATING_BURSTS = sql.with_tables(
+    sql.ranked("FROM bursts", "true", "round(surprise, 9) DESC, item_id, day", 100),
+    voices=f"""
+    SELECT item, make_timestamp(epoch_us(rated_at))::DATE AS day, user_id, avg(rating) AS rating
+    FROM (SELECT DISTINCT * FROM ({sql.USABLE_RATINGS})) GROUP BY ALL""",
+    days="""
+    SELECT item, day, count(*) AS raters, avg(rating) AS mean_rating,
+        min(day) OVER (PARTITION BY item) AS first_day
+    FROM voices GROUP BY item, day""",
+    bursts="""
+    SELECT d.item AS item_id, d.day, raters, mean_rating, (count(v.day) + 1) / 28 AS usual_raters,
+        avg(v.rating) AS usual_rating,
+        raters * ln(raters / usual_raters) - raters + usual_raters AS surprise
+    FROM days d LEFT JOIN voices v ON v.item = d.item AND v.day BETWEEN d.day - 28 AND d.day - 1
+    WHERE d.day - 28 >= first_day
+    GROUP BY d.item, d.day, raters, mean_rating HAVING raters > usual_raters""",
+)
+
+
+def _correlated(ratings: str) -> str:
+    return f"FROM ({sql.similarities(ratings, 3, 10_000, 5)}) WHERE correlation IS NOT NULL"
+
+
+COPIED_PROFILE_IMPACT = sql.with_tables(
+    """
+    SELECT item AS item_id, item2 AS item_id2,
+        CASE WHEN a.size IS NULL THEN 'added' WHEN b.size IS NULL THEN 'removed' ELSE 'updated' END
+            AS change,
+        a.size AS old_size, b.size AS new_size,
+        a.regularized_correlation AS old_similarity, b.regularized_correlation AS new_similarity
+    FROM with_copies a FULL JOIN without_copies b USING (item, item2)
+    WHERE a.size IS DISTINCT FROM b.size""",
+    copies=f"FROM ({COPIED_RATING_PROFILES}) WHERE user_id != group_id",
+    with_copies=_correlated(sql.SHOP_RATINGS),
+    without_copies=_correlated(f"FROM ({sql.SHOP_RATINGS}) ANTI JOIN copies USING (user_id)"),
+)
+
+PRIOR_COUNT_TUNING = sql.with_tables(
+    """
+    SELECT prior_count::DOUBLE AS prior_count, count(truth) // 2 AS pairs,
+        sqrt(avg((correlation * size / (size + prior_count) - truth) ^ 2)) AS rmse
+    FROM unnest([0, 2, 5, 10, 25, 50, 100]) choices(prior_count) LEFT JOIN forecasts ON true
+    GROUP BY ALL""",
+    evens=_correlated(f"FROM ({sql.SHOP_RATINGS}) WHERE user_id & 1 = 0"),
+    odds=_correlated(f"FROM ({sql.SHOP_RATINGS}) WHERE user_id & 1 = 1"),
+    forecasts="""
+    SELECT unnest([a.size, b.size]) AS size, unnest([a.correlation, b.correlation]) AS correlation,
+        unnest([b.correlation, a.correlation]) AS truth
+    FROM evens a JOIN odds b USING (item, item2)""",
+)
+
+RECOMMENDATION_BACKTEST = sql.with_tables(
+    """
+    SELECT method, count(user_id) AS test_users, coalesce(sum(found), 0)::BIGINT AS hits,
+        avg(found / 10) AS precision, avg(found / liked) AS recall,
+        avg(gain / list_sum([1 / log2(n + 2) FOR n IN range(least(liked, 10))])) AS ndcg
+    FROM methods LEFT JOIN users USING (method) GROUP BY method""",
+    methods="SELECT unnest(['neighbors', 'popularity']) AS method",
+    past=sql.latest(
+        f"""
+    FROM ({sql.USABLE_RATINGS})
+    WHERE rated_at <= (SELECT max(rated_at) FROM ratings) - INTERVAL 720 HOURS"""
+    ),
+    wanted=f"""
+    FROM ({sql.SHOP_RATINGS}) ANTI JOIN past USING (user_id, item)
+    WHERE rating >= 4 AND user_id IN (SELECT user_id FROM past)""",
+    scores=f"""
+    SELECT 'neighbors' AS method, user_id, item2 AS item, sum(rating * similarity) AS score
+    FROM past JOIN ({sql.nearest(sql.positive(_correlated("FROM past")))}) USING (item)
+    GROUP BY user_id, item2
+    UNION ALL
+    SELECT 'popularity', user_id, item, raters
+    FROM (SELECT DISTINCT user_id FROM wanted),
+        (SELECT item, count(*) AS raters FROM past GROUP BY item)""",
+    offers=sql.ranked(
+        "FROM scores ANTI JOIN past USING (user_id, item)",
+        "method, user_id",
+        "round(score, 9) DESC, item",
+        10,
+    ),
+    users="""
+    SELECT method, user_id, count(*) AS liked, count(rank) AS found,
+        coalesce(sum(1 / log2(rank + 1)), 0) AS gain
+    FROM (FROM wanted, methods) LEFT JOIN offers USING (method, user_id, item) GROUP BY ALL""",
+)

@@ -1,4 +1,8 @@
-"""The similarity jobs, run on the warehouse. Each returns its files, read back."""
+"""The similarity jobs, run on the warehouse. Each returns its files, read back.
+
+The files have one line per pair: ``item`` < ``item2``, the four scores, the number of co-ratings as
+``size``, and both items' numbers of ratings.
+"""
 
 from __future__ import annotations
 
@@ -60,41 +64,69 @@ def item_similarities(
     output: str | None = None,
     config: SimilarityConfig | None = None,
 ) -> DataFrame:
-    """The generic job on every usable row of the shop's log, by default with strict thresholds."""
+    """The generic job on every usable row of the shop's log, by default with strict thresholds.
+
+    Repeated rows and re-ratings all count. An item needs 3 to 10,000 ratings and a pair 50
+    co-ratings, which leaves only well-founded scores. Item ids are compared as text.
+    """
     return _run(spark, data_dir, "item_similarities", output, config)
 
 
 def movie_similarities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """All co-rated movies in the movie exports, without any threshold."""
+    """All co-rated movies in the movie exports, without any threshold.
+
+    Malformed lines are counted in the report and left out. Because even a single co-rating makes a
+    pair, the output grows with the square of the most active user's titles.
+    """
     return _run(spark, data_dir, "movie_similarities", output)
 
 
 def book_similarities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Similar books in the sparse book exports, without rare books and bestsellers."""
+    """Similar books in the sparse book exports, without rare books and bestsellers.
+
+    Few people share any two books, so two co-ratings are enough for a pair. A book needs 2 to 1,000
+    ratings, and 0 is a rating like any other.
+    """
     return _run(spark, data_dir, "book_similarities", output)
 
 
 def song_similarities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Similar songs, from the song ratings that people post."""
+    """Similar songs, from the song ratings that people post.
+
+    A song goes by its title and artist, and every post counts, even a repeated one. A song needs 2
+    to 1,000 ratings and a pair 5 co-ratings.
+    """
     return _run(spark, data_dir, "song_similarities", output)
 
 
 def location_similarities(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Similar New York venues, from check-ins, which are written too. Only Jaccard tells much."""
+    """Similar New York venues, from check-ins, which are written too. Only Jaccard tells much.
+
+    Visiting a venue, however often, is one rating of 1. Correlations are therefore undefined and
+    the cosine is always 1. A venue needs 2 to 1,000 visitors and a pair 2 common ones.
+    """
     return _run(spark, data_dir, "location_similarities", output)
 
 
 def review_similarities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Similar films, from the star reviews that people post."""
+    """Similar films, from the star reviews that people post.
+
+    Posting the same verdict twice counts once, but two different verdicts both count. A film needs
+    2 to 1,000 ratings and a pair 2 co-ratings.
+    """
     return _run(spark, data_dir, "review_similarities", output)
 
 
 def similarity_jobs_batch(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Run the five jobs over files and messages, and report what each read and wrote."""
+    """Run the five jobs over files and messages, and report what each read and wrote.
+
+    Called again with the same ``output``, it keeps what is finished and runs the rest. There is one
+    row per ``job``, with the counts of its ``JobReport``.
+    """
     folder = inputs.output_folder(spark, output)
     jobs = [job for job, kind in JOBS.items() if kind.source != "table"]
     reports = run_jobs(spark, [_request(spark, data_dir, job, folder) for job in jobs])
@@ -109,7 +141,11 @@ def similarity_files_rescore(
     prior_count: float = 50.0,
     prior_correlation: float = 0.0,
 ) -> DataFrame:
-    """Apply a stronger prior to the published book similarities, from their files alone."""
+    """Apply a stronger prior to the published book similarities, from their files alone.
+
+    Regularization needs only a pair's correlation and size, so trying another prior costs one scan
+    of the output instead of a new run.
+    """
     published = book_similarities(spark, data_dir, output)
     rescored = regularize(published, prior_count, prior_correlation)
     return rescored.select("item", "item2", "size", "correlation", "regularized_correlation")

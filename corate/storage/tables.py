@@ -28,11 +28,21 @@ class Version(NamedTuple):
     folder: str
 
 
+def _finished_versions(spark: SparkSession, path: str) -> list[Version]:
+    found: dict[int, Version] = {}
+    for marker in files.matching(spark, f"{path}/version=*/{_MARKER}"):
+        folder, number, kind = _VERSION_FOLDER.fullmatch(marker).groups()
+        found.setdefault(int(number), Version(int(number), kind == "full", folder))
+    return sorted(found.values())
+
+
 def _read_folders(
     spark: SparkSession, root: str, folders: Sequence[str], schema: StructType, file_format: str
 ) -> DataFrame:
     if not folders:
-        return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        # The filter tells the optimizer that there is no row, so it drops joins with this table.
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return spark.range(0).select(*nulls).where("false")
     reader = spark.read.format(file_format).schema(schema).option("basePath", root)
     return reader.load(list(folders)).select(schema.names)
 
@@ -60,11 +70,7 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """All finished versions, oldest first."""
-        found: dict[int, Version] = {}
-        for marker in files.matching(self.spark, f"{self.path}/version=*/{_MARKER}"):
-            folder, number, kind = _VERSION_FOLDER.fullmatch(marker).groups()
-            found.setdefault(int(number), Version(int(number), kind == "full", folder))
-        return sorted(found.values())
+        return _finished_versions(self.spark, self.path)
 
     def live_versions(self, as_of: int | None = None) -> list[Version]:
         """The versions that make up the table. A retention policy may remove all older ones."""
@@ -114,6 +120,14 @@ def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFra
     return table.read()
 
 
+def read_published(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """What ``publish`` last wrote to ``path``. Each version is a plain folder of data files."""
+    versions = _finished_versions(spark, path)
+    if not versions or not versions[-1].is_full:
+        raise FileNotFoundError(f"no table has been published at {path}")
+    return spark.read.format(file_format).load(versions[-1].folder)
+
+
 class MergeTable(VersionedTable):
     """A keyed table whose updates cost as much as the update, not as much as the table.
 

@@ -10,24 +10,33 @@ from pyspark.sql import functions as F
 from corate.functions.scalars import micros
 from corate.operators.changes import not_yet_in
 from corate.operators.ordering import in_rank_order
+from corate.operators.ranking import top_neighbors
 from corate.operators.sequences import HALF_HOUR, new_covisits
+from corate.operators.similarity import audience_similarities
 from corate.operators.skew import lookup
+from corate.sources.ratings import audiences
 from corate.sources.visits import known_visits
 from corate.sources.warehouse import SCHEMAS
 from corate.storage.tables import MergeTable, VersionedTable
-from corate.streaming.runner import StreamJob
+from corate.streaming.runner import StreamJob, first_occurrences
 
 
 class VisitAnswers(StreamJob):
     """Answer every distinct visit with the stored neighbors of its story.
 
     ``publish_lists`` may be called at any time. Each batch uses the newest lists.
+
+    Args:
+        forget_after: Bounds the state that tells copies apart; see ``first_occurrences``.
     """
 
     input_schema = SCHEMAS["story_visits"]
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, forget_after: timedelta | None = None
+    ) -> None:
         super().__init__(spark, root)
+        self.forget_after = forget_after
         answer = "story_id bigint, recommended array<bigint>"
         self.lists = VersionedTable(spark, f"{root}/neighbors", answer)
         self.answers = VersionedTable(
@@ -39,9 +48,14 @@ class VisitAnswers(StreamJob):
         lists = neighbors.groupBy(F.col("item").alias("story_id"))
         self.lists.replace(lists.agg(in_rank_order("item2").alias("recommended")))
 
+    def seed(self, log: DataFrame, k: int = 3) -> None:
+        """Publish each story's ``k`` most similar stories, by their readers in a visit log."""
+        similarities = audience_similarities(audiences(known_visits(log)))
+        self.publish_lists(top_neighbors(similarities, "jaccard_similarity", k))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        visits = stream.select("visit_id", "user_id", "story_id").where("story_id IS NOT NULL")
-        return visits.dropDuplicates(["visit_id"])
+        visits = stream.where("story_id IS NOT NULL").drop("visited_at")
+        return first_occurrences(visits, ["visit_id"], self.forget_after)
 
     def update(self, batch: DataFrame, version: int) -> None:
         answered = lookup(batch, self.lists.read(), "story_id", "left")

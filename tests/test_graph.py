@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from corate.operators import graph
-from corate.operators.taxonomy import ROOT, build_taxonomy
+from corate.operators.taxonomy import ROOT, build_taxonomy, merge_levels
 from corate.plans import graphs, inputs_sql
 from tests.support import AUDIENCES, assert_rows, tuples
 
@@ -97,6 +97,24 @@ def test_close_items_join_before_distant_ones(table):
     )
 
 
+def test_a_long_chain_of_nearest_items_forms_one_group(table):
+    chain = [(item, item + 1, (item + 1) / 100) for item in range(70)]
+    [level] = merge_levels(table("item bigint, item2 bigint, similarity double", chain))
+    assert_rows(level.select("item", "label"), [(item, 69) for item in range(71)])
+
+
+def test_a_crowded_node_gets_pages_with_the_most_rated_items_first(table):
+    links = table("item bigint, item2 bigint, similarity double", [])
+    counts = table("item bigint, num_raters bigint", [(item, 100 - item) for item in range(11)])
+    catalog = table("item bigint, title string, genres array<string>", [])
+    tree = build_taxonomy(links, counts, catalog, max_children=3)
+    parents = {row.node_id: row.parent_id for row in tree.collect()}
+    assert max(Counter(parents.values()).values()) == 3
+    assert parents["item:0"] == parents["item:2"] == "page:1-3 of genre:"
+    assert parents["page:1-3 of genre:"] == "page:1-9 of genre:"
+    assert parents["page:1-9 of genre:"] == "genre:"
+
+
 def test_the_shop_taxonomy_is_one_tree_over_all_items(spark, warehouse, duck):
     nodes = {row.node_id: row for row in graphs.item_taxonomy(spark, warehouse).collect()}
     rated = f"SELECT item FROM ({inputs_sql.SHOP_RATINGS})"

@@ -9,7 +9,8 @@ from corate import SimilarityConfig, cli, read_similarities
 from corate.config import BOOKS, MOVIES
 from corate.jobs.similarity import JobReport, JobRequest, run_job, run_jobs, write_similarity_files
 from corate.sources import tsv
-from tests.support import RATINGS, assert_rows, brute_force_similarities, tuples
+from corate.sources.warehouse import SCHEMAS
+from tests.support import RATINGS, assert_rows, at, brute_force_similarities, tuples
 from tests.test_similarity import TINY
 
 CHECKINS = [(user, f"I'm at {venue} (1 Main St, New York)") for user in (1, 2, 2) for venue in "AB"]
@@ -142,6 +143,17 @@ def test_the_stream_command_catches_up(spark, message_table, tmp_path):
     assert tuples(lists) == [("A", 1, "B", 2, 1.0), ("B", 1, "A", 2, 1.0)]
 
 
+def test_the_stream_command_can_start_from_a_log(spark, table, tmp_path):
+    visits = [(user * 10 + story, user, story, at(), at()) for user in (1, 2) for story in (7, 8)]
+    table(SCHEMAS["story_visits"], visits).write.parquet(f"{tmp_path}/in")
+    folders = f"--input {tmp_path}/in --seed {tmp_path}/in --output {tmp_path}/out"
+    cli.main(f"stream visit_recommendations {folders} --forget-after-days 30".split())
+    answers = cli.STREAMS["visit_recommendations"](spark, f"{tmp_path}/out").result()
+    assert tuples(answers.select("story_id", "recommended")) == [(7, [8])] * 2 + [(8, [7])] * 2
+    with pytest.raises(SystemExit):
+        cli.main(f"stream covisits {folders}".split())
+
+
 def test_the_query_command_passes_options_and_stores_the_result(spark, warehouse, tmp_path):
     command = ["query", "heavy_user_report", "--data", warehouse, "--output", str(tmp_path)]
     cli.main([*command, "--options", '{"k": 3}'])

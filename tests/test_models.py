@@ -71,6 +71,15 @@ def test_clones_of_hot_keys_learn_the_same_and_strangers_get_the_mean(table, mon
     assert errors == pytest.approx([0, 0, 0], abs=0.5)
 
 
+def test_a_new_model_replaces_the_stored_one(spark, table, tmp_path):
+    for value in (1.0, 2.0):
+        users = table("user_id string, vector array<double>", [("u", [value])])
+        items = table("item bigint, vector array<double>", [(7, [-value])])
+        factors.Factors(users, items).save(str(tmp_path))
+    stored = factors.Factors.load(spark, str(tmp_path))
+    assert list(map(tuples, stored)) == [[("u", [2.0])], [(7, [-2.0])]]
+
+
 def test_visit_factors_beat_popularity_and_say_so(spark, larger_warehouse, larger_duck, tmp_path):
     seen = defaultdict(list)
     first_visits = f"""

@@ -1,12 +1,13 @@
 """Streams count every row once, across crashes and in any order. Messages are made up for tests."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from corate.config import SimilarityConfig
-from corate.operators.ranking import top_neighbors
-from corate.plans import inputs, streams_sql
+from corate.plans import streams_sql
 from corate.sources.warehouse import SCHEMAS, load_table
 from corate.storage.tables import VersionedTable
 from corate.streaming.messages import MessageRatings, TrendingVenues, VenueNeighbors
@@ -48,8 +49,7 @@ def test_crashes_within_and_after_a_batch_lose_and_repeat_nothing(
     if kind is RatingUpserts:
         job.seed(load_table(spark, warehouse, "ratings"))
     if kind is VisitAnswers:
-        similarities = inputs.story_pairs(spark, warehouse)
-        job.publish_lists(top_neighbors(similarities, "jaccard_similarity", 3))
+        job.seed(load_table(spark, warehouse, log))
 
     for after_writing in (False, True):
         doomed = kind(spark, str(tmp_path))
@@ -104,8 +104,9 @@ def test_a_first_checkin_reaches_the_side_output_once(spark, tmp_path, deliver):
     assert tuples(job.checkins.read()) == [(1, "A"), (1, "B")]
 
 
-def test_late_checkins_are_set_aside_once(spark, tmp_path, deliver):
-    job = TrendingVenues(spark, f"{tmp_path}/job", days=2)
+@pytest.mark.parametrize("forget_after", [None, timedelta(hours=1)])
+def test_late_checkins_are_set_aside_once(spark, tmp_path, deliver, forget_after):
+    job = TrendingVenues(spark, f"{tmp_path}/job", days=2, forget_after=forget_after)
     rows = [
         checkin(1, 1, "Just", {"hours": 24}),
         checkin(2, 1, "Late", {"hours": 24, "microseconds": 1}),
@@ -115,6 +116,18 @@ def test_late_checkins_are_set_aside_once(spark, tmp_path, deliver):
     assert tuples(job.late.read().select("message_id", "item")) == [(2, "Late")]
 
 
+def test_a_watermark_forgets_old_visits_without_answering_them_again(spark, tmp_path, deliver):
+    def visit(day):
+        return day, None, 7, at(days=day), at(days=day)
+
+    job = VisitAnswers(spark, f"{tmp_path}/job", forget_after=timedelta(days=2))
+    deliver(job, [visit(0), visit(1), visit(1), visit(30)])
+    answers = deliver(job, [visit(0), visit(29), visit(30)])
+    assert_rows(answers, [(day, None, 7, []) for day in (0, 1, 29, 30)])
+    state = spark.read.format("statestore").load(f"{tmp_path}/job/checkpoint")
+    assert tuples(state.select("key.visit_id")) == [(29,), (30,)]
+
+
 def test_a_withdrawn_rating_leaves_no_trace_and_stays_withdrawn(spark, table, tmp_path, deliver):
     job = RatingUpserts(spark, f"{tmp_path}/job")
     job.seed(table(SCHEMAS["ratings"], [(1, 1, 7, 1e300, at(), at()), (2, 2, 7, 1.1, at(), at())]))
