@@ -137,7 +137,9 @@ def tiled_join(
         right = _place_in_tiles(right, load.hot_keys, keys, "right", "left")
         blocks = ["left_block", "right_block"]
     tile = keys + blocks
-    tasks = tasks_for(left, load.joined_rows)
+    # Spark would raise a lower number to its default, and then stop splitting hot keys upstream.
+    default_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks_for(left, load.joined_rows), default_tasks)
     left, right = (side.repartition(tasks, *tile) for side in (left, right))
     return left.join(right.hint("merge"), tile).drop(*blocks)
 

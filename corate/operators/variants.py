@@ -23,7 +23,6 @@ from corate.operators.similarity import (
     pair_statistics,
     rater_counts,
     with_jaccard,
-    with_rater_counts,
 )
 from corate.operators.skew import lookup
 from corate.storage.scratch import materialize
@@ -110,12 +109,11 @@ def recency_weights(visits: DataFrame, half_life: timedelta = timedelta(days=7))
 def user_similarities(ratings: DataFrame, config: SimilarityConfig = PEERS) -> DataFrame:
     """The four scores between users, who appear as ``item`` and ``item2``.
 
-    The popularity band still applies to the rated items, and so bounds the pairs of each.
+    No user is left out for being too active or too quiet. An item with n raters makes n(n - 1)/2
+    pairs here, so drop the bestsellers from the ratings first, as ``with_rater_counts`` does.
     """
-    swapped = with_rater_counts(ratings, config).select(
-        F.col("item").alias("user_id"), F.col("user_id").alias("item"), "rating"
-    )
-    return entry_similarities(materialize(swapped), config.without_band())
+    swapped = ratings.selectExpr("item AS user_id", "user_id AS item", "rating")
+    return entry_similarities(swapped, config.without_band())
 
 
 def sampled_similarities(

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.config import SHOP
+from corate.config import PEERS, SHOP
 from corate.operators.extraction import SONG, extract_groups
 from corate.operators.prediction import Split, hold_out_last
 from corate.operators.ranking import top_neighbors
-from corate.operators.similarity import audience_similarities, entry_similarities
+from corate.operators.similarity import audience_similarities, entry_similarities, with_rater_counts
 from corate.sources.messages import as_messages
 from corate.sources.ratings import accepted, audiences, latest_ratings
 from corate.sources.tsv import parse_rating_lines
 from corate.sources.visits import known_visits
 from corate.sources.warehouse import load_table
-from corate.storage.scratch import scratch_path
+from corate.storage.scratch import materialize, scratch_path
 
 # Names for the generic columns ``item`` and ``item2`` in the results.
 ITEM_PAIR = {"item": "item_id", "item2": "item_id2"}
@@ -35,6 +35,11 @@ def shop_ratings(spark: SparkSession, data_dir: str, with_order: bool = False) -
     return latest_ratings(load_table(spark, data_dir, "ratings"), with_order)
 
 
+def peer_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's ratings of the items that tell users apart, as a stored table."""
+    return materialize(with_rater_counts(shop_ratings(spark, data_dir), PEERS).drop("num_raters"))
+
+
 def shop_holdout(spark: SparkSession, data_dir: str) -> Split:
     """The shop's ratings to learn from, and each active user's last one as ``actual``."""
     training, held_out = hold_out_last(shop_ratings(spark, data_dir, with_order=True))

@@ -81,7 +81,7 @@ def user_similarities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     This is the item job with the roles swapped. Items with over 1,000 raters are ignored, two users
     need 5 other items in common, and only positive scores are listed.
     """
-    scored = variants.user_similarities(inputs.shop_ratings(spark, data_dir))
+    scored = variants.user_similarities(inputs.peer_ratings(spark, data_dir))
     peers = ranking.top_neighbors(scored, k=k, positive_only=True)
     lists = peers.select("item", "rank", "item2", "similarity", "size")
     return lists.withColumnsRenamed(inputs.USER_AND_NEIGHBOR)

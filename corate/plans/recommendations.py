@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corate.config import PEERS, SHOP
+from corate.config import SHOP
 from corate.operators import catalog, matrix, prediction, recommend, sequences, variants
 from corate.operators.extraction import CHECKIN, extract_ratings
 from corate.operators.ranking import top_neighbors
-from corate.operators.similarity import audience_similarities, entry_similarities, with_rater_counts
+from corate.operators.similarity import audience_similarities, entry_similarities
 from corate.plans import inputs
 from corate.sources.warehouse import load_table
 from corate.storage.tables import publish
@@ -51,9 +51,9 @@ def user_based_recommendations(spark: SparkSession, data_dir: str, k: int = 10)
     Each of a user's ten peers votes for their own items with rating times similarity. ``score`` is
     the sum of the votes and ``peers`` their number.
     """
-    ratings = inputs.shop_ratings(spark, data_dir)
-    peers = top_neighbors(variants.user_similarities(ratings, PEERS), positive_only=True)
-    offers = recommend.from_peers(with_rater_counts(ratings, PEERS), peers, k)
+    ratings = inputs.peer_ratings(spark, data_dir)
+    peers = top_neighbors(variants.user_similarities(ratings), positive_only=True)
+    offers = recommend.from_peers(ratings, peers, k)
     return offers.selectExpr("user_id", "rank", "item AS item_id", "score", "peers")
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from corate.operators.matrix import MIN_PLUS, multiply
 from corate.operators.ordering import top_k, with_position
-from corate.operators.skew import lookup, tiled_join
+from corate.operators.skew import JoinLoad, lookup, tiled_join
 from tests.support import assert_rows, final_plan
 
 
-def test_a_hot_key_is_split_between_two_aggregates(spark):
+@pytest.fixture
+def counted_hot_rows(spark):
+    """A lookup in which one key has a third of the rows, in a session that cannot broadcast."""
     session = spark.newSession()
     for name, value in {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -21,8 +23,17 @@ def test_a_hot_key_is_split_between_two_aggregates(spark):
     }.items():
         session.conf.set(name, value)
     rows = session.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key", "id")
-    joined = lookup(rows, rows.groupBy("key").count(), "key")
-    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.expr("sum(id / count)")))
+    return lookup(rows, rows.groupBy("key").count(), "key")
+
+
+def test_a_hot_key_is_split_between_two_aggregates(counted_hot_rows):
+    summed = counted_hot_rows.groupBy("key").agg(F.expr("sum(id / count)"))
+    assert "skew=true" in final_plan(summed)
+
+
+def test_a_hot_key_is_split_below_a_small_tiled_join(counted_hot_rows):
+    few = counted_hot_rows.sparkSession.range(10)
+    assert "skew=true" in final_plan(tiled_join(few, counted_hot_rows, "id", JoinLoad(10)))
 
 
 def test_a_tiled_join_is_an_ordinary_join(table, small_tiles):
