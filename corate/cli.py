@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corate.config import SimilarityConfig
 from corate.jobs.ingest import RatingFileStore
 from corate.jobs.similarity import JOBS, JobRequest, RequestError, TableLayout, run_jobs
+from corate.operators.extraction import CHECKIN, checkins_in
 from corate.operators.ranking import similar_to, top_neighbors, top_pairs
 from corate.plans import all_queries
 from corate.session import build_session
@@ -59,10 +60,12 @@ def _similarities(arguments: argparse.Namespace) -> Action:
             raise ValueError("--job takes NAME INPUT OUTPUT [RATINGS_OUTPUT]")
         request = JobRequest(*words, layout=TableLayout(**_chosen(arguments, TableLayout)))
         config = replace(request.settings, **_chosen(arguments, SimilarityConfig))
+        if request.source == CHECKIN and "city" in arguments:
+            request = replace(request, message_format=checkins_in(arguments.city))
         requests.append(replace(request, config=config))
 
     def run(spark: SparkSession) -> None:
-        for request, report in zip(requests, run_jobs(spark, requests)):
+        for request, report in zip(requests, run_jobs(spark, requests, arguments.parallel)):
             print(json.dumps({"job": request.job, "output": request.output, **asdict(report)}))
 
     return run
@@ -142,6 +145,8 @@ def _add_similarity_options(parser: argparse.ArgumentParser) -> None:
         metavar=("NAME INPUT OUTPUT", "RATINGS_OUTPUT"),
         help=f"may be repeated; NAME is one of {', '.join(JOBS)}",
     )
+    parser.add_argument("--parallel", type=int, default=1, help="how many jobs may run at once")
+    parser.add_argument("--city", help="whose venues location_similarities compares (New York)")
     limits = parser.add_argument_group("thresholds and prior, in place of each job's own")
     limits.add_argument("--min-raters", type=int)
     limits.add_argument("--max-raters", type=int)

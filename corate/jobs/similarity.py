@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 from typing import Literal
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,19 @@ from corate.sources import tsv
 from corate.sources.messages import as_messages
 from corate.sources.ratings import OK, RATING_COLUMNS, check_ratings
 from corate.storage import files
-from corate.storage.scratch import materialize, materialize_measured, scratch_scope
+from corate.storage.scratch import (
+    checkpoint_folder,
+    materialize,
+    materialize_measured,
+    scratch_scope,
+)
 
 logger = logging.getLogger(__name__)
 
 REPORT_FILE = "_REPORT.json"
 
+Source = Literal["table", "files"] | MessageFormat
+
 
 class RequestError(ValueError):
     """A job cannot run as it was asked for. Nothing has been written."""
@@ -109,7 +118,7 @@ def write_similarity_files(
 class JobKind:
     """A built-in job: where its ratings come from, and the thresholds that suit them."""
 
-    source: Literal["table", "files"] | MessageFormat
+    source: Source
     config: SimilarityConfig
     needs_ratings_output: bool = False
 
@@ -145,6 +154,9 @@ class JobRequest:
         output: A folder that does not exist yet, for the similarities.
         ratings_output: Another, for the ratings that a job finds in messages.
         config: Thresholds and prior in place of the job's own.
+        layout: The format and the columns of an input table.
+        message_format: The messages to look for in place of the job's own, such as the check-ins
+            of another city.
     """
 
     job: str
@@ -153,6 +165,7 @@ class JobRequest:
     ratings_output: str | None = None
     config: SimilarityConfig | None = None
     layout: TableLayout = TableLayout()
+    message_format: MessageFormat | None = None
 
     def __post_init__(self) -> None:
         if self.job not in JOBS:
@@ -164,6 +177,13 @@ class JobRequest:
             raise RequestError(f"{self.job} needs a second output, for the ratings that it finds")
         if self.ratings_output and not isinstance(kind.source, MessageFormat):
             raise RequestError(f"{self.job} has no second output")
+        if self.message_format and not isinstance(kind.source, MessageFormat):
+            raise RequestError(f"{self.job} reads no messages")
+
+    @property
+    def source(self) -> Source:
+        """How the ratings are taken from the input."""
+        return self.message_format or JOBS[self.job].source
 
     @property
     def settings(self) -> SimilarityConfig:
@@ -173,11 +193,11 @@ class JobRequest:
     @property
     def origin(self) -> str:
         """What the output is made from, in words."""
-        return f"{self.job} of {self.input} with {self.layout}"
+        return f"{self.job} of {self.input}, read as {self.source} with {self.layout}"
 
 
 def _load_ratings(spark: SparkSession, request: JobRequest) -> DataFrame:
-    source, layout = JOBS[request.job].source, request.layout
+    source, layout = request.source, request.layout
     if source == "files":
         return tsv.parse_rating_lines(tsv.read_lines(spark, request.input))
     table = spark.read.format(layout.file_format).load(request.input)
@@ -229,8 +249,9 @@ def run_job(spark: SparkSession, request: JobRequest) -> JobReport:
         return write_similarity_files(ratings, request.output, request.settings, request.origin)
 
 
-def run_jobs(spark: SparkSession, requests: Sequence[JobRequest]) -> list[JobReport]:
-    """Run several jobs, after checking all of them. After a stop, just call this again."""
+def _check_requests(spark: SparkSession, requests: Sequence[JobRequest]) -> None:
+    """Fail unless there is scratch space and each job has its input and outputs of its own."""
+    checkpoint_folder(spark)
     outputs = [path for each in requests for path in (each.output, each.ratings_output) if path]
     folders = sorted(files.qualified(spark, path) + "/" for path in outputs)
     if any(inner.startswith(outer) for outer, inner in pairwise(folders)):
@@ -239,4 +260,23 @@ def run_jobs(spark: SparkSession, requests: Sequence[JobRequest]) -> list[JobRep
         unfinished = finished_report(spark, request) is None, _lacks_ratings_output(spark, request)
         if any(unfinished) and not files.matching(spark, request.input):
             raise RequestError(f"{request.job}: no input at {request.input}")
-    return [run_job(spark, request) for request in requests]
+
+
+def run_jobs(
+    spark: SparkSession, requests: Sequence[JobRequest], parallel: int = 1
+) -> list[JobReport]:
+    """Run several jobs, after checking all of them. After a stop, just call this again.
+
+    Args:
+        parallel: How many may run at once. One job's small steps then leave no executor idle.
+    """
+    _check_requests(spark, requests)
+    if parallel <= 1:
+        return [run_job(spark, request) for request in requests]
+    with ThreadPoolExecutor(parallel) as pool:
+        # Each job gets its own copy of the caller's job group and scheduler pool.
+        running = [
+            pool.submit(inheritable_thread_target(spark)(run_job), spark, request)
+            for request in requests
+        ]
+        return [job.result() for job in running]

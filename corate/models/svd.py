@@ -53,6 +53,40 @@ def _with_image(ratings: DataFrame, block: DataFrame, width: int) -> DataFrame:
     return block.join(back.agg(through.alias("block_image")), "item")
 
 
+class _Directions(NamedTuple):
+    """The best directions within a search space, strongest first.
+
+    A stored row holds an item's coordinates in the space, followed by those of their image. Each
+    column of ``basis`` combines such a row into a direction, and each of ``image`` into its image.
+    """
+
+    squares: np.ndarray
+    basis: np.ndarray
+    image: np.ndarray
+
+    def errors(self, count: int) -> np.ndarray:
+        """The combinations that give the relative residuals of the first ``count`` directions."""
+        return self.image[:, :count] / self.squares[:count] - self.basis[:, :count]
+
+
+def _best_directions(gram: np.ndarray, at_most: int) -> _Directions:
+    """The Rayleigh-Ritz step, from the Gram matrix of the stored rows."""
+    width = len(gram) // 2
+    whitening = _whiten(gram[:width, :width])
+    squares, axes = np.linalg.eigh(whitening.T @ gram[:width, width:] @ whitening)
+    best = (whitening @ axes[:, ::-1])[:, :at_most]
+    unused = np.zeros_like(best)
+    basis, image = np.vstack([best, unused]), np.vstack([unused, best])
+    return _Directions(squares[::-1][:at_most], basis, image)
+
+
+def _random_space(ratings: DataFrame, block_width: int) -> DataFrame:
+    """An empty search space, with a random ``block`` of directions to add to it."""
+    nothing = F.array().cast("array<double>")
+    start = {"basis": nothing, "image": nothing, "block": random_vector("item", block_width)}
+    return ratings.select("item").distinct().withColumns(start)
+
+
 def truncated_svd(ratings: DataFrame, rank: int = 10, tolerance: float = 0.01) -> Decomposition:
     """The ``rank`` largest singular values, or fewer if the matrix has no more.
 
@@ -63,35 +97,25 @@ def truncated_svd(ratings: DataFrame, rank: int = 10, tolerance: float = 0.01) -
     ratings = ratings.select("user_id", "item", "rating")
     energy = ratings.select(F.expr("sum(rating * rating)")).first()[0] or 0.0
     block_width = rank + EXTRA_DIRECTIONS
-    nothing = F.array().cast("array<double>")
-    noise = random_vector("item", block_width)
-    space = ratings.select("item").distinct()
-    space = space.withColumns({"basis": nothing, "image": nothing, "block": noise})
-    kept, added = 0, block_width
+    space, kept, added = _random_space(ratings, block_width), 0, block_width
     for _ in range(MAX_STEPS):
-        grown = _with_image(ratings, space, added)
         row = F.concat("basis", "block", "image", "block_image").alias("row")
-        stored, width = materialize(grown.select("item", row)), kept + added
-        gram = gram_matrix(stored, F.col("row"), 2 * width)
-
-        # The best directions within the space (Rayleigh-Ritz), as combinations of a stored row.
-        whitening = _whiten(gram[:width, :width])
-        squares, axes = np.linalg.eigh(whitening.T @ gram[:width, width:] @ whitening)
-        kept = min(len(squares), KEPT_BLOCKS * block_width)
-        squares, best = squares[::-1][:kept], (whitening @ axes[:, ::-1])[:, :kept]
-        basis, image = np.vstack([best, 0 * best]), np.vstack([0 * best, best])
-
-        live = min(block_width, int(np.sum(squares > NEGLIGIBLE * energy)))
-        errors = image[:, :live] / squares[:live] - basis[:, :live]
+        stored = materialize(_with_image(ratings, space, added).select("item", row))
+        gram = gram_matrix(stored, F.col("row"), 2 * (kept + added))
+        best = _best_directions(gram, KEPT_BLOCKS * block_width)
+
+        nonzero = min(block_width, int(np.sum(best.squares > NEGLIGIBLE * energy)))
+        errors = best.errors(nonzero)
         error_gram = errors.T @ gram @ errors
         if np.all(np.diag(error_gram)[:rank] <= (2 * tolerance) ** 2):
-            found = min(rank, live)
-            return _decomposition(stored, basis[:, :found], squares[:found], energy)
+            found = min(rank, nonzero)
+            return _decomposition(stored, best.basis[:, :found], best.squares[:found], energy)
 
+        # The space grows by the residuals, which point to what it still lacks.
         block = errors @ _whiten(error_gram)
-        parts = {"basis": basis, "image": image, "block": block}
+        parts = {"basis": best.basis, "image": best.image, "block": block}
         space = stored.withColumns({name: times_matrix("row", by) for name, by in parts.items()})
-        added = block.shape[1]
+        kept, added = len(best.squares), block.shape[1]
     raise RuntimeError(f"the decomposition did not converge within {MAX_STEPS} steps")
 
 

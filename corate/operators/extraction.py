@@ -85,7 +85,6 @@ SONG = MessageFormat(
 CHECKIN = checkins_in("New York")
 CHECKIN_ANYWHERE = MessageFormat("checkin", ANY_CITY_PATTERN, "I'm at ")
 REVIEW = MessageFormat("review", REVIEW_PATTERN, "Rotten Tomatoes", rating_group=2)
-HASHTAG = MessageFormat("hashtag", HASHTAG_PATTERN, "#", fold_case=True)
 RATING_FORMATS = (SONG, CHECKIN, REVIEW)
 
 

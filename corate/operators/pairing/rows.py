@@ -66,7 +66,8 @@ def probe_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     asked for and not on how much their users have rated. Columns of ``pairs`` come along.
     """
     users = entries.groupBy("item").agg(F.count("*").alias("users"))
-    sized = attach_to_both(pairs, users).withColumn("is_swapped", F.expr("users > users2"))
+    # Left joins, because Spark underestimates unfolded pairs and must not broadcast them.
+    sized = attach_to_both(pairs, users, "left").withColumn("is_swapped", F.expr("users > users2"))
     rarer_first = swap_where(sized.drop("users", "users2"), "is_swapped", ["item"])
     probes = tiled_join(materialize(rarer_first), entries, "item")
     found = lookup(probes, as_second(entries, "user_id"), ["user_id", "item2"])

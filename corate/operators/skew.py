@@ -131,6 +131,8 @@ def tiled_join(
     """
     keys = as_list(on)
     load = load or JoinLoad.of_join(left, right, keys)
+    if load.hot_keys is None and load.joined_rows <= ROWS_PER_SMALL_TASK:
+        return left.join(right, keys)
     blocks = []
     if load.hot_keys is not None:
         left = _place_in_tiles(left, load.hot_keys, keys, "left", "right")

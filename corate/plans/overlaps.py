@@ -6,6 +6,8 @@ with its common people as ``size``, the people of each side, and its ``jaccard_s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,13 +86,20 @@ def purchase_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_similarities(
-    spark: SparkSession, data_dir: str, message_format: MessageFormat = extraction.HASHTAG
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = extraction.HASHTAG_PATTERN,
+    item_groups: Sequence[int] = (1,),
+    fold_case: bool = True,
 ) -> DataFrame:
-    """Hashtags that the same people use. Any other format makes a new source in the same way.
+    """Hashtags that the same people use. Any other pattern makes a new source in the same way.
 
-    A message counts with its first tag, in lower case. One row per two tags with at least 2 common
-    users.
+    A message counts with its first match, whose ``item_groups`` name the tag; see
+    ``MessageFormat``. One row per two tags with at least 2 common users.
     """
+    message_format = MessageFormat(
+        "tag", pattern, item_groups=tuple(item_groups), fold_case=fold_case
+    )
     used = audiences(extraction.extract_ratings(inputs.messages(spark, data_dir), [message_format]))
     return audience_similarities(used).withColumnsRenamed({"item": "tag", "item2": "tag2"})
 

@@ -129,7 +129,8 @@ def similarity_jobs_batch(
     """
     folder = inputs.output_folder(spark, output)
     jobs = [job for job, kind in JOBS.items() if kind.source != "table"]
-    reports = run_jobs(spark, [_request(spark, data_dir, job, folder) for job in jobs])
+    requests = [_request(spark, data_dir, job, folder) for job in jobs]
+    reports = run_jobs(spark, requests, parallel=len(requests))
     lines = [{"job": job, **asdict(report)} for job, report in zip(jobs, reports)]
     return spark.createDataFrame(pa.Table.from_pylist(lines)).drop("rejected_rows")
 

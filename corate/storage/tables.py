@@ -1,7 +1,14 @@
 """Tables that change by adding folders, so that a failed write never harms a reader.
 
 Every write goes to a folder of its own and counts only once a marker file lies in it. Nothing
-is changed in place or deleted. A table has one writer at a time.
+is changed in place or deleted. A table has one writer at a time. The folders hold plain Parquet
+or JSON, and all reading, merging and writing is done by Spark.
+
+* ``publish`` replaces a result as a whole.
+* ``VersionedTable`` is appended to, exactly once per batch.
+* ``MergeTable`` folds the appended rows by key, for counters and upserts.
+* ``ReplaceableTable`` swaps the rows of some keys, such as the pairs of an item.
+* ``PartitionedTable`` swaps whole partitions, such as a month.
 """
 
 from __future__ import annotations
@@ -16,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from corate.storage import files
 
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _MARKER = "_COMMITTED"
 _VERSION_FOLDER = re.compile(rf"(.*/version=(\d+)-(full|delta)-\w+)/{_MARKER}")
 
@@ -29,6 +37,8 @@ class Version(NamedTuple):
 
 
 def _finished_versions(spark: SparkSession, path: str) -> list[Version]:
+    if _GLOB_CHARACTER.search(path):
+        raise ValueError(f"Spark would read this table's path as a pattern: {path}")
     found: dict[int, Version] = {}
     for marker in files.matching(spark, f"{path}/version=*/{_MARKER}"):
         folder, number, kind = _VERSION_FOLDER.fullmatch(marker).groups()

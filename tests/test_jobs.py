@@ -10,8 +10,7 @@ from corate.config import BOOKS, MOVIES
 from corate.jobs.similarity import JobReport, JobRequest, run_job, run_jobs, write_similarity_files
 from corate.sources import tsv
 from corate.sources.warehouse import SCHEMAS
-from tests.support import RATINGS, assert_rows, at, brute_force_similarities, tuples
-from tests.test_similarity import TINY
+from tests.support import RATINGS, TINY, assert_rows, at, brute_force_similarities, tuples
 
 CHECKINS = [(user, f"I'm at {venue} (1 Main St, New York)") for user in (1, 2, 2) for venue in "AB"]
 
@@ -117,6 +116,18 @@ def test_the_generic_job_takes_any_table_and_settings(spark, table, tmp_path, ca
     assert json.loads(capsys.readouterr().out)["pairs"] == 3
 
 
+def test_jobs_run_side_by_side_and_for_another_city(spark, table, rating_file, tmp_path):
+    elsewhere = [(user, text.replace("New York", "St. Paul")) for user, text in CHECKINS]
+    table("user_id bigint, text string", elsewhere).write.parquet(f"{tmp_path}/in")
+    cli.main(
+        f"similarities --job location_similarities {tmp_path}/in {tmp_path}/a {tmp_path}/b"
+        f" --job book_similarities {rating_file} {tmp_path}/c --parallel 2".split()
+        + ["--city", "St. Paul"]
+    )
+    assert_rows(read_similarities(spark, f"{tmp_path}/a").select("item", "item2"), [("A", "B")])
+    assert_rows(read_similarities(spark, f"{tmp_path}/c"), brute_force_similarities(TINY, BOOKS))
+
+
 def test_the_rank_command_reads_a_jobs_files(spark, rating_file, tmp_path):
     run_job(spark, JobRequest("book_similarities", rating_file, f"{tmp_path}/pairs"))
     command = f"rank --input {tmp_path}/pairs --measure jaccard_similarity -k 1 --output {tmp_path}"

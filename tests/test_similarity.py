@@ -12,18 +12,8 @@ from corate import SimilarityConfig, item_similarities, similar_to, top_neighbor
 from corate.config import DEFAULT, MOVIES
 from corate.operators import similarity
 from corate.storage.scratch import materialize
-from tests.support import RATINGS, assert_rows, brute_force_similarities, final_plan, tuples
-
-# D is rated alike by all, E has one rater, F shares none, and Z has a vector without length.
-STARS = {
-    "u1": {"A": 5, "B": 4, "C": 1, "D": 3},
-    "u2": {"A": 4, "B": 5, "C": 2, "D": 3},
-    "u3": {"A": 1, "B": 2, "C": 5},
-    "u4": {"A": 3, "E": 2},
-    "u5": {"B": 3, "Z": 0},
-    "u6": {"F": 4},
-}
-TINY = [(user, item, float(x)) for user, rated in STARS.items() for item, x in rated.items()]
+from tests.support import RATINGS, TINY, assert_rows, brute_force_similarities, final_plan, tuples
+
 TINY_SCORES = [
     ("A", "B", 0.838628, 0.193530, 0.966092, 0.6, 3, 4, 4),
     ("A", "C", -1.0, -0.230769, 0.507093, 0.75, 3, 4, 3),

@@ -33,7 +33,7 @@ def test_a_hot_key_is_split_between_two_aggregates(counted_hot_rows):
 
 def test_a_hot_key_is_split_below_a_small_tiled_join(counted_hot_rows):
     few = counted_hot_rows.sparkSession.range(10)
-    assert "skew=true" in final_plan(tiled_join(few, counted_hot_rows, "id", JoinLoad(10)))
+    assert "skew=true" in final_plan(tiled_join(few, counted_hot_rows, "id", JoinLoad(1e6)))
 
 
 def test_a_tiled_join_is_an_ordinary_join(table, small_tiles):

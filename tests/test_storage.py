@@ -13,6 +13,7 @@ from corate.storage.tables import (
     ReplaceableTable,
     VersionedTable,
     publish,
+    read_published,
     summed_by,
 )
 from tests.support import assert_rows
@@ -33,6 +34,20 @@ def test_a_failed_publication_leaves_the_previous_table(spark, table, tmp_path):
     assert_rows(publish(table(COUNTS, [("c", 4)]), str(tmp_path)), [("c", 4)])
 
 
+def test_a_published_table_is_read_without_its_schema(spark, table, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, str(tmp_path))
+    for count in (1, 2):
+        publish(table(COUNTS, [("a", count)]), str(tmp_path))
+    assert_rows(read_published(spark, str(tmp_path)), [("a", 2)])
+
+
+def test_a_path_that_could_not_be_read_back_is_refused(table, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        publish(table(COUNTS, [("a", 1)]), f"{tmp_path}/run[1]")
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_version_is_written_once_and_can_be_read_later(spark, table, tmp_path):
     log = VersionedTable(spark, str(tmp_path), COUNTS)
     assert_rows(log.read(), [])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corate.config import SimilarityConfig
 from corate.plans import streams_sql
 from corate.sources.warehouse import SCHEMAS, load_table
-from corate.storage.tables import VersionedTable
+from corate.storage.tables import MergeTable, VersionedTable
 from corate.streaming.messages import MessageRatings, TrendingVenues, VenueNeighbors
 from corate.streaming.ratings import ItemSimilarities, RaterCounts, RatingUpserts
 from corate.streaming.visits import Covisits, VisitAnswers
@@ -28,6 +28,12 @@ JOBS = [
 ]
 
 
+def compact_at_every_batch(job):
+    for table in vars(job).values():
+        if isinstance(table, MergeTable):
+            table.compact_after = 1
+
+
 def crash_at_second_batch(table, after_writing):
     def write(rows, version, *arguments):
         if version != 2 or after_writing:
@@ -53,6 +59,7 @@ def test_crashes_within_and_after_a_batch_lose_and_repeat_nothing(
 
     for after_writing in (False, True):
         doomed = kind(spark, str(tmp_path))
+        compact_at_every_batch(doomed)
         crash_at_second_batch(getattr(doomed, last_table), after_writing)
         with pytest.raises(StreamingQueryException, match="power cut"):
             doomed.backfill(shuffled, batches=2)
