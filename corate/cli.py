@@ -152,6 +152,7 @@ def _add_similarity_options(parser: argparse.ArgumentParser) -> None:
     limits.add_argument("--max-raters", type=int)
     limits.add_argument("--no-max-raters", dest="max_raters", action="store_const", const=None)
     limits.add_argument("--min-intersection", type=int)
+    limits.add_argument("--min-common-users", type=int)
     limits.add_argument("--prior-count", type=float)
     limits.add_argument("--prior-correlation", type=float)
     layout = parser.add_argument_group("input tables of ratings or messages")

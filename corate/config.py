@@ -18,6 +18,8 @@ class SimilarityConfig:
         min_intersection: Pairs with fewer co-ratings are left out.
         prior_count: Number of virtual co-ratings mixed into the regularized correlation.
         prior_correlation: The correlation that those virtual co-ratings have.
+        min_common_users: Pairs whose co-ratings come from fewer different users are left out. A
+            value of 2 keeps one account that repeats itself from making pairs on its own.
     """
 
     min_raters: int = 3
@@ -25,10 +27,12 @@ class SimilarityConfig:
     min_intersection: int = 50
     prior_count: float = 10.0
     prior_correlation: float = 0.0
+    min_common_users: int = 1
 
     def __post_init__(self) -> None:
-        if self.min_raters < 0 or self.min_intersection < 0:
-            raise ValueError("min_raters and min_intersection must not be negative")
+        for name in ("min_raters", "min_intersection", "min_common_users"):
+            if getattr(self, name) < 0:
+                raise ValueError(f"{name} must not be negative")
         if self.max_raters is not None and self.max_raters < self.min_raters:
             raise ValueError("max_raters must not be below min_raters")
         if not self.prior_count >= 0:

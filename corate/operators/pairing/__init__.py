@@ -20,6 +20,7 @@ from corate.operators.pairing.columns import (
     as_second,
     attach_to_both,
     is_weighted,
+    one_per_user,
     product_of,
 )
 from corate.operators.pairing.rows import measure_users, pair_rows, probe_pairs, rows_of_pairs
@@ -33,6 +34,7 @@ __all__ = [
     "attach_to_both",
     "is_weighted",
     "measure_users",
+    "one_per_user",
     "pair_rows",
     "pair_sums",
     "probe_pairs",

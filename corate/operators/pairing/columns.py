@@ -35,6 +35,11 @@ class Between(NamedTuple):
         return cls.involving(F.lit(True))
 
 
+def one_per_user(first: Mapping[str, Column], second: Mapping[str, Column]) -> Column:
+    """The term that counts a pair's common users."""
+    return F.lit(1)
+
+
 def product_of(name: str) -> Term:
     """The term of a dot product over the values in column ``name``."""
     return lambda first, second: first[name] * second[name]

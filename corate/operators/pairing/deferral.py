@@ -16,13 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.operators.ordering import top_k
-from corate.operators.pairing.columns import (
-    Between,
-    Term,
-    attach_to_both,
-    entry_values,
-    is_weighted,
-)
+from corate.operators.pairing.columns import Between, Term, attach_to_both, entry_values
 from corate.operators.pairing.rows import join_sides, once_per_pair, tiled_rows
 from corate.operators.skew import JoinLoad, keep_apart, lookup, tiled_join
 from corate.storage.scratch import materialize
@@ -33,6 +27,20 @@ DEFER_ABOVE_SHARE = 0.4
 MAX_DEFERRED = 64
 
 
+class Minimum(NamedTuple):
+    """A sum that every pair must reach.
+
+    Attributes:
+        total: The name of the sum.
+        at_least: The value to reach.
+        is_weighted: A user adds the product of their two weights to the sum, rather than 1.
+    """
+
+    total: str
+    at_least: float
+    is_weighted: bool
+
+
 class HeavyPairs(NamedTuple):
     """The pairs of the heavy users.
 
@@ -47,16 +55,16 @@ class HeavyPairs(NamedTuple):
     deferred: DataFrame | None = None
 
 
-def _deferred_entries(heavy: DataFrame, load: JoinLoad, min_size: float) -> DataFrame:
+def _deferred_entries(heavy: DataFrame, load: JoinLoad, minimum: Minimum) -> DataFrame:
     """Per item, a map of its ``deferred`` entries by user, and their squared weights' ``mass``."""
     heaviest_first = [F.desc(F.col("left_rows") + F.col("right_rows")), "user_id"]
     ranked = top_k(lookup(heavy, load.hot_keys, "user_id"), "item", heaviest_first, MAX_DEFERRED)
-    square = F.pow("weight", 2) if is_weighted(heavy) else F.lit(1)
+    square = F.pow("weight", 2) if minimum.is_weighted else F.lit(1)
     mass_so_far = F.sum(square).over(Window.partitionBy("item").orderBy("rank"))
     by_user = F.collect_list(F.struct("user_id", F.struct(*entry_values(heavy))))
     return materialize(
         ranked.withColumn("mass", mass_so_far)
-        .where(F.col("mass") < min_size)
+        .where(F.col("mass") < minimum.at_least)
         .groupBy("item")
         .agg(F.map_from_entries(by_user).alias("deferred"), F.max("mass").alias("mass"))
     )
@@ -74,19 +82,19 @@ def _without_deferred(heavy: DataFrame, deferred: DataFrame, between: Between |
 
 
 def pair_heavy_users(
-    heavy: DataFrame, load: JoinLoad, between: Between | None, min_size: float
+    heavy: DataFrame, load: JoinLoad, between: Between | None, minimum: Minimum
 ) -> HeavyPairs:
     """Pair the stored entries of the hot keys of ``load``, with deferral where that pays."""
     saving_needed = DEFER_ABOVE_SHARE * load.joined_rows
-    if load.hot_rows > saving_needed and (min_size > 1 or is_weighted(heavy)):
-        fewer = _without_deferred(heavy, _deferred_entries(heavy, load, min_size), between)
+    if load.hot_rows > saving_needed and (minimum.at_least > 1 or minimum.is_weighted):
+        fewer = _without_deferred(heavy, _deferred_entries(heavy, load, minimum), between)
         if load.hot_rows - fewer.joined_rows > saving_needed:
             return fewer
     return HeavyPairs(tiled_rows(heavy, load, between), load.hot_rows)
 
 
 def add_deferred(
-    sums: DataFrame, terms: Mapping[str, Term], deferred: DataFrame, min_size: float
+    sums: DataFrame, terms: Mapping[str, Term], deferred: DataFrame, minimum: Minimum
 ) -> DataFrame:
     """Add to each pair the terms of the users who are deferred at both of its items.
 
@@ -99,10 +107,10 @@ def add_deferred(
 
         return F.coalesce(F.aggregate("shared", F.col(name), add_user), name).alias(name)
 
-    greatest_possible_size = F.expr("size + coalesce((mass + mass2) / 2, 0)")
+    greatest_possible = F.col(minimum.total) + F.expr("coalesce((mass + mass2) / 2, 0)")
     return (
         attach_to_both(sums, deferred, "left")
-        .where(greatest_possible_size >= min_size)
+        .where(greatest_possible >= minimum.at_least)
         .withColumn("shared", F.expr("array_intersect(map_keys(deferred), map_keys(deferred2))"))
         .select("item", "item2", *(completed(name, term) for name, term in terms.items()))
     )

@@ -12,10 +12,11 @@ from corate.operators.pairing.columns import (
     Term,
     entry_values,
     is_weighted,
+    one_per_user,
     product_of,
     swap_where,
 )
-from corate.operators.pairing.deferral import add_deferred, pair_heavy_users
+from corate.operators.pairing.deferral import Minimum, add_deferred, pair_heavy_users
 from corate.operators.pairing.rows import measure_users, split_off_heavy
 from corate.operators.pairing.stripes import stripes_of, unfold
 from corate.operators.skew import tasks_for
@@ -24,10 +25,6 @@ from corate.operators.skew import tasks_for
 MAX_USERS_PER_STRIPED_ITEM = 20_000
 
 
-def _size_term(entries: DataFrame) -> Term:
-    return product_of("weight") if is_weighted(entries) else lambda first, second: F.lit(1)
-
-
 def sum_terms(rows: DataFrame, terms: Mapping[str, Term], *more_keys: str) -> DataFrame:
     """Add up each term over the rows of each pair."""
     values = [name for name in rows.columns if f"{name}2" in rows.columns]
@@ -37,32 +34,18 @@ def sum_terms(rows: DataFrame, terms: Mapping[str, Term], *more_keys: str) -> Da
     return rows.groupBy("item", "item2", *more_keys).agg(*totals).drop(*more_keys)
 
 
-def pair_sums(
+def _all_sums(
     entries: DataFrame,
-    terms: Mapping[str, Term] | None = None,
-    min_size: float = 1,
-    *,
-    between: Between | None = None,
-    gather_by_item: bool = False,
+    terms: Mapping[str, Term],
+    minimum: Minimum,
+    between: Between | None,
+    gather_by_item: bool,
 ) -> DataFrame:
-    """For every two items with users in common, their ``size`` and the sum of each term.
-
-    Args:
-        entries: A stored table, or a cheap view of one, because it is read more than once.
-        terms: The sums to take, by the name of their column.
-        min_size: Leave out pairs of a smaller size. The size is the number of common users, or
-            the sum of the products of their two weights if entries have a ``weight``.
-        between: Form only some of the pairs.
-        gather_by_item: Sum all pairs of a left item in one task, so that no sum is shuffled.
-            That suits items with at most ``MAX_USERS_PER_STRIPED_ITEM`` users, and requires that
-            ``between`` says the same of all entries of an item. By default pairs are summed
-            where they arise and then shuffled, which no item is too popular for.
-    """
-    terms = {"size": _size_term(entries), **(terms or {})}
+    """The complete sums of all pairs that reach the minimum, and of some that do not."""
     values = entry_values(entries)
     load = measure_users(entries, between)
     light, heavy = split_off_heavy(entries, load)
-    tiled = None if heavy is None else pair_heavy_users(heavy, load, between, min_size)
+    tiled = None if heavy is None else pair_heavy_users(heavy, load, between, minimum)
     tiled_size = 0.0 if tiled is None else tiled.joined_rows
     summing_tasks = tasks_for(entries, load.light_rows + tiled_size, prefer_small=True)
     basket_tasks = tasks_for(entries, load.light_rows, prefer_small=not gather_by_item)
@@ -83,6 +66,40 @@ def pair_sums(
         rows = swap_where(rows.where("item != item2"), "item > item2", values)
 
     sums = sum_terms(rows, terms, *more_keys)
-    if tiled is not None and tiled.deferred is not None:
-        sums = add_deferred(sums, terms, tiled.deferred, min_size)
-    return sums.where(F.col("size") >= min_size)
+    if tiled is None or tiled.deferred is None:
+        return sums
+    return add_deferred(sums, terms, tiled.deferred, minimum)
+
+
+def pair_sums(
+    entries: DataFrame,
+    terms: Mapping[str, Term] | None = None,
+    min_size: float = 1,
+    *,
+    min_users: int = 1,
+    between: Between | None = None,
+    gather_by_item: bool = False,
+) -> DataFrame:
+    """For every two items with users in common, their ``size`` and the sum of each term.
+
+    Args:
+        entries: A stored table, or a cheap view of one, because it is read more than once.
+        terms: The sums to take, by the name of their column.
+        min_size: Leave out pairs of a smaller size. The size is the number of common users, or
+            the sum of the products of their two weights if entries have a ``weight``.
+        min_users: Also leave out pairs with fewer common users, whatever their weights.
+        between: Form only some of the pairs.
+        gather_by_item: Sum all pairs of a left item in one task, so that no sum is shuffled.
+            That suits items with at most ``MAX_USERS_PER_STRIPED_ITEM`` users, and requires that
+            ``between`` says the same of all entries of an item. By default pairs are summed
+            where they arise and then shuffled, which no item is too popular for.
+    """
+    size = product_of("weight") if is_weighted(entries) else one_per_user
+    terms = {"size": size, **(terms or {})}
+    minimum = Minimum("size", min_size, is_weighted(entries))
+    if min_users > 1:
+        terms["common_users"] = one_per_user
+        minimum = Minimum("common_users", min_users, is_weighted=False)
+    sums = _all_sums(entries, terms, minimum, between, gather_by_item)
+    large_enough = (F.col("size") >= min_size) & (F.col(minimum.total) >= minimum.at_least)
+    return sums.where(large_enough).drop("common_users")

@@ -23,6 +23,7 @@ from corate.operators.pairing import (
     as_second,
     attach_to_both,
     is_weighted,
+    one_per_user,
     pair_rows,
     pair_sums,
     product_of,
@@ -151,6 +152,7 @@ def item_pair_sums(
         materialize(coded) if items.count > LARGE_CATALOG else coded,
         terms,
         config.min_intersection,
+        min_users=config.min_common_users,
         between=between and Between(*map(F.col, sides)),
         gather_by_item=items.most_raters <= MAX_USERS_PER_STRIPED_ITEM,
     )
@@ -247,10 +249,13 @@ def similarities_of_item(
     own = materialize(collapse_repeats(ratings.where(is_chosen)))
     partners = collapse_repeats(lookup(ratings.where(~is_chosen), own, "user_id", "left_semi"))
     rows = lookup(as_second(partners, "user_id"), own, "user_id")
-    sums = sum_terms(rows, {"size": product_of("weight"), **COLLAPSED_TERMS})
+    sums = (
+        sum_terms(rows, {"users": one_per_user, "size": product_of("weight"), **COLLAPSED_TERMS})
+        .where(F.col("size") >= config.min_intersection)
+        .where(F.col("users") >= config.min_common_users)
+    )
     kept = within_band(materialize(rater_counts(ratings)) if counts is None else counts, config)
-    statistics = attach_to_both(sums.where(F.col("size") >= config.min_intersection), kept)
-    return score_pairs(statistics, config)
+    return score_pairs(attach_to_both(sums, kept), config)
 
 
 def with_jaccard(pairs: DataFrame) -> DataFrame:

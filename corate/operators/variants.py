@@ -5,6 +5,7 @@ All take a stored table with one row per user and item.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from corate.config import IMPLICIT, PEERS, SHOP, SimilarityConfig
 from corate.functions import measures
 from corate.functions.scalars import micros
-from corate.operators.ordering import top_k
+from corate.operators.ordering import SCORE_PRECISION, top_k
 from corate.operators.pairing import Between, product_of, rows_of_pairs
-from corate.operators.ranking import both_directions
+from corate.operators.ranking import both_directions, top_pairs
 from corate.operators.similarity import (
     entry_similarities,
     item_pair_sums,
@@ -25,7 +26,7 @@ from corate.operators.similarity import (
     with_jaccard,
 )
 from corate.operators.skew import lookup
-from corate.storage.scratch import materialize
+from corate.storage.scratch import materialize, materialize_measured
 
 # A centered vector with a smaller sum of squares holds nothing but floating-point noise.
 MIN_CENTERED_NORM_SQ = 1e-12
@@ -78,6 +79,26 @@ def rank_correlation(ratings: DataFrame, config: SimilarityConfig = SHOP) -> Dat
     return cells.groupBy("item", "item2", "size").agg(score)
 
 
+def most_correlated_pairs(entries: DataFrame, config: SimilarityConfig, k: int = 100) -> DataFrame:
+    """The ``top_pairs`` by ``correlation`` and by ``regularized_correlation``.
+
+    However often one user rates two items, their ratings alone have no correlation. The pairs
+    with two or more users are therefore ranked first, which spares a heavy user nearly all of
+    theirs. Only if those do not fill the lists with better scores are the others formed too.
+    """
+    by = {name: name for name in ("correlation", "regularized_correlation")}
+    items = keep_items(rater_counts(entries), config)
+    shared = replace(config, min_common_users=max(config.min_common_users, 2))
+    beats_lone_user = F.col("similarity") > max(config.prior_correlation, 0) + SCORE_PRECISION
+    best, found = materialize_measured(
+        top_pairs(entry_similarities(entries, shared, items=items), by, k),
+        certain=F.count_if(beats_lone_user),
+    )
+    if found["certain"] == k * len(by):
+        return best
+    return top_pairs(entry_similarities(entries, config, items=items), by, k)
+
+
 def association_rules(audiences: DataFrame, min_size: int = 5) -> DataFrame:
     """Rules "who has ``item`` also has ``item2``", scored so that mere popularity is discounted."""
     total = F.lit(audiences.select("user_id").distinct().count()).cast("bigint")

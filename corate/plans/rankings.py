@@ -24,9 +24,8 @@ def top_pairs(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     Raw correlation favors pairs with two or three co-ratings, which easily reach 1. Each
     ``measure`` gets its own ``k`` rows, with the pair's ``rank``, ``score`` and ``size``.
     """
-    scored = similarity.item_similarities(inputs.book_ratings(spark, data_dir), BOOKS)
-    measures = {name: name for name in ("correlation", "regularized_correlation")}
-    best = ranking.top_pairs(scored, measures, k)
+    entries = materialize(similarity.collapse_repeats(inputs.book_ratings(spark, data_dir)))
+    best = variants.most_correlated_pairs(entries, BOOKS, k)
     return best.selectExpr("measure", "rank", "item", "item2", "similarity AS score", "size")
 
 

@@ -9,9 +9,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Settings that are fixed when a session starts. Loops and streams run the same plans again and
+# again, and a larger cache saves compiling them each time.
+STARTUP_DEFAULTS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+
+# On one machine, many short tasks share one heap. They do best with small memory pages and the
+# garbage collector that is made for throughput.
+LOCAL_DEFAULTS = {
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+}
+
 # SQL settings that apply unless the cluster or the caller has chosen otherwise.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,9 +37,11 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Under ``spark-submit`` leave ``master`` unset."""
-    builder = SparkSession.builder.appName("corate").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("corate").config(map=STARTUP_DEFAULTS)
     if master is not None:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_DEFAULTS)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:

@@ -54,6 +54,16 @@ def test_weighted_sums_agree_with_brute_force(table, strategy):
     assert_rows(pair_sums(weighted, TERMS, 6, gather_by_item=True), expected_sums(entries, 6))
 
 
+def test_repeats_do_not_make_up_for_missing_users(table, strategy):
+    entries = [(*entry, [1, 3][number % 2]) for number, entry in enumerate(ENTRIES)]
+    shared = {row[:2] for row in expected_sums(ENTRIES, 2)}
+    weighted = table(f"{NUMBERED_RATINGS}, weight bigint", entries)
+    sums = pair_sums(weighted, TERMS, 3, min_users=2, gather_by_item=True)
+    expected = expected_sums(entries, 3, lambda *pair: pair in shared)
+    assert len(expected) < len(expected_sums(entries, 3))
+    assert_rows(sums, expected)
+
+
 @pytest.mark.parametrize("gather_by_item", [False, True])
 def test_pairs_between_overlapping_kinds_count_once(table, strategy, gather_by_item):
     def wanted(item, item2):

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from corate import SimilarityConfig, item_similarities, similar_to, top_neighbors, top_pairs
 from corate.config import DEFAULT, MOVIES
 from corate.operators import similarity
+from corate.operators.variants import most_correlated_pairs
 from corate.storage.scratch import materialize
 from tests.support import RATINGS, TINY, assert_rows, brute_force_similarities, final_plan, tuples
 
@@ -161,6 +162,14 @@ def test_top_pairs_leave_out_undefined_scores(scores):
     assert tuples(found) == [(1, "A", "B"), (2, "B", "C"), (3, "A", "C")]
 
 
+@pytest.mark.parametrize("k", [1, 2])
+def test_a_lone_users_pair_ranks_between_positive_and_negative_ones(table, k):
+    undecided = [("u7", item, stars) for item in "XY" for stars in (1.0, 5.0)]
+    entries = similarity.collapse_repeats(table(RATINGS, TINY + undecided))
+    found = most_correlated_pairs(entries, MOVIES, k).where("measure = 'correlation'")
+    assert tuples(found.select("rank", "item", "item2")) == [(1, "A", "B"), (2, "X", "Y")][:k]
+
+
 def test_only_positive_neighbors_can_be_asked_for(scores):
     found = top_neighbors(scores, positive_only=True).select("item", "item2")
     assert tuples(found) == [("A", "B"), ("B", "A")]
