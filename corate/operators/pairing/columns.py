@@ -52,7 +52,8 @@ def is_weighted(entries: DataFrame) -> bool:
 
 def entry_values(entries: DataFrame) -> list[str]:
     """The columns that a pair has twice, ``item`` first."""
-    return ["item", *(name for name in entries.columns if name not in ("user_id", "item"))]
+    no_values = ("user_id", "item", *Between._fields)
+    return ["item", *(name for name in entries.columns if name not in no_values)]
 
 
 def as_second(table: DataFrame, *shared: str) -> DataFrame:

@@ -120,6 +120,13 @@ def keep_items(counts: DataFrame, config: SimilarityConfig) -> KeptItems:
     return KeptItems(table, measured["count"], measured["most"] or 0)
 
 
+def _coded_entries(entries: DataFrame, items: DataFrame, between: Between | None) -> DataFrame:
+    """The entries of these items, with codes for items and the sides of ``between`` as columns."""
+    sides = {} if between is None else between._asdict()
+    coded = lookup(entries, items, "item").withColumns({**sides, "item": F.col("code")})
+    return coded.select(*entries.columns, *sides)
+
+
 def item_pair_sums(
     entries: DataFrame,
     config: SimilarityConfig,
@@ -130,7 +137,8 @@ def item_pair_sums(
 ) -> DataFrame:
     """``pair_sums`` within the thresholds, with the rater counts of both items.
 
-    Items outside the band are dropped before any pair is formed.
+    Items outside the band are dropped before any pair is formed. The pairs of a hot item must
+    not meet in one task, so they are gathered at their other item unless that is hot too.
 
     Args:
         items: The items to pair, if the entries are only a part of all ratings, or if their
@@ -142,20 +150,24 @@ def item_pair_sums(
     if not is_weighted(entries):
         pairable = pairable.where(F.col("num_raters") >= config.min_intersection)
 
-    sides = {} if between is None else between._asdict()
-    coded = (
-        lookup(entries, pairable, "item")
-        .withColumns({**sides, "item": F.col("code")})
-        .select(*entries.columns, *sides)
-    )
-    sums = pair_sums(
-        materialize(coded) if items.count > LARGE_CATALOG else coded,
-        terms,
-        config.min_intersection,
-        min_users=config.min_common_users,
-        between=between and Between(*map(F.col, sides)),
-        gather_by_item=items.most_raters <= MAX_USERS_PER_STRIPED_ITEM,
-    )
+    def sums_among(chosen: DataFrame, only: Between | None, gather_by_item: bool) -> DataFrame:
+        coded = _coded_entries(entries, chosen, only)
+        return pair_sums(
+            materialize(coded) if items.count > LARGE_CATALOG else coded,
+            terms,
+            config.min_intersection,
+            min_users=config.min_common_users,
+            between=None if only is None else Between(F.col("is_left"), F.col("is_right")),
+            gather_by_item=gather_by_item,
+        )
+
+    has_hot_items = items.most_raters > MAX_USERS_PER_STRIPED_ITEM
+    if has_hot_items and between is None:
+        is_hot = F.col("num_raters") > MAX_USERS_PER_STRIPED_ITEM
+        with_ordinary = sums_among(pairable, Between.involving(~is_hot), gather_by_item=True)
+        sums = with_ordinary.union(sums_among(pairable.where(is_hot), None, gather_by_item=False))
+    else:
+        sums = sums_among(pairable, between, gather_by_item=not has_hot_items)
     named = attach_to_both(sums, pairable.withColumnsRenamed({"item": "name", "code": "item"}))
     return named.withColumns({"item": F.col("name"), "item2": F.col("name2")}).drop("name", "name2")
 

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from corate import SimilarityConfig, item_similarities, similar_to, top_neighbors, top_pairs
 from corate.config import DEFAULT, MOVIES
@@ -114,19 +115,26 @@ def test_any_ratings_agree_with_brute_force(table, ratings, config, partitions):
     assert_rows(scored, brute_force_similarities(ratings, config))
 
 
-def test_a_hot_item_gives_the_same_scores_by_another_plan(table, monkeypatch):
+@pytest.mark.parametrize("hot_above", [0, 2, 3])
+def test_hot_items_give_the_same_scores_by_another_plan(table, monkeypatch, hot_above):
     striped = final_plan(item_similarities(table(RATINGS, TINY), MOVIES))
-    monkeypatch.setattr(similarity, "MAX_USERS_PER_STRIPED_ITEM", 3)
+    monkeypatch.setattr(similarity, "MAX_USERS_PER_STRIPED_ITEM", hot_above)
     scored = item_similarities(table(RATINGS, TINY), MOVIES)
     assert_rows(scored, TINY_SCORES, tolerance=1e-6)
     shuffle_by_pair = re.compile(r"Exchange hashpartitioning\(item#\w+, item2#")
-    shuffle_by_item = re.compile(r"Exchange hashpartitioning\(item#\w+, \d+\)")
-    assert shuffle_by_item.search(striped) and not shuffle_by_pair.search(striped)
     spread = final_plan(scored)
-    assert shuffle_by_pair.search(spread) and not shuffle_by_item.search(spread)
+    assert shuffle_by_pair.search(spread) and not shuffle_by_pair.search(striped)
     assert "Python" not in striped + spread
 
 
+def test_the_pairs_of_an_item_with_half_of_all_rows_are_spread_over_the_tasks(spark):
+    audiences = spark.range(1, 30_001).selectExpr("id AS user_id", "explode(array(0, id)) AS item")
+    pairs = similarity.item_pair_sums(audiences, MOVIES)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000
+    assert max(per_task) < 1.5 * 30_000 / spark.sparkContext.defaultParallelism
+
+
 def test_a_large_catalog_gives_the_same_scores(table, monkeypatch):
     monkeypatch.setattr(similarity, "LARGE_CATALOG", 1)
     assert_rows(item_similarities(table(RATINGS, TINY), MOVIES), TINY_SCORES, tolerance=1e-6)
