@@ -24,6 +24,8 @@ ROWS_PER_TASK = 8_000_000
 ROWS_PER_SMALL_TASK = 500_000
 SMALL_TASKS_PER_CORE = 32
 MAX_TASKS = 200_000
+# Tables of short rows are broadcast up to this many rows, which is some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
 
 Keys = str | Sequence[str]
 
@@ -46,6 +48,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
     return rows.join(table.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a stored table of short rows, and have joins broadcast it if there are few.
+
+    Beyond that count a join shuffles both sides, as it would without this call.
+    """
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 @dataclass(frozen=True)
 class JoinLoad:
     """How many rows a many-to-many join will yield, and which keys exceed one tile.

@@ -85,6 +85,13 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and free all the scratch space that it used on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return materialize(build(), path)
+
+
 def repeat(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int = 7
 ) -> DataFrame:
