@@ -2,7 +2,7 @@
 
 Adjacent turns of one role become one message, in which a marker still separates them::
 
-    <s><|start|>user<|message|>Hello<|next|>Anybody?<|end|><|start|>assistant<|message|>Hi<|end|></s>
+    <s><|start|>user<|message|>Hi<|next|>Anybody?<|end|><|start|>assistant<|message|>Me<|end|></s>
 
 A control string inside a text or a role gets a backslash after its first character, and so does
 any string that already looks escaped. All other text stays as it is.
@@ -147,7 +147,8 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
     def turns_of(fields: Column) -> Column:
         role = template.unescape(fields[0]).alias("role")
         texts = F.slice(fields, 2, F.size(fields) - 2)
-        return F.transform(texts, lambda text: F.struct(role, template.unescape(text).alias("text")))
+        unescaped = F.transform(texts, lambda text: template.unescape(text))
+        return F.transform(unescaped, lambda text: F.struct(role, text.alias("text")))
 
     markers = template.text_start, template.next_turn, template.message_end
     between_fields = "|".join(map(re.escape, markers))

@@ -13,7 +13,7 @@ WINDOW_WORDS = 10
 
 
 def benchmark_windows(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Every run of ``window`` words in rows of ``item_id`` and ``text``, as a ``phrase`` of ``terms``.
+    """Every run of ``window`` words in the ``text`` of each ``item_id``, as a list of ``terms``.
 
     An item of fewer words is one window, and one without words has none. Equal windows have the
     same ``phrase``.
@@ -31,7 +31,7 @@ def benchmark_windows(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
 
 
 def benchmark_hits(index: PhraseIndex, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """For each document with a match, ``n_hit`` (its words inside any match) and the ``item_ids``."""
+    """For each document with a match, ``n_hit`` (its words in any match) and the ``item_ids``."""
     windows = materialize(benchmark_windows(items, window))
     matches = materialize(index.search(windows.select("phrase", "terms").distinct()))
     covered = matches.select(*DOCUMENT, F.expr("explode(sequence(start, start + length - 1)) word"))

@@ -68,7 +68,9 @@ def _texts_to_compare(keyed: DataFrame, nodes: DataFrame, followers: DataFrame)
     return materialize(found.select("node", "text").dropDuplicates(["node"]))
 
 
-def _links_to_leaders(followers: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _links_to_leaders(
+    followers: DataFrame, texts: DataFrame, resemblance: Resemblance
+) -> DataFrame:
     @F.arrow_udf("boolean")
     def are_alike(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(resemblance.are_alike(TextBlock.of(left), TextBlock.of(right)))

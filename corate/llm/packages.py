@@ -44,7 +44,8 @@ def open_package(uri: str) -> pa.NativeFile:
 
 
 def _resource(name: str, sha256: str, size: int) -> dict[str, object]:
-    return {"name": posixpath.basename(name), "path": name, "hash": f"sha256:{sha256}", "bytes": size}
+    short_name = posixpath.basename(name)
+    return {"name": short_name, "path": name, "hash": f"sha256:{sha256}", "bytes": size}
 
 
 def write_package(uri: str, captures: Iterator[Capture], max_bytes: int, compression: int) -> int:
@@ -52,13 +53,14 @@ def write_package(uri: str, captures: Iterator[Capture], max_bytes: int, compres
     system, path = _resolve(uri)
     system.create_dir(posixpath.dirname(path))
     lines, written, checksum = [], 0, hashlib.sha256()
-    with system.open_output_stream(path, None, 1 << 20) as out, zipfile.ZipFile(out, "w") as package:
+    file_name, out = posixpath.basename(_ARCHIVE_NAME), system.open_output_stream(path, None, 2**20)
+    with out, zipfile.ZipFile(out, "w") as package:
         with package.open(_ARCHIVE_NAME, "w", force_zip64=True) as archive:
             for capture in captures:
                 record = capture.record(compression)
                 archive.write(record)
                 checksum.update(record)
-                lines.append(capture.index_line(posixpath.basename(_ARCHIVE_NAME), written, len(record)))
+                lines.append(capture.index_line(file_name, written, len(record)))
                 written += len(record)
                 if written >= max_bytes or len(lines) >= MAX_RECORDS:
                     break

@@ -105,7 +105,7 @@ def _plan_slots(lengths: Counter, config: PackingConfig) -> tuple[list[tuple[int
 
 
 def _choose_cut(lengths: Counter, config: PackingConfig) -> tuple[int, list[tuple[int, ...]]]:
-    """The longest piece for which the plan is tight, and its slots. Only the histogram is needed."""
+    """The longest piece for which the plan is tight, and its slots, from the histogram alone."""
     whole = config.sequence_tokens
     for piece_tokens in (tokens for tokens in range(whole, 0, -1) if whole % tokens == 0):
         finer = Counter()
@@ -129,7 +129,7 @@ def _places(pieces: DataFrame, slots: list[tuple[int, ...]], config: PackingConf
     placed = (
         ranked.join(F.broadcast(plan), "size")
         .where("position >= first_position AND position < end_position")
-        .withColumn("sequence_id", F.expr("first_sequence + (position - first_position) % sequences"))
+        .selectExpr("*", "first_sequence + (position - first_position) % sequences AS sequence_id")
     )
     longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("position"))
     offset = F.sum("length").over(longest_first) - F.col("length")
@@ -182,4 +182,5 @@ def assemble_sequences(
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
     padded = F.rpad(joined, ID_TYPE.itemsize * config.sequence_tokens, padding)
     sequences = pieces.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", padded.alias("ids"), F.col("parts.length").alias("lengths"))
+    lengths = F.col("parts.length").alias("lengths")
+    return sequences.select("sequence_id", padded.alias("ids"), lengths)

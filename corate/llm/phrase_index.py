@@ -118,7 +118,8 @@ class PhraseIndex:
             "position", _near(F.col("start") + F.col("offset"), slop)
         )
         found = lookup(probes, lists, [*DOCUMENT, "term", "position"], "semi")
-        tally = found.groupBy(*starts.columns, "needed").agg(F.count_distinct("offset").alias("met"))
+        met = F.count_distinct("offset").alias("met")
+        tally = found.groupBy(*starts.columns, "needed").agg(met)
         return tally.where("met = needed").select(*starts.columns)
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:

@@ -87,7 +87,8 @@ def packed_pieces(
 ) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum."""
     tokenizer = ArrayTokenizer.named(PACKING_VOCABULARY, tokenizer_dir)
-    pieces = pack_documents(load_table(spark, data_dir, "documents"), tokenizer, keep_of_ids=F.crc32)
+    docs = load_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, tokenizer, keep_of_ids=F.crc32)
     return pieces.selectExpr(
         "doc_id", "start", "length", "ids AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
@@ -96,7 +97,8 @@ def packed_pieces(
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of what remains."""
     removed = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
-    return find_repeats(load_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_repeats(docs).selectExpr(
         "doc_id",
         f"length(kept) + {removed} AS n_bytes",
         f"{removed} AS n_removed",

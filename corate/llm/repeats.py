@@ -90,7 +90,8 @@ def _with_cuts(
         for place, name in enumerate(docs.columns)
         if name.lower() not in replaced
     }
-    others = F.struct(*(docs[f"`{name.replace('`', '``')}`"].alias(carried[name]) for name in carried))
+    whole_row = F.struct("*")
+    others = F.struct(*(whole_row[name].alias(field) for name, field in carried.items()))
     rows = docs.select(others, F.col(doc_id).cast("bigint"), text).toDF("others", "id", "text")
     columns = {name: F.col("others")[field] for name, field in carried.items()} | results
     names = [name for name in dict.fromkeys([*docs.columns, *results]) if name in columns]

@@ -143,7 +143,8 @@ class SuffixSort:
     def answer_anchors(self, bucket: int, messages: pa.Table) -> pa.Table:
         """Tell each shard which of its anchors are shared with another shard, or crowded."""
         records, shards = _open(messages, _ANNOUNCEMENT)
-        ranked = np.sort(records["tag"].astype(np.uint64) << 32 | np.arange(len(shards), dtype="u8"))
+        places = np.arange(len(records), dtype=np.uint64)
+        ranked = np.sort(records["tag"].astype(np.uint64) << 32 | places)
         tags, order = ranked >> 32, (ranked & 0xFFFFFFFF).astype(np.int64)
         group = changes(tags).cumsum()
         runs = np.bincount(group, np.exp2(records["log_runs"][order], dtype=float))
@@ -167,7 +168,7 @@ class SuffixSort:
         return _post(bucket, shards[told], _VERDICT, records["number"][told], masks[told])
 
     def cut_texts(self, docs: pa.Table, messages: pa.Table) -> pa.Table:
-        """The other columns of each document, the bytes that are ``kept`` and the spans ``removed``."""
+        """Each document's other columns, the bytes that are ``kept`` and the ``removed`` spans."""
         shard = _Shard(self, docs, messages)
         texts = shard.texts
         starts, ends = shard.repeated_spans(_open(messages, _VERDICT)[0])
@@ -177,7 +178,8 @@ class SuffixSort:
         firsts = np.searchsorted(starts, texts.offsets)
         base = np.repeat(texts.offsets[:-1], np.diff(firsts))
         spans = pa.StructArray.from_arrays([starts - base, ends - base], ["start", "end"])
-        stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(texts.data))
+        edges = np.column_stack([starts, ends]).ravel()
+        stretches = np.diff(edges, prepend=0, append=len(texts.data))
         stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         kept = TextBlock(texts.data[stays], texts.offsets - offsets_of(ends - starts)[firsts])
         return pa.table(

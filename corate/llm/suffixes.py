@@ -107,7 +107,9 @@ class Runs:
     owners: np.ndarray
 
     @staticmethod
-    def cells_of(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, depth: int) -> np.ndarray:
+    def cells_of(
+        data: np.ndarray, starts: np.ndarray, windows: np.ndarray, depth: int
+    ) -> np.ndarray:
         """Copy runs out of ``data``."""
         width = depth + RUN_WINDOWS
         cells = sliding_window_view(np.pad(data, (1, width)), width)[starts]

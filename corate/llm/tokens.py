@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corate.llm.arrays import offsets_of, ranges
+from corate.llm.arrays import offsets_of
 from corate.llm.blocks import TextBlock, map_texts, with_fields
 from corate.llm.merging import MergeTable
 
@@ -99,7 +99,8 @@ class ArrayTokenizer:
         config = json.loads(source.to_str())
         _check_supported(config)
         vocabulary, word_end = config["model"]["vocab"], config["model"]["end_of_word_suffix"] or ""
-        merges = [[vocabulary[part] for part in (a, b, a + b)] for a, b in config["model"]["merges"]]
+        pairs = config["model"]["merges"]
+        merges = [[vocabulary[part] for part in (*pair, "".join(pair))] for pair in pairs]
         letters = [chr(letter) for letter in sorted(_BYTE_OF_LETTER, key=_BYTE_OF_LETTER.get)]
 
         self._merges = MergeTable(np.array(merges, np.int64))
@@ -150,7 +151,11 @@ class ArrayTokenizer:
         return ids, np.diff(offsets_of(counts)[firsts])
 
     def _encode_chunks(self, block: TextBlock) -> tuple[np.ndarray, ...]:
-        """The distinct chunks' ids and their numbers, which one each chunk is, each text's first."""
+        """Encode each distinct chunk once.
+
+        Returns their ids, how many each has, which of them each chunk of the block is, and the
+        first chunk of each text.
+        """
         bounds = _chunk_bounds(block)
         chunks = TextBlock(block.data, bounds).to_arrow().dictionary_encode()
         distinct = chunks.dictionary

@@ -56,7 +56,7 @@ class ToxicityConfig:
 
 
 def word_pairs(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Every word with the one before it (0 for a first word) as one number, and each text's words."""
+    """Every word with the one before it (or 0) as one number, and the words of each text."""
     hashes, counts = word_hashes(block)
     words = (hashes & WORD_MASK).astype(np.int64)
     previous = np.roll(words, 1)
@@ -94,7 +94,9 @@ class KneserNeyModels:
         continuations, uses = (np.pad(counts, ((0, 0), (0, 1))) for counts in (continuations, uses))
         uniform = np.full(len(words) + 1, 1 / (len(words) + 1))
         shared = _discounted((continuations > 0).sum(axis=0), config.word_discount, uniform)
-        self._word_shares = [_discounted(own, config.word_discount, shared) for own in continuations]
+        self._word_shares = [
+            _discounted(own, config.word_discount, shared) for own in continuations
+        ]
 
         contexts = self._entries(pairs >> WORD_BITS)
         kept = np.maximum(pair_counts - config.pair_discount, 0)
@@ -161,7 +163,7 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """The ``text``, ``label`` and ``fold`` of at most ``most`` ids per class. Copies share a fold."""
+    """The ``text``, ``label`` and ``fold`` of up to ``most`` ids a class. Copies share a fold."""
     agreed = materialize(labels.dropna().groupBy("id").agg(F.max("label").alias("label")))
     ordinary, toxic = (
         agreed.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(most)
@@ -207,7 +209,8 @@ def _fit_models(examples: DataFrame, config: ToxicityConfig) -> Iterator[KneserN
     )
     frequent = materialize(_most_frequent(pairs.where(outlasts), config.max_entries))
     needed = frequent.select(F.shiftrightunsigned("key", WORD_BITS).alias("key"))
-    tables = _most_frequent(words, config.max_entries), contexts.join(needed, "key", "semi"), frequent
+    contexts = contexts.join(needed, "key", "semi")
+    tables = _most_frequent(words, config.max_entries), contexts, frequent
     words, contexts, frequent = (
         table.toArrow().to_pandas().set_index("key").sort_index() for table in tables
     )

@@ -162,7 +162,8 @@ def read_records(index: DataFrame) -> DataFrame:
     dealt = places.repartition(_tasks(index), "package", "stretch")
     fetched = _map_rows(dealt.sortWithinPartitions("package", "offset"), records, _RECORDS)
     fields = F.col("fields")
-    return fetched.withColumns({"record_type": fields["warc-type"], "url": fields["warc-target-uri"]})
+    named = {"record_type": fields["warc-type"], "url": fields["warc-target-uri"]}
+    return fetched.withColumns(named)
 
 
 def page_inventory(records: DataFrame) -> DataFrame:

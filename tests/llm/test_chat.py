@@ -41,7 +41,8 @@ def test_hostile_and_odd_turns_are_read_back(table):
         expected.setdefault(conv_id, []).append((turn is None, turn or 0, role or "", text or ""))
     formatted = F.col("formatted")
     result = format_conversations(table(TURNS, rows).selectExpr("*", "1 AS message", "2 AS part"))
-    read_back = result.select("conv_id", parse_turns(formatted), masked_texts(formatted, F.col("loss_spans")))
+    trained = masked_texts(formatted, F.col("loss_spans"))
+    read_back = result.select("conv_id", parse_turns(formatted), trained)
     found = read_back.collect()
     assert len(found) == len(expected)
     for conv_id, turns, trained in found:
@@ -53,7 +54,8 @@ def test_hostile_and_odd_turns_are_read_back(table):
 def test_a_long_conversation_can_be_formatted_in_parts(table):
     turns = table(TURNS, [(1, turn, "user", "x") for turn in range(25)])
     parts = format_conversations(turns, turns_per_part=10)
-    assert_rows(parts.select("part", F.size(parse_turns(F.col("formatted")))), [(0, 10), (1, 10), (2, 5)])
+    sizes = parts.select("part", F.size(parse_turns(F.col("formatted"))))
+    assert_rows(sizes, [(0, 10), (1, 10), (2, 5)])
 
 
 def test_no_turns_give_no_conversations(table):

@@ -1,5 +1,3 @@
-import pytest
-
 from corate.llm import phrase_index
 from corate.llm.decontamination import contamination_report, drop_contaminated
 from corate.llm.phrase_index import PhraseIndex

@@ -30,7 +30,10 @@ def test_every_stage_takes_effect(spark, table, folder, tokenizers):
 
     library = tokenizers(PACKING_VOCABULARY)[1]
     pieces = run(spark, folder).collect()
-    decoded = {p.doc_id: library.decode(np.frombuffer(p.ids, ID_TYPE)[:-1].tolist()) for p in pieces}
+    decoded = {
+        piece.doc_id: library.decode(np.frombuffer(piece.ids, ID_TYPE)[:-1].tolist())
+        for piece in pieces
+    }
     assert len(pieces) == 4 and decoded == clean | {7: f"{prose(7, 100)}["}
 
 

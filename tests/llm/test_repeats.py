@@ -26,7 +26,8 @@ def brute_force_cuts(rows, window):
         for start in range(len(data) - window + 1):
             if earliest[data[start : start + window]] < rank:
                 joins = spans and spans[-1]["end"] >= start
-                spans.append({"start": spans.pop()["start"] if joins else start, "end": start + window})
+                first = spans.pop()["start"] if joins else start
+                spans.append({"start": first, "end": start + window})
         edges = [0, *(edge for span in spans for edge in span.values()), len(data)]
         result.append((doc_id, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), spans))
     return result
@@ -98,4 +99,4 @@ def test_texts_stay_valid_and_are_shuffled_once(table):
     rows = [(1, "äxyzä"), (2, "Ĥxyzö"), (3, None), (4, "äxyzä"), (5, "")]
     shortened = remove_repeats(table(DOCS, rows), window=4)
     assert final_plan(shortened).count("ReusedExchange") >= 2
-    assert sorted(map(tuple, shortened.collect())) == [(1, "äxyzä"), (2, "Ĥö"), (3, None), (4, ""), (5, "")]
+    assert dict(shortened.collect()) == {1: "äxyzä", 2: "Ĥö", 3: None, 4: "", 5: ""}

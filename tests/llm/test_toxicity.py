@@ -37,7 +37,8 @@ def model(table):
     odd = [(None, 1), (1, None), (5, 0), (10, 1), (901, 0), (905, 0), (777, 1)]
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(300)] + odd
     docs = table(DOCS, DOCUMENTS + ODD_DOCS).selectExpr("*", "1 AS label", "2 AS toxic", "3 AS id")
-    return train_toxicity_model(docs, table(LABELS, labels), config=ToxicityConfig(max_examples=200))
+    config = ToxicityConfig(max_examples=200)
+    return train_toxicity_model(docs, table(LABELS, labels), config=config)
 
 
 def test_held_out_documents_are_told_apart(table, model):
@@ -56,7 +57,8 @@ def test_both_models_are_distributions_after_any_word(model):
 
 
 def test_odd_rows_get_a_score(table, model):
-    scored = score_toxicity(table(DOCS, ODD_DOCS).selectExpr("*", "'old' AS score"), model).collect()
+    docs = table(DOCS, ODD_DOCS).selectExpr("*", "'old' AS score")
+    scored = score_toxicity(docs, model).collect()
     assert len(scored) == len(ODD_DOCS) and all(0 <= row.score < 0.7 for row in scored)
     assert score_toxicity(table(DOCS, []), model).count() == 0
 

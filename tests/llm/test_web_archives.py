@@ -58,7 +58,8 @@ def test_other_tools_can_read_the_packages(table, tmp_path):
         record = gzip.decompress(package.read("archive/data.warc.gz"))
         assert record.startswith(b"WARC/1.1\r\n") and record.endswith(f"{TRICKY}\r\n\r\n".encode())
         for resource in json.loads(package.read("datapackage.json"))["resources"]:
-            assert resource["hash"][7:] == hashlib.sha256(package.read(resource["path"])).hexdigest()
+            digest = hashlib.sha256(package.read(resource["path"])).hexdigest()
+            assert resource["hash"] == f"sha256:{digest}"
 
 
 def test_no_pages_give_no_records(table, tmp_path):
