@@ -16,22 +16,32 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.nanvl(F.try_divide(numerator, denominator), F.lit(None))
 
 
-def _spread(size: Column, total: Column, total_of_squares: Column) -> Column:
-    """``size`` times the standard deviation, or null for a constant vector.
+def _scatter(size: Column, total: Column, total_of_squares: Column) -> Column:
+    """``size`` squared times the variance."""
+    return size * total_of_squares - total * total
 
-    Sums of a value such as 4.7 are inexact, so a variance within their error counts as zero.
+
+def seems_to_vary(size: Column, total: Column, total_of_squares: Column) -> Column:
+    """Whether values differ, as far as their sums alone can tell.
+
+    Sums of whole, half and quarter stars are exact. Those of a value such as 4.7 are not, so there
+    a variance within their error counts as zero.
     """
     squares = size * total_of_squares
-    variance = squares - total * total
-    return F.when(variance > squares * size * _ERROR_PER_SUMMAND, F.sqrt(variance))
+    is_exact = (total * 4 % 1 == 0) & (total_of_squares * 16 % 1 == 0)
+    error = squares * F.when(is_exact, 1).otherwise(size) * _ERROR_PER_SUMMAND
+    return _scatter(size, total, total_of_squares) > error
 
 
 def pearson(
     size: Column, sum_xy: Column, sum_x: Column, sum_y: Column, sum_xx: Column, sum_yy: Column
 ) -> Column:
-    """Pearson correlation of ``size`` pairs of values x and y; null if a side is constant."""
+    """Pearson correlation of ``size`` pairs of values x and y, where neither side is constant.
+
+    Shifting a side changes nothing, and the nearer its values are to 0, the more digits hold.
+    """
     covariance = size * sum_xy - sum_x * sum_y
-    return _ratio(covariance, _spread(size, sum_x, sum_xx) * _spread(size, sum_y, sum_yy))
+    return cosine(covariance, _scatter(size, sum_x, sum_xx), _scatter(size, sum_y, sum_yy))
 
 
 def shrink(value: Column, size: Column, prior_count: float, prior: Column | float = 0.0) -> Column:

@@ -6,17 +6,19 @@ the values of the second item get the suffix ``2``, and ``item < item2``.
 
 A user with d items has d(d - 1)/2 pairs. ``pair_sums`` keeps that affordable in three exact ways:
 
-* ``stripes``: an entry travels to its item with an array of its partners. Pairs are unfolded,
-  summed and filtered there, so the many that miss the minimum overlap are never shuffled.
-* ``rows``: the pairs of a heavy user, such as a critic, a crawler or a relay account, are formed
-  in tiles that are spread over many tasks.
+* ``stripes``: an entry travels to its item with arrays of its partners. Pairs are unfolded,
+  summed and filtered there, so no pair is shuffled as a row of its own.
+* ``rows``: the entries of a heavy user, such as a critic, a crawler or a relay account, meet in
+  tiles that are spread over many tasks. Each tile yields stripes, too.
 * ``deferral``: pairs that only a few heavy users support cannot reach the minimum overlap and
   are not formed at all. The part of these users in the other pairs is added afterwards.
 """
 
 from corate.operators.pairing.columns import (
     Between,
+    Folded,
     Term,
+    Terms,
     as_second,
     attach_to_both,
     is_weighted,
@@ -29,7 +31,9 @@ from corate.operators.pairing.sums import MAX_USERS_PER_STRIPED_ITEM, pair_sums,
 __all__ = [
     "MAX_USERS_PER_STRIPED_ITEM",
     "Between",
+    "Folded",
     "Term",
+    "Terms",
     "as_second",
     "attach_to_both",
     "is_weighted",

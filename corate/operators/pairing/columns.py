@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,6 +15,22 @@ from corate.operators.skew import lookup
 Term = Callable[[Mapping[str, Column], Mapping[str, Column]], Column]
 
 
+class Folded(NamedTuple):
+    """A term with the way in which its values are merged: as an aggregate, and two at a time."""
+
+    term: Term
+    aggregate: Callable[[Column], Column] = F.sum
+    combine: Callable[[Column, Column], Column] = operator.add
+
+    @classmethod
+    def of(cls, term: Term | Folded) -> Folded:
+        """A plain term is added up."""
+        return term if isinstance(term, Folded) else cls(term)
+
+
+Terms = Mapping[str, Term | Folded]
+
+
 class Between(NamedTuple):
     """A choice of pairs: those of an entry that ``is_left`` with an entry that ``is_right``.
 

@@ -9,16 +9,16 @@ A user who has rated everything thus costs work in proportion to their ratings,
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.operators.ordering import top_k
-from corate.operators.pairing.columns import Between, Term, attach_to_both, entry_values
-from corate.operators.pairing.rows import join_sides, once_per_pair, tiled_rows
-from corate.operators.skew import JoinLoad, keep_apart, lookup, tiled_join
+from corate.operators.pairing.columns import Between, Folded, Terms, attach_to_both, entry_values
+from corate.operators.pairing.rows import join_sides
+from corate.operators.pairing.stripes import tiled_stripes
+from corate.operators.skew import JoinLoad, keep_apart, lookup
 from corate.storage.scratch import materialize
 
 # Deferral costs two more joins, and pays once it saves this share of all pairs.
@@ -45,12 +45,12 @@ class HeavyPairs(NamedTuple):
     """The pairs of the heavy users.
 
     Attributes:
-        rows: Those that have to be formed, as ``tiled_rows`` returns them.
+        stripes: Those that have to be formed, packed by ``tiled_stripes``.
         joined_rows: The size of the join behind them.
-        deferred: The table for ``add_deferred``, or None if the rows are complete.
+        deferred: The table for ``add_deferred``, or None if the stripes are complete.
     """
 
-    rows: DataFrame
+    stripes: DataFrame
     joined_rows: float
     deferred: DataFrame | None = None
 
@@ -77,8 +77,8 @@ def _without_deferred(heavy: DataFrame, deferred: DataFrame, between: Between |
     left, right = join_sides(marked, between)
     right, keys = keep_apart(right, "is_deferred"), ["user_id", "is_deferred"]
     load = JoinLoad.of_join(left, right, keys)
-    rows = once_per_pair(tiled_join(left, right, keys, load), entry_values(heavy), between)
-    return HeavyPairs(rows, load.joined_rows, deferred)
+    stripes = tiled_stripes((left, right), keys, load, entry_values(heavy), between)
+    return HeavyPairs(stripes, load.joined_rows, deferred)
 
 
 def pair_heavy_users(
@@ -90,20 +90,20 @@ def pair_heavy_users(
         fewer = _without_deferred(heavy, _deferred_entries(heavy, load, minimum), between)
         if load.hot_rows - fewer.joined_rows > saving_needed:
             return fewer
-    return HeavyPairs(tiled_rows(heavy, load, between), load.hot_rows)
+    sides, values = join_sides(heavy, between), entry_values(heavy)
+    return HeavyPairs(tiled_stripes(sides, "user_id", load, values, between), load.hot_rows)
 
 
-def add_deferred(
-    sums: DataFrame, terms: Mapping[str, Term], deferred: DataFrame, minimum: Minimum
-) -> DataFrame:
+def add_deferred(sums: DataFrame, terms: Terms, deferred: DataFrame, minimum: Minimum) -> DataFrame:
     """Add to each pair the terms of the users who are deferred at both of its items.
 
     Pairs that would stay too small even with all of them are dropped first, which is far cheaper.
     """
 
-    def completed(name: str, term: Term) -> Column:
+    def completed(name: str, folded: Folded) -> Column:
         def add_user(total: Column, user: Column) -> Column:
-            return total + term(F.col("deferred")[user], F.col("deferred2")[user])
+            value = folded.term(F.col("deferred")[user], F.col("deferred2")[user])
+            return folded.combine(total, value)
 
         return F.coalesce(F.aggregate("shared", F.col(name), add_user), name).alias(name)
 
@@ -112,5 +112,5 @@ def add_deferred(
         attach_to_both(sums, deferred, "left")
         .where(greatest_possible >= minimum.at_least)
         .withColumn("shared", F.expr("array_intersect(map_keys(deferred), map_keys(deferred2))"))
-        .select("item", "item2", *(completed(name, term) for name, term in terms.items()))
+        .select("item", "item2", *(completed(name, Folded.of(terms[name])) for name in terms))
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,23 +38,29 @@ def join_sides(entries: DataFrame, between: Between | None) -> tuple[DataFrame,
     return marked.where("is_left"), as_second(marked.where("is_right"), "user_id")
 
 
-def once_per_pair(joined: DataFrame, values: Sequence[str], between: Between | None) -> DataFrame:
-    """Of a pair that the self-join has formed both ways, keep the row with ``item < item2``."""
-    is_kept = "item < item2"
-    if between is not None:
-        is_kept += " OR (item > item2 AND NOT (is_right AND is_left2))"
-    return joined.where(is_kept).select("user_id", *values, *(f"{name}2" for name in values))
+def counts_once(between: Between | None, second: str = "") -> str:
+    """SQL that keeps, of a pair that the self-join forms both ways, the row with ``item < item2``.
+
+    Args:
+        second: What precedes the names of the second entry's columns.
+    """
+    if between is None:
+        return f"item < {second}item2"
+    is_one_way = f"NOT (is_right AND {second}is_left2)"
+    return f"item < {second}item2 OR (item > {second}item2 AND {is_one_way})"
 
 
 def tiled_rows(entries: DataFrame, load: JoinLoad, between: Between | None = None) -> DataFrame:
     """The pair rows of measured entries. With ``between``, a left entry comes first in each."""
-    joined = tiled_join(*join_sides(entries, between), "user_id", load)
-    return once_per_pair(joined, entry_values(entries), between)
+    joined = tiled_join(*join_sides(entries, between), "user_id", load).where(counts_once(between))
+    values = entry_values(entries)
+    return joined.select("user_id", *values, *(f"{name}2" for name in values))
 
 
-def pair_rows(entries: DataFrame) -> DataFrame:
-    """One row for every two entries of one user, with ``item < item2``."""
-    return tiled_rows(entries, measure_users(entries))
+def pair_rows(entries: DataFrame, between: Between | None = None) -> DataFrame:
+    """One row for every two entries of one user, or for some, with ``item < item2``."""
+    rows = tiled_rows(entries, measure_users(entries, between), between)
+    return rows if between is None else swap_where(rows, "item > item2", entry_values(entries))
 
 
 def probe_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.pairing.columns import Between, entry_values
+from corate.operators.pairing.rows import counts_once
+from corate.operators.skew import JoinLoad, Keys, tiled_join
 
 
 def _baskets(entries: DataFrame, between: Between, tasks: int) -> DataFrame:
@@ -55,6 +57,20 @@ def stripes_of(entries: DataFrame, between: Between | None, tasks: int) -> DataF
     )
 
 
+def tiled_stripes(
+    sides: tuple[DataFrame, DataFrame],
+    on: Keys,
+    load: JoinLoad,
+    values: Sequence[str],
+    between: Between | None,
+) -> DataFrame:
+    """The stripes of heavy users, from the ``join_sides``: one for each left entry and tile."""
+    partners = f"filter(basket, partner -> {counts_once(between, 'partner.')}) AS partners"
+    arrays = (f"partners.`{name}2` AS `{name}2`" for name in values)
+    joined = tiled_join(*sides, on, load, packed_as="basket").selectExpr("*", partners)
+    return joined.selectExpr(*(f"`{name}`" for name in values), *arrays)
+
+
 def unfold(stripes: DataFrame, values: Sequence[str]) -> DataFrame:
     """The pair rows in the stripes. They stay in their partitions."""
     partner = (f"`{name}2`[at] AS `{name}2`" for name in values)

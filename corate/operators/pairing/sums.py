@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.pairing.columns import (
     Between,
-    Term,
+    Folded,
+    Terms,
     entry_values,
     is_weighted,
     one_per_user,
@@ -25,18 +24,19 @@ from corate.operators.skew import tasks_for
 MAX_USERS_PER_STRIPED_ITEM = 20_000
 
 
-def sum_terms(rows: DataFrame, terms: Mapping[str, Term], *more_keys: str) -> DataFrame:
+def sum_terms(rows: DataFrame, terms: Terms, *more_keys: str) -> DataFrame:
     """Add up each term over the rows of each pair."""
     values = [name for name in rows.columns if f"{name}2" in rows.columns]
     first = {name: F.col(name) for name in values}
     second = {name: F.col(f"{name}2") for name in values}
-    totals = (F.sum(term(first, second)).alias(name) for name, term in terms.items())
+    folds = {name: Folded.of(term) for name, term in terms.items()}
+    totals = (fold.aggregate(fold.term(first, second)).alias(name) for name, fold in folds.items())
     return rows.groupBy("item", "item2", *more_keys).agg(*totals).drop(*more_keys)
 
 
 def _all_sums(
     entries: DataFrame,
-    terms: Mapping[str, Term],
+    terms: Terms,
     minimum: Minimum,
     between: Between | None,
     gather_by_item: bool,
@@ -50,12 +50,10 @@ def _all_sums(
     summing_tasks = tasks_for(entries, load.light_rows + tiled_size, prefer_small=True)
     basket_tasks = tasks_for(entries, load.light_rows, prefer_small=not gather_by_item)
 
-    def gathered(rows: DataFrame) -> DataFrame:
-        return rows.repartition(summing_tasks, "item") if gather_by_item else rows
-
-    rows = unfold(gathered(stripes_of(light, between, basket_tasks)), values)
+    stripes = stripes_of(light, between, basket_tasks)
     if tiled_size > 0:
-        rows = rows.union(gathered(tiled.rows.drop("user_id")))
+        stripes = stripes.union(tiled.stripes)
+    rows = unfold(stripes.repartition(summing_tasks, "item") if gather_by_item else stripes, values)
 
     more_keys = []
     if between is not None:
@@ -73,7 +71,7 @@ def _all_sums(
 
 def pair_sums(
     entries: DataFrame,
-    terms: Mapping[str, Term] | None = None,
+    terms: Terms | None = None,
     min_size: float = 1,
     *,
     min_users: int = 1,

@@ -16,10 +16,12 @@ from pyspark.sql.types import IntegralType
 
 from corate.config import DEFAULT, IMPLICIT, SimilarityConfig
 from corate.functions import measures
+from corate.operators import moments
+from corate.operators.moments import collapse_repeats
 from corate.operators.pairing import (
     MAX_USERS_PER_STRIPED_ITEM,
     Between,
-    Term,
+    Terms,
     as_second,
     attach_to_both,
     is_weighted,
@@ -36,34 +38,6 @@ from corate.storage.scratch import materialize, materialize_measured
 # A catalog with more items is rarely broadcast. Its join is then a shuffle, and is run only once.
 LARGE_CATALOG = 250_000
 
-# The sums over a pair's ratings x and y from which every measure follows: xy, x, y, xx and yy.
-RATING_TERMS: Mapping[str, Term] = {
-    "dot_product": product_of("rating"),
-    "rating_sum": lambda x, y: x["rating"],
-    "rating2_sum": lambda x, y: y["rating"],
-    "rating_norm_sq": lambda x, y: x["rating"] * x["rating"],
-    "rating2_norm_sq": lambda x, y: y["rating"] * y["rating"],
-}
-
-# The same sums over all combinations of a user's repeated ratings, without listing them.
-COLLAPSED_TERMS: Mapping[str, Term] = {
-    "dot_product": product_of("total"),
-    "rating_sum": lambda x, y: x["total"] * y["weight"],
-    "rating2_sum": lambda x, y: x["weight"] * y["total"],
-    "rating_norm_sq": lambda x, y: x["squares"] * y["weight"],
-    "rating2_norm_sq": lambda x, y: x["weight"] * y["squares"],
-}
-
-
-def collapse_repeats(ratings: DataFrame, *more_keys: str) -> DataFrame:
-    """One entry per user and item: the number, sum and sum of squares of their ratings."""
-    rating = F.col("rating").cast("double")
-    return ratings.groupBy("user_id", "item", *more_keys).agg(
-        F.count("*").alias("weight"),
-        F.sum(rating).alias("total"),
-        F.sum(rating * rating).alias("squares"),
-    )
-
 
 def rater_counts(ratings: DataFrame, *more: Column) -> DataFrame:
     """Per item, ``num_raters``: its ratings, repeats included. ``more`` are other aggregates."""
@@ -71,6 +45,11 @@ def rater_counts(ratings: DataFrame, *more: Column) -> DataFrame:
     return ratings.groupBy("item").agg(count.alias("num_raters"), *more)
 
 
+def rated_items(entries: DataFrame) -> DataFrame:
+    """The ``rater_counts`` with the ``scale`` and ``pivot`` that ``entry_similarities`` needs."""
+    return rater_counts(entries, *moments.frame_of(entries))
+
+
 def within_band(counts: DataFrame, config: SimilarityConfig) -> DataFrame:
     """The rows whose ``num_raters`` is neither too low nor too high."""
     return counts.where(config.in_band(F.col("num_raters")))
@@ -120,17 +99,20 @@ def keep_items(counts: DataFrame, config: SimilarityConfig) -> KeptItems:
     return KeptItems(table, measured["count"], measured["most"] or 0)
 
 
-def _coded_entries(entries: DataFrame, items: DataFrame, between: Between | None) -> DataFrame:
-    """The entries of these items, with codes for items and the sides of ``between`` as columns."""
-    sides = {} if between is None else between._asdict()
-    coded = lookup(entries, items, "item").withColumns({**sides, "item": F.col("code")})
-    return coded.select(*entries.columns, *sides)
+def _coded_entries(
+    entries: DataFrame, items: DataFrame, values: Mapping[str, Column], between: Between | None
+) -> DataFrame:
+    """The entries of these items: codes for items, the ``values`` and the sides of ``between``."""
+    columns = {"item": F.col("code"), **values, **({} if between is None else between._asdict())}
+    named = (column.alias(name) for name, column in columns.items())
+    return lookup(entries, items, "item").select("user_id", *named)
 
 
 def item_pair_sums(
     entries: DataFrame,
     config: SimilarityConfig,
-    terms: Mapping[str, Term] | None = None,
+    terms: Terms | None = None,
+    values: Mapping[str, Column] | None = None,
     *,
     items: KeptItems | None = None,
     between: Between | None = None,
@@ -141,17 +123,21 @@ def item_pair_sums(
     not meet in one task, so they are gathered at their other item unless that is hot too.
 
     Args:
+        values: What the terms read, from the columns of an entry and its item. Nothing else
+            travels with the pairs.
         items: The items to pair, if the entries are only a part of all ratings, or if their
             counts have further columns to add to each pair.
         between: Form only some pairs. The conditions are on the columns of the items.
     """
     items = items or keep_items(rater_counts(entries), config)
-    pairable = items.table
-    if not is_weighted(entries):
+    pairable, carried = items.table, dict(values or {})
+    if is_weighted(entries):
+        carried["weight"] = F.col("weight")
+    else:
         pairable = pairable.where(F.col("num_raters") >= config.min_intersection)
 
     def sums_among(chosen: DataFrame, only: Between | None, gather_by_item: bool) -> DataFrame:
-        coded = _coded_entries(entries, chosen, only)
+        coded = _coded_entries(entries, chosen, carried, only)
         return pair_sums(
             materialize(coded) if items.count > LARGE_CATALOG else coded,
             terms,
@@ -180,25 +166,26 @@ def pair_statistics(
     between: Between | None = None,
 ) -> DataFrame:
     """The size, five rating sums and both rater counts of each pair. See ``item_pair_sums``."""
-    terms = COLLAPSED_TERMS if is_weighted(entries) else RATING_TERMS
-    sums = item_pair_sums(entries, config, terms, items=items, between=between)
+    terms, values = moments.sum_terms_for(entries), moments.plain_values(entries)
+    sums = item_pair_sums(entries, config, terms, values, items=items, between=between)
     return sums.select("item", "item2", "size", *terms, "num_raters", "num_raters2")
 
 
-def score_pairs(statistics: DataFrame, config: SimilarityConfig = DEFAULT) -> DataFrame:
-    """Turn pair statistics into the four scores.
+def four_scores(
+    pairs: DataFrame, correlation: Column, cosine: Column, config: SimilarityConfig
+) -> DataFrame:
+    """The nine similarity columns of pairs that have a size and both rater counts.
 
     Correlation and cosine look only at the users who rated both items. Jaccard compares these
     with all raters and ignores the stars.
     """
     size, raters, raters2 = map(F.col, ("size", "num_raters", "num_raters2"))
-    xy, x, y, xx, yy = map(F.col, RATING_TERMS)
-    scored = statistics.select(
+    scored = pairs.select(
         "item",
         "item2",
-        measures.pearson(size, xy, x, y, xx, yy).alias("correlation"),
+        correlation.alias("correlation"),
         F.lit(None).alias("regularized_correlation"),
-        measures.cosine(xy, xx, yy).alias("cosine_similarity"),
+        cosine.alias("cosine_similarity"),
         measures.jaccard(size, raters, raters2).alias("jaccard_similarity"),
         size,
         raters,
@@ -207,6 +194,17 @@ def score_pairs(statistics: DataFrame, config: SimilarityConfig = DEFAULT) -> Da
     return regularize(scored, config.prior_count, config.prior_correlation)
 
 
+def score_pairs(statistics: DataFrame, config: SimilarityConfig = DEFAULT) -> DataFrame:
+    """Turn stored ``pair_statistics`` into the four scores.
+
+    Plain sums suit ratings on a scale of stars. ``entry_similarities`` suits any.
+    """
+    size, (xy, x, y, xx, yy) = F.col("size"), map(F.col, moments.RATING_TERMS)
+    varies = measures.seems_to_vary(size, x, xx) & measures.seems_to_vary(size, y, yy)
+    correlation = F.when(varies, measures.pearson(size, xy, x, y, xx, yy))
+    return four_scores(statistics, correlation, measures.cosine(xy, xx, yy), config)
+
+
 def regularize(similarities: DataFrame, prior_count: float, prior_correlation: float) -> DataFrame:
     """Set the regularized correlation for a prior. The ratings are not needed for that."""
     shrunk = measures.shrink(F.col("correlation"), F.col("size"), prior_count, prior_correlation)
@@ -220,8 +218,15 @@ def entry_similarities(
     items: KeptItems | None = None,
     between: Between | None = None,
 ) -> DataFrame:
-    """The four scores from stored entries. See ``item_pair_sums`` for the arguments."""
-    return score_pairs(pair_statistics(entries, config, items=items, between=between), config)
+    """The four scores from stored entries. See ``item_pair_sums`` for the arguments.
+
+    Any ``items`` must have been kept from the ``rated_items``.
+    """
+    items = items or keep_items(rated_items(entries), config)
+    terms = {**moments.sum_terms_for(entries), **moments.RANGE_TERMS}
+    values = moments.shifted_values(entries)
+    sums = item_pair_sums(entries, config, terms, values, items=items, between=between)
+    return four_scores(sums, *moments.correlation_and_cosine(), config)
 
 
 def item_similarities(ratings: DataFrame, config: SimilarityConfig = DEFAULT) -> DataFrame:
@@ -255,19 +260,26 @@ def similarities_of_item(
     Only the ratings of its raters are shuffled, and each of them forms a single pair.
 
     Args:
-        counts: The ``rater_counts``, if they are at hand.
+        counts: The ``rated_items``, if they are at hand.
     """
+    kept = within_band(materialize(rated_items(ratings)) if counts is None else counts, config)
+
+    def shifted(chosen: DataFrame) -> DataFrame:
+        entries = collapse_repeats(chosen)
+        values = (value.alias(name) for name, value in moments.shifted_values(entries).items())
+        return lookup(entries, kept, "item").select("user_id", "item", *values)
+
     is_chosen = F.col("item") == F.lit(item)
-    own = materialize(collapse_repeats(ratings.where(is_chosen)))
-    partners = collapse_repeats(lookup(ratings.where(~is_chosen), own, "user_id", "left_semi"))
+    own = materialize(shifted(ratings.where(is_chosen)))
+    partners = shifted(lookup(ratings.where(~is_chosen), own, "user_id", "left_semi"))
     rows = lookup(as_second(partners, "user_id"), own, "user_id")
+    sizes = {"users": one_per_user, "size": product_of("weight")}
     sums = (
-        sum_terms(rows, {"users": one_per_user, "size": product_of("weight"), **COLLAPSED_TERMS})
+        sum_terms(rows, {**sizes, **moments.COLLAPSED_TERMS, **moments.RANGE_TERMS})
         .where(F.col("size") >= config.min_intersection)
         .where(F.col("users") >= config.min_common_users)
     )
-    kept = within_band(materialize(rater_counts(ratings)) if counts is None else counts, config)
-    return score_pairs(attach_to_both(sums, kept), config)
+    return four_scores(attach_to_both(sums, kept), *moments.correlation_and_cosine(), config)
 
 
 def with_jaccard(pairs: DataFrame) -> DataFrame:

@@ -87,9 +87,11 @@ class JoinLoad:
         observed = sizes.observe(
             totals, F.sum(joined).alias("all"), F.sum(F.when(is_hot, joined)).alias("hot")
         )
-        hot_keys = materialize(observed.where(is_hot))
+        observed.write.format("noop").mode("append").save()
         joined_rows, hot_rows = totals.get["all"] or 0.0, totals.get["hot"]
-        return cls(joined_rows) if hot_rows is None else cls(joined_rows, hot_rows, hot_keys)
+        if hot_rows is None:
+            return cls(joined_rows)
+        return cls(joined_rows, hot_rows, materialize(sizes.where(is_hot)))
 
     @classmethod
     def of_join(cls, left: DataFrame, right: DataFrame, on: Keys) -> JoinLoad:
@@ -131,18 +133,32 @@ def _place_in_tiles(
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Keys, load: JoinLoad | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    load: JoinLoad | None = None,
+    packed_as: str | None = None,
 ) -> DataFrame:
     """An exact inner join in which no task gets more than its share of the output.
 
     Both sides are read twice, first to count their keys, so they should be stored tables or
     cheap views of such. Rows are spread by their values, so exact copies should be counted
     beforehand rather than repeated.
+
+    Args:
+        packed_as: Give a left row the right rows of each tile as one sorted array of this name.
     """
     keys = as_list(on)
     load = load or JoinLoad.of_join(left, right, keys)
+    right_row = F.struct(*right.drop(*keys).columns)
+
+    def packed(rows: DataFrame, by: list[str]) -> DataFrame:
+        if packed_as is None:
+            return rows
+        return rows.groupBy(*by).agg(F.sort_array(F.collect_list(right_row)).alias(packed_as))
+
     if load.hot_keys is None and load.joined_rows <= ROWS_PER_SMALL_TASK:
-        return left.join(right, keys)
+        return left.join(packed(right, keys), keys)
     blocks = []
     if load.hot_keys is not None:
         left = _place_in_tiles(left, load.hot_keys, keys, "left", "right")
@@ -153,7 +169,7 @@ def tiled_join(
     default_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(tasks_for(left, load.joined_rows), default_tasks)
     left, right = (side.repartition(tasks, *tile) for side in (left, right))
-    return left.join(right.hint("merge"), tile).drop(*blocks)
+    return left.join(packed(right, tile).hint("merge"), tile).drop(*blocks)
 
 
 def keep_apart(right: DataFrame, flag: str) -> DataFrame:

@@ -22,6 +22,7 @@ from corate.operators.similarity import (
     item_pair_sums,
     keep_items,
     pair_statistics,
+    rated_items,
     rater_counts,
     with_jaccard,
 )
@@ -35,8 +36,8 @@ MIN_CENTERED_NORM_SQ = 1e-12
 def full_vector_cosine(ratings: DataFrame, config: SimilarityConfig = SHOP) -> DataFrame:
     """Cosine with missing ratings as 0, so that raters of only one item lower the score."""
     counts = rater_counts(ratings, F.sum(F.col("rating") * F.col("rating")).alias("norm_sq"))
-    terms = {"dot_product": product_of("rating")}
-    pairs = item_pair_sums(ratings, config, terms, items=keep_items(counts, config))
+    terms, values = {"dot_product": product_of("rating")}, {"rating": F.col("rating")}
+    pairs = item_pair_sums(ratings, config, terms, values, items=keep_items(counts, config))
     cosine = measures.cosine(F.col("dot_product"), F.col("norm_sq"), F.col("norm_sq2"))
     return pairs.select("item", "item2", "size", "dot_product", cosine.alias("cosine_similarity"))
 
@@ -87,7 +88,7 @@ def most_correlated_pairs(entries: DataFrame, config: SimilarityConfig, k: int =
     theirs. Only if those do not fill the lists with better scores are the others formed too.
     """
     by = {name: name for name in ("correlation", "regularized_correlation")}
-    items = keep_items(rater_counts(entries), config)
+    items = keep_items(rated_items(entries), config)
     shared = replace(config, min_common_users=max(config.min_common_users, 2))
     beats_lone_user = F.col("similarity") > max(config.prior_correlation, 0) + SCORE_PRECISION
     best, found = materialize_measured(
@@ -144,7 +145,7 @@ def sampled_similarities(
 
     The sample is drawn by hash, so it depends on neither row order nor partitioning.
     """
-    items = keep_items(rater_counts(ratings), config)
+    items = keep_items(rated_items(ratings), config)
     draw = [F.xxhash64(F.lit(seed), "user_id", "item"), "item"]
     sample = top_k(lookup(ratings, items.table, "item"), "user_id", draw, items_per_user)
     stored = materialize(sample.select("user_id", "item", "rating"))

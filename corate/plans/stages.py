@@ -6,19 +6,21 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corate.config import BOOKS, MOVIES, SHOP, SimilarityConfig
+from corate.config import BOOKS, MOVIES, SHOP
 from corate.operators import extraction, similarity
 from corate.plans import inputs
 from corate.sources import ratings, tsv
-from corate.sources.archive import restore_files
+from corate.sources.archive import restore_lines
 from corate.sources.warehouse import load_table
 from corate.storage.scratch import materialize, scratch_path
 
+_PAIR = ("item", "item2", "size")
+
 
 def tsv_ratings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid ratings in the movie export files."""
     archive = load_table(spark, data_dir, "movie_rating_lines")
-    folder = restore_files(archive, scratch_path(spark, "exports"))
+    folder = restore_lines(archive, scratch_path(spark, "exports"))
     return tsv.read_ratings(spark, folder, on_bad="drop")
 
 
@@ -89,46 +91,49 @@ def co_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.co_rating_pairs(inputs.movie_ratings(spark, data_dir))
 
 
-def _movie_statistics(spark: SparkSession, data_dir: str, config: SimilarityConfig) -> DataFrame:
-    entries = materialize(similarity.collapse_repeats(inputs.movie_ratings(spark, data_dir)))
-    return similarity.pair_statistics(entries, config)
+def _movie_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(similarity.collapse_repeats(inputs.movie_ratings(spark, data_dir)))
 
 
 def pair_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sums from which every measure follows, for all co-rated movies."""
-    return _movie_statistics(spark, data_dir, MOVIES)
+    return similarity.pair_statistics(_movie_entries(spark, data_dir), MOVIES)
 
 
 def min_intersection_filter(
     spark: SparkSession, data_dir: str, min_intersection: int = 3
 ) -> DataFrame:
     """Those sums for the movie pairs with enough co-ratings to be trusted."""
-    return _movie_statistics(spark, data_dir, replace(MOVIES, min_intersection=min_intersection))
+    config = replace(MOVIES, min_intersection=min_intersection)
+    return similarity.pair_statistics(_movie_entries(spark, data_dir), config)
 
 
-def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four scores of those movie pairs."""
-    return similarity.score_pairs(min_intersection_filter(spark, data_dir), MOVIES)
+def score_pairs(spark: SparkSession, data_dir: str, min_intersection: int = 1) -> DataFrame:
+    """All four scores of every pair of co-rated movies, or of those with enough co-ratings."""
+    config = replace(MOVIES, min_intersection=min_intersection)
+    return similarity.entry_similarities(_movie_entries(spark, data_dir), config)
 
 
-def pearson_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def pearson_correlation(spark: SparkSession, data_dir: str, min_intersection: int = 1) -> DataFrame:
     """Whether the people who rate one movie above its mean do the same with the other."""
-    return score_pairs(spark, data_dir).select("item", "item2", "size", "correlation")
+    return score_pairs(spark, data_dir, min_intersection).select(*_PAIR, "correlation")
 
 
-def regularized_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def regularized_correlation(
+    spark: SparkSession, data_dir: str, min_intersection: int = 1
+) -> DataFrame:
     """That correlation, shrunk toward 0 where few people stand behind it."""
-    return score_pairs(spark, data_dir).select("item", "item2", "size", "regularized_correlation")
+    return score_pairs(spark, data_dir, min_intersection).select(*_PAIR, "regularized_correlation")
 
 
-def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def cosine_similarity(spark: SparkSession, data_dir: str, min_intersection: int = 1) -> DataFrame:
     """The cosine between two movies' ratings by their common raters."""
-    return score_pairs(spark, data_dir).select("item", "item2", "size", "cosine_similarity")
+    return score_pairs(spark, data_dir, min_intersection).select(*_PAIR, "cosine_similarity")
 
 
-def jaccard_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def jaccard_similarity(spark: SparkSession, data_dir: str, min_intersection: int = 1) -> DataFrame:
     """How far the raters of two movies coincide, whatever they thought of them."""
-    return score_pairs(spark, data_dir).select("item", "item2", "size", "jaccard_similarity")
+    return score_pairs(spark, data_dir, min_intersection).select(*_PAIR, "jaccard_similarity")
 
 
 def tsv_similarities_roundtrip(

@@ -42,7 +42,7 @@ PAIR_STATISTICS = f"""
 
 MIN_INTERSECTION_FILTER = f"SELECT * FROM ({PAIR_STATISTICS}) WHERE size >= 3"
 
-SCORE_PAIRS = sql.similarities(sql.MOVIE_RATINGS, overlap=3)
+SCORE_PAIRS = sql.similarities(sql.MOVIE_RATINGS)
 
 PEARSON_CORRELATION = f"SELECT item, item2, size, correlation FROM ({SCORE_PAIRS})"
 

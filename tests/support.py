@@ -102,6 +102,20 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame):
+    """Run a DataFrame, and count the rows that all its exchanges write."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def random_ratings(seed, users=25, items=14, heavy_users=3):
     """One rating per user and item. The first few users rate nearly everything."""
     rng = random.Random(seed)

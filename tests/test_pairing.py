@@ -14,7 +14,7 @@ from corate.operators.pairing import (
     probe_pairs,
     rows_of_pairs,
 )
-from tests.support import NUMBERED_RATINGS, assert_rows, final_plan, random_ratings
+from tests.support import NUMBERED_RATINGS, assert_rows, final_plan, random_ratings, shuffled_rows
 
 ENTRIES = random_ratings(seed=1)
 # Not symmetric, so that a mix-up of the two sides shows.
@@ -105,6 +105,13 @@ def test_striped_pairs_are_summed_without_being_shuffled(table, only_some):
     assert len(exchanges) == 2 and not any("item2" in line for line in exchanges)
 
 
+def test_the_pairs_of_heavy_users_are_not_shuffled_one_by_one(spark):
+    entries = spark.range(3 * 1001).selectExpr("id % 3 AS user_id", "id div 3 AS item")
+    sums = pair_sums(entries, gather_by_item=True).selectExpr("count(*)", "min(size)")
+    assert 3003 < shuffled_rows(sums) < 30_000
+    assert_rows(sums, [(1001 * 500, 3)])
+
+
 @pytest.mark.parametrize("find", [probe_pairs, rows_of_pairs])
 def test_rows_of_given_pairs(table, small_tiles, find):
     asked = [(0, 1), (0, 13), (5, 6), (7, 12), (3, 99)]

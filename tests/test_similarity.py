@@ -1,6 +1,8 @@
 """The four scores, the thresholds and the rankings, on tables small enough to check by hand."""
 
+import math
 import re
+import statistics
 from dataclasses import replace
 
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from corate import SimilarityConfig, item_similarities, similar_to, top_neighbors, top_pairs
 from corate.config import DEFAULT, MOVIES
 from corate.operators import similarity
+from corate.operators.pairing import deferral
 from corate.operators.variants import most_correlated_pairs
 from corate.storage.scratch import materialize
 from tests.support import RATINGS, TINY, assert_rows, brute_force_similarities, final_plan, tuples
@@ -84,6 +87,48 @@ def test_constant_fractions_have_no_correlation_but_near_constant_ones_do(spark)
     assert_rows(defined, [("one differs", "varied", 0.020002)], tolerance=1e-6)
 
 
+EXTREME_RATINGS = {
+    "ten thousand": [10000.1, 10000.2, 10000.3],
+    "hundred million": [1e8 + 1, 1e8 + 2, 1e8 + 3],
+    "negative": [-1e8 - 3, -1e8 - 2, -1e8 - 1],
+    "huge": [1e200, 2e200, 3e200],
+    "tiny": [1e-200, 2e-200, 3e-200],
+    "constant": [4.7, 4.7, 4.7],
+    "varied": [2.0, 1.0, 5.0],
+}
+
+
+@pytest.mark.parametrize("defer_above", [None, 1, 0], ids=["stripes", "tiles", "deferral"])
+def test_scores_are_precise_at_any_range(table, request, monkeypatch, defer_above):
+    if defer_above is not None:
+        request.getfixturevalue("small_tiles")
+        monkeypatch.setattr(deferral, "DEFER_ABOVE_SHARE", defer_above)
+    rows = [(f"u{n}", item, x) for item, xs in EXTREME_RATINGS.items() for n, x in enumerate(xs)]
+    scored = item_similarities(table(RATINGS, rows), SimilarityConfig(1, None, 3))
+    *others, (_, ys) = EXTREME_RATINGS.items()
+    rising = statistics.correlation([1, 2, 3], ys)
+    expected = [
+        (item, rising if xs[0] < xs[1] else None, math.sumprod(xs, ys) / math.hypot(*xs) / 30**0.5)
+        for item, xs in others
+    ]
+    found = scored.where("item2 = 'varied'").select("item", "correlation", "cosine_similarity")
+    assert_rows(found, expected)
+
+
+def test_one_dissenter_among_millions_of_co_ratings_gives_a_correlation(spark):
+    ratings = spark.range(4001).selectExpr(
+        "id div 4000 AS user_id", "explode(array('A', 'B')) AS item", "5D - id div 4000 AS rating"
+    )
+    sums = similarity.pair_statistics(similarity.collapse_repeats(ratings))
+    for scored in (item_similarities(ratings), similarity.score_pairs(sums)):
+        assert_rows(scored.select("size", "correlation"), [(16_000_001, 1.0)])
+
+
+def test_other_columns_of_the_ratings_do_not_travel_with_the_pairs(table):
+    ratings = materialize(table(RATINGS, TINY).withColumn("remark", F.lit("unused")))
+    assert "remark" not in final_plan(similarity.entry_similarities(ratings, MOVIES))
+
+
 def test_a_rating_without_a_user_fails_the_job(table):
     with pytest.raises(PySparkException, match="empty_key"):
         item_similarities(table(RATINGS, [*TINY, (None, "A", 1.0)]), MOVIES)
@@ -170,6 +215,16 @@ def test_top_pairs_leave_out_undefined_scores(scores):
     assert tuples(found) == [(1, "A", "B"), (2, "B", "C"), (3, "A", "C")]
 
 
+@pytest.mark.parametrize("k", [100, 5000])
+def test_top_pairs_keep_a_heap_per_task_and_shuffle_no_pairs(spark, k):
+    pairs = spark.range(20_000).selectExpr("id item", "id + 1 item2", "id / 7 up", "-id / 7 down")
+    best = top_pairs(pairs, {"rising": "up", "falling": "down"}, k)
+    plan = final_plan(best)
+    assert plan.count("TakeOrderedAndProject") == 2 and "hashpartitioning" not in plan
+    last = best.where(F.col("rank") == k).select("measure", "item")
+    assert_rows(last, [("rising", 20_000 - k), ("falling", k - 1)])
+
+
 @pytest.mark.parametrize("k", [1, 2])
 def test_a_lone_users_pair_ranks_between_positive_and_negative_ones(table, k):
     undecided = [("u7", item, stars) for item in "XY" for stars in (1.0, 5.0)]
