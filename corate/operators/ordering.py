@@ -13,6 +13,8 @@ from corate.storage.scratch import materialize
 # Scores are compared to this many decimals, and must exceed the last one to count as positive.
 SCORE_DECIMALS = 9
 SCORE_PRECISION = 10.0**-SCORE_DECIMALS
+# Spark applies a limit on ranks before the shuffle only up to this value.
+MAX_PUSHED_LIMIT = 1000
 # Long lists are fetched in pages of this many rows.
 PAGE_ROWS = 8
 PAGES_PER_RUN = 10_000
@@ -24,21 +26,29 @@ def best_first(score: Column | str) -> Column:
     return 0.0 - F.rint(value * 10**SCORE_DECIMALS)
 
 
+def _ranked(rows: DataFrame, keys: list[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def top_k(rows: DataFrame, per: Keys, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of every group, with their ``rank`` from 1.
 
-    For ``k`` up to 1000, Spark applies the limit before the shuffle as well, so each task sends
-    at most ``k`` rows of even the largest group.
+    Each input partition is cut to ``k`` rows per group first, so even the largest group brings no
+    more than that from each of them to one task.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    rank = F.row_number().over(Window.partitionBy(*as_list(per)).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    keys = as_list(per)
+    if k > MAX_PUSHED_LIMIT:
+        dealt = rows.withColumn("input_partition", F.spark_partition_id())
+        rows = _ranked(dealt, [*keys, "input_partition"], order, k).select(*rows.columns)
+    return _ranked(rows, keys, order, k)
 
 
 def top_k_overall(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of the table, with their ``rank`` from 1. No task sorts any more."""
-    return top_k(rows.orderBy(*order).limit(k), [], order, k)
+    return _ranked(rows.orderBy(*order).limit(k), [], order, k)
 
 
 def in_rank_order(value: str) -> Column:

@@ -8,11 +8,13 @@ and its label as ``measure``. Undefined scores are left out, and ties go to the
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.operators.ordering import SCORE_PRECISION, best_first, top_k
+from corate.operators.ordering import SCORE_PRECISION, best_first, top_k, top_k_overall
+from corate.storage.scratch import materialize
 
 Measure = str | Mapping[str, str]
 
@@ -43,9 +45,16 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 def top_pairs(
     similarities: DataFrame, measure: Measure = "regularized_correlation", k: int = 100
 ) -> DataFrame:
-    """The ``k`` most similar pairs of all."""
+    """The ``k`` most similar pairs of all. Each task keeps only its ``k`` best, in a heap."""
+    labeled = {measure: measure} if isinstance(measure, str) else measure
+    if len(labeled) > 1:
+        scores = list(labeled.values())
+        needed = (name for name in similarities.columns if name in (*_COUNTS, *scores))
+        defined = similarities.select("item", "item2", *needed).dropna("all", subset=scores)
+        similarities = materialize(defined)
     order = [best_first("similarity"), "item", "item2"]
-    return top_k(scored_by(similarities, measure), "measure", order, k)
+    each = (scored_by(similarities, {label: column}) for label, column in labeled.items())
+    return reduce(DataFrame.union, (top_k_overall(scored, order, k) for scored in each))
 
 
 def top_neighbors(

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corate.config import BOOKS, SONGS
-from corate.operators import ranking, recommend, similarity, variants
+from corate.config import BOOKS, PLACES, REVIEWS, SONGS
+from corate.operators import extraction, ranking, recommend, similarity, variants
 from corate.plans import inputs
 from corate.storage.scratch import materialize
 
@@ -16,6 +16,11 @@ BOOK_MEASURES = {
     "cosine": "cosine_similarity",
     "jaccard": "jaccard_similarity",
 }
+POSTED_ITEMS = {
+    "song": (extraction.SONG, SONGS),
+    "venue": (extraction.CHECKIN, PLACES),
+    "film": (extraction.REVIEW, REVIEWS),
+}
 
 
 def top_pairs(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -35,17 +40,24 @@ def similar_to_item(
     item: str | None = None,
     measure: str | Mapping[str, str] | None = None,
     k: int = 10,
+    kind: str = "book",
 ) -> DataFrame:
     """The books most like one book, by default the most rated one within the popularity band.
 
     Only that book's pairs are formed. There is a ranked list of ``k`` neighbors for each measure,
-    by default for correlation, cosine and Jaccard.
+    by default for correlation, cosine and Jaccard. With the ``kind`` ``song``, ``venue`` or
+    ``film``, the ratings come from the messages instead.
     """
-    ratings = inputs.book_ratings(spark, data_dir)
-    counts = materialize(similarity.within_band(similarity.rater_counts(ratings), BOOKS))
+    if kind == "book":
+        ratings, config = inputs.book_ratings(spark, data_dir), BOOKS
+    else:
+        message_format, config = POSTED_ITEMS[kind]
+        ratings = extraction.message_ratings(inputs.messages(spark, data_dir), message_format)
+    ratings = materialize(ratings)
+    counts = materialize(similarity.within_band(similarity.rated_items(ratings), config))
     if item is None:
         item = ranking.most_rated(counts)
-    scored = similarity.similarities_of_item(ratings, item, BOOKS, counts)
+    scored = similarity.similarities_of_item(ratings, item, config, counts)
     return ranking.similar_to(scored, item, measure or BOOK_MEASURES, k).selectExpr(
         "measure", "rank", "item", "item2 AS neighbor", "similarity AS score", "size"
     )

@@ -51,6 +51,11 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in final_plan(best)
 
 
+def test_long_lists_are_cut_within_each_input_partition_first(spark):
+    best = top_k(spark.range(0, 9000, 1, 4).withColumn("group", F.lit(0)), "group", ["id"], 1500)
+    assert_rows(best, [(n, 0, n + 1) for n in range(1500)])
+
+
 @pytest.mark.parametrize("count", [0, 1000])
 def test_positions_have_no_gaps_across_partitions(spark, count):
     session = spark.newSession()
