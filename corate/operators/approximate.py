@@ -7,28 +7,26 @@ hashes of ids, so a rerun gives the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corate.operators.ordering import top_k
-from corate.operators.pairing import (
-    attach_to_both,
-    measure_users,
-    pair_rows,
-    pair_sums,
-    probe_pairs,
-)
+from corate.operators.ordering import top_k, with_position
+from corate.operators.pairing import as_second, attach_to_both, pair_sums, probe_pairs
 from corate.operators.ranking import both_directions
 from corate.operators.similarity import rater_counts, with_jaccard
 from corate.operators.skew import lookup, tasks_for
-from corate.storage.scratch import materialize, materialize_measured
+from corate.storage.scratch import materialize, materialize_alone, materialize_measured
 
-HASHES_PER_BAND = 2
 MIN_MATCHING_BANDS = 2
 # An item with more users than this is hashed by several tasks.
 USERS_PER_TASK = 20_000
-# An item with this many users is still found by its hashes if one of them is left out.
-SPARE_ONE_FROM = 5
+# One pass of the search for look-alikes puts all users in so many orders, each by so many
+# MinHash values, and compares everybody with so many predecessors.
+ORDERS_PER_PASS, HASHES_PER_ORDER, PREDECESSORS = 16, 5, 3
+USERS_PER_WINDOW = 4096
 
 
 def _uniform(*values: Column | str) -> Column:
@@ -36,47 +34,39 @@ def _uniform(*values: Column | str) -> Column:
     return F.xxhash64(*values) / 2.0**64 + 0.5
 
 
-def _without_crawlers(audiences: DataFrame) -> DataFrame:
-    """Leave out each item's most active user, if that is a heavy one and the item can spare them.
+def _per_band(counted: DataFrame, rows: int, bands: range, *minima: Column) -> DataFrame:
+    """Aggregate the entries, which know their ``num_raters``, for every ``item`` and ``band``."""
+    # An item's users are gathered first, so its bands are nearly complete before they are shuffled.
+    salt = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("num_raters") / USERS_PER_TASK))
+    gathered = counted.repartition(tasks_for(counted, rows * len(bands)), "item", salt)
+    band = F.explode(F.sequence(F.lit(bands[0]), F.lit(bands[-1])))
+    return gathered.withColumn("band", band).groupBy("item", "band").agg(*minima)
 
-    A user who has nearly all items would put a fixed share of the small ones into the same
-    buckets. Without one common user, a pair at Jaccard 0.4 still has 0.33 or more.
-    """
-    heavy_users = measure_users(audiences).hot_keys
-    if heavy_users is None:
-        return audiences
-    spare = lookup(audiences.where(F.col("num_raters") >= SPARE_ONE_FROM), heavy_users, "user_id")
-    most_active = F.max_by("user_id", F.struct("left_rows", "user_id")).alias("user_id")
-    return audiences.join(spare.groupBy("item").agg(most_active), ["user_id", "item"], "left_anti")
 
+def _minhash_buckets(counted: DataFrame, rows: int, bands: int) -> DataFrame:
+    """For every item and band, a hash of the band's two minima. It takes the place of the user.
 
-def _minhash_buckets(audiences: DataFrame, rows: int, bands: int) -> DataFrame:
-    """For every item and band, a hash of the band's minima. It takes the place of the user."""
-    # An item's users are gathered first, so its bands are nearly complete before they are shuffled.
-    salt = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("num_raters") / USERS_PER_TASK))
-    gathered = audiences.repartition(tasks_for(audiences, rows * bands), "item", salt)
-    minima = (F.min(F.xxhash64("band", F.lit(row), "user_id")) for row in range(HASHES_PER_BAND))
-    return materialize(
-        gathered.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("item", "band")
-        .agg(F.xxhash64(*minima).alias("user_id"))
-        .drop("band")
-    )
+    A band splits the users into two halves and takes a minimum from each. Items thus need two
+    common users to agree, and a crawler that has read everything fills no bucket on its own.
+    """
+    draw = F.xxhash64("band", "user_id")
+    even, odd = (F.min(F.when(F.pmod(draw, F.lit(2)) == half, draw)) for half in (0, 1))
+    minima = _per_band(counted, rows, range(bands), even.alias("even"), odd.alias("odd"))
+    return materialize(minima.dropna().select("item", F.xxhash64("even", "odd").alias("user_id")))
 
 
 def jaccard_pairs(
-    audiences: DataFrame, threshold: float = 0.3, min_users: int = 5, bands: int = 64
+    audiences: DataFrame, threshold: float = 0.3, min_users: int = 5, bands: int = 80
 ) -> DataFrame:
     """Pairs whose ``jaccard_similarity`` reaches the threshold, found by MinHash.
 
-    Two items agree on a band with the square of their Jaccard as the chance, and are candidates
-    if they agree on two. With 64 bands that finds 99.98% of the pairs at 0.4, 98% at 0.3, and
-    bothers with 1% of those at 0.05. A lower threshold needs more bands.
+    Two items agree on a band with about the square of their Jaccard as the chance, and are
+    candidates if they agree on two. With 80 bands that finds over 99.9% of the pairs at 0.4, over
+    96% at 0.3, and bothers with 2% of those at 0.05. A lower threshold needs more bands.
     """
     large_enough = rater_counts(audiences).where(F.col("num_raters") >= min_users)
     counts, totals = materialize_measured(large_enough, entries=F.sum("num_raters"))
-    hashed = _without_crawlers(lookup(audiences, counts, "item"))
-    buckets = _minhash_buckets(hashed, totals["entries"] or 0, bands)
+    buckets = _minhash_buckets(lookup(audiences, counts, "item"), totals["entries"] or 0, bands)
     candidates = pair_sums(buckets, min_size=MIN_MATCHING_BANDS, gather_by_item=True)
     common = probe_pairs(candidates.drop("size"), audiences).groupBy("item", "item2")
     scored = with_jaccard(attach_to_both(common.agg(F.count("*").alias("size")), counts))
@@ -108,44 +98,70 @@ def cosine_pairs(
     return scored.where(F.col("cosine_similarity") >= threshold)
 
 
-def _split_crowds(crowded: DataFrame, crowd: int) -> DataFrame:
-    """Regroup the members of large groups into circles of about ``crowd`` members.
+def _adjacent_pairs(counted: DataFrame, rows: int, orders: range) -> DataFrame:
+    """The pairs of items that stand close together when all are sorted by their MinHash values.
 
-    Members who agree on a second group, picked by MinHash, stay together where that is possible.
+    Neighbors in such an order agree on as many values as the data allows (an LSH forest), so the
+    same number of comparisons serves rare and popular users, and any size of the input.
     """
-    draws = 8
-    picks = F.array(*(F.min(F.xxhash64(F.lit(draw), "user_id")) for draw in range(draws)))
-    members = lookup(crowded, crowded.groupBy("item").agg(picks.alias("picks")), "item")
-    pick = F.col("picks")[F.pmod(F.hash("user_id"), F.lit(draws))]
-    alike = materialize(members.select("item", F.xxhash64("user_id", pick).alias("kind")))
-    kinds = alike.groupBy("kind").agg(F.ceil(F.count("*") / crowd).alias("circles"))
-    circle = F.xxhash64("kind", F.pmod(F.xxhash64("kind", "item"), "circles"))
-    return lookup(alike, kinds, "kind").select(circle.alias("user_id"), "item")
+    minima = {
+        f"minimum_{n}": F.min(F.xxhash64("band", F.lit(n), "user_id"))
+        for n in range(HASHES_PER_ORDER)
+    }
+    keyed = _per_band(counted, rows, orders, *(value.alias(n) for n, value in minima.items()))
+    placed = with_position(keyed, [*minima, F.xxhash64("band", "item")])
+    stretch = Window.partitionBy(F.expr(f"position div {USERS_PER_WINDOW}"), "minimum_0")
+    before = (F.lag("item", n + 1).over(stretch.orderBy("position")) for n in range(PREDECESSORS))
+    met = placed.select("item", F.array(*before).alias("others"))
+    pairs = met.select("item", F.explode("others").alias("item2")).dropna()
+    return pairs.selectExpr("least(item, item2) item", "greatest(item, item2) item2").distinct()
 
 
 def nearest_users(
-    audiences: DataFrame, k: int = 5, min_items: int = 5, crowd: int = 200
+    audiences: DataFrame, k: int = 5, min_items: int = 5, quality: float = 0.98, judges: int = 200
 ) -> DataFrame:
     """For every user (as ``item``), about the ``k`` users (``item2``) with the highest Jaccard.
 
-    Users who share an item with at most ``crowd`` users are always compared. Sharing a more
-    popular item says little and would cost the most, so its users meet only in small circles.
-    Popular items still count in full in the score of every pair that is compared.
+    All items count alike, however popular. The search adds passes of fixed cost per user until
+    it is measured to be good enough, so its quality does not depend on the size of the input.
+
+    Args:
+        quality: The share of the best possible sum of scores to reach.
+        judges: It is measured on so many users, drawn by hash, who are compared with everybody.
     """
+    if not 0 <= quality < 1:
+        raise ValueError("quality must be at least 0 and below 1")
     swapped = audiences.selectExpr("item AS user_id", "user_id AS item")
-    users = materialize(rater_counts(swapped).where(F.col("num_raters") >= min_items))
-    kept = lookup(swapped, users, "item", "left_semi")
-    groups = kept.groupBy("user_id").agg((F.count("*") > crowd).alias("is_crowded"))
-    entries = materialize(lookup(kept, groups, "user_id"))
-    quiet = entries.where("NOT is_crowded").drop("is_crowded")
-    crowded = entries.where("is_crowded").drop("is_crowded")
-
-    meetings = pair_rows(quiet).selectExpr("item", "item2", "1L AS size").union(
-        pair_rows(_split_crowds(crowded, crowd // 4)).selectExpr("item", "item2", "0L")
-    )
-    size = F.sum("size").alias("size")
-    candidates = materialize(meetings.groupBy("item", "item2").agg(size))
-    in_crowds = probe_pairs(candidates.drop("size"), crowded).selectExpr("item", "item2", "1L")
-    overlaps = candidates.union(in_crowds).groupBy("item", "item2").agg(size)
-    scored = both_directions(with_jaccard(attach_to_both(overlaps, users)))
-    return top_k(scored, "item", [F.desc("jaccard_similarity"), "item2"], k)
+    active = rater_counts(swapped).where(F.col("num_raters") >= min_items)
+    users, totals = materialize_measured(active, entries=F.sum("num_raters"))
+    counted = materialize(lookup(swapped, users, "item"))
+    entries = counted.drop("num_raters")
+
+    def scored(common: DataFrame) -> DataFrame:
+        sizes = common.groupBy("item", "item2").agg(F.count("*").alias("size"))
+        return with_jaccard(attach_to_both(sizes, users))
+
+    def best(directed: DataFrame) -> DataFrame:
+        return top_k(directed, "item", [F.desc("jaccard_similarity"), "item2"], k)
+
+    drawn = materialize(users.orderBy(F.xxhash64("item"), "item").limit(judges))
+
+    def judged_sum(lists: DataFrame) -> float:
+        own = lookup(lists, drawn, "item", "left_semi")
+        return own.select(F.sum("jaccard_similarity")).first()[0] or 0.0
+
+    of_judges = lookup(entries, drawn, "item", "left_semi")
+    with_judges = lookup(as_second(entries, "user_id"), of_judges, "user_id")
+    target = quality * judged_sum(best(scored(with_judges.where("item != item2"))))
+
+    def improved(lists: DataFrame | None, orders: range) -> DataFrame:
+        candidates = _adjacent_pairs(counted, totals["entries"] or 0, orders)
+        found = both_directions(scored(probe_pairs(candidates, entries)))
+        return best(found if lists is None else found.union(lists.drop("rank")).distinct())
+
+    lists = None
+    for first in count(0, ORDERS_PER_PASS):
+        one_pass = partial(improved, lists, range(first, first + ORDERS_PER_PASS))
+        lists = materialize_alone(audiences.sparkSession, one_pass)
+        if judged_sum(lists) >= target:
+            return lists

@@ -34,13 +34,16 @@ def approx_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.toDF("item_id", "item_id2", "cosine_estimate")
 
 
-def approx_similar_users(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def approx_similar_users(
+    spark: SparkSession, data_dir: str, k: int = 5, quality: float = 0.98
+) -> DataFrame:
     """Look-alike readers, without pairing everybody who has read a hot story.
 
     Readers of 5 or more stories get up to ``k`` neighbors. A listed Jaccard is exact, but a
-    slightly better neighbor may exist.
+    slightly better neighbor may exist: the search ends once the lists of a sample of readers
+    reach the share ``quality`` of their best possible scores.
     """
-    found = approximate.nearest_users(inputs.story_readers(spark, data_dir), k)
+    found = approximate.nearest_users(inputs.story_readers(spark, data_dir), k, quality=quality)
     lists = found.select("item", "item2", "rank", "jaccard_similarity")
     return lists.withColumnsRenamed(inputs.USER_AND_NEIGHBOR)
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +79,25 @@ def test_users_who_share_only_hot_items_still_find_their_like(spark):
     assert found[0] == 3000 * 5 and found[1] > 0.97
 
 
+@pytest.mark.parametrize("readers", [15_000, 40_000])
+def test_look_alikes_are_found_where_every_story_is_popular(spark, readers):
+    read = np.random.default_rng(0).random((readers, 500)).argpartition(8)[:, :8]
+    rows = pa.table({"user_id": np.repeat(np.arange(readers), 8), "item": read.ravel()})
+    lists = approximate.nearest_users(spark.createDataFrame(rows))
+    matrix = np.zeros((readers, 500), np.float32)
+    np.put_along_axis(matrix, read, 1, axis=1)
+    common = np.sort(matrix[:500] @ matrix.T)[:, -6:-1]
+    found = lists.where("item < 500").select(F.sum("jaccard_similarity")).first()[0]
+    assert found >= 0.95 * np.sum(common / (16 - common))
+
+
+def test_a_crawler_alone_puts_no_two_stories_into_one_bucket(spark):
+    readers = "explode(array(-1L, 4 * id, 4 * id + 1, 4 * id + 2, 4 * id + 3)) AS user_id"
+    counted = spark.range(2000).selectExpr("id AS item", readers, "5 AS num_raters")
+    buckets = approximate._minhash_buckets(counted, 10_000, bands=8)
+    assert buckets.groupBy("user_id").count().where("count > 1").isEmpty()
+
+
 def test_small_weekly_audiences_are_exact(spark, warehouse, duck):
     sql = f"""
         SELECT item AS story_id, date_trunc('week', visited_at)::DATE AS week_start,
