@@ -61,8 +61,8 @@ def embed_items(
     return unit_length(repeat(start, step, steps))
 
 
-def nearest_by_cosine(vectors: DataFrame, k: int = 5) -> DataFrame:
+def nearest_by_cosine(vectors: DataFrame, k: int = 5, probes: int | None = None) -> DataFrame:
     """For every ``item`` in a stored table of unit vectors, its ``k`` nearest as ``item2``."""
     queries = vectors.selectExpr("item AS query", "vector")
-    found = best_matches(queries, vectors, vectors.selectExpr("item AS query", "item"), k)
+    found = best_matches(queries, vectors, vectors.selectExpr("item AS query", "item"), k, probes)
     return found.selectExpr("query AS item", "rank", "item AS item2", "score AS cosine_similarity")

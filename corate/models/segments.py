@@ -5,17 +5,15 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from corate.models.vectors import dot, per_coordinate
 from corate.operators.catalog import genre_set
+from corate.operators.ordering import with_position
 from corate.operators.skew import lookup
-from corate.storage.scratch import materialize
-
-# A profile is a dense vector with one coordinate per genre.
-MAX_GENRES = 2000
+from corate.storage.scratch import materialize, scratch_path
 
 
 class Segmentation(NamedTuple):
@@ -30,11 +28,43 @@ class Segmentation(NamedTuple):
     segments: DataFrame
 
 
-def _all_genres(catalog: DataFrame) -> list[str]:
-    rows = catalog.select(F.explode(genre_set())).distinct().limit(MAX_GENRES + 1).collect()
-    if len(rows) > MAX_GENRES:
-        raise ValueError(f"the catalog has more than {MAX_GENRES} genres")
-    return sorted(genre for (genre,) in rows)
+def _sparse_points(shares: DataFrame) -> DataFrame:
+    """Every user's shares as a sparse vector ``features``, with a coordinate per genre."""
+    spark, genres = shares.sparkSession, with_position(shares.select("genre").distinct(), ["genre"])
+    entries = F.sort_array(F.collect_list(F.expr("struct(int(position) AS place, share)")))
+    rows = lookup(shares, genres, "genre").groupBy("user_id").agg(entries.alias("entries"))
+    # This struct is how Parquet holds a sparse vector, so the rows can be read back as such.
+    content = "entries.place AS indices, entries.share AS `values`"
+    vector = f"struct(0Y AS type, {genres.count()} AS size, {content})"
+    path = scratch_path(spark, "points")
+    rows.selectExpr("user_id", f"{vector} AS features").write.parquet(path)
+    schema = StructType([rows.schema["user_id"], StructField("features", VectorUDT())])
+    return spark.read.schema(schema).parquet(path)
+
+
+def _describe(shares: DataFrame, labels: DataFrame) -> Segmentation:
+    """The mean profile of every segment, and each user's distance from theirs."""
+    labeled = lookup(shares, labels, "user_id")
+    sizes = labels.groupBy("segment").agg(F.count("*").alias("users"))
+    totals = labeled.groupBy("segment", "genre").agg(F.sum("share").alias("total"))
+    means = materialize(lookup(totals, sizes, "segment").selectExpr("*", "total / users AS mean"))
+    wholes = means.groupBy("segment").agg(
+        F.expr("sum(mean * mean) AS whole"), F.expr("count(*) AS kinds")
+    )
+    compared = lookup(labeled, means, ["segment", "genre"])
+    parts = compared.groupBy("user_id", "profile_items", "segment")
+    own = parts.agg(
+        F.expr("sum(pow(share - mean, 2)) AS apart"),
+        F.expr("sum(mean * mean) AS covered"),
+        F.expr("count(*) AS own_kinds"),
+    )
+    # The genres that a user lacks add the squares of the segment's means.
+    distance = "sqrt(apart + IF(own_kinds < kinds, greatest(whole - covered, 0), 0)) AS distance"
+    profile = F.map_from_entries(F.collect_list(F.struct("genre", "mean"))).alias("profile")
+    return Segmentation(
+        lookup(own, wholes, "segment").selectExpr("user_id", "profile_items", "segment", distance),
+        means.groupBy("segment", "users").agg(profile),
+    )
 
 
 def taste_segments(
@@ -45,29 +75,19 @@ def taste_segments(
     Args:
         ratings: One row per user and item.
     """
-    names = _all_genres(catalog)
-    genres = F.lit(names).cast("array<string>")
-    mean = per_coordinate("avg(profile[{}])", len(names)).cast("array<double>")
-    own = F.col("genres")
-    shares = F.transform(genres, lambda name: F.array_contains(own, name).cast("int") / F.size(own))
-    items = catalog.withColumn("genres", genre_set()).where(F.size(own) > 0)
-    profiles = materialize(
-        lookup(ratings, items.select("item", shares.alias("profile")), "item")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("profile_items"), mean.alias("profile"))
-        .where(F.col("profile_items") >= min_items)
-    )
-    if profiles.isEmpty():
-        labeled = profiles.where("false").withColumn("segment", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector("profile"))
-        kmeans = KMeans(k=segments, predictionCol="segment", tol=1e-3, maxIter=40, seed=seed)
-        labeled = kmeans.fit(points).transform(points)
-    summary = labeled.groupBy("segment").agg(F.count("*").alias("users"), mean.alias("mean"))
-    means = materialize(summary)
-    offset = F.zip_with("profile", "mean", lambda value, center: value - center)
-    distance = F.sqrt(dot(offset, offset)).alias("distance")
-    return Segmentation(
-        lookup(labeled, means, "segment").select("user_id", "profile_items", "segment", distance),
-        means.select("segment", "users", F.map_from_arrays(genres, "mean").alias("profile")),
+    items = catalog.select("item", genre_set().alias("genres")).where("size(genres) > 0")
+    rated = lookup(ratings.select("user_id", "item"), items, "item")
+    users = rated.groupBy("user_id").agg(F.count("*").alias("profile_items"))
+    weights = (
+        rated.selectExpr("user_id", "1 / size(genres) AS part", "explode(genres) AS genre")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("part").alias("weight"))
     )
+    active = lookup(weights, users.where(F.col("profile_items") >= min_items), "user_id")
+    shares = materialize(active.withColumn("share", F.expr("weight / profile_items")))
+    if shares.isEmpty():
+        return _describe(shares, shares.selectExpr("user_id", "0 AS segment"))
+    points = _sparse_points(shares)
+    kmeans = KMeans(k=segments, predictionCol="segment", tol=1e-3, maxIter=40, seed=seed)
+    labels = kmeans.fit(points).transform(points).select("user_id", "segment")
+    return _describe(shares, materialize(labels))

@@ -7,6 +7,7 @@ neither the number of users nor that of items is bounded by one machine's memory
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 
 from corate.models.vectors import gram_matrix, per_coordinate, random_vector, times_matrix
 from corate.operators.skew import lookup
-from corate.storage.scratch import materialize
+from corate.storage.scratch import state_store
 
 # Directions followed beyond those asked for, which speeds up the last of those.
 EXTRA_DIRECTIONS = 6
 # The search space is cut back to this many blocks of its best directions before it grows.
 KEPT_BLOCKS = 3
-MAX_STEPS = 100
+MAX_STEPS = 200
 # A squared length this far below the largest is floating-point noise.
 NEGLIGIBLE = 1e-13
 
@@ -87,27 +88,41 @@ def _random_space(ratings: DataFrame, block_width: int) -> DataFrame:
     return ratings.select("item").distinct().withColumns(start)
 
 
+def _allowed_residual(steps: int, items: int, tolerance: float) -> float:
+    """How small the residuals must be to rule out a stronger direction that is still hidden.
+
+    A small residual shows only that a direction is near *some* singular value. One that is
+    stronger by ``tolerance`` makes up about one part in the root of ``items`` of a random start.
+    That part grows like a Chebyshev polynomial with each step, and shows in the residuals.
+    """
+    growth = math.cosh(2 * math.sqrt(tolerance) * steps)
+    return tolerance * min(1.0, growth / math.sqrt(max(items, 1)))
+
+
 def truncated_svd(ratings: DataFrame, rank: int = 10, tolerance: float = 0.01) -> Decomposition:
     """The ``rank`` largest singular values, or fewer if the matrix has no more.
 
     Args:
         ratings: A stored table with one row per user and item. A missing rating is 0.
-        tolerance: The relative error that a singular value may have at most.
+        tolerance: The relative error that the square of a singular value may have at most.
     """
     ratings = ratings.select("user_id", "item", "rating")
-    energy = ratings.select(F.expr("sum(rating * rating)")).first()[0] or 0.0
+    totals = ratings.selectExpr("nvl(sum(rating * rating), 0)", "approx_count_distinct(item)")
+    energy, items = totals.first()
+    store = state_store(ratings.sparkSession)
     block_width = rank + EXTRA_DIRECTIONS
     space, kept, added = _random_space(ratings, block_width), 0, block_width
-    for _ in range(MAX_STEPS):
+    for step in range(MAX_STEPS):
         row = F.concat("basis", "block", "image", "block_image").alias("row")
-        stored = materialize(_with_image(ratings, space, added).select("item", row))
+        stored = store(_with_image(ratings, space, added).select("item", row))
         gram = gram_matrix(stored, F.col("row"), 2 * (kept + added))
         best = _best_directions(gram, KEPT_BLOCKS * block_width)
 
         nonzero = min(block_width, int(np.sum(best.squares > NEGLIGIBLE * energy)))
         errors = best.errors(nonzero)
         error_gram = errors.T @ gram @ errors
-        if np.all(np.diag(error_gram)[:rank] <= (2 * tolerance) ** 2):
+        allowed = max(_allowed_residual(step, items, tolerance) ** 2, NEGLIGIBLE)
+        if np.all(np.diag(error_gram)[:rank] <= allowed):
             found = min(rank, nonzero)
             return _decomposition(stored, best.basis[:, :found], best.squares[:found], energy)
 

@@ -92,14 +92,27 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
         return materialize(build(), path)
 
 
+def state_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A function that stores the next state of a loop, and then frees the one before it."""
+    parent, folders = scratch_path(spark, "states"), []
+
+    def store(state: DataFrame) -> DataFrame:
+        folders.append(files.TemporaryFolder(spark, parent, "state"))
+        stored = materialize(state, folders[-1].path)
+        if len(folders) > 1:
+            folders.pop(0).remove()
+        return stored
+
+    return store
+
+
 def repeat(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int = 7
 ) -> DataFrame:
-    """Apply ``step`` a fixed number of times, cutting the lineage now and then."""
+    """Apply ``step`` a fixed number of times. The state is stored now and then."""
+    store = state_store(state.sparkSession)
     for done in range(times):
-        if done and done % store_every == 0:
-            state = materialize(state)
-        state = step(state)
+        state = step(store(state) if done and done % store_every == 0 else state)
     return state
 
 
@@ -113,14 +126,7 @@ def converge(
     Every state is stored, and is freed as soon as the next one is, so a long run needs no more
     space than a short one.
     """
-    spark = state.sparkSession
-    parent = scratch_path(spark, "states")
-    previous = None
-    while True:
-        folder = files.TemporaryFolder(spark, parent, "state")
-        state = materialize(state, folder.path)
-        if previous is not None:
-            previous.remove()
-        if is_final(state):
-            return state
-        state, previous = step(state), folder
+    store = state_store(state.sparkSession)
+    while not is_final(state := store(state)):
+        state = step(state)
+    return state

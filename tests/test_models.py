@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corate.models import blend, factors, search
+from corate.models import blend, factors, least_squares, search
 from corate.models.segments import taste_segments
 from corate.models.svd import truncated_svd
 from corate.plans import inputs_sql, learning
@@ -15,6 +15,7 @@ from tests.support import (
     NUMBERED_RATINGS,
     assert_matches_sql,
     assert_rows,
+    random_ratings,
     tuples,
     users_by_item,
 )
@@ -49,6 +50,19 @@ def test_a_matrix_of_low_rank_has_few_singular_values(table, rows, values):
     assert_rows(spectrum.drop("energy_share"), list(enumerate(values, start=1)), tolerance=1e-4)
 
 
+@pytest.mark.parametrize(
+    ("items", "rating"),
+    [(100_000, "IF(id < 10, 5D, 4D)"), (3000, "IF(id < 10, 5D - id / 100, 4.7D - id / 30000)")],
+    ids=["two values", "clustered"],
+)
+def test_a_few_strong_directions_are_found_among_many_nearly_as_strong(spark, items, rating):
+    diagonal = spark.range(items).selectExpr("id AS user_id", "id AS item", f"{rating} AS rating")
+    truth = diagonal.toArrow()["rating"].to_numpy()
+    _, values, shares = np.array(tuples(truncated_svd(diagonal).spectrum)).T
+    np.testing.assert_allclose(-np.sort(-values), truth[:10], rtol=0.005)
+    np.testing.assert_allclose(-np.sort(-shares), truth[:10] ** 2 / (truth @ truth), rtol=0.01)
+
+
 def test_factors_predict_held_out_ratings_better_than_item_means(
     spark, larger_warehouse, larger_duck
 ):
@@ -62,8 +76,20 @@ def test_factors_predict_held_out_ratings_better_than_item_means(
     assert np.linalg.norm(predictions.actual - predictions.predicted) < 0.85 * baseline
 
 
-def test_clones_of_hot_keys_learn_the_same_and_strangers_get_the_mean(table, monkeypatch):
-    monkeypatch.setattr(factors, "RATINGS_PER_CLONE", 25)
+@pytest.mark.parametrize("confidence", [None, 20.0], ids=["explicit", "implicit"])
+def test_splitting_hot_keys_changes_no_vector(table, monkeypatch, confidence):
+    ratings = table(NUMBERED_RATINGS, random_ratings(seed=5))
+
+    def vectors():
+        model = factors.factorize(ratings, factors.FactorSettings(3, 0.1, 1, confidence))
+        return [vector for side in model for _, vector in tuples(side)]
+
+    whole = vectors()
+    monkeypatch.setattr(least_squares, "RATINGS_PER_PART", 3)
+    np.testing.assert_allclose(vectors(), whole, atol=1e-9)
+
+
+def test_two_camps_are_learned_and_strangers_get_the_mean(table):
     camps = [(2**62 + u, -item, 1.0 + (u + item) % 2 * 4) for u in range(60) for item in range(12)]
     model = factors.fit_rating_model(table(NUMBERED_RATINGS, camps[2:]))
     predicted = factors.predict_ratings(model, table(NUMBERED_RATINGS, [*camps[:2], (7, 7, 3.0)]))
@@ -120,7 +146,11 @@ def test_stories_with_near_vectors_share_readers(spark, larger_warehouse, larger
     assert np.mean([len(readers[row[0]] & readers[row[2]]) >= 2 for row in found]) > 0.85
 
 
-def test_the_vector_search_is_close_to_exact_and_fills_every_list(table, monkeypatch):
+@pytest.mark.parametrize(("probes", "recall"), [(None, 1.0), (4, 0.9)])
+def test_the_vector_search_fills_every_list_and_is_exact_by_default(
+    table, monkeypatch, probes, recall
+):
+    monkeypatch.setattr(search, "FIRST_VISITS", 1)
     monkeypatch.setattr(search, "ITEMS_PER_CELL", 20)
     monkeypatch.setattr(search, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(0)
@@ -133,6 +163,7 @@ def test_the_vector_search_is_close_to_exact_and_fills_every_list(table, monkeyp
         table("item int, vector array<double>", enumerate(items.tolist())),
         table("query int, item int", excluded),
         k=5,
+        probes=probes,
     ).collect()
     scores = queries @ items.T
     assert Counter(row.query for row in found) == {0: 3, **dict.fromkeys(range(2, 50), 5)}
@@ -140,6 +171,8 @@ def test_the_vector_search_is_close_to_exact_and_fills_every_list(table, monkeyp
     assert all(row.score == pytest.approx(scores[row.query, row.item]) for row in found)
     best = np.sort(scores[2:])[:, -5:].sum()
     assert sum(row.score for row in found if row.query > 1) > 0.98 * best
+    truth = {(query, item) for query in range(2, 49) for item in scores[query].argsort()[-5:]}
+    assert len(truth & {(row.query, row.item) for row in found}) >= recall * len(truth)
 
 
 def test_segments_are_tight_and_users_lie_in_the_nearest(spark, larger_warehouse, larger_duck):
@@ -168,6 +201,13 @@ def test_fewer_tastes_than_segments_and_odd_genre_lists(table):
     assert segments.first().profile == {"": 0.25, "a": 0.75}
 
 
+def test_segments_take_any_number_of_genres(spark):
+    catalog = spark.range(6000).selectExpr("id AS item", "array(string(id), 'g' || id % 2) genres")
+    ratings = spark.range(6000).selectExpr("id % 20 AS user_id", "id AS item")
+    users = taste_segments(ratings, catalog, segments=2).users
+    assert len(tuples(users.selectExpr("user_id % 2", "segment").distinct())) == 2
+
+
 def test_the_blend_ranks_unseen_pairs_better_than_jaccard(spark, larger_warehouse, larger_duck):
     truth = inputs_sql.with_tables(
         f"""
