@@ -8,14 +8,14 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields, replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from corate.config import SimilarityConfig
+from corate.jobs.crawl import KINDS, CrawlRecommender
 from corate.jobs.ingest import RatingFileStore
 from corate.jobs.similarity import JOBS, JobRequest, RequestError, TableLayout, run_jobs
-from corate.operators.extraction import CHECKIN, checkins_in
+from corate.operators.extraction import CHECKIN, MessageFormat, checkins_in
 from corate.operators.ranking import similar_to, top_neighbors, top_pairs
 from corate.plans import all_queries
 from corate.session import build_session
@@ -62,6 +62,9 @@ def _similarities(arguments: argparse.Namespace) -> Action:
         config = replace(request.settings, **_chosen(arguments, SimilarityConfig))
         if request.source == CHECKIN and "city" in arguments:
             request = replace(request, message_format=checkins_in(arguments.city))
+        if "pattern" in arguments:
+            own_format = MessageFormat("custom", **_chosen(arguments, MessageFormat))
+            request = replace(request, message_format=own_format)
         requests.append(replace(request, config=config))
 
     def run(spark: SparkSession) -> None:
@@ -92,17 +95,26 @@ def _ingest(arguments: argparse.Namespace) -> Action:
     return run
 
 
+def _crawl(arguments: argparse.Namespace) -> Action:
+    if (arguments.kind is None) != (arguments.item is None):
+        raise ValueError("--kind and --item go together")
+
+    def run(spark: SparkSession) -> None:
+        job = CrawlRecommender(spark, arguments.input, arguments.output)
+        job.refresh()
+        if arguments.item is not None:
+            job.similar_to(arguments.kind, arguments.item).show(truncate=False)
+
+    return run
+
+
 def _stream(arguments: argparse.Namespace) -> Action:
-    kind, options = STREAMS[arguments.name], {}
+    kind = STREAMS[arguments.name]
     if arguments.seed and not hasattr(kind, "seed"):
         raise ValueError(f"{arguments.name} starts from nothing and takes no --seed")
-    if arguments.forget_after_days is not None:
-        if "forget_after" not in inspect.signature(kind).parameters:
-            raise ValueError(f"{arguments.name} takes no --forget-after-days")
-        options["forget_after"] = timedelta(days=arguments.forget_after_days)
 
     def run(spark: SparkSession) -> None:
-        job = kind(spark, arguments.output, **options)
+        job = kind(spark, arguments.output)
         if arguments.seed:
             with scratch_scope(spark):
                 job.seed(spark.read.parquet(arguments.seed))
@@ -155,6 +167,12 @@ def _add_similarity_options(parser: argparse.ArgumentParser) -> None:
     limits.add_argument("--min-common-users", type=int)
     limits.add_argument("--prior-count", type=float)
     limits.add_argument("--prior-correlation", type=float)
+    wording = parser.add_argument_group("other messages for a message job to look for")
+    wording.add_argument("--pattern", help="a regular expression with a group for the item")
+    wording.add_argument("--item-groups", type=int, nargs="+", help="default: 1")
+    wording.add_argument("--rating-group", type=int, help="without it, every message rates 1")
+    wording.add_argument("--keyword", help="text that every match contains, to skip others fast")
+    wording.add_argument("--count-repeats", dest="distinct", action="store_false")
     layout = parser.add_argument_group("input tables of ratings or messages")
     layout.add_argument("--format", dest="file_format", help="parquet (default), orc or json")
     for column in ("user", "item", "rating", "text"):
@@ -195,6 +213,13 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("--output", required=True)
     ingest.set_defaults(command=_ingest)
 
+    crawl = commands.add_parser("crawl", help="publish similar items from new scraped messages")
+    crawl.add_argument("--input", required=True, help="the folder of the crawl's JSON files")
+    crawl.add_argument("--output", required=True)
+    crawl.add_argument("--kind", choices=[message_format.kind for message_format in KINDS])
+    crawl.add_argument("--item", help="then show the published list of this item")
+    crawl.set_defaults(command=_crawl)
+
     stream = commands.add_parser("stream", help="keep tables current from arriving files")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--input", required=True, help="the folder in which files arrive")
@@ -204,11 +229,6 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument(
         "--seed", help="a log to start from, for rating_upserts and visit_recommendations"
     )
-    stream.add_argument(
-        "--forget-after-days",
-        type=float,
-        help="a watermark that bounds the state of trending_places and visit_recommendations",
-    )
     stream.set_defaults(command=_stream)
 
     query = commands.add_parser(

@@ -6,7 +6,7 @@ input, whether or not the earlier run finished, without adding anything twice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,15 +17,16 @@ from corate.functions.scalars import utc_month
 from corate.operators.extraction import RATING_FORMATS, MessageFormat, extract_ratings
 from corate.operators.skew import lookup
 from corate.sources import tsv
+from corate.sources.lines import list_files, read_lines, with_line_numbers
 from corate.sources.messages import MESSAGE_COLUMNS, parse_scraped_lines
 from corate.sources.ratings import OK
 from corate.storage import files
 from corate.storage.scratch import materialize, scratch_scope
 from corate.storage.tables import MergeTable, PartitionedTable, VersionedTable
 
-_FILE = ["source", "file_name"]
-_MANIFEST = "source string, folder string, file_name string, modified_at timestamp"
-_LINE_ORIGIN = "source string, file_name string, line_id bigint"
+_FILE = ["source", "path"]
+_MANIFEST = "source string, folder string, path string, modified_at timestamp"
+_LINE_ORIGIN = "source string, file_name string, line_number bigint"
 _RATINGS = f"{_LINE_ORIGIN}, user_id string, item string, rating double"
 _REFUSED_LINES = f"{_LINE_ORIGIN}, line string, reason string"
 _MESSAGE_RATINGS = (
@@ -41,59 +42,73 @@ class Ingested(NamedTuple):
     quarantine: DataFrame
 
 
+class Manifest(VersionedTable):
+    """The files that each load has taken in. A file is known by its path, and is taken in once."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, _MANIFEST)
+
+    def record_new_files(self, folders: Mapping[str, str]) -> int:
+        """List the new files in the folder of each source as the next version, and return that."""
+        listings = (
+            list_files(self.spark, folder).withColumns(
+                {"source": F.lit(source), "folder": F.lit(files.qualified(self.spark, folder))}
+            )
+            for source, folder in folders.items()
+        )
+        present, version = reduce(DataFrame.union, listings), self.next_version()
+        self.append(present.join(self.read(), _FILE, "left_anti"), version)
+        return version
+
+    def lines(self, version: int, number: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """The lines of one version's files with their ``source``, or None if it has no file.
+
+        Args:
+            number: Applied to the lines of each folder while they are still in their order.
+        """
+        listed = self.added_by(version)
+        folders = listed.groupBy("source", "folder").agg(F.min(F.unix_micros("modified_at")))
+        recent = []
+        for source, folder, oldest in folders.collect():
+            # Files that are older than all listed ones of their folder are not even opened.
+            is_recent = F.col("modified_at") >= F.timestamp_micros(F.lit(oldest))
+            numbered = number(read_lines(self.spark, folder).where(is_recent))
+            recent.append(numbered.withColumn("source", F.lit(source)))
+        return lookup(reduce(DataFrame.union, recent), listed, _FILE, "semi") if recent else None
+
+
 class RatingFileStore:
     """Tab-separated rating files, loaded into a typed table that is divided by source.
 
-    A file is known by its path and is loaded once. Malformed lines go to the quarantine
-    unchanged, with their file and the ``reason``. A load first records its files in the table
+    Every row knows its ``file_name`` and ``line_number``. Malformed lines go to the quarantine
+    unchanged, with the ``reason``. A load first records its files in the table
     ``<root>/manifest``, so one that stopped halfway is completed by the next.
-
-    Args:
-        numbered: Lines start with their id; see ``read_lines``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, numbered: bool = False) -> None:
-        self.spark, self.numbered = spark, numbered
-        self.manifest = VersionedTable(spark, f"{root}/manifest", _MANIFEST)
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.manifest = Manifest(spark, f"{root}/manifest")
         self.accepted = VersionedTable(spark, f"{root}/accepted", _RATINGS, ["source"])
         self.quarantine = VersionedTable(spark, f"{root}/quarantine", _REFUSED_LINES)
 
     def load(self, folders: Mapping[str, str]) -> Ingested:
         """Load the new files in the folder of each source, given by the source's name."""
-        version = self.manifest.next_version()
-        self._complete(version - 1)
-        listings = (
-            tsv.list_files(self.spark, folder).withColumns(
-                {"source": F.lit(source), "folder": F.lit(files.qualified(self.spark, folder))}
-            )
-            for source, folder in folders.items()
-        )
-        present = reduce(DataFrame.union, listings)
-        self.manifest.append(present.join(self.manifest.read(), _FILE, "left_anti"), version)
-        self._complete(version)
+        self._complete(self.manifest.next_version() - 1)
+        self._complete(self.manifest.record_new_files(folders))
         return Ingested(self.accepted.read(), self.quarantine.read())
 
     def _complete(self, version: int) -> None:
         """Write the lines of the files that the manifest lists for one load."""
         if self.quarantine.has(version):
             return
-        listed = self.manifest.added_by(version)
-        # Files that are older than all listed ones of their folder are not even opened.
-        folders = listed.groupBy("source", "folder").agg(F.min(F.unix_micros("modified_at")))
-        recent = [
-            tsv.read_lines(self.spark, folder, self.numbered)
-            .where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-            .withColumn("source", F.lit(source))
-            for source, folder, oldest in folders.collect()
-        ]
-        if not recent:
-            return
-        lines = lookup(reduce(DataFrame.union, recent), listed, _FILE, "left_semi")
-        parsed = tsv.parse_rating_lines(lines)
-        is_good = F.col("status") == OK
-        self.accepted.append(parsed.where(is_good), version)
-        refused = parsed.where(~is_good).withColumnRenamed("status", "reason")
-        self.quarantine.append(refused, version)
+        with scratch_scope(self.spark):
+            if (lines := self.manifest.lines(version, with_line_numbers)) is None:
+                return
+            parsed = tsv.parse_rating_lines(lines)
+            is_good = F.col("status") == OK
+            self.accepted.append(parsed.where(is_good), version)
+            refused = parsed.where(~is_good).withColumnRenamed("status", "reason")
+            self.quarantine.append(refused, version)
 
 
 def _last_fetched(messages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from itertools import pairwise
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,13 +18,10 @@ from corate import config as presets
 from corate.config import SimilarityConfig
 from corate.functions.text import breaks_line_format
 from corate.operators.extraction import CHECKIN, REVIEW, SONG, MessageFormat, message_ratings
-from corate.operators.similarity import (
-    collapse_repeats,
-    entry_similarities,
-    keep_items,
-    rater_counts,
-)
+from corate.operators.moments import collapse_repeats
+from corate.operators.similarity import entry_similarities, keep_items, rated_items
 from corate.sources import tsv
+from corate.sources.lines import read_lines
 from corate.sources.messages import as_messages
 from corate.sources.ratings import OK, RATING_COLUMNS, check_ratings
 from corate.storage import files
@@ -82,14 +79,14 @@ def _write_record(spark: SparkSession, folder: str, **record: object) -> None:
 
 
 def write_similarity_files(
-    ratings: DataFrame, output: str, config: SimilarityConfig = presets.DEFAULT, origin: str = ""
+    ratings: DataFrame, output: str, config: SimilarityConfig = presets.DEFAULT, **made_from: str
 ) -> JobReport:
     """Score all pairs and publish them, with a report, as tab-separated files in a new folder.
 
     Args:
         ratings: ``user_id``, ``item`` and ``rating``. Rows with a missing key, without a finite
             rating, or with an item that the files cannot hold are counted and left out.
-        origin: Recorded in the report, to tell later what the output was made from.
+        made_from: Recorded in the report, to tell later what the output was made from.
     """
     spark = ratings.sparkSession
     with files.publishing(spark, output) as folder, scratch_scope(spark):
@@ -100,7 +97,7 @@ def write_similarity_files(
             rejected_rows=_rows_where(~is_accepted),
         )
         entries = entries.where(is_accepted)
-        items = keep_items(rater_counts(entries), config)
+        items = keep_items(rated_items(entries), config)
         written = Observation()
         scored = entry_similarities(entries, config, items=items).observe(
             written,
@@ -109,7 +106,7 @@ def write_similarity_files(
         )
         tsv.write_similarities(scored, folder)
         report = JobReport(**read, kept_items=items.count, **written.get)
-        _write_record(spark, folder, origin=origin, config=asdict(config), counts=asdict(report))
+        _write_record(spark, folder, **made_from, config=asdict(config), counts=asdict(report))
     logger.info("wrote %s: %s", output, report)
     return report
 
@@ -199,7 +196,7 @@ class JobRequest:
 def _load_ratings(spark: SparkSession, request: JobRequest) -> DataFrame:
     source, layout = request.source, request.layout
     if source == "files":
-        return tsv.parse_rating_lines(tsv.read_lines(spark, request.input))
+        return tsv.parse_rating_lines(read_lines(spark, request.input))
     table = spark.read.format(layout.file_format).load(request.input)
     if source == "table":
         return check_ratings(table, layout.user, layout.item, layout.rating)
@@ -216,37 +213,56 @@ def _earlier_record(spark: SparkSession, folder: str, **made_from: object) -> di
         return None
     path = f"{folder}/{REPORT_FILE}"
     record = json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
-    if any(record.get(name) != value for name, value in made_from.items()):
-        raise FileExistsError(f"{folder} exists and is not the output of this request")
+    if other := [name for name, value in made_from.items() if record.get(name) != value]:
+        raise FileExistsError(f"{folder} exists and was not made from this {' and '.join(other)}")
     return record
 
 
-def finished_report(spark: SparkSession, request: JobRequest) -> JobReport | None:
-    """The report of an earlier, finished run of this request, or None if there was none."""
-    settings = asdict(request.settings)
-    record = _earlier_record(spark, request.output, origin=request.origin, config=settings)
-    return None if record is None else JobReport(**record["counts"])
+class _Progress(NamedTuple):
+    """What a request is to be made from, and how far earlier runs have come with it."""
+
+    made_from: dict[str, str]
+    report: JobReport | None
+    lacks_ratings: bool
+
+    @property
+    def is_finished(self) -> bool:
+        return self.report is not None and not self.lacks_ratings
 
 
-def _lacks_ratings_output(spark: SparkSession, request: JobRequest) -> bool:
-    folder = request.ratings_output
-    return bool(folder) and _earlier_record(spark, folder, origin=request.origin) is None
+def _progress(spark: SparkSession, request: JobRequest) -> _Progress:
+    """Look at the outputs. Once all are finished, the input may be gone, but not changed."""
+    made_from, side = {"origin": request.origin}, request.ratings_output
+    if has_input := bool(files.matching(spark, request.input)):
+        made_from["input"] = files.fingerprint(spark, request.input)
+    record = _earlier_record(spark, request.output, **made_from, config=asdict(request.settings))
+    lacks_ratings = bool(side) and _earlier_record(spark, side, **made_from) is None
+    progress = _Progress(made_from, record and JobReport(**record["counts"]), lacks_ratings)
+    if not has_input and not progress.is_finished:
+        raise RequestError(f"{request.job}: no input at {request.input}")
+    return progress
 
 
 def run_job(spark: SparkSession, request: JobRequest) -> JobReport:
-    """Run one job. Outputs that an earlier run of the same request finished are kept."""
-    report = finished_report(spark, request)
-    if report is not None:
+    """Run one job. Outputs that an earlier run finished are kept, and missing ones are written.
+
+    Raises:
+        FileExistsError: An output was made with other settings, or its input has changed since.
+    """
+    made_from, report, lacks_ratings = progress = _progress(spark, request)
+    if progress.is_finished:
         logger.info("keeping finished output %s", request.output)
         return report
     with scratch_scope(spark):
         ratings = _load_ratings(spark, request)
-        if _lacks_ratings_output(spark, request):
+        if lacks_ratings:
             ratings = materialize(ratings)
             with files.publishing(spark, request.ratings_output) as folder:
                 tsv.write_ratings(ratings, folder)
-                _write_record(spark, folder, origin=request.origin)
-        return write_similarity_files(ratings, request.output, request.settings, request.origin)
+                _write_record(spark, folder, **made_from)
+        return report or write_similarity_files(
+            ratings, request.output, request.settings, **made_from
+        )
 
 
 def _check_requests(spark: SparkSession, requests: Sequence[JobRequest]) -> None:
@@ -257,9 +273,7 @@ def _check_requests(spark: SparkSession, requests: Sequence[JobRequest]) -> None
     if any(inner.startswith(outer) for outer, inner in pairwise(folders)):
         raise RequestError("every output needs a folder of its own")
     for request in requests:
-        unfinished = finished_report(spark, request) is None, _lacks_ratings_output(spark, request)
-        if any(unfinished) and not files.matching(spark, request.input):
-            raise RequestError(f"{request.job}: no input at {request.input}")
+        _progress(spark, request)
 
 
 def run_jobs(

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from corate.config import SHOP, SimilarityConfig
 from corate.operators import changes
+from corate.operators.moments import COLLAPSED_TERMS, collapse_repeats
 from corate.operators.pairing import Between, attach_to_both, pair_sums
 from corate.operators.ranking import scored_by
-from corate.operators.similarity import (
-    COLLAPSED_TERMS,
-    collapse_repeats,
-    entry_similarities,
-    rater_counts,
-)
+from corate.operators.similarity import entry_similarities, rater_counts
 from corate.operators.skew import lookup
 from corate.sources import tsv
 from corate.sources.warehouse import SCHEMAS
 from corate.storage.scratch import materialize, scratch_scope
-from corate.storage.tables import MergeTable, ReplaceableTable, VersionedTable, summed_by
+from corate.storage.tables import (
+    MergeTable,
+    ReplaceableTable,
+    VersionedTable,
+    hash_bucket,
+    summed_by,
+)
 
 _SCORE = "regularized_correlation"
 
@@ -29,7 +31,11 @@ class RatingStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.events = MergeTable(
-            spark, f"{root}/ratings", changes.EVENT_SCHEMA, changes.newest_events
+            spark,
+            f"{root}/ratings",
+            changes.EVENT_SCHEMA,
+            changes.newest_events,
+            bucket=hash_bucket("user_id"),
         )
         self.quarantine = VersionedTable(
             spark, f"{root}/quarantine", f"{SCHEMAS['rating_changes']}, reason string"
@@ -44,7 +50,7 @@ class RatingStore:
 
         With a ``version`` that is stored already, the same rows come back and nothing is written.
         """
-        known = self.events.read(as_of=None if version is None else version - 1)
+        known = self.events.read_near(events, None if version is None else version - 1)
         effective = materialize(changes.effective_events(events, known))
         self.events.merge(effective, version)
         return effective

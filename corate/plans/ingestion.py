@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.jobs import ingest
+from corate.jobs.crawl import CrawlRecommender
 from corate.plans import inputs
-from corate.sources.archive import restore_files
+from corate.sources.archive import deliver_in_order, restore_files
 from corate.sources.ratings import OK, RATING_COLUMNS
 from corate.sources.warehouse import load_table
 
@@ -16,18 +17,19 @@ def rating_files_ingest(spark: SparkSession, data_dir: str, output: str | None =
     """Load the movie and book exports, and account for every line: loaded, or why it was not.
 
     Good lines go to a typed table and the others to a quarantine. The result has one row per
-    ``source`` and ``line_id``, with its ``status`` and, if that is ``ok``, its rating.
+    ``source``, ``file_name`` and ``line_number``, with its ``status`` and, if that is ``ok``, its
+    rating. A rerun into the same ``output`` loads the files that are new.
     """
     root = inputs.output_folder(spark, output)
     folders = {}
     for source in ("movie", "book"):
         archive = load_table(spark, data_dir, f"{source}_rating_lines")
-        folders[source] = restore_files(archive, f"{root}/{source}_exports", traceable=True)
-    loaded, refused = ingest.RatingFileStore(spark, root, numbered=True).load(folders)
+        folders[source] = restore_files(archive, f"{root}/{source}_exports")
+    loaded, refused = ingest.RatingFileStore(spark, root).load(folders)
     lines = loaded.withColumn("status", F.lit(OK)).unionByName(
         refused.withColumnRenamed("reason", "status"), allowMissingColumns=True
     )
-    return lines.select("source", "line_id", "status", *RATING_COLUMNS)
+    return lines.select("source", "file_name", "line_number", "status", *RATING_COLUMNS)
 
 
 def scraped_messages_ingest(
@@ -53,3 +55,21 @@ def message_ratings_extract(
     messages = load_table(spark, data_dir, "messages")
     months = None if month is None else [month]
     return ingest.store_message_ratings(messages, inputs.output_folder(spark, output), months)
+
+
+def crawl_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 3
+) -> DataFrame:
+    """From the crawl's JSON files to published lists of similar songs, venues and films.
+
+    The archived lines arrive in ``<output>/crawl`` in several deliveries, and the lists are
+    published after each. There are up to ten rows per ``kind`` and ``item``, each with a
+    ``neighbor``, its ``rank`` and ``score``, and the ``size`` of their overlap.
+    """
+    root = inputs.output_folder(spark, output)
+    job = CrawlRecommender(spark, f"{root}/crawl", root)
+    archive = load_table(spark, data_dir, "scraped_message_lines")
+    job.refresh()
+    for _ in deliver_in_order(archive, job.crawl, deliveries):
+        job.refresh()
+    return job.lists.read()

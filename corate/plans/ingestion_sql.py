@@ -4,7 +4,9 @@ from corate.plans import inputs_sql as sql
 
 RATING_FILES_INGEST = " UNION ALL ".join(
     f"""
-    SELECT '{source}' AS source, line_id, status, if(status = 'ok', user_id, NULL) AS user_id,
+    SELECT '{source}' AS source, file_name,
+        row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_number,
+        status, if(status = 'ok', user_id, NULL) AS user_id,
         if(status = 'ok', item, NULL) AS item, if(status = 'ok', rating, NULL) AS rating
     FROM ({sql.checked_lines(f"{source}_rating_lines")})"""
     for source in ("movie", "book")
@@ -29,3 +31,22 @@ SCRAPED_MESSAGES_INGEST = sql.with_tables(
 
 MESSAGE_RATINGS_EXTRACT = f"""
     SELECT DISTINCT message_id, kind, user_id, item, rating, created_at FROM ({sql.ALL_POSTS})"""
+
+
+def _lists(kind: str, ratings: str, overlap: int, score: str) -> str:
+    pairs = sql.directed(sql.similarities(ratings, 2, 1000, overlap), score)
+    return f"""
+    SELECT '{kind}' AS kind, item, rank, item2 AS neighbor, similarity AS score, size
+    FROM ({sql.nearest(f"SELECT * FROM ({pairs}) WHERE similarity > 1e-9")})"""
+
+
+CRAWL_RECOMMENDATIONS = sql.with_tables(
+    " UNION ALL ".join(
+        [
+            _lists("song", sql.SONG_RATINGS, 5, "regularized_correlation"),
+            _lists("checkin", sql.CHECKIN_RATINGS, 2, "jaccard_similarity"),
+            _lists("review", sql.REVIEW_RATINGS, 2, "regularized_correlation"),
+        ]
+    ),
+    messages=SCRAPED_MESSAGES_INGEST,
+)

@@ -76,7 +76,7 @@ STORY_READERS = f"SELECT DISTINCT user_id, item FROM ({STORY_VISITS})"
 def checked_lines(table: str) -> str:
     """Every line of an export with its status and its first three fields."""
     return rf"""
-    SELECT line_id, fields[1] AS user_id, fields[2] AS item,
+    SELECT line_id, file_name, fields[1] AS user_id, fields[2] AS item,
         try_cast(fields[3] AS DOUBLE) AS rating,
         CASE
             WHEN len(fields) < 3 THEN 'too_few_fields'
@@ -85,7 +85,7 @@ def checked_lines(table: str) -> str:
                 AND isfinite(rating) THEN 'ok'
             ELSE 'bad_rating'
         END AS status
-    FROM (SELECT line_id, string_split(line, chr(9)) AS fields FROM {table})"""
+    FROM (SELECT *, string_split(line, chr(9)) AS fields FROM {table})"""
 
 
 def _valid_lines(table: str) -> str:

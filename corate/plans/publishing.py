@@ -13,6 +13,7 @@ from corate.operators.ordering import with_position
 from corate.operators.skew import lookup
 from corate.plans import inputs
 from corate.sources.warehouse import load_table
+from corate.storage import files
 from corate.storage.scratch import materialize
 from corate.storage.tables import publish
 
@@ -35,11 +36,15 @@ def neighbor_lists_export(
     """Export a JSON record per catalog item, with its neighbors and their titles, for serving.
 
     A page can be rendered from one record without further lookups. Items without a title are never
-    recommended, and an item without neighbors gets empty lists.
+    recommended, and an item without neighbors gets empty lists. The output folder holds only the
+    files of the last complete export.
     """
     scored, catalog = inputs.shop_similarities(spark, data_dir), inputs.catalog(spark, data_dir)
     records = titled_neighbor_lists(scored, catalog).withColumnsRenamed(inputs.ITEM_PAIR)
-    return publish(records, inputs.output_folder(spark, output), "json")
+    folder = inputs.output_folder(spark, output)
+    with files.exporting(spark, folder) as draft:
+        records.write.json(draft, ignoreNullFields=False)
+    return spark.read.schema(records.schema).json(folder)
 
 
 def rating_changes_merge(

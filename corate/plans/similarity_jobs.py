@@ -15,7 +15,7 @@ from corate.config import SimilarityConfig
 from corate.jobs.similarity import JOBS, JobRequest, run_job, run_jobs
 from corate.operators.similarity import regularize
 from corate.plans import inputs
-from corate.sources.archive import restore_files
+from corate.sources.archive import restore_lines
 from corate.sources.tsv import read_similarities
 from corate.sources.warehouse import load_table, table_path
 
@@ -39,7 +39,7 @@ def _request(
     """A run into ``<output>/<job>``, beside any restored exports and the ``checkins``."""
     kind, table = JOBS[job], INPUT_TABLES[job]
     if kind.source == "files":
-        source = restore_files(load_table(spark, data_dir, table), f"{output}/{table}")
+        source = restore_lines(load_table(spark, data_dir, table), f"{output}/{table}")
     else:
         source = table_path(data_dir, table)
     checkins = f"{output}/checkins" if kind.needs_ratings_output else None

@@ -1,31 +1,80 @@
-"""Restore archived exports, kept as tables of lines, to the text files that the jobs read."""
+"""Restore archived exports, kept as tables of lines, to the text files that the jobs read.
+
+Called again for the same folder, these functions add what the archive has gained since.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.sources.lines import file_name, read_lines
 from corate.storage import files
+from corate.storage.scratch import materialize, materialize_counted
+
+# Added to an id in a folder's name, so that the names sort like the ids, negative ones included.
+_ID_SHIFT = 2**63
+
+
+def restore_lines(archive: DataFrame, folder: str) -> str:
+    """Write every ``line``, in any order, to text files below ``folder``, which is returned.
+
+    Raises:
+        FileExistsError: The folder holds lines that the archive does not.
+    """
+    spark, missing = archive.sparkSession, archive.select("line")
+    if files.exists(spark, folder):
+        restored = read_lines(spark, folder).select("line")
+        if not restored.exceptAll(missing).isEmpty():
+            raise FileExistsError(f"{folder} holds lines that are not in the archive")
+        missing, count = materialize_counted(missing.exceptAll(restored))
+        if not count:
+            return folder
+    with files.delivering(spark, folder) as draft:
+        missing.write.text(draft)
+    return folder
 
 
-def restore_files(archive: DataFrame, folder: str, traceable: bool = False) -> str:
-    """Write every ``line`` to text files below ``folder``, unless that has been done before.
+def _contents(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.count("*"), F.sum(F.hash("line")))
 
-    Args:
-        traceable: Give each ``file_name`` a folder of its own, and start each line with its
-            ``line_id`` and a tab. That costs a shuffle, without which every task would write a
-            sliver of every file.
 
-    Returns:
-        The folder.
+def restore_files(archive: DataFrame, folder: str) -> str:
+    """Write the lines of each ``file_name`` unchanged and in ``line_id`` order below ``folder``.
+
+    Raises:
+        FileExistsError: A file that was restored before now has other lines in the archive.
     """
-    spark = archive.sparkSession
+    spark, missing = archive.sparkSession, archive
     if files.exists(spark, folder):
-        return folder
-    with files.publishing(spark, folder) as draft:
-        if traceable:
-            numbered = archive.select("file_name", F.concat_ws("\t", "line_id", "line"))
-            numbered.hint("rebalance", "file_name").write.partitionBy("file_name").text(draft)
-        else:
-            archive.select("line").write.text(draft)
+        restored = read_lines(spark, folder).withColumn("file_name", file_name(F.col("path")))
+        known = materialize(_contents(restored).toDF("file_name", "lines", "checksum"))
+        differing = _contents(archive).exceptAll(known)
+        if (changed := differing.join(known, "file_name", "left_semi").first()) is not None:
+            raise FileExistsError(f"{changed.file_name} has changed since it was restored")
+        missing, count = materialize_counted(archive.join(known, "file_name", "left_anti"))
+        if not count:
+            return folder
+    with files.delivering(spark, folder) as draft:
+        in_order = missing.orderBy("file_name", "line_id").select("file_name", "line")
+        in_order.write.partitionBy("file_name").text(draft)
     return folder
+
+
+def deliver_in_order(archive: DataFrame, folder: str, deliveries: int) -> Iterator[str]:
+    """Write the lines in ``line_id`` order to folders whose names sort alike, yielding after each.
+
+    A folder is named after its last id, and only the lines beyond the last folder are written.
+    """
+    spark, line_id = archive.sparkSession, F.col("line_id")
+    for delivered in files.matching(spark, f"{folder}/up-to-*")[-1:]:
+        archive = archive.where(line_id > int(delivered.rpartition("-")[2]) - _ID_SHIFT)
+    shares = [(number + 1) / deliveries for number in range(deliveries)]
+    for last in sorted(set(archive.select(F.percentile_approx(line_id, shares)).first()[0] or [])):
+        path = f"{folder}/up-to-{last + _ID_SHIFT:020d}"
+        with files.publishing(spark, path) as draft:
+            archive.where(line_id <= last).orderBy(line_id).select("line").write.text(draft)
+        archive = archive.where(line_id > last)
+        yield path

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.functions.text import breaks_line_format
+from corate.sources.lines import read_lines
 from corate.sources.ratings import OK, RATING_COLUMNS, OnBad, accepted, rating_status
 
 # The fields of a similarity file, in order.
@@ -27,10 +28,6 @@ SIMILARITY_FIELDS = {
 }
 UNDEFINED = "NaN"
 
-_FILE_FACTS = (
-    "_metadata.file_path AS file_name",
-    "_metadata.file_modification_time AS modified_at",
-)
 # A cast alone would also take "NaN", "4d" and hexadecimal numbers.
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -56,26 +53,6 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``modified_at`` of every file below ``path``. None is opened."""
-    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return listing.selectExpr(*_FILE_FACTS)
-
-
-def read_lines(spark: SparkSession, path: str | Sequence[str], numbered: bool = False) -> DataFrame:
-    """Every ``line`` in the text files below ``path``, with its ``line_id`` and its file.
-
-    Args:
-        numbered: The files start each line with its id and a tab. Otherwise ids are null.
-    """
-    text = spark.read.text(path if isinstance(path, str) else list(path), recursiveFileLookup=True)
-    line_id, line = F.lit(None).cast("bigint"), F.col("value")
-    if numbered:
-        parts = F.split(line, "\t", 2)
-        line_id, line = F.get(parts, 0).try_cast("bigint"), F.coalesce(F.get(parts, 1), line)
-    return text.select(*map(F.expr, _FILE_FACTS), line_id.alias("line_id"), line.alias("line"))
-
-
 def read_ratings(
     spark: SparkSession, path: str | Sequence[str], on_bad: OnBad = "raise"
 ) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_EXPORT_MARKER = "_EXPORT"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,6 +34,22 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes with the names, sizes or times of the files below ``path``.
+
+    The tasks go through the listing, and open no file.
+    """
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    summary = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+    return "{} files, checksum {}".format(*summary.first())
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below ``path``."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file, such as a report."""
     system, location = _resolve(spark, path)
@@ -95,3 +113,36 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         yield folder
         if system.exists(target) or not system.rename(_resolve(spark, folder)[1], target):
             raise OSError(f"could not publish {path}")
+
+
+def delivering(spark: SparkSession, inbox: str) -> AbstractContextManager[str]:
+    """Like ``publishing``, for files that are added to an inbox as a new folder within it."""
+    return publishing(spark, unique_child(inbox, "delivery"))
+
+
+@contextmanager
+def exporting(spark: SparkSession, path: str) -> Iterator[str]:
+    """Like ``publishing``, but the folder takes the place of an earlier export.
+
+    So ``path`` holds nothing but the current files, for readers that know nothing of versions.
+    The earlier export is kept beside it as ``_replaced-…``, and is left to a retention policy.
+
+    Raises:
+        FileExistsError: Something other than an export lies at ``path``.
+    """
+    system, target = _resolve(spark, qualified(spark, path))
+    parent, is_taken = target.getParent().toString(), system.exists(target)
+    has_files = is_taken and len(system.listStatus(target)) > 0
+    if has_files and not exists(spark, f"{path}/{_EXPORT_MARKER}"):
+        raise FileExistsError(f"{path} exists and is not an export")
+    with TemporaryFolder(spark, parent, "_unfinished") as draft:
+        folder = f"{draft}/files"
+        yield folder
+        write_text(spark, f"{folder}/{_EXPORT_MARKER}")
+        _, kept = _resolve(spark, unique_child(parent, f"_replaced-{target.getName()}"))
+        if is_taken and not system.rename(target, kept):
+            raise OSError(f"could not set the earlier export at {path} aside")
+        if not system.rename(_resolve(spark, folder)[1], target):
+            if is_taken:
+                system.rename(kept, target)
+            raise OSError(f"could not publish {path}")

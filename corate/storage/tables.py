@@ -2,7 +2,7 @@
 
 Every write goes to a folder of its own and counts only once a marker file lies in it. Nothing
 is changed in place or deleted. A table has one writer at a time. The folders hold plain Parquet
-or JSON, and all reading, merging and writing is done by Spark.
+files, and all reading, merging and writing is done by Spark.
 
 * ``publish`` replaces a result as a whole.
 * ``VersionedTable`` is appended to, exactly once per batch.
@@ -17,7 +17,7 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,20 @@ _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _MARKER = "_COMMITTED"
 _VERSION_FOLDER = re.compile(rf"(.*/version=(\d+)-(full|delta)-\w+)/{_MARKER}")
 
+# These are part of the layout of stored tables, which must be rebuilt if one is changed.
+HASH_BUCKETS = 32
+DAY_BUCKETS = 1024
+
+
+def hash_bucket(key: str) -> Column:
+    """A way to divide a table, so that all rows of a key lie in one of its folders."""
+    return F.pmod(F.xxhash64(key), F.lit(HASH_BUCKETS)).cast("int")
+
+
+def day_bucket(day: Column) -> Column:
+    """A way to divide a table by a date, with one folder for each day of nearly three years."""
+    return F.coalesce(F.pmod(F.unix_date(day), F.lit(DAY_BUCKETS)), F.lit(0))
+
 
 class Version(NamedTuple):
     """One finished write: either the whole table, or rows added to the versions before it."""
@@ -47,14 +61,13 @@ def _finished_versions(spark: SparkSession, path: str) -> list[Version]:
 
 
 def _read_folders(
-    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType, file_format: str
+    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType
 ) -> DataFrame:
     if not folders:
         # The filter tells the optimizer that there is no row, so it drops joins with this table.
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
         return spark.range(0).select(*nulls).where("false")
-    reader = spark.read.format(file_format).schema(schema).option("basePath", root)
-    return reader.load(list(folders)).select(schema.names)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(schema.names)
 
 
 class VersionedTable:
@@ -62,6 +75,9 @@ class VersionedTable:
 
     A write with a version number that exists already is skipped. A job that numbers its writes
     by batch can therefore be repeated after a crash without counting a batch twice.
+
+    Args:
+        bucket: Divides every version into folders, of which ``read_near`` opens only some.
     """
 
     def __init__(
@@ -70,13 +86,13 @@ class VersionedTable:
         path: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
+        bucket: Column | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
-        self.file_format = file_format
+        self.bucket = bucket
 
     def versions(self) -> list[Version]:
         """All finished versions, oldest first."""
@@ -98,12 +114,20 @@ class VersionedTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at version ``as_of``."""
         folders = [version.folder for version in self.live_versions(as_of)]
-        return _read_folders(self.spark, self.path, folders, self.schema, self.file_format)
+        return _read_folders(self.spark, self.path, folders, self.schema)
+
+    def read_near(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
+        """Like ``read``, but only the buckets into which these ``rows`` would fall."""
+        buckets = [bucket for (bucket,) in rows.select(self.bucket).distinct().collect()]
+        folders = [version.folder for version in self.live_versions(as_of)]
+        schema = StructType([*self.schema]).add("bucket", "integer")
+        stored = _read_folders(self.spark, self.path, folders, schema)
+        return stored.where(F.col("bucket").isin(buckets)).drop("bucket")
 
     def added_by(self, version: int) -> DataFrame:
         """The rows that one write brought."""
         folders = [each.folder for each in self.versions() if each.number == version]
-        return _read_folders(self.spark, self.path, folders, self.schema, self.file_format)
+        return _read_folders(self.spark, self.path, folders, self.schema)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -118,32 +142,36 @@ class VersionedTable:
         if self.has(number):
             return
         folder = files.unique_child(self.path, f"version={number:010d}-{kind}")
-        writer = rows.select(self.schema.names).write.format(self.file_format)
-        writer.option("ignoreNullFields", "false").partitionBy(self.partition_by).save(folder)
+        rows, divided_by = rows.select(self.schema.names), self.partition_by
+        if self.bucket is not None:
+            rows = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+            divided_by = [*divided_by, "bucket"]
+        rows.write.partitionBy(divided_by).parquet(folder)
         files.write_text(self.spark, f"{folder}/{_MARKER}", note)
 
 
-def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` as a whole and return what its readers now see."""
-    table = VersionedTable(rows.sparkSession, path, rows.schema, file_format=file_format)
+    table = VersionedTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
 
 
-def read_published(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_published(spark: SparkSession, path: str) -> DataFrame:
     """What ``publish`` last wrote to ``path``. Each version is a plain folder of data files."""
     versions = _finished_versions(spark, path)
     if not versions or not versions[-1].is_full:
         raise FileNotFoundError(f"no table has been published at {path}")
-    return spark.read.format(file_format).load(versions[-1].folder)
+    return spark.read.parquet(versions[-1].folder)
 
 
 class MergeTable(VersionedTable):
     """A keyed table whose updates cost as much as the update, not as much as the table.
 
     Updates are appended, and ``combine`` folds the rows of each key into one when the table is
-    read: by adding them up, say, or by keeping the newest. Once ``compact_after`` versions have
-    piled up, the folded table is written in their place.
+    read: by adding them up, say, or by keeping the newest. After every ``compact_after`` versions
+    the folded table is written in their place, provided that the updates have grown to a tenth of
+    it. So a large table is not rewritten for a few small batches.
     """
 
     def __init__(
@@ -153,8 +181,9 @@ class MergeTable(VersionedTable):
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
         compact_after: int = 16,
+        bucket: Column | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, bucket=bucket)
         self.combine = combine
         self.compact_after = compact_after
 
@@ -162,12 +191,19 @@ class MergeTable(VersionedTable):
         """One row per key. To fold only some keys, filter ``read()`` and ``combine`` that."""
         return self.combine(self.read(as_of)).select(self.schema.names)
 
+    def _is_due(self) -> bool:
+        live = self.live_versions()
+        if not live or len(live) % self.compact_after:
+            return False
+        sizes = [files.size(self.spark, version.folder) for version in live]
+        return len(live) == 1 or 10 * sum(sizes[1:]) >= sizes[0]
+
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Fold ``rows`` into the table."""
-        if len(self.live_versions()) < self.compact_after:
-            self.append(rows, version)
-        else:
+        if self._is_due():
             self.replace(self.combine(self.read().union(rows.select(self.schema.names))), version)
+        else:
+            self.append(rows, version)
 
 
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -257,4 +293,4 @@ class PartitionedTable(VersionedTable):
             replaced = files.read_text(self.spark, f"{version.folder}/{_MARKER}").split()
             folders = [folder for folder in folders if folder.rpartition("=")[2] not in replaced]
             folders += files.matching(self.spark, f"{version.folder}/{column}=*")
-        return _read_folders(self.spark, self.path, folders, self.schema, self.file_format)
+        return _read_folders(self.spark, self.path, folders, self.schema)

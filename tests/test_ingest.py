@@ -5,9 +5,12 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
+from corate import cli
+from corate.jobs.crawl import CrawlRecommender
 from corate.jobs.ingest import RatingFileStore, ingest_scraped_messages, store_message_ratings
+from corate.sources.archive import restore_files, restore_lines
+from corate.sources.lines import read_lines, with_line_numbers
 from corate.sources.warehouse import SCHEMAS
 from tests.support import assert_rows, at
 
@@ -24,14 +27,61 @@ def test_each_rating_file_is_loaded_once(spark, tmp_path):
     load()
     (inbox / "second.tsv").write_text('u\t"A\t4\nu\tB\tN/A\n')
     accepted, quarantine = load()
-    assert_rows(accepted.drop("file_name", "line_id"), [("book", "u", '"A', 4.0)] * 3)
+    assert_rows(accepted.drop("file_name", "line_number"), [("book", "u", '"A', 4.0)] * 3)
     assert_rows(
-        quarantine.select(F.substring_index("file_name", "/", -1), "line", "reason"),
-        [("first.tsv", " bad \t", "too_few_fields"), ("second.tsv", "u\tB\tN/A", "bad_rating")],
+        quarantine.drop("source"),
+        [
+            ("first.tsv", 3, " bad \t", "too_few_fields"),
+            ("second.tsv", 2, "u\tB\tN/A", "bad_rating"),
+        ],
     )
     assert list(tmp_path.glob("out/accepted/*/source=book"))
 
 
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+    (tmp_path / "a+b 50%.tsv").write_text("".join(f"{n}\n" for n in range(1, 3001)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    numbered = with_line_numbers(read_lines(session, str(tmp_path)))
+    assert_rows(
+        numbered.select("file_name", "line_number", "line"),
+        [("a+b 50%.tsv", n, str(n)) for n in range(1, 3001)],
+    )
+
+
+@pytest.mark.parametrize("restore", [restore_lines, restore_files])
+def test_a_grown_archive_is_restored_and_a_changed_one_refused(spark, table, tmp_path, restore):
+    rows = [(1, "a.tsv", "x"), (2, "a.tsv", ""), (3, "b: %.tsv", "x"), (4, "c.tsv", "y")]
+    for count in (3, 4, 4):
+        folder = restore(table(SCHEMAS["book_rating_lines"], rows[:count]), f"{tmp_path}/out")
+    assert_rows(read_lines(spark, folder).select("line"), [row[2:] for row in rows])
+    with pytest.raises(FileExistsError):
+        restore(table(SCHEMAS["book_rating_lines"], [(1, "a.tsv", "z"), *rows[1:]]), folder)
+
+
+def test_a_crawl_is_refreshed_from_its_new_files(spark, tmp_path, capsys):
+    def deliver(name, *visits):
+        stamp = {"created_at": "2024-12-01T00:00:00Z"}
+        posts = [
+            {"id": number, "user": {"id": user}, "text": f"I'm at {venue} (1 Main St, New York)"}
+            for number, user, venue in visits
+        ]
+        (tmp_path / "crawl").mkdir(exist_ok=True)
+        lines = [json.dumps(post | stamp) for post in posts]
+        (tmp_path / "crawl" / name).write_text("\n".join([*lines, "{cut"]))
+
+    job = CrawlRecommender(spark, f"{tmp_path}/crawl", f"{tmp_path}/out")
+    deliver("b.json", (1, 1, "Pier"), (2, 1, "Park"), (3, 2, "Pier"), (4, 2, "Park"))
+    job.refresh()
+    assert_rows(job.similar_to("checkin", "Pier"), [("checkin", "Pier", 1, "Park", 1.0, 2)])
+    deliver("a.json", (2, 1, "Zoo"), (4, 2, "Mall"), (4, 2, "Zoo"))
+    job.refresh()
+    cli.main(f"crawl --input {job.crawl} --output {job.root} --kind checkin --item Pier".split())
+    assert "Zoo" in capsys.readouterr().out
+    assert_rows(job.lists.read().select("item", "neighbor"), [("Pier", "Zoo"), ("Zoo", "Pier")])
+    assert_rows(spark.read.parquet(f"{job.root}/quarantine").select("line"), [("{cut",)] * 2)
+
+
 def test_a_file_that_is_loaded_is_not_opened_again(spark, tmp_path):
     def deliver(name, content, modified):
         (tmp_path / "in").mkdir(exist_ok=True)

@@ -81,6 +81,31 @@ def test_the_output_of_other_settings_is_not_taken_for_finished(spark, rating_fi
         run_job(spark, replace(request, config=MOVIES))
 
 
+def test_the_output_of_an_input_that_has_grown_is_refused(spark, rating_file, tmp_path):
+    request = JobRequest("book_similarities", rating_file, f"{tmp_path}/out")
+    assert run_job(spark, request) == run_job(spark, request)
+    with open(rating_file, "a") as lines:
+        lines.write("\nu9\tA\t1")
+    with pytest.raises(FileExistsError, match="input"):
+        run_job(spark, request)
+
+
+def test_a_missing_side_output_is_written_beside_a_finished_one(spark, message_table, tmp_path):
+    request = JobRequest("location_similarities", message_table, f"{tmp_path}/a", f"{tmp_path}/b")
+    report = run_job(spark, request)
+    assert run_job(spark, replace(request, ratings_output=f"{tmp_path}/c")) == report
+    assert lines_in(tmp_path / "c") == lines_in(tmp_path / "b") != []
+
+
+def test_a_message_job_takes_a_pattern_of_ones_own(spark, table, tmp_path):
+    texts = [(n, f"{n + len(dish)}/10 for {dish}") for n in (1, 2) for dish in ("pie", "soup")]
+    table("user_id bigint, text string", texts).write.parquet(f"{tmp_path}/in")
+    job = f"similarities --job review_similarities {tmp_path}/in {tmp_path}/out"
+    cli.main(f"{job} --item-groups 2 --rating-group 1 --pattern".split() + [r"(\d+)/10 for (\w+)"])
+    scored = read_similarities(spark, f"{tmp_path}/out").select("item", "item2", "correlation")
+    assert_rows(scored, [("pie", "soup", 1.0)])
+
+
 @pytest.mark.parametrize(
     ("words", "complaint"),
     [
@@ -158,7 +183,7 @@ def test_the_stream_command_can_start_from_a_log(spark, table, tmp_path):
     visits = [(user * 10 + story, user, story, at(), at()) for user in (1, 2) for story in (7, 8)]
     table(SCHEMAS["story_visits"], visits).write.parquet(f"{tmp_path}/in")
     folders = f"--input {tmp_path}/in --seed {tmp_path}/in --output {tmp_path}/out"
-    cli.main(f"stream visit_recommendations {folders} --forget-after-days 30".split())
+    cli.main(f"stream visit_recommendations {folders}".split())
     answers = cli.STREAMS["visit_recommendations"](spark, f"{tmp_path}/out").result()
     assert tuples(answers.select("story_id", "recommended")) == [(7, [8])] * 2 + [(8, [7])] * 2
     with pytest.raises(SystemExit):

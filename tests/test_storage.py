@@ -12,6 +12,7 @@ from corate.storage.tables import (
     PartitionedTable,
     ReplaceableTable,
     VersionedTable,
+    hash_bucket,
     publish,
     read_published,
     summed_by,
@@ -67,6 +68,16 @@ def test_compaction_changes_the_files_but_not_the_content(spark, table, tmp_path
     assert_rows(totals.current(as_of=1), [("all", 2), ("0", 1), ("1", 1)])
 
 
+def test_a_large_table_is_neither_rewritten_nor_read_for_a_few_keys(spark, table, tmp_path):
+    totals = MergeTable(spark, str(tmp_path), COUNTS, summed_by("key"), 2, hash_bucket("key"))
+    totals.replace(spark.range(20_000).selectExpr("string(id) AS key", "1L AS n"))
+    one = table(COUNTS, [("7", 1)])
+    for _ in range(2):
+        totals.merge(one)
+    assert len(totals.live_versions()) == 3 and totals.read_near(one).count() < 1000
+    assert_rows(totals.combine(totals.read_near(one).where("key = '7'")), [("7", 3)])
+
+
 @pytest.mark.parametrize("compact_after", [2, 16])
 def test_a_pair_is_replaced_with_either_of_its_keys(spark, table, tmp_path, compact_after):
     schema = "key string, key2 string, n bigint"
@@ -105,6 +116,27 @@ def test_an_existing_folder_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "precious").exists()
 
 
+def test_an_export_holds_only_its_last_complete_run(spark, table, tmp_path):
+    def export(rows):
+        with files.exporting(spark, f"{tmp_path}/lists") as draft:
+            rows.write.json(draft)
+
+    for count in (1, 2):
+        export(table(COUNTS, [("a", count)]))
+    with pytest.raises(Exception, match="lost"):
+        export(failing(table(COUNTS, [("b", 3), ("bad", 4)])))
+    assert_rows(spark.read.json(f"{tmp_path}/lists"), [("a", 2)])
+    with pytest.raises(FileExistsError), files.exporting(spark, str(tmp_path)):
+        pass
+
+
+def test_a_loop_of_fixed_length_keeps_only_the_state_that_its_result_reads(spark):
+    final = scratch.repeat(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), 7, 2)
+    states = Path(final.inputFiles()[0].removeprefix("file://")).parent.parent
+    assert_rows(final, [(7,)])
+    assert len(list(states.iterdir())) == 1
+
+
 def test_a_scope_uses_the_shared_folder_and_frees_only_its_own_tables(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     outer = scratch.materialize(spark.range(3))
