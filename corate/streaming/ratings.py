@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from corate.config import BOOKS, DEFAULT, SimilarityConfig
 from corate.jobs.updates import RatingStore
 from corate.operators import changes
-from corate.operators.similarity import entry_similarities, rater_counts
+from corate.operators.similarity import rater_counts
+from corate.operators.skew import lookup
 from corate.sources import tsv
 from corate.sources.ratings import RATING_COLUMNS, accepted
 from corate.sources.warehouse import SCHEMAS
-from corate.storage.scratch import materialize
-from corate.storage.tables import MergeTable, ReplaceableTable, summed_by
+from corate.storage.tables import MergeTable, summed_by
+from corate.streaming.co_ratings import CoRatings
 from corate.streaming.runner import StreamJob
 
 
@@ -81,42 +82,27 @@ class RatingUpserts(StreamJob):
 class ItemSimilarities(StreamJob):
     """From a rating log: the four scores over each user's latest ratings.
 
-    A new rating changes the Jaccard score of every pair that holds its item, so a batch scores
-    the pairs of the items that it touches again, from the stored ratings of their raters. All
-    other pairs stay. No sums are kept for the far more numerous pairs below the thresholds.
+    A batch reads the stored ratings of its own users only, and pairs only what has changed. See
+    ``co_ratings``.
     """
 
     input_schema = SCHEMAS["ratings"]
 
     def __init__(self, spark: SparkSession, root: str, config: SimilarityConfig = DEFAULT) -> None:
         super().__init__(spark, root)
-        self.config = config
         self.store = RatingStore(spark, root)
-        self.counts = MergeTable(
-            spark, f"{root}/item_counts", "item bigint, num_raters bigint", summed_by("item")
-        )
-        fields = {**tsv.SIMILARITY_FIELDS, "item": "bigint", "item2": "bigint"}
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
-        self.pairs = ReplaceableTable(
-            spark, f"{root}/similarities", schema, key=["item"], second_key=["item2"]
-        )
+        self.scores = CoRatings(spark, root, "bigint", config)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return changes.log_events(stream)
 
     def update(self, batch: DataFrame, version: int) -> None:
+        def ratings_of(users: DataFrame) -> DataFrame:
+            events = lookup(self.store.events.read_near(users, version), users, "user_id", "semi")
+            return changes.surviving_ratings(events).select(*RATING_COLUMNS)
+
         effective = self.store.merge_events(batch, version)
-        gained = (F.count("rating") - F.count("old_rating")).alias("num_raters")
-        self.counts.merge(effective.groupBy("item").agg(gained), version)
-
-        touched = changes.touched_items(effective)
-        items = changes.mark_touched(self.counts.current(version), touched, self.config)
-        events = changes.entries_around(self.store.events.read(version), items)
-        ratings = materialize(changes.surviving_ratings(events).select(*RATING_COLUMNS))
-        rescored = entry_similarities(
-            ratings, self.config, items=items, between=changes.touched_pairs()
-        )
-        self.pairs.replace_keys(touched, rescored, version)
+        self.scores.update(effective.where("NOT rating <=> old_rating"), ratings_of, version)
 
     def result(self) -> DataFrame:
-        return self.pairs.current()
+        return self.scores.similarities()

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.functions.scalars import micros
+from corate.functions.scalars import micros, utc_day
 from corate.operators.changes import not_yet_in
 from corate.operators.ordering import in_rank_order
 from corate.operators.ranking import top_neighbors
@@ -17,8 +17,8 @@ from corate.operators.skew import lookup
 from corate.sources.ratings import audiences
 from corate.sources.visits import known_visits
 from corate.sources.warehouse import SCHEMAS
-from corate.storage.tables import MergeTable, VersionedTable
-from corate.streaming.runner import StreamJob, first_occurrences
+from corate.storage.tables import MergeTable, VersionedTable, day_bucket
+from corate.streaming.runner import StreamJob
 
 
 class VisitAnswers(StreamJob):
@@ -26,21 +26,21 @@ class VisitAnswers(StreamJob):
 
     ``publish_lists`` may be called at any time. Each batch uses the newest lists.
 
-    Args:
-        forget_after: Bounds the state that tells copies apart; see ``first_occurrences``.
+    Copies of a visit share its time, so a batch looks for them only among the stored answers of
+    its own days. No visit is too late, and Spark keeps no state.
     """
 
     input_schema = SCHEMAS["story_visits"]
 
-    def __init__(
-        self, spark: SparkSession, root: str, forget_after: timedelta | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.forget_after = forget_after
         answer = "story_id bigint, recommended array<bigint>"
         self.lists = VersionedTable(spark, f"{root}/neighbors", answer)
         self.answers = VersionedTable(
-            spark, f"{root}/answers", f"visit_id bigint, user_id bigint, {answer}"
+            spark,
+            f"{root}/answers",
+            f"visit_id bigint, user_id bigint, {answer}, visited_at timestamp",
+            bucket=day_bucket(utc_day(F.col("visited_at"))),
         )
 
     def publish_lists(self, neighbors: DataFrame) -> None:
@@ -54,16 +54,16 @@ class VisitAnswers(StreamJob):
         self.publish_lists(top_neighbors(similarities, "jaccard_similarity", k))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        visits = stream.where("story_id IS NOT NULL").drop("visited_at")
-        return first_occurrences(visits, ["visit_id"], self.forget_after)
+        return stream.where("story_id IS NOT NULL").drop("received_at")
 
     def update(self, batch: DataFrame, version: int) -> None:
-        answered = lookup(batch, self.lists.read(), "story_id", "left")
+        fresh = not_yet_in(self.answers.read_near(batch, version - 1), batch, "visit_id")
+        answered = lookup(fresh, self.lists.read(), "story_id", "left")
         recommended = F.coalesce("recommended", F.array())
         self.answers.append(answered.withColumn("recommended", recommended), version)
 
     def result(self) -> DataFrame:
-        return self.answers.read()
+        return self.answers.read().drop("visited_at")
 
 
 def _add_covisits(counts: DataFrame) -> DataFrame:

@@ -1,19 +1,26 @@
 """Streams count every row once, across crashes and in any order. Messages are made up for tests."""
 
-from datetime import timedelta
-
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from corate.config import SimilarityConfig
+from corate.jobs.updates import RatingStore
 from corate.plans import streams_sql
 from corate.sources.warehouse import SCHEMAS, load_table
 from corate.storage.tables import MergeTable, VersionedTable
+from corate.streaming.co_ratings import CoRatings
 from corate.streaming.messages import MessageRatings, TrendingVenues, VenueNeighbors
 from corate.streaming.ratings import ItemSimilarities, RaterCounts, RatingUpserts
 from corate.streaming.visits import Covisits, VisitAnswers
-from tests.support import assert_matches_sql, assert_rows, at, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    brute_force_similarities,
+    random_ratings,
+    tuples,
+)
 
 # Each job, its log, the last table that a batch writes, and its final result.
 JOBS = [
@@ -32,6 +39,8 @@ def compact_at_every_batch(job):
     for table in vars(job).values():
         if isinstance(table, MergeTable):
             table.compact_after = 1
+        elif isinstance(table, CoRatings | RatingStore):
+            compact_at_every_batch(table)
 
 
 def crash_at_second_batch(table, after_writing):
@@ -100,6 +109,40 @@ def test_pairs_follow_new_ratings_and_vanish_when_an_item_outgrows_the_band(
     assert_rows(scores_after(6, (1, 8, 5.0)), [(7, 8, -1.0)])
 
 
+def test_a_rerun_takes_in_what_the_log_has_gained(spark, table, tmp_path):
+    job = RaterCounts(spark, str(tmp_path))
+    for count in (2, 3, 3):
+        counts = job.backfill(table(job.input_schema, [("u\tA\t4",)] * count), batches=1)
+        assert_rows(counts.select("num_raters"), [(count,)])
+
+
+def test_heavy_users_leave_the_tally_but_still_count(spark, tmp_path, deliver, small_tiles):
+    config, latest = SimilarityConfig(2, 9, 3), {}
+    job = ItemSimilarities(spark, f"{tmp_path}/job", config)
+    for day, ratings in enumerate([random_ratings(1)[::3], random_ratings(1), random_ratings(2)]):
+        latest |= {rating[:2]: rating for rating in ratings}
+        rows = [(n, *rating, at(days=day), at()) for n, rating in enumerate(ratings)]
+        scores = deliver(job, rows)
+    assert_rows(scores, brute_force_similarities(list(latest.values()), config))
+    assert job.scores.heavy_users.read().count() == 2
+
+
+def test_a_small_batch_reads_and_pairs_little_of_a_large_store(spark, tmp_path, deliver):
+    job = ItemSimilarities(spark, f"{tmp_path}/job")
+    deliver(job, [(n, n // 10, n % 10, float(n % 7), at(), at()) for n in range(20_000)])
+    read_near, rows_read = job.store.events.read_near, []
+
+    def counting(*arguments):
+        rows_read.append(read_near(*arguments).count())
+        return read_near(*arguments)
+
+    job.store.events.read_near, job.store.events.read = counting, None
+    scores = deliver(job, [(20_000, 5, 3, 1.5, at(days=1), at())])
+    assert_rows(scores.selectExpr("count(*)", "min(size)"), [(45, 2000)])
+    assert 0 < sum(rows_read) < 2000 and job.scores.tally.added_by(2).count() == 2 * 9
+    assert job.scores.pairs.added_by(2).where("NOT is_reset").count() == 9
+
+
 def checkin(number, user, venue, delay):
     return number, user, f"I'm at {venue} (1 Main St, New York)", at(), at(**delay)
 
@@ -111,9 +154,8 @@ def test_a_first_checkin_reaches_the_side_output_once(spark, tmp_path, deliver):
     assert tuples(job.checkins.read()) == [(1, "A"), (1, "B")]
 
 
-@pytest.mark.parametrize("forget_after", [None, timedelta(hours=1)])
-def test_late_checkins_are_set_aside_once(spark, tmp_path, deliver, forget_after):
-    job = TrendingVenues(spark, f"{tmp_path}/job", days=2, forget_after=forget_after)
+def test_late_checkins_are_set_aside_once(spark, tmp_path, deliver):
+    job = TrendingVenues(spark, f"{tmp_path}/job", days=2)
     rows = [
         checkin(1, 1, "Just", {"hours": 24}),
         checkin(2, 1, "Late", {"hours": 24, "microseconds": 1}),
@@ -123,16 +165,15 @@ def test_late_checkins_are_set_aside_once(spark, tmp_path, deliver, forget_after
     assert tuples(job.late.read().select("message_id", "item")) == [(2, "Late")]
 
 
-def test_a_watermark_forgets_old_visits_without_answering_them_again(spark, tmp_path, deliver):
+def test_a_visit_is_answered_once_however_late_and_without_state(spark, tmp_path, deliver):
     def visit(day):
         return day, None, 7, at(days=day), at(days=day)
 
-    job = VisitAnswers(spark, f"{tmp_path}/job", forget_after=timedelta(days=2))
+    job = VisitAnswers(spark, f"{tmp_path}/job")
     deliver(job, [visit(0), visit(1), visit(1), visit(30)])
-    answers = deliver(job, [visit(0), visit(29), visit(30)])
-    assert_rows(answers, [(day, None, 7, []) for day in (0, 1, 29, 30)])
-    state = spark.read.format("statestore").load(f"{tmp_path}/job/checkpoint")
-    assert tuples(state.select("key.visit_id")) == [(29,), (30,)]
+    answers = deliver(job, [visit(0), visit(2), visit(29), visit(30)])
+    assert_rows(answers, [(day, None, 7, []) for day in (0, 1, 2, 29, 30)])
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
 
 
 def test_a_withdrawn_rating_leaves_no_trace_and_stays_withdrawn(spark, table, tmp_path, deliver):
