@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 _EXPORT_MARKER = "_EXPORT"
 
@@ -40,8 +41,10 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     The tasks go through the listing, and open no file.
     """
     listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    summary = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
-    return "{} files, checksum {}".format(*summary.first())
+    checksum, summary = F.bit_xor(F.xxhash64("path", "length", "modificationTime")), Observation()
+    observed = listing.drop("content").observe(summary, checksum.alias("checksum"))
+    observed.write.format("noop").mode("append").save()
+    return str(summary.get["checksum"])
 
 
 def size(spark: SparkSession, path: str) -> int:
