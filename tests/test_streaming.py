@@ -1,5 +1,7 @@
 """Streams count every row once, across crashes and in any order. Messages are made up for tests."""
 
+from operator import attrgetter
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ JOBS = [
     (VenueNeighbors, "messages", "lists", streams_sql.STREAM_LOCATION_NEIGHBORS),
     (TrendingVenues, "messages", "charts", streams_sql.STREAM_TRENDING_PLACES),
     (RaterCounts, "book_rating_lines", "counts", streams_sql.STREAM_RATER_COUNTS),
-    (ItemSimilarities, "ratings", "pairs", streams_sql.STREAM_ITEM_SIMILARITIES),
+    (ItemSimilarities, "ratings", "scores.pairs", streams_sql.STREAM_ITEM_SIMILARITIES),
     (RatingUpserts, "rating_changes", "tally", streams_sql.STREAM_RATING_UPSERTS),
     (VisitAnswers, "story_visits", "answers", streams_sql.STREAM_VISIT_RECOMMENDATIONS),
     (Covisits, "story_visits", "counts", streams_sql.STREAM_COVISITS),
@@ -69,7 +71,7 @@ def test_crashes_within_and_after_a_batch_lose_and_repeat_nothing(
     for after_writing in (False, True):
         doomed = kind(spark, str(tmp_path))
         compact_at_every_batch(doomed)
-        crash_at_second_batch(getattr(doomed, last_table), after_writing)
+        crash_at_second_batch(attrgetter(last_table)(doomed), after_writing)
         with pytest.raises(StreamingQueryException, match="power cut"):
             doomed.backfill(shuffled, batches=2)
     result = job.backfill(shuffled, batches=2)
