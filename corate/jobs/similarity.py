@@ -19,7 +19,7 @@ from corate.config import SimilarityConfig
 from corate.functions.text import breaks_line_format
 from corate.operators.extraction import CHECKIN, REVIEW, SONG, MessageFormat, message_ratings
 from corate.operators.moments import collapse_repeats
-from corate.operators.similarity import entry_similarities, keep_items, rated_items
+from corate.operators.similarity import entry_similarities, items_to_score
 from corate.sources import tsv
 from corate.sources.lines import read_lines
 from corate.sources.messages import as_messages
@@ -97,7 +97,7 @@ def write_similarity_files(
             rejected_rows=_rows_where(~is_accepted),
         )
         entries = entries.where(is_accepted)
-        items = keep_items(rated_items(entries), config)
+        items = items_to_score(entries, config)
         written = Observation()
         scored = entry_similarities(entries, config, items=items).observe(
             written,

@@ -24,6 +24,7 @@ from corate.operators.pairing.columns import (
     is_weighted,
     one_per_user,
     product_of,
+    swap_where,
 )
 from corate.operators.pairing.rows import measure_users, pair_rows, probe_pairs, rows_of_pairs
 from corate.operators.pairing.sums import MAX_USERS_PER_STRIPED_ITEM, pair_sums, sum_terms
@@ -45,4 +46,5 @@ __all__ = [
     "product_of",
     "rows_of_pairs",
     "sum_terms",
+    "swap_where",
 ]

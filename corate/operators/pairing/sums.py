@@ -18,7 +18,7 @@ from corate.operators.pairing.columns import (
 from corate.operators.pairing.deferral import Minimum, add_deferred, pair_heavy_users
 from corate.operators.pairing.rows import measure_users, split_off_heavy
 from corate.operators.pairing.stripes import stripes_of, unfold
-from corate.operators.skew import tasks_for
+from corate.operators.skew import JoinLoad, tasks_for
 
 # All pairs of an item may be summed in one task if it has no more users than this.
 MAX_USERS_PER_STRIPED_ITEM = 20_000
@@ -40,10 +40,10 @@ def _all_sums(
     minimum: Minimum,
     between: Between | None,
     gather_by_item: bool,
+    load: JoinLoad,
 ) -> DataFrame:
     """The complete sums of all pairs that reach the minimum, and of some that do not."""
     values = entry_values(entries)
-    load = measure_users(entries, between)
     light, heavy = split_off_heavy(entries, load)
     tiled = None if heavy is None else pair_heavy_users(heavy, load, between, minimum)
     tiled_size = 0.0 if tiled is None else tiled.joined_rows
@@ -77,6 +77,7 @@ def pair_sums(
     min_users: int = 1,
     between: Between | None = None,
     gather_by_item: bool = False,
+    load: JoinLoad | None = None,
 ) -> DataFrame:
     """For every two items with users in common, their ``size`` and the sum of each term.
 
@@ -91,6 +92,7 @@ def pair_sums(
             That suits items with at most ``MAX_USERS_PER_STRIPED_ITEM`` users, and requires that
             ``between`` says the same of all entries of an item. By default pairs are summed
             where they arise and then shuffled, which no item is too popular for.
+        load: What ``measure_users`` gives for these entries or for more, if that is known.
     """
     size = product_of("weight") if is_weighted(entries) else one_per_user
     terms = {"size": size, **(terms or {})}
@@ -98,6 +100,7 @@ def pair_sums(
     if min_users > 1:
         terms["common_users"] = one_per_user
         minimum = Minimum("common_users", min_users, is_weighted=False)
-    sums = _all_sums(entries, terms, minimum, between, gather_by_item)
+    load = load or measure_users(entries, between)
+    sums = _all_sums(entries, terms, minimum, between, gather_by_item, load)
     large_enough = (F.col("size") >= min_size) & (F.col(minimum.total) >= minimum.at_least)
     return sums.where(large_enough).drop("common_users")

@@ -8,15 +8,15 @@ a stored table with one row per user and item that holds either a single ``ratin
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from corate.config import DEFAULT, IMPLICIT, SimilarityConfig
 from corate.functions import measures
-from corate.operators import moments
+from corate.operators import moments, skew
 from corate.operators.moments import collapse_repeats
 from corate.operators.pairing import (
     MAX_USERS_PER_STRIPED_ITEM,
@@ -30,8 +30,9 @@ from corate.operators.pairing import (
     pair_sums,
     product_of,
     sum_terms,
+    swap_where,
 )
-from corate.operators.skew import lookup
+from corate.operators.skew import JoinLoad, lookup
 from corate.sources.ratings import as_ratings
 from corate.storage.scratch import materialize, materialize_measured
 
@@ -77,28 +78,51 @@ class KeptItems:
     """The items that take part in a run.
 
     Attributes:
-        table: Their stored counts, with a ``code``: a number that sorts as the item does, and
-            that travels through the pairing in the place of, say, a long title.
+        table: Their stored counts, with a ``code``: a number that travels through the pairing
+            in the place of, say, a long title. The item with the smaller code comes first.
         count: The number of items.
         most_raters: The highest ``num_raters`` among them.
+        load: A bound on the size of the pairing, if it is known that no user is heavy.
     """
 
     table: DataFrame
     count: int
     most_raters: int
+    load: JoinLoad | None = None
 
 
-def keep_items(counts: DataFrame, config: SimilarityConfig) -> KeptItems:
-    """Store and number those of the ``rater_counts`` that lie within the band."""
+def keep_items(counts: DataFrame, config: SimilarityConfig, in_order: bool = True) -> KeptItems:
+    """Store and number those of the ``rater_counts`` that lie within the band.
+
+    Args:
+        in_order: The codes sort as the items do, which takes a sort unless those are integers.
+    """
     kept = within_band(counts, config)
     if isinstance(kept.schema["item"].dataType, IntegralType):
         coded = kept.withColumn("code", F.col("item"))
     else:
-        coded = kept.orderBy("item").withColumn("code", F.monotonically_increasing_id())
+        arranged = kept.orderBy("item") if in_order else kept
+        coded = arranged.withColumn("code", F.monotonically_increasing_id())
     table, measured = materialize_measured(coded, count=F.count("*"), most=F.max("num_raters"))
     return KeptItems(table, measured["count"], measured["most"] or 0)
 
 
+def items_to_score(entries: DataFrame, config: SimilarityConfig) -> KeptItems:
+    """The items for ``entry_similarities``, from one pass that measures the users as well."""
+    raters = F.sum("weight") if is_weighted(entries) else F.count("*")
+    both = entries.groupingSets([["item"], ["user_id"]], "item", "user_id").agg(
+        raters.alias("num_raters"),
+        *moments.frame_of(entries),
+        F.when(F.grouping("item") == 1, F.count("*")).alias("basket"),
+    )
+    users = Observation()
+    observed = both.observe(users, F.expr("max(basket) most"), F.expr("sum(pow(basket, 2)) pairs"))
+    items = keep_items(observed.where("basket IS NULL").drop("user_id", "basket"), config, False)
+    if (users.get["most"] or 0) > skew.TILE_ROWS:
+        return items
+    return replace(items, load=JoinLoad(users.get["pairs"] or 0.0))
+
+
 def _coded_entries(
     entries: DataFrame, items: DataFrame, values: Mapping[str, Column], between: Between | None
 ) -> DataFrame:
@@ -139,12 +163,13 @@ def item_pair_sums(
     def sums_among(chosen: DataFrame, only: Between | None, gather_by_item: bool) -> DataFrame:
         coded = _coded_entries(entries, chosen, carried, only)
         return pair_sums(
-            materialize(coded) if items.count > LARGE_CATALOG else coded,
+            materialize(coded) if items.count > LARGE_CATALOG and not items.load else coded,
             terms,
             config.min_intersection,
             min_users=config.min_common_users,
             between=None if only is None else Between(F.col("is_left"), F.col("is_right")),
             gather_by_item=gather_by_item,
+            load=items.load,
         )
 
     has_hot_items = items.most_raters > MAX_USERS_PER_STRIPED_ITEM
@@ -220,13 +245,14 @@ def entry_similarities(
 ) -> DataFrame:
     """The four scores from stored entries. See ``item_pair_sums`` for the arguments.
 
-    Any ``items`` must have been kept from the ``rated_items``.
+    Any ``items`` come from ``items_to_score``, or have been kept from the ``rated_items``.
     """
-    items = items or keep_items(rated_items(entries), config)
+    items = items or items_to_score(entries, config)
     terms = {**moments.sum_terms_for(entries), **moments.RANGE_TERMS}
     values = moments.shifted_values(entries)
     sums = item_pair_sums(entries, config, terms, values, items=items, between=between)
-    return four_scores(sums, *moments.correlation_and_cosine(), config)
+    scored = four_scores(sums, *moments.correlation_and_cosine(), config)
+    return swap_where(scored, "item > item2", ["item", "num_raters"])
 
 
 def item_similarities(ratings: DataFrame, config: SimilarityConfig = DEFAULT) -> DataFrame:

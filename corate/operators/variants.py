@@ -20,6 +20,7 @@ from corate.operators.ranking import both_directions, top_pairs
 from corate.operators.similarity import (
     entry_similarities,
     item_pair_sums,
+    items_to_score,
     keep_items,
     pair_statistics,
     rated_items,
@@ -88,7 +89,7 @@ def most_correlated_pairs(entries: DataFrame, config: SimilarityConfig, k: int =
     theirs. Only if those do not fill the lists with better scores are the others formed too.
     """
     by = {name: name for name in ("correlation", "regularized_correlation")}
-    items = keep_items(rated_items(entries), config)
+    items = items_to_score(entries, config)
     shared = replace(config, min_common_users=max(config.min_common_users, 2))
     beats_lone_user = F.col("similarity") > max(config.prior_correlation, 0) + SCORE_PRECISION
     best, found = materialize_measured(

@@ -39,6 +39,14 @@ def test_a_file_job_writes_scores_and_counts_what_it_rejects(spark, rating_file,
     assert_rows(read_similarities(spark, f"{tmp_path}/out"), brute_force_similarities(TINY, BOOKS))
 
 
+def test_a_job_takes_few_passes(spark, rating_file, tmp_path):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "counted")
+    run_job(spark, JobRequest("book_similarities", rating_file, f"{tmp_path}/out"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("counted")) <= 12
+
+
 def test_rows_that_cannot_be_scored_or_written_are_rejected(table, tmp_path):
     odd = [(None, "A", 1.0), ("u1", "", 1.0), ("u1", "A", float("nan")), ("u1", "two\nlines", 1.0)]
     report = write_similarity_files(table(RATINGS, TINY + odd), f"{tmp_path}/out", MOVIES)

@@ -180,9 +180,11 @@ def test_the_pairs_of_an_item_with_half_of_all_rows_are_spread_over_the_tasks(sp
     assert max(per_task) < 1.5 * 30_000 / spark.sparkContext.defaultParallelism
 
 
-def test_a_large_catalog_gives_the_same_scores(table, monkeypatch):
+def test_a_large_catalog_gives_the_same_scores(table, monkeypatch, small_tiles):
     monkeypatch.setattr(similarity, "LARGE_CATALOG", 1)
-    assert_rows(item_similarities(table(RATINGS, TINY), MOVIES), TINY_SCORES, tolerance=1e-6)
+    rows = TINY + [("critic", item, 2.0) for item in "ABCDEF"]
+    scored = item_similarities(table(RATINGS, rows), MOVIES)
+    assert_rows(scored, brute_force_similarities(rows, MOVIES))
 
 
 def test_one_item_has_the_same_neighbors_without_scoring_all_pairs(table, scores):
