@@ -13,8 +13,9 @@ logistic curve, fitted to margins from models that never saw the text, makes it
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ from corate.storage.scratch import materialize, scratch_scope
 
 ORDINARY, TOXIC = CLASSES = 0, 1
 FOLDS = 4
+# Counts are kept as they would be without each of the folds, and as they are.
+_VIEWS = [*(f"without_{fold}" for fold in range(FOLDS)), "overall"]
 WORD_BITS = 32
 WORD_MASK = (1 << WORD_BITS) - 1
 
@@ -64,56 +67,51 @@ def word_pairs(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return previous << WORD_BITS | words, counts
 
 
-def _discounted(counts: np.ndarray, discount: float, lower: np.ndarray) -> np.ndarray:
+def _discounted(counts: np.ndarray, discount: float, lower: np.ndarray | float) -> np.ndarray:
     """Absolute discounting: the mass that is taken from the counts is spread like ``lower``."""
     kept = np.maximum(counts - discount, 0) / max(counts.sum(), 1)
     return kept + (1 - kept.sum()) * lower
 
 
+class Counts(NamedTuple):
+    """Sorted ``keys``, with a row of ``counts`` for each class."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+
 class KneserNeyModels:
-    """The two class models over one vocabulary, whose last entry stands for any unknown word.
+    """The two class models over one vocabulary, with a last entry for any unknown word.
 
     Args:
-        words: The sorted vocabulary.
-        continuations: Per class and word, how many different words it has followed.
-        uses: Per class and word, the sum of the counts of all pairs that begin with it.
-        pairs: The sorted pairs that are frequent enough to outlast the discount.
-        pair_counts: Per class and pair, how many texts hold it.
+        words: How many different words each word has followed.
+        pairs: How many texts hold each of the pairs that outlast the discount.
+        contexts: For the first words of those, the sum over all pairs that begin with them.
     """
 
-    def __init__(
-        self,
-        words: np.ndarray,
-        continuations: np.ndarray,
-        uses: np.ndarray,
-        pairs: np.ndarray,
-        pair_counts: np.ndarray,
-        config: ToxicityConfig,
-    ) -> None:
-        self.vocabulary, self._pairs, self._config = pd.Index(words), pairs, config
-        continuations, uses = (np.pad(counts, ((0, 0), (0, 1))) for counts in (continuations, uses))
-        uniform = np.full(len(words) + 1, 1 / (len(words) + 1))
-        shared = _discounted((continuations > 0).sum(axis=0), config.word_discount, uniform)
-        self._word_shares = [
-            _discounted(own, config.word_discount, shared) for own in continuations
-        ]
-
-        contexts = self._entries(pairs >> WORD_BITS)
-        kept = np.maximum(pair_counts - config.pair_discount, 0)
-        self._pair_shares = np.where(contexts < len(words), kept / uses[:, contexts].clip(1), 0)
-        self._backoffs = [1 - np.bincount(contexts, own, len(uniform)) for own in self._pair_shares]
+    def __init__(self, words: Counts, pairs: Counts, contexts: Counts, config: ToxicityConfig):
+        self.vocabulary, self._config = pd.Index(words.keys.astype(np.uint32)), config
+        continuations, discount = np.pad(words.counts, ((0, 0), (0, 1))), config.word_discount
+        shared = _discounted((continuations > 0).sum(axis=0), discount, 1 / (len(words.keys) + 1))
+        word_shares = [_discounted(own, discount, shared) for own in continuations]
+        self._word_shares = np.array(word_shares, np.float32)
 
-    def _entries(self, words: np.ndarray) -> np.ndarray:
-        places = self.vocabulary.get_indexer(words & WORD_MASK)
-        return np.where(places < 0, len(self.vocabulary), places)
+        self._pairs, self._contexts = pairs.keys, contexts.keys
+        context = np.searchsorted(contexts.keys, pairs.keys >> WORD_BITS & WORD_MASK)
+        kept = np.maximum(pairs.counts - config.pair_discount, 0)
+        self._pair_shares = kept / contexts.counts[:, context].clip(1)
+        self._backoffs = [1.0 - np.bincount(context, own) for own in self._pair_shares]
 
     def probabilities(self, pairs: np.ndarray) -> list[np.ndarray]:
         """For each class, the probability of each pair's second word after its first."""
-        context, word = self._entries(pairs >> WORD_BITS), self._entries(pairs)
+        first = pairs >> WORD_BITS & WORD_MASK
+        second = self.vocabulary.get_indexer(pairs.astype(np.uint32))
         return [
-            values_at(self._pairs, self._pair_shares[label], pairs)
-            + self._backoffs[label][context] * self._word_shares[label][word]
-            for label in CLASSES
+            values_at(self._pairs, pair_shares, pairs)
+            + values_at(self._contexts, backoffs, first, 1.0) * word_shares[second]
+            for pair_shares, backoffs, word_shares in zip(
+                self._pair_shares, self._backoffs, self._word_shares
+            )
         ]
 
     def margins(self, block: TextBlock) -> np.ndarray:
@@ -178,52 +176,49 @@ def _pair_lists(block: TextBlock) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), pairs)
 
 
-def _count_column(label: int, left_out: int) -> str:
-    """Counts are kept per class and per fold that is left out. ``FOLDS`` leaves out none."""
-    return f"count_{label}_{left_out}"
-
-
-def _most_frequent(table: DataFrame, most: int) -> DataFrame:
-    overall = sum(F.col(_count_column(label, FOLDS)) for label in CLASSES)
-    return table.orderBy(overall.desc(), "key").limit(most)
+def _count_pairs(examples: DataFrame) -> DataFrame:
+    """Per pair (``key``) and ``label``, how many texts hold it without each fold, and in all."""
+    distinct = F.array_distinct(map_texts(F.col("text"), _pair_lists, "array<bigint>"))
+    held = examples.select(F.explode(distinct).alias("key"), "label", "fold")
+    in_fold = [F.count_if(F.col("fold") == fold) for fold in range(FOLDS)]
+    counts = (sum(in_fold) - left_out for left_out in [*in_fold, 0])
+    named = (count.cast("int").alias(name) for name, count in zip(_VIEWS, counts))
+    return materialize(held.groupBy("key", "label").agg(*named))
+
+
+def _per_class(
+    pairs: DataFrame, key: Column, weight: Callable[[Column], Column], most: int
+) -> DataFrame:
+    """Sum the ``weight`` of the counts per key, class and view, for the ``most`` frequent keys."""
+    sums = (
+        F.sum(F.when(F.col("label") == label, weight(F.col(view))).otherwise(0))
+        .cast("int")
+        .alias(f"{view}_{label}")
+        for view in _VIEWS
+        for label in CLASSES
+    )
+    overall = sum(F.col(f"{_VIEWS[-1]}_{label}") for label in CLASSES)
+    return pairs.groupBy(key.alias("key")).agg(*sums).orderBy(overall.desc(), "key").limit(most)
 
 
 def _fit_models(examples: DataFrame, config: ToxicityConfig) -> Iterator[KneserNeyModels]:
     """The models without each fold in turn, and last those from all examples."""
-    counted: dict[str, Column] = {
-        _count_column(label, left_out): (F.col("label") == label) & (F.col("fold") != left_out)
-        for label in CLASSES
-        for left_out in range(FOLDS + 1)
-    }
-    distinct = F.array_distinct(map_texts(F.col("text"), _pair_lists, "array<bigint>"))
-    per_fold = examples.select(F.explode(distinct).alias("key"), "label", "fold").groupBy("key")
-    pairs = materialize(
-        per_fold.agg(*(F.count_if(holds).cast("int").alias(n) for n, holds in counted.items()))
-    )
-    words = pairs.groupBy(F.col("key").bitwiseAND(WORD_MASK).alias("key")).agg(
-        *(F.count_if(F.col(name) > 0).cast("int").alias(name) for name in counted)
-    )
-    outlasts = F.greatest(*counted) > config.pair_discount
-    contexts = pairs.groupBy(F.shiftrightunsigned("key", WORD_BITS).alias("key")).agg(
-        *(F.sum(name).alias(name) for name in counted)
-    )
-    frequent = materialize(_most_frequent(pairs.where(outlasts), config.max_entries))
-    needed = frequent.select(F.shiftrightunsigned("key", WORD_BITS).alias("key"))
-    contexts = contexts.join(needed, "key", "semi")
-    tables = _most_frequent(words, config.max_entries), contexts, frequent
-    words, contexts, frequent = (
-        table.toArrow().to_pandas().set_index("key").sort_index() for table in tables
-    )
-    for left_out in range(FOLDS + 1):
-        names = [_count_column(label, left_out) for label in CLASSES]
-        yield KneserNeyModels(
-            words.index.to_numpy(),
-            words[names].to_numpy().T,
-            contexts[names].reindex(words.index, fill_value=0).to_numpy().T,
-            frequent.index.to_numpy(),
-            frequent[names].to_numpy().T,
-            config,
+    pairs, key, most = _count_pairs(examples), F.col("key"), config.max_entries
+    first_word = F.shiftrightunsigned(key, WORD_BITS)
+    words = _per_class(pairs, key.bitwiseAND(WORD_MASK), lambda n: F.least(n, F.lit(1)), most)
+    outlasting = pairs.where(F.col(_VIEWS[-1]) > config.pair_discount)
+    frequent = materialize(_per_class(outlasting, key, lambda n: n, most))
+    needed = F.broadcast(frequent.select(first_word.alias("needed")).distinct())
+    in_context = pairs.join(needed, first_word == F.col("needed"), "semi")
+    contexts = _per_class(in_context, first_word, lambda n: n, most)
+
+    tables = [table.toArrow().sort_by("key") for table in (words, frequent, contexts)]
+    for view in _VIEWS:
+        counts = (
+            Counts(np.array(table["key"]), np.array([table[f"{view}_{n}"] for n in CLASSES]))
+            for table in tables
         )
+        yield KneserNeyModels(*counts, config)
 
 
 def _labelled_margins(examples: DataFrame, models: KneserNeyModels) -> pa.Table:
