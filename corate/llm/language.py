@@ -196,14 +196,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, text: str = "text", min_score: float = 0.5
+    docs: DataFrame,
+    model: LanguageModel,
+    text: str = "text",
+    min_score: float = 0.5,
+    max_bits_per_byte: float = 8.0,
 ) -> DataFrame:
     """The rows, unchanged, whose language is determined with at least ``min_score``.
 
-    A model without languages can judge nothing, and only the texts without a letter go.
+    The score compares only the known languages. So a text also goes if even the best of them
+    needs more than ``max_bits_per_byte``, by default more than its plain bytes, as for an unknown
+    script or a list of keys. A model without languages rejects only texts without a letter.
     """
     if not model.trees:
         return docs.where(F.col(text).rlike(r"\p{L}"))
     wrapped = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    accepted = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
     return identify_languages(wrapped, model).where(accepted).select("row.*")

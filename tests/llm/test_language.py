@@ -79,7 +79,12 @@ def test_odd_rows_and_clashing_columns(table, model):
     undetermined = result.where("lang_pred = 'und'").select("doc_id", "score")
     assert_rows(undetermined, [(901, 0.0), (902, 0.0), (903, 0.0), (None, 0.0)])
     with_letters = [(*row, "old", 1) for row in ODD_DOCS if any(map(str.isalpha, row[1] or ""))]
-    assert_rows(keep_identified(docs, model, min_score=0), with_letters)
+    assert_rows(keep_identified(docs, model, min_score=0, max_bits_per_byte=99), with_letters)
+
+
+def test_a_text_in_an_unknown_script_is_rejected(table, model):
+    rows = [(1, prose(77, 20)), (2, "日本語の文章です。" * 5)]
+    assert_rows(keep_identified(table(DOCS, rows), model), rows[:1])
 
 
 def test_without_training_rows_nothing_is_determined(table):

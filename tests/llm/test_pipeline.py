@@ -17,8 +17,9 @@ def folder(table, tmp_path):
 
 
 def test_every_stage_takes_effect(spark, table, folder, tokenizers):
-    clean = {1: prose(1, 200), 2: f"{prose(2, 100)}({BANNER}", None: prose(3, 50, "cc")}
+    clean = {1: prose(1, 200), 2: f"{prose(2, 100)}({BANNER}", None: prose(3, 50)}
     texts = clean | {
+        0: prose(0, 50, "cc"),
         4: "12 345 !",
         5: None,
         6: with_words_changed(clean[1], 2, 0),
