@@ -24,7 +24,7 @@ from corate.operators.skew import broadcast_if_small, lookup
 from corate.storage.scratch import materialize, materialize_alone, materialize_counted
 
 # Each side of a tile holds about this much text.
-TILE_BYTES = 1 << 20
+TILE_BYTES = 1 << 19
 
 
 def _digest(text: Column) -> Column:
@@ -140,11 +140,13 @@ def _duplicated_texts(keyed: DataFrame, resemblance: Resemblance) -> DataFrame:
 
     tiles = _tiles(materialize(_with_label(followers.where("members > 2"), components)))
     further_links, found = materialize_counted(_links_within_tiles(tiles, texts, resemblance))
+    linked = lookup(nodes.drop("buckets"), components.toDF("node", "label"), "node", "left")
     if found:
-        settled = components.where("label < item").selectExpr("label AS item", "item AS item2")
-        components = connected_components(settled.union(further_links))
+        merged = connected_components(further_links).toDF("old_label", "new_label")
+        linked = linked.withColumn("old_label", F.nvl("label", "node"))
+        linked = lookup(linked, merged, "old_label", "left")
+        linked = linked.withColumn("label", F.nvl("new_label", "label"))
 
-    linked = lookup(nodes.drop("buckets"), components.toDF("node", "label"), "node", "left")
     members = materialize(
         linked.where("label IS NOT NULL OR copies > 1").withColumn("label", F.nvl("label", "node"))
     )
