@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +72,24 @@ def part_bounds(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[
         first = end
 
 
+def releasing_memory(step: Callable) -> Callable:
+    """Make a step of a task hand the memory that it has freed back to the system.
+
+    Python workers outlive their tasks. Their allocators would otherwise keep the peak of every
+    earlier operator, while later stages need that room for the JVM.
+    """
+
+    @wraps(step)
+    def tidy_step(*arguments):
+        result = step(*arguments)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+            library.malloc_trim(0)
+        return result
+
+    return tidy_step
+
+
 def map_texts(
     text: Column,
     compute: Callable[[TextBlock], pa.Array],
@@ -78,6 +99,7 @@ def map_texts(
     """A column of what ``compute`` returns for each text, which it gets in bounded blocks."""
 
     @F.arrow_udf(result_type)
+    @releasing_memory
     def per_block(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in TextBlock.of(texts).parts(block_bytes)])
 

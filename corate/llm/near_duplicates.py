@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.blocks import TextBlock, map_texts
+from corate.llm.blocks import TextBlock, map_texts, releasing_memory
 from corate.llm.resemblance import Resemblance
 from corate.operators.graph import connected_components
 from corate.operators.ordering import top_k
@@ -72,6 +72,7 @@ def _links_to_leaders(
     followers: DataFrame, texts: DataFrame, resemblance: Resemblance
 ) -> DataFrame:
     @F.arrow_udf("boolean")
+    @releasing_memory
     def are_alike(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(resemblance.are_alike(TextBlock.of(left), TextBlock.of(right)))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.llm.arrays import offsets_of, ranges, rows_of
-from corate.llm.blocks import TextBlock, part_bounds
+from corate.llm.blocks import TextBlock, part_bounds, releasing_memory
 from corate.llm.cutting_stock import plan_bins
 from corate.llm.tokens import TOKEN_BLOCK_BYTES, ArrayTokenizer
 from corate.operators.ordering import with_position
@@ -64,6 +64,7 @@ def cut_documents(
 ) -> DataFrame:
     """Tokenize rows of ``doc_id`` and ``text``, and cut them after every ``piece_tokens`` ids."""
 
+    @releasing_memory
     def cut(ids: pa.Array, block: TextBlock) -> pa.RecordBatch:
         tokens, counts = tokenizer.encode(block)
         closed = np.insert(tokens, counts.cumsum(), end_id).astype(ID_TYPE)

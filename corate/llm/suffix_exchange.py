@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from corate.llm.arrays import changes, offsets_of, values_at
-from corate.llm.blocks import TextBlock
+from corate.llm.blocks import TextBlock, releasing_memory
 from corate.llm.suffixes import RUN_WINDOWS, Runs, locate_runs
 
 MESSAGES = "to int, sender int, is_verdict boolean, records binary"
@@ -167,6 +167,7 @@ class SuffixSort:
         told = masks != 0
         return _post(bucket, shards[told], _VERDICT, records["number"][told], masks[told])
 
+    @releasing_memory
     def cut_texts(self, docs: pa.Table, messages: pa.Table) -> pa.Table:
         """Each document's other columns, the bytes that are ``kept`` and the ``removed`` spans."""
         shard = _Shard(self, docs, messages)
