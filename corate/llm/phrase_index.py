@@ -1,6 +1,6 @@
 """A positional inverted index of a corpus, built and searched with Spark expressions alone.
 
-The index is partitioned by document, as in a search engine: each task sorts the postings of its
+The index is partitioned by document, as in a search engine: each task groups the postings of its
 own documents by term and stores them. So building it needs no shuffle, and the list of even the
 most frequent word is spread over all files.
 
@@ -17,8 +17,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corate.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
-from corate.storage.scratch import materialize, materialize_measured
+from corate.operators.skew import MAX_BROADCAST_ROWS, lookup
+from corate.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # All ASCII characters but digits and letters separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -59,6 +59,10 @@ def _stored_terms(terms: DataFrame) -> DataFrame:
     return F.broadcast(stored) if small else stored
 
 
+def _lists_of(terms: DataFrame, postings: DataFrame) -> DataFrame:
+    return lookup(postings, _stored_terms(terms.select("term").distinct()), "term", "semi")
+
+
 def _near(position: Column, slop: int) -> Column:
     """The positions that count as this one. A phrase's first term gets no leeway."""
     if not slop:
@@ -67,11 +71,35 @@ def _near(position: Column, slop: int) -> Column:
     return F.explode(F.sequence(position - leeway, position + leeway))
 
 
+def _intersect(starts: DataFrame, terms: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+    """Those ``starts`` of phrases at which the postings have all of these ``terms``."""
+    needed = F.count("*").over(Window.partitionBy("phrase")).alias("needed")
+    wanted = _stored_terms(terms.select("phrase", "offset", "term", needed))
+    probes = lookup(starts, wanted, "phrase").withColumn(
+        "position", _near(F.col("start") + F.col("offset"), slop)
+    )
+    found = lookup(probes, _lists_of(terms, postings), [*DOCUMENT, "term", "position"], "semi")
+    tally = found.groupBy(*starts.columns, "needed").agg(F.count_distinct("offset").alias("met"))
+    return tally.where("met = needed").select(*starts.columns)
+
+
+def _postings(texts: DataFrame) -> DataFrame:
+    words = F.posexplode(split_words(F.col("text"))).alias("position", "word")
+    term = as_term(F.col("word")).alias("term")
+    return texts.select(*DOCUMENT, words).select(term, *DOCUMENT, "position")
+
+
 @dataclass(frozen=True)
 class PhraseIndex:
-    """Stored postings: ``term``, ``doc_id``, ``text_hash`` and the word's ``position`` from 0."""
+    """The postings of a corpus.
+
+    Attributes:
+        postings: Stored rows of ``term``, ``doc_id``, ``text_hash`` and ``position`` from 0.
+        texts: The indexed documents, if they are still at hand.
+    """
 
     postings: DataFrame
+    texts: DataFrame | None = None
 
     @classmethod
     def build(
@@ -79,11 +107,7 @@ class PhraseIndex:
     ) -> PhraseIndex:
         """Index every word of every text, in a new folder or else in scratch space."""
         texts = docs.select(*document_key(doc_id, text), F.col(text).alias("text"))
-        words = F.posexplode(split_words(F.col("text"))).alias("position", "word")
-        postings = texts.select(*DOCUMENT, words).select(
-            as_term(F.col("word")).alias("term"), *DOCUMENT, "position"
-        )
-        return cls(materialize(postings.sortWithinPartitions("term"), path))
+        return cls(materialize(_postings(texts).sortWithinPartitions("term"), path), texts)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PhraseIndex:
@@ -95,33 +119,29 @@ class PhraseIndex:
         n_words = (F.max("position") + 1).cast("bigint")
         return self.postings.groupBy(*DOCUMENT).agg(n_words.alias("n_words"))
 
-    def _lists_of(self, terms: DataFrame) -> DataFrame:
-        return lookup(self.postings, _stored_terms(terms.select("term").distinct()), "term", "semi")
+    def _postings_of(self, documents: DataFrame) -> DataFrame:
+        """The postings of some documents, without shuffling the others' if that can be helped.
+
+        If they are too many to broadcast, it is cheaper to pick their texts and split those again,
+        because a text is much smaller than its postings.
+        """
+        hashes, count = materialize_counted(documents.select("text_hash").distinct())
+        if count <= MAX_BROADCAST_ROWS:
+            return self.postings.join(F.broadcast(hashes), "text_hash", "semi")
+        if self.texts is None:
+            return lookup(self.postings, hashes, "text_hash", "semi")
+        return _postings(materialize(lookup(self.texts, hashes, "text_hash", "semi")))
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """A row per ``term`` of each ``phrase``, with its ``offset`` and its ``rarity`` from 1."""
         terms = phrases.select(
             "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
         )
-        frequencies = self._lists_of(terms).groupBy("term").count()
+        frequencies = _lists_of(terms, self.postings).groupBy("term").count()
         rarest_first = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
         counted = lookup(terms, frequencies, "term", "left")
         return materialize(counted.withColumn("rarity", F.row_number().over(rarest_first)))
 
-    def _intersect(
-        self, starts: DataFrame, terms: DataFrame, lists: DataFrame, slop: int
-    ) -> DataFrame:
-        """Those ``starts`` of phrases at which all of these ``terms`` occur in the ``lists``."""
-        needed = F.count("*").over(Window.partitionBy("phrase")).alias("needed")
-        wanted = _stored_terms(terms.select("phrase", "offset", "term", needed))
-        probes = lookup(starts, wanted, "phrase").withColumn(
-            "position", _near(F.col("start") + F.col("offset"), slop)
-        )
-        found = lookup(probes, lists, [*DOCUMENT, "term", "position"], "semi")
-        met = F.count_distinct("offset").alias("met")
-        tally = found.groupBy(*starts.columns, "needed").agg(met)
-        return tally.where("met = needed").select(*starts.columns)
-
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """All matches, once each: ``doc_id``, ``text_hash``, ``phrase``, ``length``, ``start``.
 
@@ -139,9 +159,6 @@ class PhraseIndex:
             *DOCUMENT, "phrase", "length", _near(F.expr("position - offset"), slop).alias("start")
         )
         second = terms.where("rarity = least(2, length)")
-        starts = materialize(self._intersect(starts, second, self._lists_of(second), slop))
-
+        starts = materialize(_intersect(starts, second, self.postings, slop))
         others = terms.where("rarity >= least(3, length)")
-        candidates = broadcast_if_small(materialize(starts.select("text_hash").distinct()))
-        lists = self._lists_of(others).join(candidates, "text_hash", "semi")
-        return self._intersect(starts, others, lists, slop)
+        return _intersect(starts, others, self._postings_of(starts), slop)

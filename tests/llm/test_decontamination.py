@@ -50,7 +50,7 @@ def test_the_report_is_that_of_a_plain_scan(table):
 
 def test_only_clean_rows_stay_also_without_broadcasts(table, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(phrase_index, "MAX_BROADCAST_TERM_BYTES", 0)
+    monkeypatch.setattr(phrase_index, "MAX_BROADCAST_ROWS", 0)
     docs = table(DOCS, DOCUMENTS).selectExpr("*", "1 AS text_hash")
     clean = [(*row, 1) for row in DOCUMENTS if not brute_force_report(*row)[2]]
     assert_rows(drop_contaminated(docs, table(ITEMS, BENCHMARK)), clean)
