@@ -107,7 +107,8 @@ class PhraseIndex:
     ) -> PhraseIndex:
         """Index every word of every text, in a new folder or else in scratch space."""
         texts = docs.select(*document_key(doc_id, text), F.col(text).alias("text"))
-        return cls(materialize(_postings(texts).sortWithinPartitions("term"), path), texts)
+        # Sorting by a number gathers each term's list as well, at a fraction of the cost.
+        return cls(materialize(_postings(texts).sortWithinPartitions(F.hash("term")), path), texts)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PhraseIndex:
