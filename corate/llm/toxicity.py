@@ -1,14 +1,16 @@
 """Toxicity scores from two class-conditional Kneser-Ney word models.
 
 Each class has an interpolated model of word pairs. A pair backs off to the number of different
-words that its second word has followed in that class, and this backs off to counts that both
-classes share: the number of classes in which the word occurs. So an expression that one class
-has never seen keeps a small probability there, and counts for more the more varied its use in
-the other is.
+words that its second word has followed in that class, then to the number of different words
+with the same stem, and last to counts that both classes share: the number of classes in which the
+word occurs. So an expression that one class has never seen keeps a small probability there, and
+a new form of a known insult is still recognised.
 
 Most words of a toxic text are ordinary, so its likelihood mixes a little of the toxic model into
-the ordinary one. The margin of a text is the difference of the two log-likelihoods per word. A
-logistic curve, fitted to margins from models that never saw the text, makes it a score.
+the ordinary one. The margin of a text is the difference of the two log-likelihoods per pair. A
+pair counts once in a text, in training as in scoring, so a stuttering text cannot turn weak
+evidence into strong. A logistic curve, fitted to margins from models that never saw the text,
+makes the margin a score.
 """
 
 from __future__ import annotations
@@ -23,17 +25,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.arrays import offsets_of, rows_of, values_at
+from corate.llm.arrays import GOLDEN, offsets_of, rows_of, values_at
 from corate.llm.blocks import TextBlock, map_texts, with_fields
-from corate.llm.words import word_hashes
+from corate.llm.words import Words
 from corate.storage.scratch import materialize, scratch_scope
 
 ORDINARY, TOXIC = CLASSES = 0, 1
 FOLDS = 4
 # Counts are kept as they would be without each of the folds, and as they are.
 _VIEWS = [*(f"without_{fold}" for fold in range(FOLDS)), "overall"]
-WORD_BITS = 32
-WORD_MASK = (1 << WORD_BITS) - 1
+# A pair is one number with three hashes, from the highest bits down: of the first word, of the
+# second word's stem, and of the second word's whole form.
+WORD_BITS, FORM_BITS = 40, 17
+WORD_MASK, FORM_MASK = (1 << WORD_BITS) - 1, (1 << FORM_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,8 @@ class ToxicityConfig:
     Attributes:
         pair_discount: Taken from the number of texts that hold a pair. It is large, because most
             abuse fits any context, and pairs that few texts share only add noise.
-        word_discount: Taken from the continuation counts and from the shared counts.
+        word_discount: Taken from the counts of all lower levels.
+        stem_bytes: Words that agree in this many bytes at their start have the same stem.
         toxic_share: The weight of the toxic model in the likelihood of a toxic text.
         prior_words: Neutral words added to every length, so that one word decides little.
         max_examples: Training reads at most this many labelled ids per class, chosen by hash.
@@ -52,19 +57,26 @@ class ToxicityConfig:
 
     pair_discount: float = 8.0
     word_discount: float = 0.75
+    stem_bytes: int = 5
     toxic_share: float = 0.002
     prior_words: float = 20.0
     max_examples: int = 25_000
     max_entries: int = 400_000
 
+    def __post_init__(self) -> None:
+        if self.stem_bytes < 1:
+            raise ValueError("stem_bytes must be at least 1")
 
-def word_pairs(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Every word with the one before it (or 0) as one number, and the words of each text."""
-    hashes, counts = word_hashes(block)
-    words = (hashes & WORD_MASK).astype(np.int64)
-    previous = np.roll(words, 1)
-    previous[offsets_of(counts)[:-1][counts > 0]] = 0
-    return previous << WORD_BITS | words, counts
+
+def word_pairs(block: TextBlock, stem_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of a word and the one before it (or 0) in each text, and how many."""
+    words = Words.of(block)
+    forms, stems, text = words.hashes(), words.hashes(stem_bytes), rows_of(words.counts)
+    previous = np.roll(forms >> WORD_BITS, 1)
+    previous[offsets_of(words.counts)[:-1][words.counts > 0]] = 0
+    pairs = previous << WORD_BITS | (stems << FORM_BITS & WORD_MASK) | (forms & FORM_MASK)
+    is_new = ~pd.Series(pairs + text.astype(np.uint64) * GOLDEN).duplicated().to_numpy()
+    return pairs[is_new].view(np.int64), np.bincount(text[is_new], minlength=len(block))
 
 
 def _discounted(counts: np.ndarray, discount: float, lower: np.ndarray | float) -> np.ndarray:
@@ -73,6 +85,19 @@ def _discounted(counts: np.ndarray, discount: float, lower: np.ndarray | float)
     return kept + (1 - kept.sum()) * lower
 
 
+def _word_shares(continuations: np.ndarray, stem: np.ndarray, discount: float) -> np.ndarray:
+    """Each class's distribution over words, from their counts and the number of their ``stem``."""
+    shared = _discounted((continuations > 0).sum(axis=0), discount, 1 / len(stem))
+    shared_stems = np.bincount(stem, shared)
+    within_stem = shared / shared_stems[stem]
+
+    def of_class(own: np.ndarray) -> np.ndarray:
+        stem_shares = _discounted(np.bincount(stem, own > 0), discount, shared_stems)
+        return _discounted(own, discount, stem_shares[stem] * within_stem)
+
+    return np.array([of_class(own) for own in continuations], np.float32)
+
+
 class Counts(NamedTuple):
     """Sorted ``keys``, with a row of ``counts`` for each class."""
 
@@ -81,7 +106,10 @@ class Counts(NamedTuple):
 
 
 class KneserNeyModels:
-    """The two class models over one vocabulary, with a last entry for any unknown word.
+    """The two class models over one vocabulary.
+
+    After the known words comes one entry for the unknown forms of each stem, and a last one for
+    all words of unknown stems.
 
     Args:
         words: How many different words each word has followed.
@@ -90,22 +118,28 @@ class KneserNeyModels:
     """
 
     def __init__(self, words: Counts, pairs: Counts, contexts: Counts, config: ToxicityConfig):
-        self.vocabulary, self._config = pd.Index(words.keys.astype(np.uint32)), config
-        continuations, discount = np.pad(words.counts, ((0, 0), (0, 1))), config.word_discount
-        shared = _discounted((continuations > 0).sum(axis=0), discount, 1 / (len(words.keys) + 1))
-        word_shares = [_discounted(own, discount, shared) for own in continuations]
-        self._word_shares = np.array(word_shares, np.float32)
+        stems, stem_of_word = np.unique(words.keys >> FORM_BITS, return_inverse=True)
+        self.vocabulary, self.stems, self._config = pd.Index(words.keys), pd.Index(stems), config
+        stem_of_entry = np.append(stem_of_word, np.arange(len(stems) + 1))
+        continuations = np.pad(words.counts, ((0, 0), (0, len(stems) + 1)))
+        self._word_shares = _word_shares(continuations, stem_of_entry, config.word_discount)
 
         self._pairs, self._contexts = pairs.keys, contexts.keys
-        context = np.searchsorted(contexts.keys, pairs.keys >> WORD_BITS & WORD_MASK)
+        context = np.searchsorted(contexts.keys, pairs.keys >> WORD_BITS)
         kept = np.maximum(pairs.counts - config.pair_discount, 0)
         self._pair_shares = kept / contexts.counts[:, context].clip(1)
         self._backoffs = [1.0 - np.bincount(context, own) for own in self._pair_shares]
 
+    def _entries(self, words: np.ndarray) -> np.ndarray:
+        entries = self.vocabulary.get_indexer(words)
+        is_unknown = entries < 0
+        stem = self.stems.get_indexer(words[is_unknown] >> FORM_BITS)
+        entries[is_unknown] = len(self.vocabulary) + np.where(stem < 0, len(self.stems), stem)
+        return entries
+
     def probabilities(self, pairs: np.ndarray) -> list[np.ndarray]:
         """For each class, the probability of each pair's second word after its first."""
-        first = pairs >> WORD_BITS & WORD_MASK
-        second = self.vocabulary.get_indexer(pairs.astype(np.uint32))
+        first, second = pairs >> WORD_BITS, self._entries(pairs & WORD_MASK)
         return [
             values_at(self._pairs, pair_shares, pairs)
             + values_at(self._contexts, backoffs, first, 1.0) * word_shares[second]
@@ -115,8 +149,8 @@ class KneserNeyModels:
         ]
 
     def margins(self, block: TextBlock) -> np.ndarray:
-        """Each text's toxic less its ordinary log-likelihood per word, on a compressed scale."""
-        pairs, counts = word_pairs(block)
+        """Each text's toxic less its ordinary log-likelihood per pair, on a compressed scale."""
+        pairs, counts = word_pairs(block, self._config.stem_bytes)
         ordinary, toxic = self.probabilities(pairs)
         share = self._config.toxic_share
         gains = np.bincount(rows_of(counts), np.log1p(share * (toxic / ordinary - 1)), len(block))
@@ -171,14 +205,14 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return chosen.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"))
 
 
-def _pair_lists(block: TextBlock) -> pa.Array:
-    pairs, counts = word_pairs(block)
-    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), pairs)
+def _count_pairs(examples: DataFrame, stem_bytes: int) -> DataFrame:
+    """Per pair (``key``) and ``label``, how many texts hold it without each fold, and in all."""
 
+    def pair_lists(block: TextBlock) -> pa.Array:
+        pairs, counts = word_pairs(block, stem_bytes)
+        return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), pairs)
 
-def _count_pairs(examples: DataFrame) -> DataFrame:
-    """Per pair (``key``) and ``label``, how many texts hold it without each fold, and in all."""
-    distinct = F.array_distinct(map_texts(F.col("text"), _pair_lists, "array<bigint>"))
+    distinct = map_texts(F.col("text"), pair_lists, "array<bigint>")
     held = examples.select(F.explode(distinct).alias("key"), "label", "fold")
     in_fold = [F.count_if(F.col("fold") == fold) for fold in range(FOLDS)]
     counts = (sum(in_fold) - left_out for left_out in [*in_fold, 0])
@@ -203,8 +237,8 @@ def _per_class(
 
 def _fit_models(examples: DataFrame, config: ToxicityConfig) -> Iterator[KneserNeyModels]:
     """The models without each fold in turn, and last those from all examples."""
-    pairs, key, most = _count_pairs(examples), F.col("key"), config.max_entries
-    first_word = F.shiftrightunsigned(key, WORD_BITS)
+    pairs, key, most = _count_pairs(examples, config.stem_bytes), F.col("key"), config.max_entries
+    first_word = F.shiftright(key, WORD_BITS)
     words = _per_class(pairs, key.bitwiseAND(WORD_MASK), lambda n: F.least(n, F.lit(1)), most)
     outlasting = pairs.where(F.col(_VIEWS[-1]) > config.pair_discount)
     frequent = materialize(_per_class(outlasting, key, lambda n: n, most))

@@ -20,14 +20,28 @@ _FOLDED = np.array(
 SHINGLE_BITS = 64 - (BLOCK_ROWS - 1).bit_length()
 
 
-def word_hashes(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, and the number of words of each text."""
-    folded = np.insert(_FOLDED[block.data], block.offsets, 0)
-    in_word = folded != 0
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    counts = np.diff(np.searchsorted(starts, block.offsets + np.arange(len(block) + 1)))
-    return hash_spans(folded, starts, ends - starts), counts
+@dataclass(frozen=True)
+class Words:
+    """All words of a block in order, as stretches of its bytes, and their ``counts`` per text."""
+
+    folded: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, block: TextBlock) -> Words:
+        """Split the texts of a block."""
+        folded = np.insert(_FOLDED[block.data], block.offsets, 0)
+        in_word = folded != 0
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
+        counts = np.diff(np.searchsorted(starts, block.offsets + np.arange(len(block) + 1)))
+        return cls(folded, starts, ends - starts, counts)
+
+    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
+        """A hash of each word, or of so many bytes at its start."""
+        return hash_spans(self.folded, self.starts, self.lengths.clip(0, first_bytes))
 
 
 @dataclass(frozen=True)
@@ -54,16 +68,16 @@ def keyed_by_text(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _count_shingles(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    hashes, words = word_hashes(block)
-    slots = np.maximum(words, width)
+    words = Words.of(block)
+    slots = np.maximum(words.counts, width)
     firsts = offsets_of(slots)[:-1]
     padded = np.zeros(slots.sum(), np.uint64)
-    padded[ranges(firsts, words)] = hashes
+    padded[ranges(firsts, words.counts)] = words.hashes()
 
     rolled = np.zeros(len(padded) - width + 1, np.uint64)
     for place in range(width):
         rolled = rolled * GOLDEN + padded[place : place + len(rolled)]
-    counts = np.where(words > 0, slots - width + 1, 0)
+    counts = np.where(words.counts > 0, slots - width + 1, 0)
     shingles = mix(rolled[ranges(firsts, counts)]) >> 64 - SHINGLE_BITS
 
     keys = np.sort(keyed_by_text(shingles, counts))

@@ -6,8 +6,8 @@ import pytest
 
 from corate.llm.blocks import TextBlock
 from corate.llm.toxicity import (
+    FORM_BITS,
     WORD_BITS,
-    WORD_MASK,
     ToxicityConfig,
     fit_logistic,
     score_toxicity,
@@ -49,13 +49,31 @@ def test_held_out_documents_are_told_apart(table, model):
 
 def test_both_models_are_distributions_after_any_word(model):
     texts = [text for _, text in DOCUMENTS + ODD_DOCS[:6]] + ["ka"]
-    words = word_pairs(TextBlock.of(pa.array(texts)))[0] & WORD_MASK
-    vocabulary = np.append(model.models.vocabulary, 1)
-    for context in (0, 1, words[-1], words[3]):
+    pairs, _ = word_pairs(TextBlock.of(pa.array(texts)), ToxicityConfig.stem_bytes)
+    contexts, uses = np.unique(pairs >> WORD_BITS, return_counts=True)
+    unknown_forms = model.models.stems.to_numpy() << FORM_BITS
+    vocabulary = np.concatenate([model.models.vocabulary, unknown_forms, [1]])
+    for context in (0, 1, *contexts[np.argsort(uses)[[0, -3, -2, -1]]]):
         for shares in model.models.probabilities(np.int64(context) << WORD_BITS | vocabulary):
             assert shares.min() > 0 and shares.sum() == pytest.approx(1)
 
 
+def test_a_new_form_of_known_insults_is_recognised(table):
+    def inflected(doc_id, text):
+        words = enumerate(text.split())
+        return " ".join(f"grawlix{doc_id}x{at}" if word in INSULTS else word for at, word in words)
+
+    docs = table(DOCS, [(doc_id, inflected(doc_id, text)) for doc_id, text in DOCUMENTS])
+    labels = table(LABELS, [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(300)])
+    scored = score_toxicity(docs.where("doc_id >= 300"), train_toxicity_model(docs, labels))
+    assert all((row.score >= 0.7) == (row.doc_id % 5 == 0) for row in scored.collect())
+
+
+def test_stuttering_adds_no_evidence(model):
+    texts = [prose("stutter", 300) + " jarn" * times for times in (2, 200, 2)]
+    assert len(set(model.scores(TextBlock.of(pa.array(texts))).to_pylist())) == 1
+
+
 def test_odd_rows_get_a_score(table, model):
     docs = table(DOCS, ODD_DOCS).selectExpr("*", "'old' AS score")
     scored = score_toxicity(docs, model).collect()
