@@ -189,9 +189,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the ``near_duplicate_classes``: one of smallest id."""
     keyed = _keyed(docs, doc_id, text)
-    verdicts, rows = _verdicts(keyed, resemblance), keyed.drop("text")
+    verdicts, rows = _verdicts(keyed, resemblance), keyed.select("row", "digest")
     unique = lookup(rows, verdicts.select("digest"), "digest", "anti")
     firsts = verdicts.where("digest = first.digest").select("digest", "first.id")
-    tied = lookup(rows, firsts, ["digest", "id"], "semi")
+    # An equality would become a join key, and the two joins could no longer share one shuffle.
+    has_first_id = F.size(F.array_distinct(F.array(F.col("row")[doc_id], "id"))) == 1
+    tied = lookup(rows, firsts, "digest").where(has_first_id)
     winners = top_k(tied, "digest", [F.xxhash64(F.col("row").cast("string"))], 1)
     return unique.select("row.*").union(winners.select("row.*"))

@@ -13,7 +13,7 @@ from corate.llm.resemblance import Resemblance
 from corate.llm.words import WeightedSets
 from corate.operators import skew
 from tests.llm.corpus import DOCS, ODD_DOCS, prose, with_words_changed, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 
 def shingles(text):
@@ -79,3 +79,14 @@ def test_one_row_of_each_class_stays(table):
     gone = [(902, ""), (None, None)]
     kept = [crowd[0], *(row for row in dict.fromkeys(ODD_DOCS) if row not in gone)]
     assert_rows(drop_near_duplicates(docs), [(*row, 7) for row in kept])
+
+
+def test_texts_are_shuffled_once_if_the_verdicts_cannot_be_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    session, path = spark.newSession(), str(tmp_path / "docs")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = [(1, prose(1, 30)), (3, prose(3, 30)), (None, prose(4, 30))]
+    session.createDataFrame([*kept, (2, kept[0][1]), *kept[::2]], DOCS).write.parquet(path)
+    distinct = drop_near_duplicates(session.read.parquet(path))
+    assert final_plan(distinct).count("ReadSchema: struct<doc_id:bigint,text:string>") == 1
+    assert_rows(distinct, kept)
