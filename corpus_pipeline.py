@@ -26,6 +26,10 @@ from corate.llm.tokens import ArrayTokenizer
 from corate.session import build_session
 from corate.storage.scratch import materialize_alone, scratch_scope
 
+# Every passage of over 50 words is longer than this, however short its words. A stock phrase of
+# a few words, which unrelated documents share by chance, is not.
+PASSAGE_BYTES = 100
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that name one, and drop the texts that fit none.
@@ -43,9 +47,10 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that a document with a smaller id has too, and recount ``n_chars``.
 
-    Documents that have no text afterwards go. A null id counts as the largest.
+    A passage has at least ``PASSAGE_BYTES``. Documents that have no text afterwards go. A null id
+    counts as the largest.
     """
-    shortened = remove_repeats(docs).where(F.col("text") != "")
+    shortened = remove_repeats(docs, PASSAGE_BYTES).where(F.col("text") != "")
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -4,8 +4,8 @@ import pytest
 from corate.llm.packing import ID_TYPE
 from corate.llm.queries import PACKING_VOCABULARY
 from corate.llm.tables import SCHEMAS
-from corpus_pipeline import STAGES, run
-from tests.llm.corpus import prose, with_words_changed
+from corpus_pipeline import STAGES, deduplicate_passages, run
+from tests.llm.corpus import DOCS, prose, with_words_changed
 
 QUESTION, BANNER = prose("question", 20), prose("banner", 60, "bb")
 
@@ -38,6 +38,13 @@ def test_every_stage_takes_effect(spark, table, folder, tokenizers):
     assert len(pieces) == 4 and decoded == clean | {7: f"{prose(7, 100)}["}
 
 
+def test_fifty_one_short_words_are_cut_but_a_stock_phrase_stays(spark, table, folder):
+    passage, phrase = " ".join(("qwertz" * 9)[:51]), prose("phrase", 30)[:70]
+    docs = table(DOCS, [(1, f"({passage})[{phrase}]"), (2, f"<{passage}>{phrase}!")])
+    kept = deduplicate_passages(spark, docs, folder).where("doc_id = 2").first()
+    assert (kept.text, kept.n_chars) == (f"<>{phrase}!", 73)
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_stages_take_empty_tables_with_clashing_columns(spark, table, folder, name, stage):
     docs = table(SCHEMAS["documents"] + ", row int, score int, digest int, kept int, ids int", [])
