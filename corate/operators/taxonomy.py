@@ -68,7 +68,7 @@ def merge_levels(links: DataFrame) -> list[DataFrame]:
 
     Returns:
         For each level from the bottom up, the new group (``label``) of each older one (``item``).
-        A group goes by its smallest item.
+        A group goes by the smaller of the two in it that chose each other.
     """
     singles = "similarity AS total", "1L AS items", "1L AS items2"
     ties, count = materialize_counted(links.selectExpr("item", "item2", *singles))

@@ -28,6 +28,32 @@ def dijkstra(links, start):
     return distances
 
 
+def affinity_groups(links):
+    """The item sets of all levels, where each group joins the one of highest mean similarity."""
+    members, found = {end: {end} for link in links for end in link[:2]}, set()
+    while True:
+        group_of = {item: group for group, items in members.items() for item in items}
+        totals = defaultdict(Counter)
+        for a, b, similarity in links:
+            if group_of.get(a) != group_of.get(b):
+                totals[group_of[a]][group_of[b]] += similarity
+                totals[group_of[b]][group_of[a]] += similarity
+        if not totals:
+            return found
+        nearest = {}
+        for group, ties in totals.items():
+            means = {to: ties[to] / len(members[group]) / len(members[to]) for to in ties}
+            nearest[group] = min((-round(math.log(mean), 9), to) for to, mean in means.items())[1]
+        merged = defaultdict(set)
+        for group in nearest:
+            end = group
+            while nearest[nearest[end]] != end:
+                end = nearest[end]
+            merged[min(end, nearest[end])] |= members[group]
+        members = merged
+        found |= set(map(frozenset, merged.values()))
+
+
 def assert_nearest_hubs(routes, links, hubs):
     from_hub = {hub: dijkstra(links, hub) for hub in hubs}
     assert sorted(row[0] for row in routes) == sorted({end for link in links for end in link[:2]})
@@ -127,3 +153,17 @@ def test_the_shop_taxonomy_is_one_tree_over_all_items(spark, warehouse, duck):
             assert node.depth == nodes[node.parent_id].depth + 1
             below[node.parent_id] += node["items"]
     assert below == {name: node["items"] for name, node in nodes.items() if node.item_id is None}
+
+
+def test_the_shop_taxonomy_has_the_groups_of_plain_clustering(spark, larger_warehouse, larger_duck):
+    ends = "least(item, item2), greatest(item, item2), max(similarity)"
+    links = larger_duck.sql(f"SELECT {ends} FROM ({inputs_sql.SHOP_NEIGHBORS}) GROUP BY ALL")
+    nodes = {row.node_id: row for row in graphs.item_taxonomy(spark, larger_warehouse).collect()}
+    below = defaultdict(set)
+    for node in nodes.values():
+        above = node.parent_id if node.item_id is not None else None
+        while above is not None:
+            below[above].add(node.item_id)
+            above = nodes[above].parent_id
+    groups = {frozenset(items) for name, items in below.items() if name.startswith("group")}
+    assert len(groups) > 20 and groups == affinity_groups(links.fetchall())
