@@ -8,6 +8,7 @@ neither the number of users nor that of items is bounded by one machine's memory
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.models.vectors import gram_matrix, per_coordinate, random_vector, times_matrix
-from corate.operators.skew import lookup
+from corate.operators.skew import repeated_lookup
 from corate.storage.scratch import state_store
 
 # Directions followed beyond those asked for, which speeds up the last of those.
@@ -46,12 +47,17 @@ def _whiten(gram: np.ndarray) -> np.ndarray:
     return axes[:, independent] / np.sqrt(lengths[independent])
 
 
-def _with_image(ratings: DataFrame, block: DataFrame, width: int) -> DataFrame:
-    """Add ``block_image``: each item's ``block`` row after passing to the users and back."""
-    through = per_coordinate("sum(rating * block[{}])", width)
-    users = lookup(ratings, block.select("item", "block"), "item").groupBy("user_id")
-    back = lookup(ratings, users.agg(through.alias("block")), "user_id").groupBy("item")
-    return block.join(back.agg(through.alias("block_image")), "item")
+def _imaging(ratings: DataFrame) -> Callable[[DataFrame, int], DataFrame]:
+    """A function that adds ``block_image``: an item's ``block``, passed to the users and back."""
+    by_item, by_user = (repeated_lookup(ratings, key) for key in ("item", "user_id"))
+
+    def with_image(block: DataFrame, width: int) -> DataFrame:
+        through = per_coordinate("sum(rating * block[{}])", width)
+        users = by_item(block.select("item", "block")).groupBy("user_id")
+        back = by_user(users.agg(through.alias("block"))).groupBy("item")
+        return block.join(back.agg(through.alias("block_image")), "item")
+
+    return with_image
 
 
 class _Directions(NamedTuple):
@@ -109,12 +115,12 @@ def truncated_svd(ratings: DataFrame, rank: int = 10, tolerance: float = 0.01) -
     ratings = ratings.select("user_id", "item", "rating")
     totals = ratings.selectExpr("nvl(sum(rating * rating), 0)", "approx_count_distinct(item)")
     energy, items = totals.first()
-    store = state_store(ratings.sparkSession)
+    store, with_image = state_store(ratings.sparkSession), _imaging(ratings)
     block_width = rank + EXTRA_DIRECTIONS
     space, kept, added = _random_space(ratings, block_width), 0, block_width
     for step in range(MAX_STEPS):
         row = F.concat("basis", "block", "image", "block_image").alias("row")
-        stored = store(_with_image(ratings, space, added).select("item", row))
+        stored = store(with_image(space, added).select("item", row))
         gram = gram_matrix(stored, F.col("row"), 2 * (kept + added))
         best = _best_directions(gram, KEPT_BLOCKS * block_width)
 

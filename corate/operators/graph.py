@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from corate.operators.matrix import MIN_PLUS, multiply
 from corate.operators.ordering import with_position
 from corate.operators.ranking import both_directions
-from corate.operators.skew import lookup
+from corate.operators.skew import lookup, repeated_lookup
 from corate.storage.scratch import converge, materialize, repeat
 
 # The chance that a random walker follows another link instead of starting over.
@@ -67,10 +67,10 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
     directed = both_directions(links.select("item", "item2"))
     hearers = directed.select("item", F.explode(F.array("item", "item2")).alias("item2")).distinct()
     hearers = materialize(hearers)
+    heard = repeated_lookup(hearers, "item")
 
     def vote(labels: DataFrame) -> DataFrame:
-        heard = lookup(hearers, labels, "item")
-        tally = heard.groupBy(F.col("item2").alias("item"), "label").count()
+        tally = heard(labels).groupBy(F.col("item2").alias("item"), "label").count()
         return tally.groupBy("item").agg(F.expr("min_by(label, struct(-count, label)) AS label"))
 
     own_labels = hearers.where("item = item2").selectExpr("item", "item AS label")
@@ -89,10 +89,11 @@ def pagerank(neighbors: DataFrame, iterations: int = 20, damping: float = DAMPIN
     start = 1 / max(nodes.count(), 1)
     # A move to itself that is never taken keeps an item that nobody recommends in the result.
     moves = moves.drop("rank").union(nodes.selectExpr("item", "item", "0D"))
+    moves_with = repeated_lookup(moves, "item")
     score = (1 - damping) * start + damping * F.sum(F.col("score") * F.col("share"))
 
     def step(scores: DataFrame) -> DataFrame:
-        arrivals = lookup(moves, scores, "item").groupBy(F.col("item2").alias("item"))
+        arrivals = moves_with(scores).groupBy(F.col("item2").alias("item"))
         return arrivals.agg(score.alias("score"))
 
     return repeat(nodes.withColumn("score", F.lit(start)), step, iterations)
@@ -108,13 +109,14 @@ def walk_with_restart(
     items = audiences.groupBy("item").agg(F.count("*").alias("users"))
     users = audiences.groupBy("user_id").agg(F.count("*").alias("items"))
     edges = materialize(lookup(lookup(audiences, items, "item"), users, "user_id"))
+    by_item = repeated_lookup(edges.select("user_id", "item", "users"), "item")
+    by_user = repeated_lookup(edges.select("user_id", "item", "items"), "user_id")
     is_seed = F.col("item") == F.lit(seed)
     score = damping * F.expr("sum(score / items)") + F.when(is_seed, 1 - damping).otherwise(0.0)
 
     def step(scores: DataFrame) -> DataFrame:
-        reached = lookup(edges, scores, "item").groupBy("user_id")
-        user_scores = reached.agg(F.expr("sum(score / users) AS score"))
-        return lookup(edges, user_scores, "user_id").groupBy("item").agg(score.alias("score"))
+        user_scores = by_item(scores).groupBy("user_id").agg(F.expr("sum(score / users) AS score"))
+        return by_user(user_scores).groupBy("item").agg(score.alias("score"))
 
     start = items.where(is_seed).select("item", F.lit(1.0).alias("score"))
     scores = repeat(start, step, iterations, store_every=3)
@@ -148,11 +150,11 @@ def nearest_hubs(links: DataFrame, hubs: DataFrame) -> DataFrame:
         links: A stored table with a ``length`` that is not negative.
     """
     edges = both_directions(links.select("item", "item2", "length"))
+    edges_from = repeated_lookup(edges, "item")
 
     def relax(known: DataFrame) -> DataFrame:
-        offers = lookup(edges, known.where("is_new"), "item").selectExpr(
-            "item2", "distance + length", "true", "hub"
-        )
+        frontier = edges_from(known.where("is_new"))
+        offers = frontier.selectExpr("item2", "distance + length", "true", "hub")
         # At equal distance the known route wins, so links of length 0 cannot keep the loop going.
         best = F.min(F.struct("distance", "is_new", "hub")).alias("best")
         routes = known.withColumn("is_new", F.lit(False)).union(offers)

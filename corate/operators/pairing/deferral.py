@@ -47,11 +47,13 @@ class HeavyPairs(NamedTuple):
     Attributes:
         stripes: Those that have to be formed, packed by ``tiled_stripes``.
         joined_rows: The size of the join behind them.
+        crowded: The items that have more of these pairs than one task should sum, if there are any.
         deferred: The table for ``add_deferred``, or None if the stripes are complete.
     """
 
     stripes: DataFrame
     joined_rows: float
+    crowded: DataFrame | None
     deferred: DataFrame | None = None
 
 
@@ -78,7 +80,7 @@ def _without_deferred(heavy: DataFrame, deferred: DataFrame, between: Between |
     right, keys = keep_apart(right, "is_deferred"), ["user_id", "is_deferred"]
     load = JoinLoad.of_join(left, right, keys)
     stripes = tiled_stripes((left, right), keys, load, entry_values(heavy), between)
-    return HeavyPairs(stripes, load.joined_rows, deferred)
+    return HeavyPairs(stripes, load.joined_rows, load.crowded(left, keys, "item"), deferred)
 
 
 def pair_heavy_users(
@@ -90,8 +92,9 @@ def pair_heavy_users(
         fewer = _without_deferred(heavy, _deferred_entries(heavy, load, minimum), between)
         if load.hot_rows - fewer.joined_rows > saving_needed:
             return fewer
-    sides, values = join_sides(heavy, between), entry_values(heavy)
-    return HeavyPairs(tiled_stripes(sides, "user_id", load, values, between), load.hot_rows)
+    left, right = join_sides(heavy, between)
+    stripes = tiled_stripes((left, right), "user_id", load, entry_values(heavy), between)
+    return HeavyPairs(stripes, load.hot_rows, load.crowded(left, "user_id", "item"))
 
 
 def add_deferred(sums: DataFrame, terms: Terms, deferred: DataFrame, minimum: Minimum) -> DataFrame:

@@ -18,7 +18,7 @@ from corate.operators.pairing.columns import (
 from corate.operators.pairing.deferral import Minimum, add_deferred, pair_heavy_users
 from corate.operators.pairing.rows import measure_users, split_off_heavy
 from corate.operators.pairing.stripes import stripes_of, unfold
-from corate.operators.skew import JoinLoad, tasks_for
+from corate.operators.skew import JoinLoad, lookup, tasks_for
 
 # All pairs of an item may be summed in one task if it has no more users than this.
 MAX_USERS_PER_STRIPED_ITEM = 20_000
@@ -34,6 +34,26 @@ def sum_terms(rows: DataFrame, terms: Terms, *more_keys: str) -> DataFrame:
     return rows.groupBy("item", "item2", *more_keys).agg(*totals).drop(*more_keys)
 
 
+def _sum_stripes(
+    stripes: DataFrame,
+    values: list[str],
+    terms: Terms,
+    between: Between | None,
+    gathering_tasks: int | None = None,
+) -> DataFrame:
+    """Sum the pairs where their stripes lie, or after gathering these by item in so many tasks."""
+    if gathering_tasks:
+        stripes = stripes.repartition(gathering_tasks, "item")
+    rows, more_keys = unfold(stripes, values), []
+    if between is not None:
+        if gathering_tasks:
+            # Grouping by the column that the rows were gathered by keeps them where they are.
+            rows = rows.withColumn("gathered_by", F.col("item"))
+            more_keys = ["gathered_by"]
+        rows = swap_where(rows.where("item != item2"), "item > item2", values)
+    return sum_terms(rows, terms, *more_keys)
+
+
 def _all_sums(
     entries: DataFrame,
     terms: Terms,
@@ -53,17 +73,15 @@ def _all_sums(
     stripes = stripes_of(light, between, basket_tasks)
     if tiled_size > 0:
         stripes = stripes.union(tiled.stripes)
-    rows = unfold(stripes.repartition(summing_tasks, "item") if gather_by_item else stripes, values)
-
-    more_keys = []
-    if between is not None:
-        if gather_by_item:
-            # Grouping by the column that the rows were gathered by keeps them where they are.
-            rows = rows.withColumn("gathered_by", F.col("item"))
-            more_keys = ["gathered_by"]
-        rows = swap_where(rows.where("item != item2"), "item > item2", values)
 
-    sums = sum_terms(rows, terms, *more_keys)
+    if not gather_by_item:
+        sums = _sum_stripes(stripes, values, terms, between)
+    elif tiled is None or tiled.crowded is None:
+        sums = _sum_stripes(stripes, values, terms, between, summing_tasks)
+    else:
+        fitting, crowded = (lookup(stripes, tiled.crowded, "item", how) for how in ("anti", "semi"))
+        sums = _sum_stripes(fitting, values, terms, between, summing_tasks)
+        sums = sums.union(_sum_stripes(crowded, values, terms, between))
     if tiled is None or tiled.deferred is None:
         return sums
     return add_deferred(sums, terms, tiled.deferred, minimum)
@@ -91,7 +109,8 @@ def pair_sums(
         gather_by_item: Sum all pairs of a left item in one task, so that no sum is shuffled.
             That suits items with at most ``MAX_USERS_PER_STRIPED_ITEM`` users, and requires that
             ``between`` says the same of all entries of an item. By default pairs are summed
-            where they arise and then shuffled, which no item is too popular for.
+            where they arise and then shuffled, which no item is too popular for. So are, in any
+            case, those of an item to which heavy users bring more pairs than fit into a task.
         load: What ``measure_users`` gives for these entries or for more, if that is known.
     """
     size = product_of("weight") if is_weighted(entries) else one_per_user

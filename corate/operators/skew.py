@@ -3,19 +3,20 @@
 There are two kinds of trouble. In a many-to-one join a hot key makes one *input* partition
 large; adaptive execution can split that, and ``lookup`` makes sure that it may. In a
 many-to-many join a hot key can be small on the way in and huge on the way *out*, which Spark
-does not notice; ``tiled_join`` measures the keys and cuts the large ones into tiles.
+does not notice; ``tiled_join`` measures the keys and cuts the large ones into tiles. A loop that
+joins the same rows in every step splits their hot keys once, with ``repeated_lookup``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from corate.storage.scratch import materialize
+from corate.storage.scratch import materialize, materialize_bucketed, materialize_counted
 
 # A tile joins about this many rows of one side with about as many of the other.
 TILE_ROWS = 1000
@@ -26,6 +27,8 @@ SMALL_TASKS_PER_CORE = 32
 MAX_TASKS = 200_000
 # Tables of short rows are broadcast up to this many rows, which is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+# The rows of a loop are stored in buckets of this size, of which a key fills at most a quarter.
+ROWS_PER_BUCKET = 4_000_000
 
 Keys = str | Sequence[str]
 
@@ -56,6 +59,31 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def repeated_lookup(stored: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """An inner ``lookup`` of distinct stored rows, for a loop that gives a new table in each step.
+
+    Unless they are few, the rows are shuffled once, into buckets by their key and a part of it.
+    A step then shuffles only its table, whose row for a hot key is copied to each of its parts.
+    """
+    total = stored.count()
+    if total <= ROWS_PER_BUCKET:
+        return lambda table: lookup(stored, table, key)
+    needed = F.ceil(4 * F.count("*") / ROWS_PER_BUCKET).alias("key_parts")
+    split_keys = stored.groupBy(key).agg(needed).where("key_parts > 1")
+    hot_keys = broadcast_if_small(materialize(split_keys))
+    keys, parts = [key, "key_part"], F.coalesce("key_parts", F.lit(1))
+
+    def with_part(rows: DataFrame, part: Column) -> DataFrame:
+        return lookup(rows, hot_keys, key, "left").select(*rows.columns, part.alias("key_part"))
+
+    own_part = F.pmod(F.xxhash64(*stored.columns), parts)
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, math.ceil(total / ROWS_PER_BUCKET))
+    bucketed = materialize_bucketed(with_part(stored, own_part), keys, buckets)
+    return lambda table: bucketed.join(with_part(table, every_part), keys).drop("key_part")
+
+
 @dataclass(frozen=True)
 class JoinLoad:
     """How many rows a many-to-many join will yield, and which keys exceed one tile.
@@ -75,6 +103,17 @@ class JoinLoad:
         """The joined rows of all other keys."""
         return self.joined_rows - self.hot_rows
 
+    def crowded(self, left: DataFrame, on: Keys, column: str) -> DataFrame | None:
+        """The values of a left column to which the hot keys bring too many rows for one task.
+
+        Returns None if there are none, which costs nothing unless the hot keys exceed a task.
+        """
+        if self.hot_rows <= ROWS_PER_TASK:
+            return None
+        sizes = lookup(left, self.hot_keys, on).groupBy(column).agg(F.sum("right_rows").alias("n"))
+        found, count = materialize_counted(sizes.where(F.col("n") > ROWS_PER_TASK).select(column))
+        return found if count else None
+
     @classmethod
     def of_self_join(cls, rows: DataFrame, on: Keys, is_left: Column, is_right: Column) -> JoinLoad:
         """Measure the join of those ``rows`` that are left with those that are right."""

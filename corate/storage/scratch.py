@@ -8,7 +8,8 @@ it really is small.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -85,6 +86,23 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
+def materialize_bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Like ``materialize``, in a layout that joins on ``keys`` read without a shuffle.
+
+    Spark learns of buckets only through its catalog. So the files are listed there under a new
+    name, as an external table, for as long as it takes to open them.
+    """
+    spark, name = rows.sparkSession, f"corate_scratch_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    path = files.qualified(spark, scratch_path(spark, "buckets"))
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    try:
+        writer.saveAsTable(name, "parquet", path=path)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns, and free all the scratch space that it used on the way."""
     path = scratch_path(spark, "table")

@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from corate.operators import skew
 from corate.operators.pairing import (
     Between,
     deferral,
@@ -35,11 +36,13 @@ def expected_sums(entries, min_size, wanted=lambda item, item2: True):
     return [(*pair, *totals) for pair, totals in large.items() if wanted(*pair)]
 
 
-@pytest.fixture(params=["no heavy users", "tiles", "deferral"])
+@pytest.fixture(params=["no heavy users", "tiles", "deferral", "crowded tiles", "crowded deferral"])
 def strategy(request, monkeypatch):
     if request.param != "no heavy users":
         request.getfixturevalue("small_tiles")
-        monkeypatch.setattr(deferral, "DEFER_ABOVE_SHARE", 0 if request.param == "deferral" else 1)
+        monkeypatch.setattr(deferral, "DEFER_ABOVE_SHARE", 0 if "deferral" in request.param else 1)
+    if "crowded" in request.param:
+        monkeypatch.setattr(skew, "ROWS_PER_TASK", 30)
 
 
 @pytest.mark.parametrize("gather_by_item", [False, True])
@@ -112,6 +115,19 @@ def test_the_pairs_of_heavy_users_are_not_shuffled_one_by_one(spark):
     assert_rows(sums, [(1001 * 500, 3)])
 
 
+def test_an_item_of_many_heavy_users_is_summed_in_several_tasks(spark, small_tiles, monkeypatch):
+    """Every user has the items 0 and 1, and eight of their own."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    item = "IF(id % 10 < 2, id % 10, id) AS item"
+    sums = pair_sums(session.range(1000).selectExpr("id div 10 user_id", item), gather_by_item=True)
+    rows = sums.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 100 * 44 + 1 and min(rows)[:3] == (0, 1, 100)
+    assert len({row.task for row in rows if row.item == 0}) > 4
+    assert len({row.task for row in rows if row.item == 2}) == 1
+
+
 @pytest.mark.parametrize("find", [probe_pairs, rows_of_pairs])
 def test_rows_of_given_pairs(table, small_tiles, find):
     asked = [(0, 1), (0, 13), (5, 6), (7, 12), (3, 99)]

@@ -4,10 +4,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corate.models.svd import truncated_svd
+from corate.operators import graph, skew
 from corate.operators.matrix import MIN_PLUS, multiply
 from corate.operators.ordering import top_k, with_position
-from corate.operators.skew import JoinLoad, lookup, tiled_join
-from tests.support import assert_rows, final_plan
+from corate.operators.prediction import fit_biases
+from corate.operators.skew import JoinLoad, lookup, repeated_lookup, tiled_join
+from tests.support import (
+    NUMBERED_RATINGS,
+    assert_rows,
+    final_plan,
+    random_ratings,
+    shuffled_rows,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -36,6 +46,47 @@ def test_a_hot_key_is_split_below_a_small_tiled_join(counted_hot_rows):
     assert "skew=true" in final_plan(tiled_join(few, counted_hot_rows, "id", JoinLoad(1e6)))
 
 
+def test_a_repeated_lookup_shuffles_only_its_table_and_splits_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_BUCKET", 5000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(90_000).selectExpr("IF(id % 3 = 0, -1, nullif(id % 1000, 0)) AS key", "id")
+    joined = repeated_lookup(rows, "key")(session.range(-1, 1000).selectExpr("id key", "1 AS one"))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.sum("one").alias("rows"))
+    assert 1000 < shuffled_rows(per_task) < 1100
+    sizes = [task.rows for task in per_task.collect()]
+    assert sum(sizes) == 90_000 - 60 and max(sizes) < 15_000
+    assert not session.catalog.listTables()
+
+
+def as_lists(ratings):
+    """Each user as an item that lists the items which they rated."""
+    listed = ratings.selectExpr("user_id AS item", "item AS item2", "rating + 1 AS similarity")
+    return top_k(listed, "item", ["item2"], 5)
+
+
+def as_links(ratings):
+    return ratings.selectExpr("item", "user_id + 100 AS item2", "rating AS length")
+
+
+LOOPS = {
+    "pagerank": lambda ratings: graph.pagerank(as_lists(ratings), 2),
+    "labels": lambda ratings: graph.propagate_labels(as_links(ratings), 2),
+    "hubs": lambda ratings: graph.nearest_hubs(as_links(ratings), ratings.select("item")),
+    "walk": lambda ratings: graph.walk_with_restart(ratings.drop("rating"), 0, 2),
+    "biases": lambda ratings: fit_biases(ratings, iterations=2).users,
+    "svd": lambda ratings: truncated_svd(ratings).spectrum,
+}
+
+
+@pytest.mark.parametrize("loop", LOOPS)
+def test_loops_give_the_same_from_buckets(table, monkeypatch, loop):
+    ratings = table(NUMBERED_RATINGS, random_ratings(seed=2))
+    expected = tuples(LOOPS[loop](ratings))
+    monkeypatch.setattr(skew, "ROWS_PER_BUCKET", 16)
+    assert_rows(LOOPS[loop](ratings), expected)
+
+
 def test_a_tiled_join_is_an_ordinary_join(table, small_tiles):
     sizes = {1: (30, 17), 2: (30, 1), 3: (2, 40), 4: (1, 1), 5: (9, 0), 6: (0, 9), None: (9, 9)}
     left = [(key, n) for key, (rows, _) in sizes.items() for n in range(rows)]
