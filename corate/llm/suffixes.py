@@ -1,9 +1,10 @@
 """A depth-limited radix sort of suffixes, most significant digit first.
 
 A window is the first ``depth`` bytes of a suffix. Its leading digit is its anchor, the smallest
-hash among its substrings of half that length; the following digits are its bytes. Equal windows
-have equal digits, so after the last pass the groups are exactly the repeated windows. Neighboring
-windows mostly have the same anchor and are held together as a run, which shares their bytes.
+hash among its substrings of one length, at least half its own; the following digits are its bytes.
+Equal windows have equal digits, so after the last pass the groups are exactly the repeated
+windows. Neighboring windows mostly have the same anchor and are held together as a run, which
+shares their bytes.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def equal_groups(
 
 def _anchors(data: np.ndarray, depth: int) -> np.ndarray:
     """The anchor of every window that fits into ``data``."""
-    length = (depth + 1) // 2
+    # One substring must not lead more windows than a run holds, or it would seem to occur twice.
+    length = max((depth + 1) // 2, depth - RUN_WINDOWS + 1)
     words, count = words_at_every_byte(data).copy(), len(data) - length + 1
     hashes = np.full(count, GOLDEN)
     for done in range(0, length, 8):

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -64,7 +65,7 @@ def test_the_radix_sort_leaves_the_equal_windows_in_order():
 @settings(max_examples=120, deadline=None)
 @given(
     st.lists(st.tuples(st.none() | st.integers(-2, 6), st.text("aab", max_size=90)), min_size=3),
-    st.sampled_from([1, 2, 7, 12, 17, 70]),
+    st.sampled_from([1, 2, 7, 12, 17, 70, 100]),
     st.sampled_from([0, 3, 10**6]),
 )
 def test_the_passes_find_exactly_the_repeated_windows(rows, window, crowd):
@@ -74,6 +75,13 @@ def test_the_passes_find_exactly_the_repeated_windows(rows, window, crowd):
     assert sorted(found, key=repr) == sorted(brute_force_cuts(rows, window), key=repr)
 
 
+@pytest.mark.parametrize("window", [50, 100, 400])
+def test_unique_text_never_travels(window):
+    rows = [(n, random.Random(n).randbytes(1000).hex()) for n in range(20)]
+    _, runs = run_passes(SuffixSort(window, 4, 100, False), [shard_table(rows)])
+    assert not any(map(len, runs))
+
+
 def test_a_common_passage_with_many_endings_is_spread_over_the_buckets():
     rows = [(n, f"{prose('banner', 15)} {prose(n, 12, 'bb')}") for n in range(2000)]
     shards = [shard_table(rows[n::2]) for n in range(2)]
