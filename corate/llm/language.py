@@ -15,13 +15,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.llm.arrays import rows_of, values_at
 from corate.llm.blocks import TextBlock, map_texts, with_fields
 from corate.operators.skew import lookup
-from corate.storage.scratch import materialize, scratch_scope
+from corate.storage.scratch import materialize, materialize_counted, scratch_scope
 
 UNDETERMINED = "und"
 # UTF-8 never uses this byte. It fills the contexts of a text's first bytes.
@@ -51,15 +51,26 @@ def _gram_slices(block: TextBlock, order: int) -> Iterator[tuple[np.ndarray, np.
 
 
 class _Level:
-    """The contexts of one length, with the bits for each known byte and for an escape."""
+    """The contexts of one length, with the bits for each known byte and for an escape.
 
-    def __init__(self, depth: int, grams: np.ndarray, counts: np.ndarray, shorter: _Level | None):
+    The escape gets all of a context's mass that its grams leave, so also that of pruned grams.
+    """
+
+    def __init__(
+        self,
+        depth: int,
+        grams: np.ndarray,
+        counts: np.ndarray,
+        masses: np.ndarray,
+        shorter: _Level | None,
+    ) -> None:
         self.grams, self.counts = grams, counts
-        self.contexts, context, kinds = np.unique(
-            grams >> 8, return_inverse=True, return_counts=True
+        self.contexts, first, context, kinds = np.unique(
+            grams >> 8, return_index=True, return_inverse=True, return_counts=True
         )
-        self.masses = np.bincount(context, counts) + kinds
-        self.gram_bits = np.log2(self.masses[context] / counts)
+        self.masses = masses[first]
+        self.gram_bits = np.log2(masses / counts)
+        escapes = self.masses - np.bincount(context, counts)
         # Exclusion scales all probabilities after an escape alike, so it is booked with the escape.
         if shorter is None:
             remaining = 256 - kinds
@@ -69,19 +80,25 @@ class _Level:
             remaining = 1 - np.bincount(context, below) / values_at(
                 shorter.contexts, shorter.masses, suffixes
             )
-        self.escape_bits = np.log2(self.masses / kinds * remaining)
+        self.escape_bits = np.log2(self.masses / escapes * remaining)
 
 
 class ContextTree:
-    """One language's frozen statistics, from the counts of its grams by the context's length."""
+    """One language's frozen statistics, from the counts of its grams by the context's length.
+
+    ``masses`` holds, for each gram, how often its context occurred plus how many different bytes
+    followed it, both before any pruning.
+    """
 
-    def __init__(self, depths: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(
+        self, depths: np.ndarray, grams: np.ndarray, counts: np.ndarray, masses: np.ndarray
+    ) -> None:
         self._levels: list[_Level] = []
         for depth in range(depths.max() + 1):
             own = np.flatnonzero(depths == depth)
             own = own[np.argsort(grams[own])]
             shorter = self._levels[-1] if depth else None
-            self._levels.append(_Level(depth, grams[own], counts[own], shorter))
+            self._levels.append(_Level(depth, grams[own], counts[own], masses[own], shorter))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of each gram's last byte, given the bytes before it."""
@@ -147,6 +164,23 @@ def _count_longest_grams(labelled: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
+def _prune(nodes: DataFrame, max_nodes: int) -> DataFrame:
+    """All single bytes, and as many longer grams as fit, by their share of their language.
+
+    Grams of equal share stay or go together. So a gram never outlasts its suffix, which
+    exclusion relies on.
+    """
+    is_byte = F.col("depth") == 0
+    single = nodes.where(is_byte)
+    totals = materialize(single.groupBy("lang").agg(F.sum("count").alias("total")))
+    longer, share = lookup(nodes.where(~is_byte), totals, "lang"), F.col("count") / F.col("total")
+    sizes = longer.groupBy(share.alias("share")).count().toArrow()
+    sizes = sizes.sort_by([("share", "descending")])
+    fits = single.count() + np.cumsum(sizes["count"].to_numpy()) <= max_nodes
+    too_rare = float(sizes["share"].to_numpy()[~fits].max(initial=0))
+    return single.unionByName(longer.where(share > too_rare).drop("total"))
+
+
 def train_language_model(
     docs: DataFrame,
     text: str = "text",
@@ -158,27 +192,27 @@ def train_language_model(
 
     Args:
         order: The longest context, in bytes.
-        max_nodes: A bound on all trees together, which go to every task. Each language and
-            depth gets an equal part n of it, and keeps the grams that make up at least 1/n of
-            its bytes. Rarer ones are coded in shorter contexts.
+        max_nodes: A bound on all trees together, which go to every task. Every gram is kept
+            while they fit. Beyond that, the rarest grams count as escapes from their contexts
+            and are coded in shorter ones. Single bytes always stay.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
     with scratch_scope(docs.sparkSession):
-        longest = materialize(_count_longest_grams(labelled.dropna(), order))
-        totals = materialize(longest.groupBy("lang").agg(F.sum("count").alias("total")))
-        nodes_per_level = max_nodes / (max(totals.count(), 1) * (order + 1))
-        nodes = (
+        longest = _count_longest_grams(labelled.dropna(), order)
+        context = Window.partitionBy("lang", "depth", F.shiftright("gram", 8))
+        nodes, size = materialize_counted(
             longest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
             .withColumn("gram", F.expr("gram & (shiftleft(1L, 8 * depth + 8) - 1)"))
             .groupBy("lang", "depth", "gram")
             .agg(F.sum("count").alias("count"))
+            .withColumn("mass", F.sum(F.col("count") + 1).over(context))
         )
-        frequent = F.col("count") * nodes_per_level >= F.col("total")
-        kept = lookup(nodes, totals, "lang").where(frequent).drop("total").toArrow().to_pandas()
+        kept = (nodes if size <= max_nodes else _prune(nodes, max_nodes)).toArrow().to_pandas()
+    columns = "depth", "gram", "count", "mass"
     trees = {
-        name: ContextTree(*(own[column].to_numpy() for column in ("depth", "gram", "count")))
+        name: ContextTree(*(own[column].to_numpy() for column in columns))
         for name, own in kept.groupby("lang", sort=True)
     }
     return LanguageModel(order, trees)

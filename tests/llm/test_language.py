@@ -1,4 +1,6 @@
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,6 +15,8 @@ from tests.support import assert_rows, final_plan, tuples
 
 LABELLED = "text string, lang string"
 TRAINING = [(prose(seed, 60, lang), lang) for lang in SYLLABLES for seed in range(5)]
+# A key that is made up for the test.
+RARE = "kalo " + "".join(random.Random(0).choices(string.ascii_lowercase, k=60))
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +68,53 @@ def test_pruned_trees_still_sum_to_one(table):
         assert shares.sum() + shares[254] == pytest.approx(1)
 
 
+def repeated_training(table, times):
+    """The training texts many times over, and the rare text once."""
+    rows = [(" ".join([text] * times), lang) for text, lang in TRAINING]
+    return table(LABELLED, [*rows, (RARE, "aa")])
+
+
+def node_count(model):
+    return sum(len(level.grams) for tree in model.trees.values() for level in tree._levels)
+
+
+def test_every_gram_is_kept_while_the_trees_fit(table):
+    nodes = {
+        (lang, context[dropped:], byte)
+        for text, lang in TRAINING
+        for context, byte in contexts_of(text, 3)
+        for dropped in range(4)
+    }
+    docs, size = table(LABELLED, TRAINING), len(nodes)
+    assert node_count(train_language_model(docs, max_nodes=size)) == size
+    assert 0.8 * size < node_count(train_language_model(docs, max_nodes=size - 1)) < size
+
+
+def test_pruned_grams_count_as_escapes(table):
+    rows = [("ab", "aa")] * 10 + [("ac", "aa")] * 2 + [("ad", "aa")] * 2
+    tree = train_language_model(table(LABELLED, rows), order=1, max_nodes=6).trees["aa"]
+    shares = np.exp2(-tree.bits(np.array([int.from_bytes(b"ab"), int.from_bytes(b"ac")])))
+    # After "a" came 14 bytes of 3 kinds. Without "b", the single bytes have a mass of 18 + 4.
+    assert shares == pytest.approx([10 / 17, 7 / 17 * 2 / 22])
+
+
+@pytest.mark.parametrize("times", [1, 2000])
+def test_repeating_the_corpus_rejects_no_further_text(table, times):
+    rows = [*TRAINING, (RARE, "aa")]
+    trained = train_language_model(repeated_training(table, times))
+    assert_rows(keep_identified(table(LABELLED, rows), trained), rows)
+
+
+def test_pruned_grams_get_no_dearer_as_the_corpus_is_repeated(table):
+    rows = [*TRAINING, (RARE, "aa")]
+    block = TextBlock.of(pa.array([text for text, _ in rows]))
+    small, large = (
+        train_language_model(table(LABELLED, rows * times), max_nodes=600).code_lengths(block)
+        for times in (20, 320)
+    )
+    np.testing.assert_allclose(large.min(axis=1), small.min(axis=1), rtol=0.02)
+
+
 def test_unseen_texts_get_their_language_without_a_shuffle(table, model):
     rows = [(prose(seed, 8, lang), lang) for lang in SYLLABLES for seed in range(50, 70)]
     predicted = identify_languages(table(LABELLED, rows), model)
