@@ -52,6 +52,7 @@ class ToxicityConfig:
         toxic_share: The weight of the toxic model in the likelihood of a toxic text.
         prior_words: Neutral words added to every length, so that one word decides little.
         max_examples: Training reads at most this many labelled ids per class, chosen by hash.
+            The calibration weighs them so that each class has its share of all labelled ids.
         max_entries: The model keeps at most this many words, and as many pairs: the most frequent.
     """
 
@@ -161,20 +162,26 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def fit_logistic(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of Platt's calibration, by Newton steps that are halved as needed."""
-    positives, negatives = labels.sum(), len(labels) - labels.sum()
+def fit_logistic(
+    margins: np.ndarray, labels: np.ndarray, stands_for: np.ndarray | float = 1.0
+) -> tuple[float, float]:
+    """The slope and intercept of Platt's calibration, by Newton steps that are halved as needed.
+
+    Each example counts as often as the number of examples that it ``stands_for``.
+    """
+    positives, negatives = (stands_for * labels).sum(), (stands_for * (1 - labels)).sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     inputs = np.column_stack([margins, np.ones(len(margins))])
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, inputs @ weights).sum() - targets @ inputs @ weights
+        logits = inputs @ weights
+        return (stands_for * (np.logaddexp(0, logits) - targets * logits)).sum()
 
     weights, step = np.zeros(2), np.ones(2)
     while np.abs(step).max() > 1e-7:
         scores = _logistic(inputs @ weights)
-        curvature = inputs.T * (scores * (1 - scores)) @ inputs + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - scores))
+        curvature = inputs.T * (stands_for * scores * (1 - scores)) @ inputs + 1e-6 * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (stands_for * (targets - scores)))
         while np.abs(step).max() > 1e-7 and loss(weights + step) >= loss(weights):
             step /= 2
         weights += step
@@ -194,9 +201,8 @@ class ToxicityModel:
         return pa.array(_logistic(self.slope * self.models.margins(block) + self.intercept))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+def _examples(docs: DataFrame, agreed: DataFrame, most: int) -> DataFrame:
     """The ``text``, ``label`` and ``fold`` of up to ``most`` ids a class. Copies share a fold."""
-    agreed = materialize(labels.dropna().groupBy("id").agg(F.max("label").alias("label")))
     ordinary, toxic = (
         agreed.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(most)
         for label in CLASSES
@@ -205,6 +211,12 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return chosen.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"))
 
 
+def _class_weights(agreed: DataFrame, most: int) -> np.ndarray:
+    """For each class, its labelled ids over those of them that are chosen as examples."""
+    labelled = agreed.agg(*(F.count_if(F.col("label") == label) for label in CLASSES)).first()
+    return np.maximum(np.array(labelled) / most, 1)
+
+
 def _count_pairs(examples: DataFrame, stem_bytes: int) -> DataFrame:
     """Per pair (``key``) and ``label``, how many texts hold it without each fold, and in all."""
 
@@ -278,13 +290,15 @@ def train_toxicity_model(
     is_toxic = (F.col(label).cast("int") != ORDINARY).cast("int")
     marks = labels.select(F.col(doc_id).alias("id"), is_toxic.alias("label"))
     with scratch_scope(docs.sparkSession):
-        examples = materialize(_examples(texts, marks, config.max_examples))
+        agreed = materialize(marks.dropna().groupBy("id").agg(F.max("label").alias("label")))
+        examples = materialize(_examples(texts, agreed, config.max_examples))
         models = _fit_models(examples, config)
         unseen = pa.concat_tables(
             _labelled_margins(examples.where(F.col("fold") == fold), next(models))
             for fold in range(FOLDS)
         )
-        curve = fit_logistic(unseen["margin"].to_numpy(), unseen["label"].to_numpy())
+        margins, classes = unseen["margin"].to_numpy(), unseen["label"].to_numpy()
+        curve = fit_logistic(margins, classes, _class_weights(agreed, config.max_examples)[classes])
         return ToxicityModel(next(models), *curve)
 
 

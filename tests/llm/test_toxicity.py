@@ -92,3 +92,20 @@ def test_calibration_recovers_a_logistic_curve():
     margins = rng.normal(size=20_000)
     labels = rng.random(20_000) < 1 / (1 + np.exp(1 - 2 * margins))
     assert fit_logistic(margins, labels) == pytest.approx((2, -1), abs=0.1)
+
+
+def test_a_weighted_example_counts_like_its_copies():
+    rng = np.random.default_rng(0)
+    labels = (rng.random(200) < 0.5).astype(int)
+    margins, copies = rng.normal(labels), np.where(labels, 2, 9)
+    expected = fit_logistic(margins.repeat(copies), labels.repeat(copies))
+    assert fit_logistic(margins, labels, copies) == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize("max_examples", [40, 100])
+def test_sampling_leaves_scores_at_the_labelled_toxic_share(table, max_examples):
+    # Texts without words hold no evidence, so their score is the share of toxic labels.
+    docs = table(DOCS, [(doc_id, "." * doc_id) for doc_id in range(500)])
+    labels = table(LABELS, [(doc_id, int(doc_id % 10 == 0)) for doc_id in range(500)])
+    sampled = train_toxicity_model(docs, labels, config=ToxicityConfig(max_examples=max_examples))
+    assert sampled.scores(TextBlock.of(pa.array(["?"])))[0].as_py() == pytest.approx(0.1, abs=0.005)
