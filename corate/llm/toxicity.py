@@ -42,7 +42,7 @@ WORD_MASK, FORM_MASK = (1 << WORD_BITS) - 1, (1 << FORM_BITS) - 1
 
 @dataclass(frozen=True)
 class ToxicityConfig:
-    """How the models are smoothed, and how large they may get.
+    """How the models are smoothed, and how many examples they learn from.
 
     Attributes:
         pair_discount: Taken from the number of texts that hold a pair. It is large, because most
@@ -53,7 +53,6 @@ class ToxicityConfig:
         prior_words: Neutral words added to every length, so that one word decides little.
         max_examples: Training reads at most this many labelled ids per class, chosen by hash.
             The calibration weighs them so that each class has its share of all labelled ids.
-        max_entries: The model keeps at most this many words, and as many pairs: the most frequent.
     """
 
     pair_discount: float = 8.0
@@ -62,7 +61,6 @@ class ToxicityConfig:
     toxic_share: float = 0.002
     prior_words: float = 20.0
     max_examples: int = 25_000
-    max_entries: int = 400_000
 
     def __post_init__(self) -> None:
         if self.stem_bytes < 1:
@@ -232,10 +230,8 @@ def _count_pairs(examples: DataFrame, stem_bytes: int) -> DataFrame:
     return materialize(held.groupBy("key", "label").agg(*named))
 
 
-def _per_class(
-    pairs: DataFrame, key: Column, weight: Callable[[Column], Column], most: int
-) -> DataFrame:
-    """Sum the ``weight`` of the counts per key, class and view, for the ``most`` frequent keys."""
+def _per_class(pairs: DataFrame, key: Column, weight: Callable[[Column], Column]) -> DataFrame:
+    """Sum the ``weight`` of the counts per key, class and view."""
     sums = (
         F.sum(F.when(F.col("label") == label, weight(F.col(view))).otherwise(0))
         .cast("int")
@@ -243,20 +239,19 @@ def _per_class(
         for view in _VIEWS
         for label in CLASSES
     )
-    overall = sum(F.col(f"{_VIEWS[-1]}_{label}") for label in CLASSES)
-    return pairs.groupBy(key.alias("key")).agg(*sums).orderBy(overall.desc(), "key").limit(most)
+    return pairs.groupBy(key.alias("key")).agg(*sums)
 
 
 def _fit_models(examples: DataFrame, config: ToxicityConfig) -> Iterator[KneserNeyModels]:
     """The models without each fold in turn, and last those from all examples."""
-    pairs, key, most = _count_pairs(examples, config.stem_bytes), F.col("key"), config.max_entries
+    pairs, key = _count_pairs(examples, config.stem_bytes), F.col("key")
     first_word = F.shiftright(key, WORD_BITS)
-    words = _per_class(pairs, key.bitwiseAND(WORD_MASK), lambda n: F.least(n, F.lit(1)), most)
+    words = _per_class(pairs, key.bitwiseAND(WORD_MASK), lambda n: F.least(n, F.lit(1)))
     outlasting = pairs.where(F.col(_VIEWS[-1]) > config.pair_discount)
-    frequent = materialize(_per_class(outlasting, key, lambda n: n, most))
+    frequent = materialize(_per_class(outlasting, key, lambda n: n))
     needed = F.broadcast(frequent.select(first_word.alias("needed")).distinct())
     in_context = pairs.join(needed, first_word == F.col("needed"), "semi")
-    contexts = _per_class(in_context, first_word, lambda n: n, most)
+    contexts = _per_class(in_context, first_word, lambda n: n)
 
     tables = [table.toArrow().sort_by("key") for table in (words, frequent, contexts)]
     for view in _VIEWS:

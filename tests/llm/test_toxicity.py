@@ -8,6 +8,7 @@ from corate.llm.blocks import TextBlock
 from corate.llm.toxicity import (
     FORM_BITS,
     WORD_BITS,
+    WORD_MASK,
     ToxicityConfig,
     fit_logistic,
     score_toxicity,
@@ -69,6 +70,16 @@ def test_a_new_form_of_known_insults_is_recognised(table):
     assert all((row.score >= 0.7) == (row.doc_id % 5 == 0) for row in scored.collect())
 
 
+def test_every_word_of_a_large_vocabulary_is_counted(table):
+    texts = [" ".join(f"{at}x{doc_id}" for at in range(10_000)) for doc_id in range(42)]
+    labels = table(LABELS, [(doc_id, doc_id % 2) for doc_id in range(42)])
+    trained = train_toxicity_model(table(DOCS, list(enumerate(texts))), labels)
+    pairs, _ = word_pairs(TextBlock.of(pa.array(texts)), ToxicityConfig.stem_bytes)
+    words = np.unique(pairs & WORD_MASK)
+    assert len(words) > 410_000
+    np.testing.assert_array_equal(trained.models.vocabulary, words)
+
+
 def test_stuttering_adds_no_evidence(model):
     texts = [prose("stutter", 300) + " jarn" * times for times in (2, 200, 2)]
     assert len(set(model.scores(TextBlock.of(pa.array(texts))).to_pylist())) == 1
