@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.models.blocks import Blocks, Placement, block_numbers, send
 from corate.models.search import best_matches
-from corate.models.vectors import per_coordinate, random_vector, unit_length
+from corate.models.vectors import random_vector, unit_length
 from corate.operators.ranking import both_directions
 from corate.operators.sequences import following_visits
 from corate.operators.skew import lookup
@@ -52,13 +53,14 @@ def embed_items(
     audience = visits.groupBy("item").agg(F.count_distinct("user_id").alias("users"))
     items = materialize(audience.where(F.col("users") >= min_users))
     contexts = _contexts(visits, items, reach)
-    blend = per_coordinate("sum(share * vector[{}])", width).alias("vector")
+    placement = Placement(contexts, "item", "item2", block_numbers(contexts, 8 * width))
+    shares, routes = Blocks(contexts, placement, "share"), materialize(placement.routes(contexts))
 
     def step(vectors: DataFrame) -> DataFrame:
-        return lookup(contexts, vectors.toDF("item2", "vector"), "item2").groupBy("item").agg(blend)
+        return shares.times(send(vectors.join(routes, "id")), width).drop("blocks")
 
-    start = items.select("item", random_vector("item", width).alias("vector"))
-    return unit_length(repeat(start, step, steps))
+    start = items.select(F.col("item").alias("id"), random_vector("item", width).alias("vector"))
+    return unit_length(repeat(start, step, steps)).withColumnRenamed("id", "item")
 
 
 def nearest_by_cosine(vectors: DataFrame, k: int = 5, probes: int | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from tests.support import (
     tuples,
     users_by_item,
 )
+from tests.traffic import with_rows_moved
 
 
 def test_singular_values_and_directions_agree_with_dense_algebra(spark, warehouse, duck, tmp_path):
@@ -253,3 +254,18 @@ def test_ridge_weights_agree_with_dense_regression(spark, warehouse, duck):
         weights = np.linalg.lstsq(design, np.append(matrix[story], np.zeros(len(neighbors))))[0]
         expected += [(story, *weighted) for weighted in zip(neighbors, weights.tolist())]
     assert_rows(learning.learned_item_weights(spark, warehouse), expected)
+
+
+def test_an_exact_search_does_not_copy_its_queries_to_every_cell(spark, table, monkeypatch):
+    monkeypatch.setattr(search, "ITEMS_PER_CELL", 10)
+    vectors = np.random.default_rng(1).normal(size=(1500, 16))
+    items = table("item int, vector array<double>", enumerate(vectors.tolist()))
+    queries, itself = items.toDF("query", "vector"), items.selectExpr("item AS query", "item")
+    found, moved = with_rows_moved(
+        spark, lambda: search.best_matches(queries, items, itself, k=2).collect()
+    )
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.ndenumerate(np.argsort(-scores)[:, :2])
+    assert sorted(((row.query, row.rank - 1), row.item) for row in found) == list(best)
+    assert moved < 80 * len(vectors)
