@@ -269,3 +269,15 @@ def test_an_exact_search_does_not_copy_its_queries_to_every_cell(spark, table, m
     best = np.ndenumerate(np.argsort(-scores)[:, :2])
     assert sorted(((row.query, row.rank - 1), row.item) for row in found) == list(best)
     assert moved < 80 * len(vectors)
+
+
+def test_training_moves_each_rating_once_per_side_and_solves_its_equations(spark):
+    cells = spark.range(20_000).selectExpr("id div 100 AS user_id", "id % 100 AS item", "1D rating")
+    ratings = cells.where("pmod(hash(user_id, item), 4) > 0")
+    settings = factors.FactorSettings(3, 0.1, 3, confidence=20.0)
+    model, moved = with_rows_moved(spark, lambda: factors.factorize(ratings, settings))
+    users, items = (np.array([vector for _, vector in sorted(tuples(side))]) for side in model)
+    raters = users[[row.user_id for row in ratings.where("item = 7").collect()]]
+    matrix = users.T @ users + 20 * raters.T @ raters + 0.1 * len(raters) * np.eye(3)
+    np.testing.assert_allclose(items[7], np.linalg.solve(matrix, 21 * raters.sum(axis=0)))
+    assert moved < 3 * ratings.count()
