@@ -1,23 +1,20 @@
 """Truncated singular value decomposition of the user-by-item matrix.
 
 This is a block Krylov method. The search space is a table with one short row per item, products
-with the matrix are joins and sums, and only matrices as wide as that row leave the cluster. So
-neither the number of users nor that of items is bounded by one machine's memory.
+with the matrix are taken block by block, and only matrices as wide as that row leave the cluster.
+So neither the number of users nor that of items is bounded by one machine's memory.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.models.vectors import gram_matrix, per_coordinate, random_vector, times_matrix
-from corate.operators.skew import repeated_lookup
-from corate.storage.scratch import state_store
+from corate.models.search_space import SearchSpace
 
 # Directions followed beyond those asked for, which speeds up the last of those.
 EXTRA_DIRECTIONS = 6
@@ -47,19 +44,6 @@ def _whiten(gram: np.ndarray) -> np.ndarray:
     return axes[:, independent] / np.sqrt(lengths[independent])
 
 
-def _imaging(ratings: DataFrame) -> Callable[[DataFrame, int], DataFrame]:
-    """A function that adds ``block_image``: an item's ``block``, passed to the users and back."""
-    by_item, by_user = (repeated_lookup(ratings, key) for key in ("item", "user_id"))
-
-    def with_image(block: DataFrame, width: int) -> DataFrame:
-        through = per_coordinate("sum(rating * block[{}])", width)
-        users = by_item(block.select("item", "block")).groupBy("user_id")
-        back = by_user(users.agg(through.alias("block"))).groupBy("item")
-        return block.join(back.agg(through.alias("block_image")), "item")
-
-    return with_image
-
-
 class _Directions(NamedTuple):
     """The best directions within a search space, strongest first.
 
@@ -87,13 +71,6 @@ def _best_directions(gram: np.ndarray, at_most: int) -> _Directions:
     return _Directions(squares[::-1][:at_most], basis, image)
 
 
-def _random_space(ratings: DataFrame, block_width: int) -> DataFrame:
-    """An empty search space, with a random ``block`` of directions to add to it."""
-    nothing = F.array().cast("array<double>")
-    start = {"basis": nothing, "image": nothing, "block": random_vector("item", block_width)}
-    return ratings.select("item").distinct().withColumns(start)
-
-
 def _allowed_residual(steps: int, items: int, tolerance: float) -> float:
     """How small the residuals must be to rule out a stronger direction that is still hidden.
 
@@ -115,13 +92,13 @@ def truncated_svd(ratings: DataFrame, rank: int = 10, tolerance: float = 0.01) -
     ratings = ratings.select("user_id", "item", "rating")
     totals = ratings.selectExpr("nvl(sum(rating * rating), 0)", "approx_count_distinct(item)")
     energy, items = totals.first()
-    store, with_image = state_store(ratings.sparkSession), _imaging(ratings)
+    if items == 0:
+        nothing = ratings.select("item", F.array().cast("array<double>").alias("vector"))
+        return _decomposition(nothing, np.zeros(0), energy)
     block_width = rank + EXTRA_DIRECTIONS
-    space, kept, added = _random_space(ratings, block_width), 0, block_width
+    space = SearchSpace(ratings, items, block_width)
     for step in range(MAX_STEPS):
-        row = F.concat("basis", "block", "image", "block_image").alias("row")
-        stored = store(with_image(space, added).select("item", row))
-        gram = gram_matrix(stored, F.col("row"), 2 * (kept + added))
+        gram = space.gram()
         best = _best_directions(gram, KEPT_BLOCKS * block_width)
 
         nonzero = min(block_width, int(np.sum(best.squares > NEGLIGIBLE * energy)))
@@ -130,26 +107,22 @@ def truncated_svd(ratings: DataFrame, rank: int = 10, tolerance: float = 0.01) -
         allowed = max(_allowed_residual(step, items, tolerance) ** 2, NEGLIGIBLE)
         if np.all(np.diag(error_gram)[:rank] <= allowed):
             found = min(rank, nonzero)
-            return _decomposition(stored, best.basis[:, :found], best.squares[:found], energy)
+            vectors = space.combined(best.basis[:, :found])
+            return _decomposition(vectors, best.squares[:found], energy)
 
         # The space grows by the residuals, which point to what it still lacks.
-        block = errors @ _whiten(error_gram)
-        parts = {"basis": best.basis, "image": best.image, "block": block}
-        space = stored.withColumns({name: times_matrix("row", by) for name, by in parts.items()})
-        kept, added = len(best.squares), block.shape[1]
+        space.advance(best.basis, best.image, errors @ _whiten(error_gram))
     raise RuntimeError(f"the decomposition did not converge within {MAX_STEPS} steps")
 
 
-def _decomposition(
-    stored: DataFrame, directions: np.ndarray, squares: np.ndarray, energy: float
-) -> Decomposition:
+def _decomposition(vectors: DataFrame, squares: np.ndarray, energy: float) -> Decomposition:
     listed = F.posexplode(F.lit(squares.tolist()).cast("array<double>")).alias("at", "square")
-    spectrum = stored.sparkSession.range(1, numPartitions=1).select(listed)
+    spectrum = vectors.sparkSession.range(1, numPartitions=1).select(listed)
     return Decomposition(
         spectrum.select(
             (F.col("at") + 1).alias("component"),
             F.sqrt("square").alias("singular_value"),
             F.try_divide("square", F.lit(energy)).alias("energy_share"),
         ),
-        stored.select("item", times_matrix("row", directions).alias("vector")),
+        vectors,
     )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corate.models import blend, factors, least_squares, search
+from corate.models import blend, blocks, factors, least_squares, search
 from corate.models.segments import taste_segments
 from corate.models.svd import truncated_svd
 from corate.plans import inputs_sql, learning
@@ -281,3 +281,21 @@ def test_training_moves_each_rating_once_per_side_and_solves_its_equations(spark
     matrix = users.T @ users + 20 * raters.T @ raters + 0.1 * len(raters) * np.eye(3)
     np.testing.assert_allclose(items[7], np.linalg.solve(matrix, 21 * raters.sum(axis=0)))
     assert moved < 3 * ratings.count()
+
+
+def test_a_decomposition_shuffles_no_vector_of_an_ordinary_user(spark):
+    ratings = spark.range(20_000).selectExpr("id AS user_id", "id % 40 AS item", "id % 40D rating")
+    found, moved = with_rows_moved(spark, lambda: truncated_svd(ratings, rank=2))
+    values = [value for _, value, _ in tuples(found.spectrum)]
+    np.testing.assert_allclose(values, np.array([39, 38]) * np.sqrt(500), rtol=0.003)
+    assert moved < 4 * 20_000
+
+
+def test_splitting_heavy_users_changes_no_singular_value(table, monkeypatch):
+    monkeypatch.setattr(blocks, "ENTRIES_PER_KEY", 4)
+    rows, matrix = random_ratings(seed=3), np.zeros((25, 14))
+    for user, item, rating in rows:
+        matrix[user, item] = rating
+    spectrum = truncated_svd(table(NUMBERED_RATINGS, rows)).spectrum
+    values = [value for _, value, _ in sorted(tuples(spectrum))]
+    np.testing.assert_allclose(values, np.linalg.svd(matrix, compute_uv=False)[:10])
