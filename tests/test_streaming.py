@@ -23,6 +23,7 @@ from tests.support import (
     random_ratings,
     tuples,
 )
+from tests.traffic import with_rows_moved
 
 # Each job, its log, the last table that a batch writes, and its final result.
 JOBS = [
@@ -145,6 +146,16 @@ def test_a_small_batch_reads_and_pairs_little_of_a_large_store(spark, tmp_path,
     assert job.scores.pairs.added_by(2).where("NOT is_reset").count() == 9
 
 
+def test_pairs_too_small_to_score_are_shuffled_and_written_only_once(spark, tmp_path):
+    ratings = spark.range(2000).selectExpr("id div 200 AS user_id", "id AS item", "id % 5D rating")
+    moves = ratings.selectExpr("*", "double(NULL) AS old_rating")
+    scores = CoRatings(spark, str(tmp_path), "bigint", SimilarityConfig())
+    _, moved = with_rows_moved(spark, lambda: scores.update(moves, lambda users: ratings, 1))
+    pairs = 10 * 200 * 199 // 2
+    assert scores.tally.read().count() == pairs and scores.similarities().isEmpty()
+    assert moved < 2.5 * pairs
+
+
 def checkin(number, user, venue, delay):
     return number, user, f"I'm at {venue} (1 Main St, New York)", at(), at(**delay)
 
