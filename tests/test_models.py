@@ -299,3 +299,13 @@ def test_splitting_heavy_users_changes_no_singular_value(table, monkeypatch):
     spectrum = truncated_svd(table(NUMBERED_RATINGS, rows)).spectrum
     values = [value for _, value, _ in sorted(tuples(spectrum))]
     np.testing.assert_allclose(values, np.linalg.svd(matrix, compute_uv=False)[:10])
+
+
+def test_a_further_iteration_on_stars_stores_no_row_per_user(spark):
+    ratings = spark.range(10_000).selectExpr("id div 2 user_id", "id % 21 item", "id % 5D rating")
+
+    def moved(iterations):
+        settings = factors.FactorSettings(3, 0.1, iterations)
+        return with_rows_moved(spark, lambda: factors.factorize(ratings, settings))[1]
+
+    assert moved(2) - moved(1) < 5000
