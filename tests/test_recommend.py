@@ -17,6 +17,7 @@ from tests.support import (
     tuples,
     users_by_item,
 )
+from tests.traffic import with_rows_moved
 
 SIMILARITIES = "item bigint, item2 bigint, regularized_correlation double"
 
@@ -82,3 +83,14 @@ def test_frequent_sets_of_heavy_users_agree_with_brute_force(table, small_tiles)
     expected = [(list(bundle), len(bundle), count) for bundle, count in counted if count >= 4]
     assert {size for _, size, _ in expected} == {2, 3, 4}
     assert_rows(frequent_sets(table(AUDIENCES, entries), min_users=4), expected)
+
+
+def test_votes_are_counted_without_being_shuffled(spark, table):
+    rng, users = random.Random(1), range(40)
+    ratings = [(u, item, rng.random()) for u in users for item in rng.sample(range(3000), 50)]
+    peers = [(u, (u + step) % 40, rng.random()) for u in users for step in range(1, 11)]
+    given = table(NUMBERED_RATINGS, ratings)
+    lists = table("item bigint, item2 bigint, similarity double", peers)
+    _, moved = with_rows_moved(spark, lambda: recommend.from_peers(given, lists, k=3).collect())
+    assert_rows(recommend.from_peers(given, lists, k=3), offers_from_all_votes(ratings, peers, k=3))
+    assert moved < len(peers) * 50 / 2
