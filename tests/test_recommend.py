@@ -94,3 +94,15 @@ def test_votes_are_counted_without_being_shuffled(spark, table):
     _, moved = with_rows_moved(spark, lambda: recommend.from_peers(given, lists, k=3).collect())
     assert_rows(recommend.from_peers(given, lists, k=3), offers_from_all_votes(ratings, peers, k=3))
     assert moved < len(peers) * 50 / 2
+
+
+def test_two_candidates_are_looked_up_only_once_per_list(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    pairs = session.range(400).selectExpr(
+        "id div 20 AS item", "20 + id % 20 AS item2", "1 - id / 400 AS regularized_correlation"
+    )
+    picks, moved = with_rows_moved(session, lambda: tuples(recommend.diversify(pairs)))
+    expected = [(n, at + 1, at + 20 * (n < 20)) for n in range(40) for at in range(5)]
+    assert sorted(pick[:3] for pick in picks) == expected
+    assert moved < 40 * 300
