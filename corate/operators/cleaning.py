@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.text import normalize_title
+from corate.operators import skew
 from corate.operators.skew import lookup
-from corate.storage.scratch import converge, materialize
+from corate.storage.scratch import materialize, state_store
 
 
 def merge_title_spellings(ratings: DataFrame) -> DataFrame:
@@ -62,21 +63,46 @@ def copied_profiles(ratings: DataFrame, min_items: int = 5) -> DataFrame:
     return groups.select("user_id", "group_id", "group_size", "profile_items")
 
 
-def dense_core(ratings: DataFrame, min_items: int = 10, min_raters: int = 10) -> DataFrame:
-    """The largest part of the ratings in which all users and all items have enough of them.
+def _key_counts(ratings: DataFrame) -> DataFrame:
+    """The number of ``ratings`` of each user and of each item, told apart by ``is_user``."""
+    both = ratings.groupingSets([["user_id"], ["item"]], "user_id", "item")
+    return both.agg((F.grouping("item") == 1).alias("is_user"), F.count("*").alias("ratings"))
 
-    Removing a user can disqualify an item and the reverse, so this peels until nothing changes.
-    """
 
-    def too_thin(rows: DataFrame, key: str, minimum: int) -> DataFrame:
-        return rows.groupBy(key).count().where(F.col("count") < minimum)
+def _mark_lost(ratings: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """Add ``is_lost``: whether a rating's user or item is among these ``count`` keys."""
+    marked = ratings
+    for key, side in (("user_id", "is_user"), ("item", "NOT is_user")):
+        gone = keys.where(side).selectExpr(key, f"true AS lost_{key}")
+        is_small = count <= skew.MAX_BROADCAST_ROWS
+        marked = lookup(marked, F.broadcast(gone) if is_small else gone, key, "left")
+    return marked.select(*ratings.columns, F.expr("(lost_user_id OR lost_item) <=> true is_lost"))
 
-    def peel(rows: DataFrame) -> DataFrame:
-        rows = lookup(rows, too_thin(rows, "user_id", min_items), "user_id", "left_anti")
-        return lookup(rows, too_thin(rows, "item", min_raters), "item", "left_anti")
 
-    def is_dense(rows: DataFrame) -> bool:
-        # Peeling ends with the items, so afterwards only users can be short of ratings.
-        return too_thin(rows, "user_id", min_items).isEmpty()
+def dense_core(ratings: DataFrame, min_items: int = 10, min_raters: int = 10) -> DataFrame:
+    """The largest part of the ratings in which all users and all items have enough of them.
 
-    return converge(peel(ratings), peel, is_dense)
+    Removing a user can disqualify an item and the reverse, so this peels until nothing changes.
+    Most steps remove very little. They only scan the ratings, and take the lost ones off the
+    stored counts. The rest is written anew only when the losses are too many to broadcast.
+    """
+    store_ratings, store_counts, store_thin = (state_store(ratings.sparkSession) for _ in range(3))
+    minimum = F.when(F.col("is_user"), min_items).otherwise(min_raters)
+
+    def too_thin(counts: DataFrame, lost: Column) -> tuple[DataFrame, int, int]:
+        """The keys that fall short, their number, and a bound on the ratings that go with them."""
+        thin = store_thin(counts.where(F.col("ratings") - lost < minimum))
+        return thin, *thin.selectExpr("count(*)", "nvl(sum(ratings), 0)").first()
+
+    while True:
+        counts = store_counts(_key_counts(ratings))
+        known, (thin, found, at_stake) = 0, too_thin(counts, F.lit(0))
+        while found > known and at_stake <= skew.MAX_BROADCAST_ROWS:
+            losses = _key_counts(_mark_lost(ratings, thin, found).where("is_lost"))
+            losses = F.broadcast(losses.withColumnRenamed("ratings", "lost"))
+            lowered = lookup(counts, losses, ["is_user", "user_id", "item"], "left")
+            known, (thin, found, at_stake) = found, too_thin(lowered, F.expr("nvl(lost, 0)"))
+        kept = _mark_lost(ratings, thin, found).where("NOT is_lost").drop("is_lost")
+        ratings = store_ratings(kept)
+        if found == known:
+            return ratings

@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from corate.operators import cleaning
+from corate.operators import cleaning, skew
 from corate.plans import graphs, inputs_sql
 from tests.support import NUMBERED_RATINGS, RATINGS, assert_rows
+from tests.traffic import with_rows_moved
 
 
 def peeled(ratings, min_items, min_raters):
@@ -56,3 +57,20 @@ def test_the_shops_dense_core_agrees_with_brute_force(spark, warehouse, duck):
     expected = peeled(ratings, 10, 10)
     assert 0 < len(expected) < len(ratings)
     assert_rows(graphs.ratings_dense_core(spark, warehouse), expected)
+
+
+def test_a_long_chain_does_not_rewrite_the_core_at_each_link(spark, table):
+    core = spark.range(40_000).selectExpr("-1 - id div 200 user_id", "-id % 200 item", "4D rating")
+    chain = [(user, user + step, 1.0) for user in range(8) for step in (0, 1)]
+    ratings = core.union(table(NUMBERED_RATINGS, chain))
+    kept, moved = with_rows_moved(spark, lambda: cleaning.dense_core(ratings, 2, 2))
+    assert_rows(kept.selectExpr("count(*)", "min(rating)"), [(40_000, 4.0)])
+    assert moved < 2 * 40_000
+
+
+def test_losses_too_many_to_broadcast_leave_the_same_core(table, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
+    core = [(user, item, 4.0) for user in (-1, None) for item in (0, None)]
+    chain = [(user, user + step, 1.0) for user in range(3) for step in (0, 1)]
+    kept = cleaning.dense_core(table(NUMBERED_RATINGS, core + chain), 2, 2)
+    assert Counter(map(tuple, kept.collect())) == Counter(core)
