@@ -23,7 +23,7 @@ from tests.support import (
     random_ratings,
     tuples,
 )
-from tests.traffic import with_rows_moved
+from tests.traffic import with_rows_moved, with_rows_read
 
 # Each job, its log, the last table that a batch writes, and its final result.
 JOBS = [
@@ -156,6 +156,29 @@ def test_pairs_too_small_to_score_are_shuffled_and_written_only_once(spark, tmp_
     assert moved < 2.5 * pairs
 
 
+def test_a_batch_reads_the_tally_only_once(spark, tmp_path):
+    """Every item has two raters, but only the items of user 0 have both in common."""
+    in_rows = spark.range(10_000).selectExpr("id div 100 AS user_id", "id AS item")
+    in_columns = in_rows.withColumn("user_id", F.expr("IF(user_id = 0, -1, 100 + item % 100)"))
+    ratings = in_rows.union(in_columns).withColumn("rating", F.lit(1.0))
+    moves = ratings.selectExpr("*", "double(NULL) AS old_rating")
+    scores = CoRatings(spark, str(tmp_path), "bigint", SimilarityConfig(2, 9, 2))
+    _, read = with_rows_read(spark, lambda: scores.update(moves, lambda users: ratings, 1))
+    assert scores.similarities().count() == 100 * 99 // 2
+    assert read < 1.5 * scores.tally.read().count()
+
+
+def test_unusable_and_repeated_rows_change_no_score_across_compactions(spark, tmp_path, deliver):
+    config, latest = SimilarityConfig(2, 8, 2), {}
+    job = ItemSimilarities(spark, f"{tmp_path}/job", config)
+    job.scores.tally.compact_after = job.scores.counts.compact_after = 1
+    unusable = [(None, 1, 2.0), (1, None, 2.0), (1, 1, None), (1, 2, float("nan"))]
+    for day, ratings in enumerate([random_ratings(1), random_ratings(2)[::2], []]):
+        latest |= {rating[:2]: rating for rating in ratings}
+        rows = [(n, *rating, at(days=day), at()) for n, rating in enumerate(ratings + unusable)]
+        assert_rows(deliver(job, rows * 2), brute_force_similarities(list(latest.values()), config))
+
+
 def checkin(number, user, venue, delay):
     return number, user, f"I'm at {venue} (1 Main St, New York)", at(), at(**delay)
 

@@ -1,14 +1,21 @@
-"""How many rows a piece of work shuffles and writes, read from Spark's event log."""
+"""How much a piece of work reads, shuffles and writes, read from Spark's event log."""
 
 import json
 import tempfile
 from pathlib import Path
 
-_COUNTED = ("shuffle.write.recordsWritten", "output.recordsWritten")
-
 
 def with_rows_moved(spark, work):
     """What ``work`` returns, and the rows that all its jobs have shuffled or written."""
+    return _with_total(spark, work, "shuffle.write.recordsWritten", "output.recordsWritten")
+
+
+def with_rows_read(spark, work):
+    """What ``work`` returns, and the rows that all its jobs have read from their sources."""
+    return _with_total(spark, work, "input.recordsRead")
+
+
+def _with_total(spark, work, *counted):
     context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -27,6 +34,6 @@ def with_rows_moved(spark, work):
         lines = (Path(folder) / "log").read_text().splitlines()
     stages = (json.loads(line) for line in lines if '"SparkListenerStageCompleted"' in line)
     metrics = (metric for stage in stages for metric in stage["Stage Info"]["Accumulables"])
-    moved = sum(int(metric["Value"]) for metric in metrics if metric["Name"].endswith(_COUNTED))
-    assert moved > 0
-    return result, moved
+    total = sum(int(metric["Value"]) for metric in metrics if metric["Name"].endswith(counted))
+    assert total > 0
+    return result, total
