@@ -12,6 +12,8 @@ A user with d items has d(d - 1)/2 pairs. ``pair_sums`` keeps that affordable in
   tiles that are spread over many tasks. Each tile yields stripes, too.
 * ``deferral``: pairs that only a few heavy users support cannot reach the minimum overlap and
   are not formed at all. The part of these users in the other pairs is added afterwards.
+
+Where baskets are large but most items have few users, ``prefixes`` gives the same sums for less.
 """
 
 from corate.operators.pairing.columns import (

@@ -15,6 +15,11 @@ def with_rows_read(spark, work):
     return _with_total(spark, work, "input.recordsRead")
 
 
+def with_bytes_shuffled(spark, work):
+    """What ``work`` returns, and the bytes that all its jobs have written to shuffles."""
+    return _with_total(spark, work, "shuffle.write.bytesWritten")
+
+
 def _with_total(spark, work, *counted):
     context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
